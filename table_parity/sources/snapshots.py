@@ -1,0 +1,119 @@
+"""A Parquet table whose writes are all or nothing.
+
+Overwriting partitions in place can be seen half done and loses rows if it stops. So each write
+here adds new files and then publishes the list of files that make up the table. An update
+rewrites only the files that hold affected rows. No file is ever deleted: a DataFrame keeps
+showing the state from which it was read, and ``live_files`` tells a clean-up what to spare.
+"""
+
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote, urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from table_parity.errors import SchemaMismatch
+from table_parity.functions.names import quoted
+from table_parity.operators.joins import join_null_safe
+from table_parity.sources.folders import Folder
+from table_parity.sources.tables import local_frame
+
+# A writer's name and a rising number, such as a stream and its batch. A step takes effect once.
+Step = tuple[str, int]
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class SnapshotTable:
+    """The table at ``path``. Files are sorted by ``order_by``, so filters on it skip most of them."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, order_by: Sequence[str] = ()):
+        self.spark = spark
+        self.schema = schema
+        self.order_by = order_by
+        self.folder = Folder(spark, path)
+
+    def create(self, initial: str | None = None) -> None:
+        """Create the table if it is absent: empty, or starting from the Parquet files at ``initial``.
+
+        Those files are listed and not copied. They are never changed, and must stay where they are.
+        """
+        if self.folder.latest()[0] == 0:
+            if initial:
+                self._conformed(self.spark.read.parquet(initial))
+            self._commit(lambda _: self._list(initial) if initial else [], None)
+
+    def live_files(self) -> list[str]:
+        """The files that make up the table now."""
+        return self.folder.latest()[1].get("files", [])
+
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not change the result."""
+        return self._read(self.live_files())
+
+    def has_applied(self, step: Step) -> bool:
+        """Whether a write has been made under ``step``, or under a later one of the same writer."""
+        writer, number = step
+        return self.folder.latest()[1].get("steps", {}).get(writer, -1) >= number
+
+    def append(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Add ``rows``."""
+        self._commit(lambda files: files + self._write(rows), step)
+
+    def rewrite(self, change: Transform, affected: Transform | None = None, step: Step | None = None) -> None:
+        """Replace the stored rows by what ``change`` makes of them.
+
+        With ``affected``, which picks rows, ``change`` sees only the files that hold such a row.
+        """
+
+        def rewritten(files: list[str]) -> list[str]:
+            touched = self._files_holding(affected, files) if affected and files else files
+            return sorted(set(files) - set(touched)) + self._write(change(self._read(touched)))
+
+        self._commit(rewritten, step)
+
+    def replace_where(self, condition: Column, rows: DataFrame, step: Step | None = None) -> None:
+        """Put ``rows`` in the place of the stored rows for which ``condition`` is true."""
+        rows, kept = self._conformed(rows), ~condition.eqNullSafe(True)
+        self.rewrite(lambda old: old.where(kept).union(rows), lambda old: old.where(condition), step)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, step: Step | None = None) -> None:
+        """Put ``rows`` in the place of the stored rows that match a row of ``keys`` in all its columns."""
+        rows = self._conformed(rows)
+        self.rewrite(
+            lambda old: join_null_safe(old, keys, keys.columns, "left_anti").union(rows),
+            lambda old: join_null_safe(old, keys, keys.columns, "left_semi"),
+            step,
+        )
+
+    def _commit(self, new_files: Callable[[list[str]], list[str]], step: Step | None) -> None:
+        version, manifest = self.folder.latest()
+        if step and self.has_applied(step):
+            return
+        steps = {**manifest.get("steps", {}), **dict([step] if step else [])}
+        self.folder.publish(version + 1, {"files": new_files(manifest.get("files", [])), "steps": steps})
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        offered = sorted((field.name, field.dataType.simpleString()) for field in rows.schema)
+        expected = sorted((field.name, field.dataType.simpleString()) for field in self.schema)
+        if offered != expected:
+            missing, unexpected = sorted(set(expected) - set(offered)), sorted(set(offered) - set(expected))
+            raise SchemaMismatch(f"Rows for {self.folder.path} lack {missing} and must not have {unexpected}")
+        return rows.selectExpr(*map(quoted, self.schema.names))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        rows, location = self._conformed(rows), self.folder.new_location()
+        (rows.sortWithinPartitions(*map(quoted, self.order_by)) if self.order_by else rows).write.parquet(location)
+        return self._list(location)
+
+    def _list(self, location: str) -> list[str]:
+        return sorted(self.spark.read.schema(self.schema).parquet(location).inputFiles())
+
+    def _read(self, files: Sequence[str]) -> DataFrame:
+        if not files:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(unquote, files))
+
+    def _files_holding(self, affected: Transform, files: Sequence[str]) -> list[str]:
+        located = affected(self._read(files).selectExpr("*", "_metadata.file_path AS stored_in"))
+        found = {urlparse(row.stored_in).path for row in located.select("stored_in").distinct().collect()}
+        return [file for file in files if urlparse(file).path in found]
