@@ -55,13 +55,13 @@ def code_hash(columns: Columns) -> str:
     """A 64-bit hash of the value behind the current row's code, whatever type holds that value.
 
     A number is hashed as its digits without trailing zeros and its order of magnitude, so width
-    and scale make no difference. A date is hashed as its ISO text.
+    and scale make no difference. A date is hashed as its ISO text, and null has no hash.
     """
     digits = f"IF(high = 0, CAST(low AS string), CAST({units()} AS string))"
     magnitude = f"IF(high = 0 AND low = 0, 0, octet_length({digits}) - {unit_scale(columns)})"
     is_date = column_trait(columns, lambda column: column.family == "DATE")
     return f"""CASE WHEN {is_number(columns)} THEN xxhash64(trim(TRAILING '0' FROM {digits}), {magnitude})
-                    WHEN {is_date} THEN xxhash64(CAST(date_from_unix_date(CAST(low AS int)) AS string))
+                    WHEN {is_date} AND low IS NOT NULL THEN xxhash64(string(date_from_unix_date(int(low))))
                     ELSE low END"""
 
 

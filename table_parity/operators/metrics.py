@@ -64,6 +64,13 @@ def distinct_counts(table: DataFrame, precision: int = DEFAULT_PRECISION, column
     return totals.select(column_name(sheet.columns), *distinct_metrics(sheet.columns))
 
 
+def means(table: DataFrame, precision: int = DEFAULT_PRECISION, columns: Names = None) -> DataFrame:
+    """The exact mean of each numeric column, from one scan. No value is shuffled."""
+    sheet = Sheet.of(table, precision, columns).numeric()
+    totals = union_all([terms(coded_cells(sheet), sheet), sheet.column_ids()]).groupBy("column_id").agg(*sums())
+    return with_average(totals, sheet.columns).select(column_name(sheet.columns), "average_value")
+
+
 def means_and_medians(table: DataFrame, precision: int = DEFAULT_PRECISION, columns: Names = None) -> DataFrame:
     """The exact mean and median of each numeric column, and the number of values behind them."""
     sheet = Sheet.of(table, precision, columns).numeric()

@@ -32,6 +32,12 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).scan_table(PROD_SHIPMENTS)
 
 
+def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the shipments that a profile covers, with what the warehouse catalog declares of them."""
+    catalog = read_table(spark, data_dir, "catalog_columns")
+    return profile.column_catalog(scan_table(spark, data_dir), TableRef.parse(PROD_SHIPMENTS), catalog)
+
+
 def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments that a profile of the settled period covers."""
     return profile.filter_rows(select_profilable(spark, data_dir), SETTLED)
@@ -147,9 +153,8 @@ def assign_run_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unfinished profile rows, with the job, settings and time that a repair would record."""
-    unfinished = stored_profiles(spark, data_dir).where("update_ts IS NULL")
-    return profile.stamp_profile(unfinished, job_name="repair", now=CHECKED_AT)
+    """The counts and extremes of the shipments, marked with their job, settings and time."""
+    return profile.stamp_profile(metrics.counts_and_extremes(scan_table(spark, data_dir)), "first pass", now=CHECKED_AT)
 
 
 def store_append(spark: SparkSession, data_dir: str) -> DataFrame:
