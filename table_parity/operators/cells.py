@@ -70,8 +70,9 @@ class Sheet:
         """Prepare the profilable columns of ``table``. ``keys`` are expressions that each cell keeps."""
         keys = keys or {}
         columns = profilable_columns(table.schema, precision, names, first_id)
-        fields = [F.expr(column.selection) for column in columns]
-        return cls(table.select(*[key.alias(name) for name, key in keys.items()], *fields), columns, tuple(keys))
+        keyed = table.select("*", *keys.values()) if keys else table
+        numbered = keyed.toDF(*[f"s{ordinal}" for ordinal, _ in enumerate(table.schema, 1)], *keys)
+        return cls(numbered.selectExpr(*keys, *[column.selection for column in columns]), columns, tuple(keys))
 
     def column(self, name: str) -> ProfiledColumn:
         """The column that the source calls ``name``."""

@@ -106,8 +106,8 @@ class ProfiledColumn:
 
     @property
     def selection(self) -> str:
-        """The expression that gives the source column its working name and type."""
-        source = f"to_json({quoted(self.name)})" if self.family == "VARIANT" else quoted(self.name)
+        """The expression that gives the source column, called ``s<ordinal>``, its working name and type."""
+        source = f"to_json(s{self.ordinal})" if self.family == "VARIANT" else f"s{self.ordinal}"
         return f"CAST({source} AS {self.dtype.simpleString()}) AS {self.field}"
 
 

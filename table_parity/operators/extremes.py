@@ -20,7 +20,7 @@ TEXT_COLUMNS_PER_AGGREGATION = 48
 
 
 def column_extents(sheet: Sheet) -> DataFrame:
-    """Per key and column: ``n_rows``, ``n_filled``, and the least and greatest value by slot.
+    """Per key and column with rows: ``n_rows``, ``n_filled``, and the least and greatest value by slot.
 
     The extremes keep their type, so the extents of the parts of a table can be merged.
     """
@@ -34,6 +34,11 @@ def column_extents(sheet: Sheet) -> DataFrame:
     return union_all(parts)
 
 
+def empty_extents(sheet: Sheet) -> DataFrame:
+    """The extents of a table without rows. Merged in, they give every column a row even so."""
+    return sheet.column_ids().selectExpr("column_id", "0L AS n_rows", "0L AS n_filled")
+
+
 def merge_extents(extents: DataFrame, sheet: Sheet, *extra: Column) -> DataFrame:
     """The extents of a whole table, from those of its parts, with any ``extra`` aggregates."""
     counts = named(n_rows="sum(n_rows)", n_filled="sum(n_filled)")

@@ -17,7 +17,7 @@ from table_parity.functions.exact import exact_sum
 from table_parity.functions.names import named
 from table_parity.operators.cells import Sheet, column_heading, column_name, column_text, column_trait
 from table_parity.operators.codes import code_hash, coded_cells
-from table_parity.operators.extremes import column_extents, extent_metrics
+from table_parity.operators.extremes import column_extents, empty_extents, extent_metrics, merge_extents
 from table_parity.operators.joins import union_all
 from table_parity.operators.median import CellsOf, code_bounds, flag_middle, middle_sums, search_middle, with_median
 from table_parity.operators.totals import SUMS, count_values, distinct_metrics, fingerprint, sums, terms, with_average
@@ -53,7 +53,8 @@ def measure_tables(tables: Mapping[str, DataFrame], precision: int = DEFAULT_PRE
 def counts_and_extremes(table: DataFrame, columns: Names = None) -> DataFrame:
     """The row count, null metrics and extremes of each column. No value is shuffled."""
     sheet = Sheet.of(table, names=columns)
-    return column_extents(sheet).select(*column_heading(sheet.columns), *extent_metrics(sheet))
+    extents = merge_extents(union_all([column_extents(sheet), empty_extents(sheet)]), sheet)
+    return extents.select(*column_heading(sheet.columns), *extent_metrics(sheet))
 
 
 def distinct_counts(table: DataFrame, precision: int = DEFAULT_PRECISION, columns: Names = None) -> DataFrame:
@@ -145,7 +146,8 @@ def _fingerprint_sheets(sheets: Sequence[Sheet]) -> DataFrame:
 
 def complete_metrics(sheet: Sheet, extents: DataFrame, cells_of: CellsOf, n_rows: int) -> DataFrame:
     """The ten metrics, from the extents and weighted cells of groups of at most ``n_rows`` rows."""
-    totals = _merged([extents, *_value_totals(sheet, cells_of, n_rows)], [*sheet.keys, "column_id"])
+    parts = [extents, *_value_totals(sheet, cells_of, n_rows)]
+    totals = _merged(parts if sheet.keys else [*parts, empty_extents(sheet)], [*sheet.keys, "column_id"])
     return with_median(with_average(totals, sheet.columns), sheet.columns).select(
         *sheet.keys,
         "column_id",

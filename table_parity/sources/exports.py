@@ -10,7 +10,7 @@ from table_parity.runtime import spilled
 from table_parity.schemas import TEXT, schema_of
 from table_parity.sources.snapshots import SnapshotTable
 
-REJECTED_RECORDS = schema_of(file_format=TEXT, file_path=TEXT, record=TEXT)
+REJECTED_RECORDS = schema_of(export=TEXT, file_format=TEXT, file_path=TEXT, record=TEXT)
 
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -36,7 +36,7 @@ def write_export(table: DataFrame, path: str, file_format: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType, quarantine: str) -> DataFrame:
-    """The records at ``path`` that fit ``schema``. The others are added to the table at ``quarantine``.
+    """The records at ``path`` that fit ``schema``. The table at ``quarantine`` gets the others, once.
 
     The text is parsed once, into Parquet, so that all later passes agree on what was rejected.
     """
@@ -49,9 +49,10 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: Struct
         .load(path)
     )
     rejected = F.col(_REJECTED)
-    origin = F.struct(F.lit(file_format).alias("file_format"), "_metadata.file_path", rejected.alias("record"))
+    origin = F.struct(F.lit(path), F.lit(file_format), "_metadata.file_path", rejected).cast(REJECTED_RECORDS)
     parsed = spilled(records.withColumn(_REJECTED, F.when(rejected.isNotNull(), origin)), "parsed")
-    rejected_records(spark, quarantine).append(parsed.where(rejected.isNotNull()).select(f"{_REJECTED}.*"))
+    set_aside = parsed.where(rejected.isNotNull()).select(f"{_REJECTED}.*")
+    rejected_records(spark, quarantine).replace_where(F.col("export") == path, set_aside)
     return parsed.where(rejected.isNull()).drop(_REJECTED)
 
 

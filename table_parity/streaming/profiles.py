@@ -12,7 +12,7 @@ from table_parity.functions.names import named, quoted
 from table_parity.functions.text import utc_date
 from table_parity.operators.cells import Sheet, column_name
 from table_parity.operators.codes import CODE, coded_cells
-from table_parity.operators.extremes import column_extents, extent_metrics, merge_extents
+from table_parity.operators.extremes import column_extents, empty_extents, extent_metrics, merge_extents
 from table_parity.operators.joins import union_all
 from table_parity.operators.totals import SUMS, fingerprint, sums, terms, with_average
 from table_parity.schemas import COUNT, DEFAULT_PRECISION, TEXT, schema_of
@@ -58,7 +58,7 @@ class RunningProfile(StreamingJob):
     def read(self) -> DataFrame:
         """The current profile. Before the first row, it is that of an empty table."""
         sheet = self._sheet
-        totals = sheet.column_ids().join(self._totals.read(), "column_id", "left").fillna(0, ["n_rows", "n_filled"])
+        totals = merge_extents(union_all([self._totals.read(), empty_extents(sheet)]), sheet)
         return with_average(totals, sheet.columns).select(
             column_name(sheet.columns), *extent_metrics(sheet), "average_value", *named(hash_agg=fingerprint())
         )

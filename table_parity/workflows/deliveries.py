@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from table_parity.operators.metrics import measure_tables
@@ -19,13 +20,13 @@ def profile_exports(
 ) -> DataFrame:
     """The metrics of the records that fit ``schema``, for a folder per file format ('csv' or 'json').
 
-    The other records go to the table at ``quarantine``, and ``n_rejected`` counts what it holds.
+    The other records go to the table at ``quarantine``, and ``n_rejected`` counts them.
     """
     tables = {name: read_export(spark, path, name, schema, quarantine) for name, path in folders.items()}
-    rejected = rejected_records(spark, quarantine).read().groupBy("file_format").count()
+    rejected = rejected_records(spark, quarantine).read().where(F.col("export").isin(*folders.values()))
     return (
         measure_tables(tables, precision)
         .withColumnRenamed("table_name", "file_format")
-        .join(rejected, "file_format", "left")
+        .join(rejected.groupBy("file_format").count(), "file_format", "left")
         .selectExpr("file_format", "column_name", "coalesce(count, 0) AS n_rejected", *METRIC_FIELDS)
     )

@@ -45,7 +45,7 @@ class IncrementalProfile:
     def save_load(self, load_date: date, rows: DataFrame) -> None:
         """Add a load to the state, once."""
         sheet = Sheet.of(rows, self._precision)
-        if [column.selection for column in sheet.columns] != [column.selection for column in self._sheet.columns]:
+        if _layout(sheet) != _layout(self._sheet):
             raise SchemaMismatch(f"The load of {load_date} has other columns than the table")
         self._state.append(_state_of(sheet, load_date), step=("load", load_date.toordinal()))
 
@@ -66,6 +66,10 @@ class IncrementalProfile:
         return self._profiles.read()
 
 
+def _layout(sheet: Sheet) -> list[tuple]:
+    return [(column.name, column.dtype) for column in sheet.columns]
+
+
 def _state_of(sheet: Sheet, load_date: date | None) -> DataFrame:
     state = union_all([count_values(coded_cells(sheet)), column_extents(sheet)])
     return state.withColumn("load_date", F.lit(load_date).cast("date"))
