@@ -1,7 +1,8 @@
 """Sizes at which a job changes its plan. They affect speed and memory, never a result."""
 
 # A group is sorted in one task only after a count has shown that it has at most this many rows.
-WINDOW_ROWS = 250_000
+# They are narrow, so that is well under the size of an ordinary partition.
+WINDOW_ROWS = 1_000_000
 
 # A narrow table is broadcast only after a count has shown that it has at most this many rows.
 BROADCAST_ROWS = 200_000

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from table_parity.functions.names import named
 from table_parity.operators.columns import SKIPPED_FAMILIES, TREATMENTS
 from table_parity.operators.compare import compare_distinct, in_database
+from table_parity.operators.joins import join_back
 from table_parity.schemas import QA_DATABASE, SCHEMA_FIELDS, TABLE_KEY
 
 DECLARATION = f"struct({', '.join(SCHEMA_FIELDS)})"
@@ -25,7 +26,7 @@ def discover_columns(catalog_columns: DataFrame, catalog_tables: DataFrame) -> D
     )
     tables = columns.groupBy(key).agg(*named(n_cols="count(*)")).join(profilable_tables(catalog_tables), key, "left_semi")
     treatments = " ".join(f"WHEN '{family}' THEN '{treatment}'" for family, treatment in TREATMENTS.items())
-    return columns.join(tables, key).selectExpr(
+    return join_back(columns, tables, key).selectExpr(
         *columns.columns,
         "'YES' AS is_active",
         f"CASE data_type {treatments} ELSE 'generic' END AS treatment",
@@ -58,7 +59,7 @@ def catalog_schema_diff(catalog_columns: DataFrame, qa_database: str = QA_DATABA
         "table_catalog AS prod_database", *table, "upper(column_name) AS column_name", f"{DECLARATION} AS prod"
     )
     paired_qa = qa.join(prod.select("prod_database", *table).distinct(), table)
-    paired_prod = prod.join(qa.select(table).distinct(), table)
+    paired_prod = join_back(prod, qa.select(table).distinct(), table)
     changes = declaration_changes("qa", "prod", only_first="only_qa", only_second="only_prod")
     return paired_qa.join(paired_prod, column, "full").selectExpr(
         *column, f"inline({changes}) AS (difference, qa_value, prod_value)"

@@ -1,13 +1,13 @@
 """Turning a table on its side, into one row per cell.
 
 Work on all columns is then one aggregation grouped by ``column_id``. Its plan has an expression
-per data type instead of one per column, so a table of hundreds of columns is planned like a
-narrow one and still runs in generated code.
+per data type instead of one per column, so hundreds of columns, of one table or of many, are
+planned like a few and still run in generated code.
 """
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 
 from table_parity.errors import NothingToProfile
 from table_parity.operators.columns import ProfiledColumn, find_column, profilable_columns
+from table_parity.operators.joins import union_all
 from table_parity.schemas import DEFAULT_PRECISION
 
 Columns = Sequence[ProfiledColumn]
@@ -50,13 +51,68 @@ def column_heading(columns: Columns) -> list[Column]:
     ]
 
 
-@dataclass(frozen=True)
-class Sheet:
-    """A table under working names: ``rows`` holds the ``keys`` and a field for each of ``columns``."""
+class Stack:
+    """One or more tables whose cells go through the same plan. No two of their columns share an id."""
 
-    rows: DataFrame
-    columns: Columns
-    keys: Sequence[str] = ()
+    def __init__(self, sheets: Iterable["Sheet"]):
+        self.sheets = list(sheets)
+        self.columns = [column for sheet in self.sheets for column in sheet.columns]
+        self.keys = self.sheets[0].keys
+        self.spark = self.sheets[0].spark
+
+    @classmethod
+    def of_tables(cls, tables: Iterable[tuple[DataFrame, int]]) -> "Stack":
+        """Prepare the profilable columns of several tables, each with its float precision."""
+        sheets: list[Sheet] = []
+        for table, precision in tables:
+            sheets.append(Sheet.of(table, precision, first_id=sum(len(sheet.columns) for sheet in sheets)))
+        return cls(sheets)
+
+    @property
+    def group(self) -> list[str]:
+        """The fields that tell apart what is measured on its own: a column within a slice."""
+        return [*self.keys, "column_id"]
+
+    @property
+    def slots(self) -> dict[str, DataType]:
+        """The value fields of a cell, one per data type. All but the one of its own type are null."""
+        return {column.slot: column.dtype for column in self.columns}
+
+    def from_slots(self, convert: Callable[[str, DataType], str]) -> str:
+        """``convert`` applied to the value of a cell, whichever slot holds it."""
+        return f"coalesce({', '.join(convert(slot, dtype) for slot, dtype in self.slots.items())})"
+
+    def only(self, wanted: Callable[[ProfiledColumn], bool]) -> Self:
+        """The same rows with fewer columns. The others are then not read."""
+        return Stack(sheet.only(wanted) for sheet in self.sheets)
+
+    def numeric(self) -> Self:
+        """The same rows with only their integer, decimal and float columns, of which there must be one."""
+        numbers = self.only(lambda column: column.is_numeric)
+        if not numbers.columns:
+            raise NothingToProfile(f"No numeric column among {[column.name for column in self.columns]}")
+        return numbers
+
+    def column_ids(self) -> DataFrame:
+        """One row per column. Added to an aggregation, it keeps the columns that have no cells."""
+        return self.spark.sql(f"SELECT explode({_ids(self.columns)}) AS column_id")
+
+    def cells(self, with_nulls: bool = True) -> DataFrame:
+        """One row per row and column, holding the keys, ``column_id`` and the slots."""
+        cells = (
+            union_all(sheet.packed() for sheet in self.sheets if sheet.columns)
+            .selectExpr("*", "posexplode(ids) AS (position, column_id)")
+            .selectExpr(*self.group, *[f"get({slot}, position - {slot}_start) AS {slot}" for slot in self.slots])
+        )
+        return cells if with_nulls else cells.where(" OR ".join(f"{slot} IS NOT NULL" for slot in self.slots))
+
+
+class Sheet(Stack):
+    """One table under working names: ``rows`` holds the ``keys`` and a field for each of ``columns``."""
+
+    def __init__(self, rows: DataFrame, columns: Columns, keys: Sequence[str] = ()):
+        self.rows, self.columns, self.keys, self.spark = rows, columns, tuple(keys), rows.sparkSession
+        super().__init__([self])
 
     @classmethod
     def of(
@@ -72,7 +128,7 @@ class Sheet:
         columns = profilable_columns(table.schema, precision, names, first_id)
         keyed = table.select("*", *keys.values()) if keys else table
         numbered = keyed.toDF(*[f"s{ordinal}" for ordinal, _ in enumerate(table.schema, 1)], *keys)
-        return cls(numbered.selectExpr(*keys, *[column.selection for column in columns]), columns, tuple(keys))
+        return cls(numbered.selectExpr(*keys, *[column.selection for column in columns]), columns, list(keys))
 
     def column(self, name: str) -> ProfiledColumn:
         """The column that the source calls ``name``."""
@@ -81,44 +137,21 @@ class Sheet:
     def with_keys(self, **keys: str) -> "Sheet":
         """The same rows with more keys, given as expressions over the working names."""
         rows = self.rows.selectExpr("*", *[f"{expression} AS {key}" for key, expression in keys.items()])
-        return replace(self, rows=rows, keys=(*self.keys, *keys))
+        return Sheet(rows, self.columns, [*self.keys, *keys])
 
     def only(self, wanted: Callable[[ProfiledColumn], bool]) -> "Sheet":
-        """The same rows with fewer columns. The others are then not read."""
-        return replace(self, columns=[column for column in self.columns if wanted(column)])
-
-    def numeric(self) -> "Sheet":
-        """The same rows with only their integer, decimal and float columns, of which there must be one."""
-        sheet = self.only(lambda column: column.is_numeric)
-        if not sheet.columns:
-            raise NothingToProfile(f"No numeric column among {[column.name for column in self.columns]}")
-        return sheet
-
-    def column_ids(self) -> DataFrame:
-        """One row per column. Added to an aggregation, it keeps the columns that have no cells."""
-        ids = ", ".join(str(column.id) for column in self.columns)
-        return self.rows.sparkSession.sql(f"SELECT explode(array({ids})) AS column_id")
-
-    @property
-    def slots(self) -> dict[str, DataType]:
-        """The value fields of a cell, one per data type. All but the one of its own type are null."""
-        return {column.slot: column.dtype for column in self.columns}
+        return Sheet(self.rows, list(filter(wanted, self.columns)), self.keys)
 
-    def from_slots(self, convert: Callable[[str, DataType], str]) -> str:
-        """``convert`` applied to the value of a cell, whichever slot holds it."""
-        return f"coalesce({', '.join(convert(slot, dtype) for slot, dtype in self.slots.items())})"
-
-    def cells(self, with_nulls: bool = True) -> DataFrame:
-        """One row per row and column, holding the keys, ``column_id`` and the slots."""
-        ids, packed, picked = [], [], []
+    def packed(self) -> DataFrame:
+        """Each row as an array per slot, with the ``ids`` of their elements and where in those each starts."""
+        placed, fields = [], []
         for slot in self.slots:
             members = [column for column in self.columns if column.slot == slot]
-            packed.append(f"array({', '.join(column.field for column in members)}) AS {slot}")
-            picked.append(f"get({slot}, position - {len(ids)}) AS {slot}")
-            ids += [str(column.id) for column in members]
-        cells = (
-            self.rows.selectExpr(*self.keys, *packed)
-            .selectExpr("*", f"posexplode(array({', '.join(ids)})) AS (position, column_id)")
-            .selectExpr(*self.keys, "column_id", *picked)
-        )
-        return cells if with_nulls else cells.where(" OR ".join(f"{slot} IS NOT NULL" for slot in self.slots))
+            fields.append(f"array({', '.join(column.field for column in members)}) AS {slot}")
+            fields.append(f"{len(placed)} AS {slot}_start")
+            placed += members
+        return self.rows.selectExpr(*self.keys, f"{_ids(placed)} AS ids", *fields)
+
+
+def _ids(columns: Columns) -> str:
+    return f"array({', '.join(str(column.id) for column in columns)})"

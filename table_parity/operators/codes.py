@@ -9,15 +9,17 @@ however long the values are.
 * An infinite or enormous float has no count of units. Its ``high`` is ``UNCOUNTABLE``.
 * A text is a 128-bit digest of all its bytes. Among a trillion different texts, the chance
   that any two share a code is about 10^-15.
-* Any other value fits 64 bits and maps one-to-one to ``low``.
+* Any other value fits 64 bits and maps one-to-one to ``low``. Dates and instants keep their order.
 """
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from table_parity.functions.exact import METRIC, METRIC_PLACES, WHOLE
-from table_parity.functions.floats import clear_units, is_float, shortest_digits
-from table_parity.operators.cells import Columns, Sheet, column_trait
+from table_parity.functions.floats import clear_units, is_float, rounding_places, shortest_digits
+from table_parity.operators.cells import Columns, Stack, column_trait
 from table_parity.operators.joins import union_all
 
 CODE = ("high", "low")
@@ -28,6 +30,9 @@ LONG_DIGITS = 18
 # With more data types in one scan, its generated code grows too large for the JIT compiler.
 TYPES_PER_SCAN = 9
 
+# The three greatest primes below 2**31. Stored fingerprints depend on them.
+_PRIMES = (2147483587, 2147483629, 2147483647)
+
 
 def unit_scale(columns: Columns) -> str:
     """The decimal place that the codes of the current row's column count."""
@@ -54,38 +59,48 @@ def units(high: str = "high", low: str = "low") -> str:
 def code_hash(columns: Columns) -> str:
     """A 64-bit hash of the value behind the current row's code, whatever type holds that value.
 
-    A number is hashed as its digits without trailing zeros and its order of magnitude, so width
-    and scale make no difference. A date is hashed as its ISO text, and null has no hash.
+    A number is hashed by its residues modulo three primes. Those of 150 hundredths and of 15 tenths
+    are the same, so width and scale make no difference. A date is hashed as its ISO text, and null
+    has no hash.
     """
-    digits = f"IF(high = 0, CAST(low AS string), CAST({units()} AS string))"
-    magnitude = f"IF(high = 0 AND low = 0, 0, octet_length({digits}) - {unit_scale(columns)})"
+
+    def residue(prime: int) -> str:
+        unit = column_trait(columns, lambda column: pow(10, -column.scale, prime))
+        return f"pmod((high % {prime} * {BASE % prime} + low % {prime}) % {prime} * {unit}, {prime})"
+
     is_date = column_trait(columns, lambda column: column.family == "DATE")
-    return f"""CASE WHEN {is_number(columns)} THEN xxhash64(trim(TRAILING '0' FROM {digits}), {magnitude})
-                    WHEN {is_date} AND low IS NOT NULL THEN xxhash64(string(date_from_unix_date(int(low))))
+    is_instant = column_trait(columns, lambda column: column.family == "TIMESTAMP_LTZ")
+    return f"""CASE WHEN low IS NULL THEN NULL
+                    WHEN {is_number(columns)} THEN xxhash64({", ".join(map(residue, _PRIMES))})
+                    WHEN {is_date} THEN xxhash64(string(date_from_unix_date(int(low))))
+                    WHEN {is_instant} THEN xxhash64(low)
                     ELSE low END"""
 
 
-def coded_cells(sheet: Sheet, with_nulls: bool = False) -> DataFrame:
+def coded_cells(stack: Stack, with_nulls: bool = False) -> DataFrame:
     """One row per cell, holding the keys, ``column_id``, ``high``, ``low`` and the weight ``n`` of 1.
 
     Null cells are left out, unless they are asked for. Their code is null.
     """
-    slots = list(sheet.slots)
-    scans = [slots[start : start + TYPES_PER_SCAN] for start in range(0, len(slots), TYPES_PER_SCAN)]
-    return union_all(_coded_scan(sheet.only(lambda column: column.slot in scan), with_nulls) for scan in scans)
+    scans = []
+    for precision in dict.fromkeys(column.precision for column in stack.columns):
+        alike = stack.only(lambda column, precision=precision: column.precision == precision)
+        for slots in batched(alike.slots, TYPES_PER_SCAN):
+            part = alike.only(lambda column, slots=slots: column.slot in slots)
+            scans.append(_coded_scan(part, rounding_places(precision), with_nulls))
+    return union_all(scans)
 
 
-def _coded_scan(sheet: Sheet, with_nulls: bool) -> DataFrame:
-    places = next((column.scale for column in sheet.columns if column.is_float), 0)
-    steps = [sheet.from_slots(lambda slot, dtype: _short_code(slot, dtype, places)) + " AS short"]
+def _coded_scan(stack: Stack, places: int, with_nulls: bool) -> DataFrame:
+    steps = [stack.from_slots(lambda slot, dtype: _short_code(slot, dtype, places)) + " AS short"]
     highs = [
         f"IF({slot} IS NULL, NULL, xxhash64(octet_length({slot}), {slot}))"
-        for slot, dtype in sheet.slots.items()
+        for slot, dtype in stack.slots.items()
         if isinstance(dtype, T.StringType)
     ]
     highs, lows = [*highs, "IF(short IS NULL, NULL, 0L)"], ["short"]
 
-    if digits := _plain_digits(sheet, places):
+    if digits := _plain_digits(stack, places):
         steps += [
             f"IF(short IS NULL, CAST(replace(coalesce({', '.join(digits)}), '.') AS {WHOLE}), NULL) AS wide",
             f"wide % {BASE} AS rest",
@@ -94,7 +109,7 @@ def _coded_scan(sheet: Sheet, with_nulls: bool) -> DataFrame:
         highs.append(f"wide div {BASE} + carry")
         lows.append(f"CAST(rest - carry * {BASE} AS bigint)")
 
-    if floats := [f"CAST({slot} AS double)" for slot, dtype in sheet.slots.items() if is_float(dtype)]:
+    if floats := [f"CAST({slot} AS double)" for slot, dtype in stack.slots.items() if is_float(dtype)]:
         uncountable = f"coalesce({', '.join(floats)})"
         highs.append(f"IF({uncountable} IS NULL, NULL, {UNCOUNTABLE})")
         lows.append(f"IF({uncountable} IS NULL, NULL, xxhash64({uncountable}))")
@@ -102,7 +117,7 @@ def _coded_scan(sheet: Sheet, with_nulls: bool) -> DataFrame:
     # A code that cannot be null keeps the optimizer from computing it twice more for null checks.
     otherwise = "NULL" if with_nulls else "0"
     code = f"coalesce({', '.join(highs)}, {otherwise}) AS high", f"coalesce({', '.join(lows)}, {otherwise}) AS low"
-    return sheet.cells(with_nulls).selectExpr("*", *steps).selectExpr(*sheet.keys, "column_id", *code, "1L AS n")
+    return stack.cells(with_nulls).selectExpr("*", *steps).selectExpr(*stack.group, *code, "1L AS n")
 
 
 def _short_code(value: str, dtype: T.DataType, places: int) -> str:
@@ -116,17 +131,19 @@ def _short_code(value: str, dtype: T.DataType, places: int) -> str:
         return f"try_cast({scaled} AS bigint)"
     if isinstance(dtype, T.DateType):
         return f"CAST(unix_date({value}) AS bigint)"
+    if isinstance(dtype, T.TimestampType):
+        return f"unix_micros({value})"
     if isinstance(dtype, T.BooleanType):
         return f"CASE {value} WHEN true THEN xxhash64('true') WHEN false THEN xxhash64('false') END"
     return f"IF({value} IS NULL, NULL, xxhash64({value}))"
 
 
-def _plain_digits(sheet: Sheet, places: int) -> list[str]:
+def _plain_digits(stack: Stack, places: int) -> list[str]:
     """For the slots that can lack a short code: the number written down to its unit, without exponent."""
-    numbers = [slot for slot, dtype in sheet.slots.items() if getattr(dtype, "precision", 0) > LONG_DIGITS]
+    numbers = [slot for slot, dtype in stack.slots.items() if getattr(dtype, "precision", 0) > LONG_DIGITS]
     floats = [
         f"WHEN {is_countable(slot, dtype, places)} THEN {shortest_digits(slot, dtype)}"
-        for slot, dtype in sheet.slots.items()
+        for slot, dtype in stack.slots.items()
         if is_float(dtype)
     ]
     written = f"CASE {' '.join(floats)} END"

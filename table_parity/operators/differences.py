@@ -1,7 +1,6 @@
 """What differs between two tables: the rows, cells and values themselves. Each function takes a ``pair_sheet``."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,4 +93,4 @@ def value_frequency_diff(pair: Sheet, top: int = 20) -> DataFrame:
 
 def _normalized(pair: Sheet) -> Sheet:
     fields = [f"{column.normalized} AS {column.field}" for column in pair.columns]
-    return replace(pair, rows=pair.rows.selectExpr(*pair.keys, *fields))
+    return Sheet(pair.rows.selectExpr(*pair.keys, *fields), pair.columns, pair.keys)

@@ -3,56 +3,59 @@
 Each scanning task reduces its share to one row per column, so next to nothing is shuffled.
 """
 
-from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from table_parity.functions.exact import fraction
 from table_parity.functions.names import named
 from table_parity.functions.text import as_one_line
-from table_parity.operators.cells import Sheet, column_trait
+from table_parity.operators.cells import Sheet, Stack, column_trait
 from table_parity.operators.joins import union_all
 
-# With more text columns in one aggregation, its generated code grows too large for the JIT compiler.
-TEXT_COLUMNS_PER_AGGREGATION = 48
+# With more columns in one aggregation, its generated code grows too large for the JIT compiler.
+COLUMNS_PER_AGGREGATION = 48
 
 
-def column_extents(sheet: Sheet) -> DataFrame:
+def column_extents(stack: Stack) -> DataFrame:
     """Per key and column with rows: ``n_rows``, ``n_filled``, and the least and greatest value by slot.
 
     The extremes keep their type, so the extents of the parts of a table can be merged.
-    """
-    texts = [column for column in sheet.columns if column.dtype == StringType()]
-    others = sheet.only(lambda column: column.dtype != StringType())
-    step = TEXT_COLUMNS_PER_AGGREGATION
-    parts = [_text_extents(replace(sheet, columns=texts[start : start + step])) for start in range(0, len(texts), step)]
-    if others.columns:
-        counts = named(n_rows="count(*)", n_filled=" + ".join(f"count({slot})" for slot in others.slots))
-        parts.append(others.cells().groupBy(*sheet.keys, "column_id").agg(*counts, *_extremes(others, "", "")))
-    return union_all(parts)
-
 
-def empty_extents(sheet: Sheet) -> DataFrame:
+    A narrow table is aggregated as it is, and a wide one as cells. Text is never aggregated as
+    cells, because Spark would have to sort all of it to group it by column.
+    """
+    as_columns, as_cells = [], []
+    for sheet in stack.sheets:
+        direct = sheet
+        if len(sheet.columns) > COLUMNS_PER_AGGREGATION:
+            direct = sheet.only(lambda column: column.dtype == StringType())
+            as_cells.append(sheet.only(lambda column: column.dtype != StringType()))
+        as_columns += [Sheet(sheet.rows, some, sheet.keys) for some in batched(direct.columns, COLUMNS_PER_AGGREGATION)]
+    ways = ((_extents_of_columns, as_columns), (_extents_of_cells, as_cells))
+    return union_all(extents(Stack(sheets)) for extents, sheets in ways if any(sheet.columns for sheet in sheets))
+
+
+def empty_extents(stack: Stack) -> DataFrame:
     """The extents of a table without rows. Merged in, they give every column a row even so."""
-    return sheet.column_ids().selectExpr("column_id", "0L AS n_rows", "0L AS n_filled")
+    return stack.column_ids().selectExpr("column_id", "0L AS n_rows", "0L AS n_filled")
 
 
-def merge_extents(extents: DataFrame, sheet: Sheet, *extra: Column) -> DataFrame:
+def merge_extents(extents: DataFrame, stack: Stack, *extra: Column) -> DataFrame:
     """The extents of a whole table, from those of its parts, with any ``extra`` aggregates."""
-    counts = named(n_rows="sum(n_rows)", n_filled="sum(n_filled)")
-    return extents.groupBy(*sheet.keys, "column_id").agg(*counts, *_extremes(sheet, "least_", "greatest_"), *extra)
+    merged = _fields(stack, "sum(n_rows)", "sum(n_filled)", "min(least_{slot})", "max(greatest_{slot})")
+    return extents.groupBy(stack.group).agg(*merged, *extra)
 
 
-def extent_metrics(sheet: Sheet) -> list[Column]:
+def extent_metrics(stack: Stack) -> list[Column]:
     """The row count, null metrics and extremes of a profile, from a row of extents.
 
     A column without values has the extremes '0' if it is numeric, and '' otherwise.
     """
-    no_value = f"IF({column_trait(sheet.columns, lambda column: column.is_numeric)}, '0', '')"
-    least = sheet.from_slots(lambda slot, dtype: as_one_line(f"least_{slot}", dtype))
-    greatest = sheet.from_slots(lambda slot, dtype: as_one_line(f"greatest_{slot}", dtype))
+    no_value = f"IF({column_trait(stack.columns, lambda column: column.is_numeric)}, '0', '')"
+    least = stack.from_slots(lambda slot, dtype: as_one_line(f"least_{slot}", dtype))
+    greatest = stack.from_slots(lambda slot, dtype: as_one_line(f"greatest_{slot}", dtype))
     return named(
         total_tbl_row_count="n_rows",
         null_count="n_rows - n_filled",
@@ -62,20 +65,27 @@ def extent_metrics(sheet: Sheet) -> list[Column]:
     )
 
 
-def _extremes(sheet: Sheet, least_prefix: str, greatest_prefix: str) -> list[Column]:
+def _fields(stack: Stack, n_rows: str, n_filled: str, least: str, greatest: str) -> list[Column]:
+    """The fields of a row of extents. ``least`` and ``greatest`` are filled in for each ``{slot}``."""
     return named(
-        **{f"least_{slot}": f"min({least_prefix}{slot})" for slot in sheet.slots},
-        **{f"greatest_{slot}": f"max({greatest_prefix}{slot})" for slot in sheet.slots},
+        n_rows=n_rows,
+        n_filled=n_filled,
+        **{f"least_{slot}": least.format(slot=slot) for slot in stack.slots},
+        **{f"greatest_{slot}": greatest.format(slot=slot) for slot in stack.slots},
     )
 
 
-def _text_extents(sheet: Sheet) -> DataFrame:
-    """Text is aggregated before it is turned into cells: grouping it by column would sort all of it."""
-    (slot,) = sheet.slots
-    extents = ", ".join(
-        f"""struct({column.id} AS column_id, count(*) AS n_rows, count({column.field}) AS n_filled,
-                   min({column.field}) AS least_{slot}, max({column.field}) AS greatest_{slot})"""
-        for column in sheet.columns
-    )
-    per_key = sheet.rows.groupBy(*sheet.keys).agg(F.expr(f"array({extents}) AS extents"))
-    return per_key.selectExpr(*sheet.keys, "inline(extents)")
+def _extents_of_columns(stack: Stack) -> DataFrame:
+    def aggregated(sheet: Sheet) -> Sheet:
+        extent = "struct(count(*) AS rows, count({0}) AS filled, min({0}) AS least, max({0}) AS greatest)"
+        extents = named(**{column.field: extent.format(column.field) for column in sheet.columns})
+        return Sheet(sheet.rows.groupBy(*sheet.keys).agg(*extents), sheet.columns, sheet.keys)
+
+    n_rows, n_filled = (stack.from_slots(lambda slot, _, part=part: f"{slot}.{part}") for part in ("rows", "filled"))
+    cells = Stack(map(aggregated, stack.sheets)).cells()
+    return cells.select(*stack.group, *_fields(stack, n_rows, n_filled, "{slot}.least", "{slot}.greatest"))
+
+
+def _extents_of_cells(stack: Stack) -> DataFrame:
+    n_filled = " + ".join(f"count({slot})" for slot in stack.slots)
+    return stack.cells().groupBy(stack.group).agg(*_fields(stack, "count(*)", n_filled, "min({slot})", "max({slot})"))

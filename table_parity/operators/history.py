@@ -12,6 +12,7 @@ from table_parity.functions.exact import METRIC, PERCENT, pct_variance, percent
 from table_parity.functions.names import named, table_path
 from table_parity.operators.catalog import DECLARATION, declaration_changes
 from table_parity.operators.compare import PASSED, QA_PATH, compare_distinct, prod_profiles
+from table_parity.operators.joins import join_back
 from table_parity.operators.series import with_preceding
 from table_parity.operators.summary import SUMMARY_FIELDS
 from table_parity.runtime import checkpointed
@@ -158,7 +159,7 @@ def row_count_anomalies(
     )
     # Counted from the start of its series, a time keeps its microseconds in a double.
     starts = observations.groupBy(*series).agg(*named(start="min(micros)", n="count(*)")).where(F.col("n") >= min_runs)
-    timed = observations.join(starts, series).selectExpr("*", f"(micros - start) / {MICROSECONDS_PER_DAY} AS day")
+    timed = join_back(observations, starts, series).selectExpr("*", f"(micros - start) / {MICROSECONDS_PER_DAY} AS day")
     lines = timed.groupBy(*series).agg(
         *named(
             mean_day="avg(day)",
@@ -167,7 +168,7 @@ def row_count_anomalies(
         )
     )
     return (
-        timed.join(lines, series)
+        join_back(timed, lines, series)
         .selectExpr(*series, "run_id", "row_count", "mean_rows + rows_per_day * (day - mean_day) AS expected_rows", "rows_per_day")
         .withColumn("is_anomaly", F.expr("abs(row_count - expected_rows)") > tolerance * F.abs("expected_rows"))
     )

@@ -1,6 +1,5 @@
 """Joins in which null is a key like any other, and one key may hold much of the data."""
 
-import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -19,8 +18,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null."""
     renamed = {key: f"right_key_{number}" for number, key in enumerate(keys)}
-    matches = [F.col(quoted(key)).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, matches), how).drop(*renamed.values())
+    matches = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
+
+
+def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to something that was aggregated by ``keys``, so that a hot key can be split.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A plain
+    join would reuse the partitioning of the aggregation, and a hot key would stay in one task. The
+    null-safe join has other shuffle keys, at the price of shuffling the aggregated side once more.
+    """
+    return join_null_safe(rows, per_key, keys, how)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 
 from table_parity.functions.names import named, table_path
 from table_parity.operators.compare import prod_profiles, qa_profiles
+from table_parity.operators.joins import join_back
 from table_parity.runtime import checkpointed
 
 # Two columns hold the same data when they agree in these fields.
@@ -18,7 +19,7 @@ def renamed_column_matches(profiles: DataFrame, is_qa: Column | None = None) ->
     qa, prod = qa_profiles(profiles, is_qa), prod_profiles(profiles, is_qa)
     key = ["run_id", *SIGNATURE]
     candidates = _unpartnered(prod, qa, "prod")
-    counted = candidates.join(candidates.groupBy(key).agg(*named(n_candidates="count(*)")), key)
+    counted = join_back(candidates, candidates.groupBy(key).agg(*named(n_candidates="count(*)")), key)
     return (
         _unpartnered(qa, prod, "qa")
         .join(counted, key)
@@ -34,15 +35,13 @@ def copied_table_groups(profiles: DataFrame) -> DataFrame:
     """
     holders = profiles.where(_TELLING).selectExpr(*SIGNATURE, f"{table_path()} AS node").distinct()
     least = holders.groupBy(*SIGNATURE).agg(*named(root="min(node)", n="count(*)")).where("n > 1")
-    links = holders.join(least, list(SIGNATURE)).where("node <> root").select("node", "root").distinct()
+    links = join_back(holders, least, SIGNATURE).where("node <> root").select("node", "root").distinct()
     tables = profiles.selectExpr(f"{table_path()} AS node").distinct()
     roots = least_connected(links)
     sizes = roots.groupBy(*named(group_path="root")).count()
-    return (
-        tables.join(roots, "node", "left")
-        .selectExpr("node AS table_path", "coalesce(root, node) AS group_path")
-        .join(sizes, "group_path", "left")
-        .selectExpr("table_path", "group_path", "coalesce(count, 0) + 1 AS group_size")
+    members = tables.join(roots, "node", "left").selectExpr("node AS table_path", "coalesce(root, node) AS group_path")
+    return join_back(members, sizes, ["group_path"], "left").selectExpr(
+        "table_path", "group_path", "coalesce(count, 0) + 1 AS group_size"
     )
 
 
@@ -56,11 +55,10 @@ def least_connected(links: DataFrame) -> DataFrame:
     while True:
         both_ways = links.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
         least = both_ways.groupBy("centre").agg(*named(target="least(centre, min(neighbour))"))
-        lowered = links.join(least.withColumnRenamed("centre", "root"), "root").select("node", "target")
+        lowered = join_back(links, least.withColumnRenamed("centre", "root"), ["root"]).select("node", "target")
         lowest = lowered.groupBy("node").agg(*named(root="min(target)"))
-        links = checkpointed(
-            lowered.join(lowest, "node").selectExpr("IF(target = root, node, target) AS node", "root").distinct()
-        )
+        starred = join_back(lowered, lowest, ["node"]).selectExpr("IF(target = root, node, target) AS node", "root")
+        links = checkpointed(starred.distinct())
         roles = links.selectExpr("stack(2, node, 1, root, 0) AS (member, points)").groupBy("member")
         if roles.agg(*named(settled="sum(points) = 0 OR count(*) = 1")).where("NOT settled").isEmpty():
             return links
@@ -75,4 +73,4 @@ def _unpartnered(side: DataFrame, other: DataFrame, prefix: str) -> DataFrame:
         f"column_name AS {prefix}_column_name",
     )
     names = other.selectExpr("run_id", "upper(column_name) AS name")
-    return columns.distinct().join(names.distinct(), ["run_id", "name"], "left_anti").drop("name")
+    return join_back(columns.distinct(), names.distinct(), ["run_id", "name"], "left_anti").drop("name")

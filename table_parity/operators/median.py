@@ -24,9 +24,10 @@ from table_parity.runtime import checkpointed
 # Gives the weighted, coded cells of some column ids.
 CellsOf = Callable[[Collection[int]], DataFrame]
 
+IN_BOUNDS = "high BETWEEN min_high AND max_high AND low BETWEEN min_low AND max_low"
+
 _BOUNDS = ("min_high", "max_high", "min_low", "max_low")
 _SETTLED = "min_high = max_high AND min_low = max_low"
-_INSIDE = "high BETWEEN min_high AND max_high AND low BETWEEN min_low AND max_low"
 
 
 def flag_middle(frequencies: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -60,12 +61,18 @@ def code_bounds() -> list[Column]:
     return named(min_high="min(high)", max_high="max(high)", min_low="min(low)", max_low="max(low)")
 
 
+def merged_bounds() -> list[Column]:
+    """Aggregates: the ``code_bounds`` of a whole, from those of its parts."""
+    return named(**{bound: f"{bound[:3]}({bound})" for bound in _BOUNDS})
+
+
 def search_middle(totals: DataFrame, cells_of: CellsOf, group: Sequence[str]) -> DataFrame:
     """The ``middle_sums`` of groups of any size.
 
     ``totals`` is checkpointed and has, per group, ``n_values``, ``n_distinct`` and the ``code_bounds``.
+    Groups without bounds are left out.
     """
-    brackets = totals.where("n_values > 0").selectExpr(
+    brackets = totals.where("min_low IS NOT NULL").selectExpr(
         *group,
         *_BOUNDS,
         "(n_values + 1) div 2 AS first_rank",
@@ -77,7 +84,7 @@ def search_middle(totals: DataFrame, cells_of: CellsOf, group: Sequence[str]) ->
         unsettled = brackets.where(f"NOT ({_SETTLED})")
         count, most, column_ids = unsettled.selectExpr("count(*)", "max(candidates)", "collect_set(column_id)").first()
         if count:
-            inside = join_lookup(cells_of(column_ids), _with_bin_widths(unsettled), group, count).where(_INSIDE)
+            inside = join_lookup(cells_of(column_ids), _with_bin_widths(unsettled), group, count).where(IN_BOUNDS)
             brackets = brackets.where(_SETTLED).unionByName(_middle_bins(inside, group))
         if not count or most <= limits.WINDOW_ROWS:
             middle = brackets.selectExpr(*group, "min_high AS high", "min_low AS low", "true AS is_middle")

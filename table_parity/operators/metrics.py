@@ -6,7 +6,6 @@ medians read the numeric columns again, as ``table_parity.operators.median`` des
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +14,12 @@ from table_parity import limits
 from table_parity.errors import NothingToProfile
 from table_parity.functions.exact import exact_sum
 from table_parity.functions.names import named
-from table_parity.operators.cells import Sheet, column_heading, column_name, column_text, column_trait
+from table_parity.operators.cells import Sheet, Stack, column_heading, column_name, column_text, column_trait
 from table_parity.operators.codes import code_hash, coded_cells
 from table_parity.operators.extremes import column_extents, empty_extents, extent_metrics, merge_extents
 from table_parity.operators.joins import union_all
-from table_parity.operators.median import CellsOf, code_bounds, flag_middle, middle_sums, search_middle, with_median
-from table_parity.operators.totals import SUMS, count_values, distinct_metrics, fingerprint, sums, terms, with_average
+from table_parity.operators.median import code_bounds, flag_middle, middle_sums, search_middle, with_median
+from table_parity.operators.totals import count_values, distinct_metrics, fingerprint, sums, terms, with_average
 from table_parity.runtime import checkpointed
 from table_parity.schemas import DEFAULT_PRECISION, METRIC_FIELDS
 
@@ -38,16 +37,15 @@ def measure_columns(
     names = {f"key{number}": name for number, name in enumerate(by or {})}
     sheet = Sheet.of(table, precision, columns, {key: by[name] for key, name in names.items()})
     slices = [F.col(key).alias(name) for key, name in names.items()]
-    return measure_sheets([sheet]).select(*slices, *column_heading(sheet.columns), *METRIC_FIELDS)
+    return measure_stack(sheet).select(*slices, *column_heading(sheet.columns), *METRIC_FIELDS)
 
 
 def measure_tables(tables: Mapping[str, DataFrame], precision: int = DEFAULT_PRECISION) -> DataFrame:
     """``measure_columns`` for several tables at once, with their labels in ``table_name``."""
-    sheets = sheets_of((table, precision) for table in tables.values())
-    columns = [column for sheet in sheets for column in sheet.columns]
-    labels = {column.id: label for label, sheet in zip(tables, sheets) for column in sheet.columns}
-    table_name = column_text(columns, lambda column: labels[column.id]).alias("table_name")
-    return measure_sheets(sheets).select(table_name, *column_heading(columns), *METRIC_FIELDS)
+    stack = Stack.of_tables((table, precision) for table in tables.values())
+    labels = {column.id: label for label, sheet in zip(tables, stack.sheets) for column in sheet.columns}
+    table_name = column_text(stack.columns, lambda column: labels[column.id]).alias("table_name")
+    return measure_stack(stack).select(table_name, *column_heading(stack.columns), *METRIC_FIELDS)
 
 
 def counts_and_extremes(table: DataFrame, columns: Names = None) -> DataFrame:
@@ -68,15 +66,15 @@ def distinct_counts(table: DataFrame, precision: int = DEFAULT_PRECISION, column
 def means(table: DataFrame, precision: int = DEFAULT_PRECISION, columns: Names = None) -> DataFrame:
     """The exact mean of each numeric column, from one scan. No value is shuffled."""
     sheet = Sheet.of(table, precision, columns).numeric()
-    totals = union_all([terms(coded_cells(sheet), sheet), sheet.column_ids()]).groupBy("column_id").agg(*sums())
+    summed = terms(coded_cells(sheet), sheet).groupBy("column_id").agg(*sums())
+    totals = _merged([summed, sheet.column_ids()], sheet.group)
     return with_average(totals, sheet.columns).select(column_name(sheet.columns), "average_value")
 
 
 def means_and_medians(table: DataFrame, precision: int = DEFAULT_PRECISION, columns: Names = None) -> DataFrame:
     """The exact mean and median of each numeric column, and the number of values behind them."""
     sheet = Sheet.of(table, precision, columns).numeric()
-    parts = _value_totals(sheet, _cells_of([sheet]), _largest_group([sheet]))
-    totals = _merged([*parts, sheet.column_ids()], ["column_id"])
+    totals = _merged(_with_value_totals(sheet, sheet.column_ids()), sheet.group)
     return with_median(with_average(totals, sheet.columns), sheet.columns).select(
         column_name(sheet.columns), *named(n_values="coalesce(n_values, 0)"), "average_value", "median_value"
     )
@@ -85,33 +83,38 @@ def means_and_medians(table: DataFrame, precision: int = DEFAULT_PRECISION, colu
 def fingerprints(table: DataFrame, precision: int = DEFAULT_PRECISION, columns: Names = None) -> DataFrame:
     """The fingerprint of each column, from one scan. No value is shuffled."""
     sheet = Sheet.of(table, precision, columns)
-    return _fingerprint_sheets([sheet]).select(column_name(sheet.columns), "hash_agg")
+    found = _merged([_fingerprints(sheet), sheet.column_ids()], sheet.group)
+    return found.select(column_name(sheet.columns), *named(hash_agg="coalesce(hash_agg, '0')"))
 
 
 def compare_fingerprints(
     pairs: Mapping[str, tuple[DataFrame, DataFrame]], precision: int = DEFAULT_PRECISION
 ) -> DataFrame:
     """For labelled pairs of a QA and a PROD table, both fingerprints of each column that they share by name."""
-    sheets = sheets_of((table, precision) for pair in pairs.values() for table in pair)
-    qa_id, labels = {}, {}
-    for label, qa, prod in zip(pairs, sheets[::2], sheets[1::2]):
+    stack = Stack.of_tables((table, precision) for pair in pairs.values() for table in pair)
+    qa_ids, labels = {}, {}
+    for label, qa, prod in zip(pairs, stack.sheets[::2], stack.sheets[1::2]):
         in_prod = {column.name.upper(): column.id for column in prod.columns}
         for column in qa.columns:
             if column.name.upper() in in_prod:
-                qa_id[column.id] = qa_id[in_prod[column.name.upper()]] = column.id
+                qa_ids[column.id] = qa_ids[in_prod[column.name.upper()]] = column.id
                 labels[column.id] = label
-    shared = [part for sheet in sheets if (part := sheet.only(lambda column: column.id in qa_id)).columns]
-    if not shared:
+    shared = stack.only(lambda column: column.id in qa_ids)
+    if not shared.columns:
         raise NothingToProfile("The tables share no column")
-    columns = [column for sheet in shared for column in sheet.columns]
+    sides = named(
+        qa_hash_agg="coalesce(max(IF(own_id = column_id, hash_agg, NULL)), '0')",
+        prod_hash_agg="coalesce(max(IF(own_id = column_id, NULL, hash_agg)), '0')",
+    )
+    qa_id = column_trait(shared.columns, lambda column: qa_ids[column.id])
     return (
-        _fingerprint_sheets(shared)
-        .selectExpr("hash_agg", "column_id AS own_id", f"{column_trait(columns, lambda c: qa_id[c.id])} AS column_id")
+        union_all([_fingerprints(shared), shared.column_ids()])
+        .selectExpr("hash_agg", "column_id AS own_id", f"{qa_id} AS column_id")
         .groupBy("column_id")
-        .agg(*named(qa_hash_agg="min_by(hash_agg, own_id)", prod_hash_agg="max_by(hash_agg, own_id)"))
+        .agg(*sides)
         .select(
-            column_text(columns, lambda column: labels.get(column.id)).alias("table_name"),
-            column_name(columns),
+            column_text(shared.columns, lambda column: labels.get(column.id)).alias("table_name"),
+            column_name(shared.columns),
             "qa_hash_agg",
             "prod_hash_agg",
             *named(is_equal="qa_hash_agg = prod_hash_agg"),
@@ -119,69 +122,61 @@ def compare_fingerprints(
     )
 
 
-def sheets_of(tables: Iterable[tuple[DataFrame, int]]) -> list[Sheet]:
-    """Tables, each with its float precision, prepared so that no two of their columns share an id."""
-    sheets: list[Sheet] = []
-    for table, precision in tables:
-        sheets.append(Sheet.of(table, precision, first_id=sum(len(sheet.columns) for sheet in sheets)))
-    return sheets
-
-
-def measure_sheets(sheets: Sequence[Sheet]) -> DataFrame:
-    """The keys, ``column_id`` and ten metrics of several tables, which share all their shuffles."""
-    together = replace(sheets[0], columns=[column for sheet in sheets for column in sheet.columns])
-    extents = union_all(column_extents(sheet) for sheet in sheets)
-    return complete_metrics(together, extents, _cells_of(sheets), _largest_group(sheets))
+def measure_stack(stack: Stack) -> DataFrame:
+    """The keys, ``column_id`` and ten metrics of the columns of ``stack``."""
+    return finish_metrics(stack, _with_value_totals(stack, column_extents(stack)))
 
 
-def _fingerprint_sheets(sheets: Sequence[Sheet]) -> DataFrame:
-    """The ``column_id`` and ``hash_agg`` of the columns of several tables."""
-    hashes = [
-        coded_cells(sheet, with_nulls=True).selectExpr("column_id", "n", f"{code_hash(sheet.columns)} AS hash")
-        for sheet in sheets
-    ]
-    cells = union_all([*hashes, *[sheet.column_ids() for sheet in sheets]])
-    return cells.groupBy("column_id").agg(*named(hash_agg=fingerprint("count(n)", exact_sum("hash", "n"))))
-
-
-def complete_metrics(sheet: Sheet, extents: DataFrame, cells_of: CellsOf, n_rows: int) -> DataFrame:
-    """The ten metrics, from the extents and weighted cells of groups of at most ``n_rows`` rows."""
-    parts = [extents, *_value_totals(sheet, cells_of, n_rows)]
-    totals = _merged(parts if sheet.keys else [*parts, empty_extents(sheet)], [*sheet.keys, "column_id"])
-    return with_median(with_average(totals, sheet.columns), sheet.columns).select(
-        *sheet.keys,
-        "column_id",
+def finish_metrics(stack: Stack, parts: Sequence[DataFrame]) -> DataFrame:
+    """The ten metrics, from ``parts`` that between them hold each group's extents, totals and middle codes."""
+    totals = _merged(parts if stack.keys else [*parts, empty_extents(stack)], stack.group)
+    return with_median(with_average(totals, stack.columns), stack.columns).select(
+        *stack.group,
         "average_value",
         "median_value",
-        *extent_metrics(sheet),
-        *distinct_metrics(sheet.columns),
+        *extent_metrics(stack),
+        *distinct_metrics(stack.columns),
         *named(hash_agg=fingerprint()),
     )
 
 
-def _cells_of(sheets: Sequence[Sheet]) -> CellsOf:
+def _with_value_totals(stack: Stack, other: DataFrame) -> list[DataFrame]:
+    """``other``, and frames that hold each group's ``SUMS``, ``n_distinct`` and middle codes.
+
+    The values of small tables are ranked on the way. The medians of large ones are searched for.
+    """
+    large = {column.id for sheet in _large_sheets(stack) for column in sheet.columns}
+    small = {column.id for column in stack.columns} - large
+
     def cells_of(column_ids: Collection[int]) -> DataFrame:
-        parts = [sheet.only(lambda column: column.id in column_ids) for sheet in sheets]
-        return union_all(coded_cells(part) for part in parts if part.columns)
+        return coded_cells(stack.only(lambda column: column.id in column_ids))
 
-    return cells_of
+    def frequencies(column_ids: Collection[int]) -> DataFrame:
+        return terms(count_values(cells_of(column_ids), stack.keys), stack)
 
+    parts, group, aggregates = [other], stack.group, [*sums(), *named(n_distinct="count(*)")]
+    if small:
+        parts.append(flag_middle(frequencies(small), group).groupBy(group).agg(*aggregates, *middle_sums()))
+    if not large:
+        return parts
+    totals = checkpointed(_merged([*parts, frequencies(large).groupBy(group).agg(*aggregates, *code_bounds())], group))
+    return [totals, search_middle(totals, cells_of, group)]
 
-def _largest_group(sheets: Sequence[Sheet]) -> int:
-    """The row count of the largest table or slice. Counting reads no column but the keys."""
-    sizes = union_all(sheet.rows.groupBy(*sheet.keys).count() for sheet in sheets)
-    return sizes.selectExpr("coalesce(max(count), 0)").first()[0]
+
+def _large_sheets(stack: Stack) -> list[Sheet]:
+    """The tables that have too many rows, in some slice, for one task to rank. Only keys are read to tell."""
+    sizes = union_all(
+        sheet.rows.groupBy(*sheet.keys).agg(*named(sheet=str(number), n="count(*)"))
+        for number, sheet in enumerate(stack.sheets)
+    )
+    large = sizes.where(f"n > {limits.WINDOW_ROWS}").select("sheet").distinct()
+    return [stack.sheets[number] for (number,) in large.collect()]
 
 
-def _value_totals(sheet: Sheet, cells_of: CellsOf, n_rows: int) -> list[DataFrame]:
-    """Frames that between them hold each group's ``SUMS``, ``n_distinct`` and middle codes."""
-    group = [*sheet.keys, "column_id"]
-    frequencies = terms(count_values(cells_of({column.id for column in sheet.columns}), sheet.keys), sheet)
-    aggregates = [*sums(), *named(n_distinct="count(*)")]
-    if n_rows <= limits.WINDOW_ROWS:
-        return [flag_middle(frequencies, group).groupBy(*group).agg(*aggregates, *middle_sums())]
-    totals = checkpointed(frequencies.groupBy(*group).agg(*aggregates, *code_bounds()))
-    return [totals.select(*group, "n_distinct", *SUMS), search_middle(totals, cells_of, group)]
+def _fingerprints(stack: Stack) -> DataFrame:
+    """The ``column_id`` and ``hash_agg`` of the columns that have rows."""
+    total = fingerprint("count(*)", exact_sum(code_hash(stack.columns), "n"))
+    return coded_cells(stack, with_nulls=True).groupBy("column_id").agg(*named(hash_agg=total))
 
 
 def _merged(parts: Sequence[DataFrame], group: Sequence[str]) -> DataFrame:

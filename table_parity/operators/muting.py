@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from table_parity.functions.names import named
 from table_parity.operators.compare import prod_profiles, qa_profiles, side_rule
+from table_parity.operators.joins import join_back
 from table_parity.runtime import checkpointed
 
 # From broad to narrow, the kinds of columns whose muting rates make up a suggestion.
@@ -39,12 +40,9 @@ def suggest_muted_columns(profiles: DataFrame, to_score: Column, is_qa: Column |
     for level in LEVELS:
         rates = kinds.groupBy(*level).agg(*named(seen="sum(seen)", muted="sum(muted)"))
         refined = f"(muted + {PRIOR_WEIGHT} * mute_score) / (seen + {PRIOR_WEIGHT}) AS mute_score"
-        scores = scores.join(rates, list(level)).selectExpr(*_TRAITS, refined)
-    return (
-        examples.where("scored")
-        .join(scores, _TRAITS)
-        .select("run_id", "table_schema", "table_name", "column_name", "is_muted", "mute_score")
-    )
+        scores = join_back(scores, rates, level).selectExpr(*_TRAITS, refined)
+    scored = join_back(examples.where("scored"), scores, _TRAITS)
+    return scored.select("run_id", "table_schema", "table_name", "column_name", "is_muted", "mute_score")
 
 
 def _examples(profiles: DataFrame, to_score: Column, is_qa: Column | None) -> DataFrame:
@@ -64,4 +62,4 @@ def _examples(profiles: DataFrame, to_score: Column, is_qa: Column | None) -> Da
     )
     outcome = """CASE WHEN first_hash IS NULL THEN 'unpartnered'
                       WHEN xxhash64(hash_agg) IN (first_hash, last_hash) THEN 'equal' ELSE 'different' END"""
-    return qa.distinct().join(partners, ["run_id", "name"], "left").selectExpr("*", f"{outcome} AS outcome")
+    return join_back(qa.distinct(), partners, ["run_id", "name"], "left").selectExpr("*", f"{outcome} AS outcome")

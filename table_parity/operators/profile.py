@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from table_parity.errors import BadFilter
+from table_parity.operators.cells import Stack
 from table_parity.operators.columns import ProfiledColumn, profilable_columns
 from table_parity.operators.joins import union_all
-from table_parity.operators.metrics import measure_sheets, sheets_of
+from table_parity.operators.metrics import measure_stack
 from table_parity.schemas import DEFAULT_PRECISION, PROFILE, TABLE_KEY
 from table_parity.sources.tables import TableRef, local_frame
 
@@ -83,7 +84,7 @@ def stamp_profile(
 
 def profile_tables(requests: Sequence[ProfileRequest], catalog: DataFrame | None = None) -> DataFrame:
     """The profiles of all ``requests`` in the store's layout. Each equals that of its table alone."""
-    sheets = sheets_of((filter_rows(each.table, each.table_filter), each.float_precision) for each in requests)
+    stack = Stack.of_tables((filter_rows(each.table, each.table_filter), each.float_precision) for each in requests)
     listings = [
         stamp_profile(
             _listing(each.table, each.ref, sheet.columns).withColumn("run_id", F.lit(each.run_id).cast("bigint")),
@@ -92,10 +93,10 @@ def profile_tables(requests: Sequence[ProfileRequest], catalog: DataFrame | None
             each.float_precision,
             each.now,
         )
-        for each, sheet in zip(requests, sheets)
+        for each, sheet in zip(requests, stack.sheets)
     ]
     # The listing has one row per column of the requested tables, whatever their size.
-    profiles = measure_sheets(sheets).join(F.broadcast(union_all(listings)), "column_id")
+    profiles = measure_stack(stack).join(F.broadcast(union_all(listings)), "column_id")
     return _with_declarations(profiles, [each.ref for each in requests], catalog).selectExpr(*PROFILE.names)
 
 

@@ -1,8 +1,8 @@
 """Estimates from sketches of bounded size: one scan, and a shuffle of kilobytes per task and column.
 
 Distinct counts use HyperLogLog and theta sketches of 2**14 entries, whose standard error is under
-1%. Quantiles use KLL sketches that are off by about 0.1% in rank. An estimated quantile is always
-a value of the column, so 18-digit integers keep their digits.
+1%. Quantiles use KLL sketches that are off by about 0.1% in rank. An estimated quantile is a value
+of the column, so 18-digit integers keep their digits.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from table_parity.functions.exact import METRIC
 from table_parity.functions.floats import normalize_float
 from table_parity.functions.names import named
-from table_parity.operators.cells import Sheet, column_name, column_trait
-from table_parity.operators.codes import LONG_DIGITS, is_countable
+from table_parity.operators.cells import Sheet, column_name
+from table_parity.operators.codes import LONG_DIGITS, is_countable, unit_scale
 from table_parity.operators.columns import ProfiledColumn
 from table_parity.operators.pairs import cell_hash
 from table_parity.schemas import DEFAULT_PRECISION
@@ -21,35 +21,26 @@ from table_parity.schemas import DEFAULT_PRECISION
 LOG_ENTRIES = 14
 QUANTILE_ENTRIES = 4096
 
+# Names aggregates over a column's ``<field>``, ``<field>_hash`` and ``<field>_number``.
+Summary = Callable[[ProfiledColumn], dict[str, str]]
+
 
 def approx_profile(table: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
     """Per column: exact row and null counts, an estimated distinct count and an estimated median."""
     sheet = Sheet.of(table, precision)
-
-    def summary(column: ProfiledColumn) -> dict[str, str]:
-        return {
-            "total_tbl_row_count": "count(*)",
-            "null_count": f"count(*) - count({column.field})",
-            "distinct_sketch": _distinct_sketch("hll_sketch_agg", column),
-            **_quantile_summary(column),
-        }
-
-    return _summaries(sheet, summary).select(
-        column_name(sheet.columns),
-        "total_tbl_row_count",
-        "null_count",
-        *named(
-            approx_distinct="hll_sketch_estimate(distinct_sketch)",
-            approx_median=f"coalesce({_quantile(sheet, 50)}, 0)",
-        ),
+    estimates = named(
+        total_tbl_row_count="n_rows",
+        null_count="n_rows - n_filled",
+        approx_distinct="hll_sketch_estimate(sketch)",
+        approx_median=f"coalesce({_quantile(sheet, 50)}, 0)",
     )
+    return _summaries(sheet, _count_summary, _quantile_summary).select(column_name(sheet.columns), *estimates)
 
 
 def daily_sketches(table: DataFrame, day: str, precision: int = DEFAULT_PRECISION) -> DataFrame:
-    """Per value of the date column ``day`` and per column: ``n_rows`` and a ``sketch`` of at most 16 KB."""
+    """Per value of the date column ``day`` and per column: ``n_rows`` and a ``sketch`` of at most 17 KB."""
     sheet = Sheet.of(table, precision)
-    sheet = sheet.with_keys(day=sheet.column(day).field)
-    summaries = _summaries(sheet, lambda column: {"n_rows": "count(*)", "sketch": _distinct_sketch("hll_sketch_agg", column)})
+    summaries = _summaries(sheet.with_keys(day=sheet.column(day).field), _count_summary)
     return summaries.select("day", column_name(sheet.columns), "n_rows", "sketch")
 
 
@@ -65,9 +56,9 @@ def roll_up_sketches(daily: DataFrame) -> DataFrame:
 
 
 def value_sketches(sheet: Sheet) -> DataFrame:
-    """Per key and column, a theta ``sketch`` of its set of values. A ``pair_sheet`` gives one per side."""
-    summaries = _summaries(sheet, lambda column: {"sketch": _distinct_sketch("theta_sketch_agg", column)})
-    return summaries.select(*sheet.keys, column_name(sheet.columns), "sketch")
+    """Per column, a theta ``sketch`` of its set of values."""
+    summaries = _summaries(sheet, lambda column: {"sketch": f"theta_sketch_agg({column.field}_hash, {LOG_ENTRIES})"})
+    return summaries.select(column_name(sheet.columns), "sketch")
 
 
 def approx_value_overlap(pair: Sheet) -> DataFrame:
@@ -95,7 +86,9 @@ def approx_quantile_compare(pair: Sheet, percentiles: Sequence[int] = (1, 5, 25,
     estimates = ", ".join(f"{percentile}L, {_quantile(numbers, percentile)}" for percentile in percentiles)
     qa, prod = (
         _summaries(side, _quantile_summary).selectExpr(
-            "column_id", f"n_values AS {name}_values", f"stack({len(percentiles)}, {estimates}) AS (pct, {name}_quantile)"
+            "column_id",
+            f"n_values AS {name}_values",
+            f"stack({len(percentiles)}, {estimates}) AS (pct, {name}_quantile)",
         )
         for name, side in _sides(numbers).items()
     )
@@ -105,48 +98,59 @@ def approx_quantile_compare(pair: Sheet, percentiles: Sequence[int] = (1, 5, 25,
 
 
 def _sides(pair: Sheet) -> dict[str, Sheet]:
-    return {"qa": Sheet(pair.rows.where("is_qa"), pair.columns), "prod": Sheet(pair.rows.where("NOT is_qa"), pair.columns)}
-
-
-def _summaries(sheet: Sheet, summary: Callable[[ProfiledColumn], dict[str, str]]) -> DataFrame:
-    """One row per key and column, with the aggregates that ``summary`` names for the column."""
-    structs = [
-        f"struct({column.id} AS column_id, {', '.join(f'{value} AS {name}' for name, value in summary(column).items())})"
-        for column in sheet.columns
-    ]
-    per_key = sheet.rows.groupBy(*sheet.keys).agg(*named(summaries=f"array({', '.join(structs)})"))
+    conditions = {"qa": "is_qa", "prod": "NOT is_qa"}
+    return {name: Sheet(pair.rows.where(condition), pair.columns) for name, condition in conditions.items()}
+
+
+def _summaries(sheet: Sheet, *summaries: Summary) -> DataFrame:
+    """One row per key and column, with the aggregates that the ``summaries`` name for the column."""
+    inputs, structs = [], []
+    for column in sheet.columns:
+        inputs.append(f"IF({column.field} IS NULL, NULL, {cell_hash(column)}) AS {column.field}_hash")
+        inputs.append(f"{_number(column)} AS {column.field}_number")
+        fields = [f"{value} AS {name}" for summary in summaries for name, value in summary(column).items()]
+        structs.append(f"struct({column.id} AS column_id, {', '.join(fields)})")
+    # Sketch aggregates interpret their arguments, so those are worked out beforehand, in generated code.
+    prepared = sheet.rows.selectExpr("*", *inputs)
+    per_key = prepared.groupBy(*sheet.keys).agg(*named(summaries=f"array({', '.join(structs)})"))
     return per_key.selectExpr(*sheet.keys, "inline(summaries)")
 
 
-def _distinct_sketch(function: str, column: ProfiledColumn) -> str:
-    return f"{function}(IF({column.field} IS NULL, NULL, {cell_hash(column)}), {LOG_ENTRIES})"
+def _count_summary(column: ProfiledColumn) -> dict[str, str]:
+    hashed = f"{column.field}_hash"
+    return {"n_rows": "count(*)", "n_filled": f"count({hashed})", "sketch": f"hll_sketch_agg({hashed}, {LOG_ENTRIES})"}
 
 
-def _quantile_summary(column: ProfiledColumn) -> dict[str, str]:
-    """Numbers that fit a long are sketched as counts of their last place, and the others as doubles.
+def _is_wide(column: ProfiledColumn) -> bool:
+    return getattr(column.dtype, "precision", 0) > LONG_DIGITS
 
-    A double has fewer digits than a wide decimal, so the exact extremes are kept to bound the estimate.
-    """
-    summary = {"n_values": "0L", "longs": "CAST(NULL AS binary)", "doubles": "CAST(NULL AS binary)"}
-    bounds = {"least": f"CAST(NULL AS {METRIC})", "greatest": f"CAST(NULL AS {METRIC})"}
-    value = column.field
+
+def _number(column: ProfiledColumn) -> str:
+    """What a quantile sketch gets: a double for floats and wide decimals, else a count of the last place."""
     if column.is_float:
-        countable = is_countable(value, column.dtype, column.scale)
-        rounded = f"IF({countable}, {normalize_float(value, column.dtype, column.precision)}, NULL)"
-        summary |= {"n_values": f"count_if({countable})", "doubles": f"kll_sketch_agg_double({rounded}, {QUANTILE_ENTRIES})"}
-    elif getattr(column.dtype, "precision", 0) > LONG_DIGITS:
-        summary |= {"n_values": f"count({value})", "doubles": f"kll_sketch_agg_double(double({value}), {QUANTILE_ENTRIES})"}
-        bounds = {"least": f"CAST(min({value}) AS {METRIC})", "greatest": f"CAST(max({value}) AS {METRIC})"}
-    elif column.is_numeric:
-        count = f"bigint({value} * {10**column.scale})"
-        summary |= {"n_values": f"count({value})", "longs": f"kll_sketch_agg_bigint({count}, {QUANTILE_ENTRIES})"}
-    return summary | bounds
+        rounded = normalize_float(column.field, column.dtype, column.precision)
+        return f"IF({is_countable(column.field, column.dtype, column.scale)}, {rounded}, NULL)"
+    if _is_wide(column):
+        return f"double({column.field})"
+    return f"bigint({column.field} * {10**column.scale})" if column.is_numeric else "NULL"
+
+
+def _quantile_summary(column: ProfiledColumn) -> dict[str, str]:
+    """A double has fewer digits than a wide decimal, whose exact extremes are kept to bound the estimate."""
+    number = f"{column.field}_number"
+    summary = {"n_values": f"count({number})", "of_bigint": "binary(NULL)", "of_double": "binary(NULL)"}
+    if column.is_numeric:
+        kind = "double" if column.is_float or _is_wide(column) else "bigint"
+        summary[f"of_{kind}"] = f"kll_sketch_agg_{kind}({number}, {QUANTILE_ENTRIES})"
+    for extreme in ("min", "max"):
+        summary[f"{extreme}_value"] = f"CAST({f'{extreme}({column.field})' if _is_wide(column) else 'NULL'} AS {METRIC})"
+    return summary
 
 
 def _quantile(sheet: Sheet, percentile: int) -> str:
     """The estimate from a row of ``_quantile_summary``; null without values."""
-    scale = column_trait(sheet.columns, lambda column: column.scale)
-    from_longs = f"concat(kll_sketch_get_quantile_bigint(longs, {percentile / 100}D), 'E', -{scale})"
-    from_doubles = f"CAST(kll_sketch_get_quantile_double(doubles, {percentile / 100}D) AS string)"
-    estimate = f"CAST(coalesce({from_longs}, {from_doubles}) AS {METRIC})"
-    return f"IF(n_values = 0, NULL, least(greatest({estimate}, least), greatest))"
+    rank = f"{percentile / 100}D"
+    from_counts = f"concat(kll_sketch_get_quantile_bigint(of_bigint, {rank}), 'E', -{unit_scale(sheet.columns)})"
+    from_doubles = f"string(kll_sketch_get_quantile_double(of_double, {rank}))"
+    estimate = f"CAST(coalesce({from_counts}, {from_doubles}) AS {METRIC})"
+    return f"IF(n_values = 0, NULL, least(greatest({estimate}, min_value), max_value))"

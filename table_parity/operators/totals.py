@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from table_parity.functions.exact import METRIC, METRIC_PLACES, WHOLE, exact_sum, fraction
 from table_parity.functions.names import named
-from table_parity.operators.cells import Columns, Sheet, column_trait
+from table_parity.operators.cells import Columns, Stack, column_trait
 from table_parity.operators.codes import BASE, CODE, code_hash, is_number, unit_scale, units
 from table_parity.operators.columns import ProfiledColumn
 
@@ -23,10 +23,10 @@ def count_values(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return cells.groupBy(*keys, "column_id", *CODE).agg(*named(n="sum(n)"))
 
 
-def terms(cells: DataFrame, sheet: Sheet) -> DataFrame:
+def terms(cells: DataFrame, stack: Stack) -> DataFrame:
     """Weighted cells ready to be summed: with a ``hash``, and without a code unless it is a number's."""
-    numbers = [f"IF({is_number(sheet.columns)}, {half}, NULL) AS {half}" for half in CODE]
-    return cells.selectExpr(*sheet.keys, "column_id", "n", f"{code_hash(sheet.columns)} AS hash", *numbers)
+    numbers = [f"IF({is_number(stack.columns)}, {half}, NULL) AS {half}" for half in CODE]
+    return cells.selectExpr(*stack.group, "n", f"{code_hash(stack.columns)} AS hash", *numbers)
 
 
 def sums() -> list[Column]:

@@ -25,11 +25,14 @@ def compare_json_column(qa: DataFrame, prod: DataFrame, column: str, by: str) ->
         table.selectExpr(f"{is_qa} AS is_qa", f"{quoted(by)} AS key", f"{_json_text(table, column)} AS text")
         for table, is_qa in ((qa, True), (prod, False))
     )
-    # A value is counted by a 128-bit digest, as text is in a profile.
+    # Parsing costs far more than a shuffle, so repeated texts are counted first and parsed once.
+    texts = qa_rows.union(prod_rows).groupBy("key", "text").agg(*side_counts("n"))
+    # A value is then known by a 128-bit digest, as text is in a profile.
     values = (
-        with_canonical_json(qa_rows.union(prod_rows), "text", "value")
+        with_canonical_json(texts, "text", "value")
         .selectExpr(
-            "is_qa",
+            "qa_n",
+            "prod_n",
             "key",
             "text IS NULL AS missing",
             "value IS NOT NULL AS valid",
@@ -37,7 +40,7 @@ def compare_json_column(qa: DataFrame, prod: DataFrame, column: str, by: str) ->
             "xxhash64(value) AS low",
         )
         .groupBy("key", "missing", "valid", "high", "low")
-        .agg(*side_counts("n"))
+        .agg(*named(qa_n="sum(qa_n)", prod_n="sum(prod_n)"))
     )
     totals = named(
         qa_nulls="sum(IF(missing, qa_n, 0))",

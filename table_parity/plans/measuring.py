@@ -1,6 +1,6 @@
 """Jobs that measure columns: single metrics, wide and nested tables, slices and growing tables."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +67,15 @@ def profile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact profile of the shipments after each monthly load, each from that load and saved state."""
     shipments = read_table(spark, data_dir, "prod_shipments")
-    profile = IncrementalProfile(spark, scratch_folder(spark, "incremental"), shipments.schema)
-    months = shipments.selectExpr(f"trunc({utc_date('loaded_at')}, 'month')").distinct().collect()
-    for (month,) in sorted(months):
+
+    def loaded_in(month: date) -> DataFrame:
         start = datetime(month.year, month.month, 1, tzinfo=UTC)
         end = datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=UTC)
-        profile.apply(month, shipments.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)))
+        return shipments.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+
+    months = shipments.selectExpr(f"trunc({utc_date('loaded_at')}, 'month')").distinct().collect()
+    profile = IncrementalProfile(spark, scratch_folder(spark, "incremental"), shipments.schema)
+    profile.apply({month: loaded_in(month) for (month,) in months})
     return profile.read().withColumnRenamed("load_date", "load_month")
 
 

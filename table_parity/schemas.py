@@ -98,4 +98,5 @@ METRIC_FIELDS = (
     "hash_agg",
 )
 
+METRICS = {name: PROFILE[name].dataType for name in METRIC_FIELDS}
 TESTED_FIELDS = (*SCHEMA_FIELDS, *METRIC_FIELDS)

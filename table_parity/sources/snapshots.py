@@ -57,7 +57,17 @@ class SnapshotTable:
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add ``rows``."""
-        self._commit(lambda files: files + self._write(rows), step)
+        self._commit(lambda files: files + self.stage(rows), step)
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` to new files, which no reader sees yet. Several threads may do so at once."""
+        rows, location = self._conformed(rows), self.folder.new_location()
+        (rows.sortWithinPartitions(*map(quoted, self.order_by)) if self.order_by else rows).write.parquet(location)
+        return self._list(location)
+
+    def append_staged(self, staged: list[str], step: Step | None = None) -> None:
+        """Add the rows of files that ``stage`` has written."""
+        self._commit(lambda files: files + staged, step)
 
     def rewrite(self, change: Transform, affected: Transform | None = None, step: Step | None = None) -> None:
         """Replace the stored rows by what ``change`` makes of them.
@@ -67,7 +77,7 @@ class SnapshotTable:
 
         def rewritten(files: list[str]) -> list[str]:
             touched = self._files_holding(affected, files) if affected and files else files
-            return sorted(set(files) - set(touched)) + self._write(change(self._read(touched)))
+            return sorted(set(files) - set(touched)) + self.stage(change(self._read(touched)))
 
         self._commit(rewritten, step)
 
@@ -98,12 +108,7 @@ class SnapshotTable:
         if offered != expected:
             missing, unexpected = sorted(set(expected) - set(offered)), sorted(set(offered) - set(expected))
             raise SchemaMismatch(f"Rows for {self.folder.path} lack {missing} and must not have {unexpected}")
-        return rows.selectExpr(*map(quoted, self.schema.names))
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        rows, location = self._conformed(rows), self.folder.new_location()
-        (rows.sortWithinPartitions(*map(quoted, self.order_by)) if self.order_by else rows).write.parquet(location)
-        return self._list(location)
+        return rows if rows.columns == self.schema.names else rows.select(*map(quoted, self.schema.names))
 
     def _list(self, location: str) -> list[str]:
         return sorted(self.spark.read.schema(self.schema).parquet(location).inputFiles())

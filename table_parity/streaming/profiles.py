@@ -45,7 +45,7 @@ class RunningProfile(StreamingJob):
         super().__init__(spark, path, trigger)
         self._precision = precision
         self._sheet = Sheet.of(local_frame(spark, [], schema), precision)
-        self._totals = SnapshotTable(spark, f"{path}/totals", self._merged(self._sheet).schema)
+        self._totals = SnapshotTable(spark, f"{path}/totals", self._merged(*self._parts(self._sheet)).schema)
 
     def start(self, stream: DataFrame) -> StreamingQuery:
         """Start or resume following ``stream``."""
@@ -53,21 +53,22 @@ class RunningProfile(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         sheet = Sheet.of(batch, self._precision)
-        self._totals.rewrite(lambda stored: self._merged(sheet, stored), step=("stream", batch_id))
+        self._totals.rewrite(lambda stored: self._merged(stored, *self._parts(sheet)), step=("stream", batch_id))
 
     def read(self) -> DataFrame:
         """The current profile. Before the first row, it is that of an empty table."""
         sheet = self._sheet
-        totals = merge_extents(union_all([self._totals.read(), empty_extents(sheet)]), sheet)
+        totals = self._merged(self._totals.read(), empty_extents(sheet))
         return with_average(totals, sheet.columns).select(
             column_name(sheet.columns), *extent_metrics(sheet), "average_value", *named(hash_agg=fingerprint())
         )
 
     @staticmethod
-    def _merged(sheet: Sheet, *stored: DataFrame) -> DataFrame:
-        summed = terms(coded_cells(sheet), sheet).groupBy("column_id").agg(*sums())
-        parts = union_all([*stored, column_extents(sheet), summed])
-        return merge_extents(parts, sheet, *named(**{name: f"sum({name})" for name in SUMS}))
+    def _parts(sheet: Sheet) -> list[DataFrame]:
+        return [column_extents(sheet), terms(coded_cells(sheet), sheet).groupBy("column_id").agg(*sums())]
+
+    def _merged(self, *parts: DataFrame) -> DataFrame:
+        return merge_extents(union_all(parts), self._sheet, *named(**{name: f"sum({name})" for name in SUMS}))
 
 
 class DailyCounts(StreamingJob):

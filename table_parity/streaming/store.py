@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from table_parity.operators.documents import VERSION, latest_metrics, read_documents, stage_metrics, unreadable_documents
+from table_parity.operators.joins import join_back
 from table_parity.operators.summary import score_profiles
 from table_parity.runtime import checkpointed, concurrently
 from table_parity.schemas import COLUMN_KEY, METRIC_DOCUMENTS, PROFILE
@@ -43,7 +44,7 @@ class LiveScorecard(StreamingJob):
         # Run ids rise with time, so their span lets the scan skip nearly all of the store.
         span = F.col("run_id").between(*batch.selectExpr("min(run_id)", "max(run_id)").first())
         runs = batch.select("run_id").distinct()
-        touched = self._store.read().where(span).join(runs, "run_id", "left_semi")
+        touched = join_back(self._store.read().where(span), runs, ["run_id"], "semi")
         self._scores.replace_keys(runs, score_profiles(touched, self._is_qa))
 
     def read(self) -> DataFrame:

@@ -2,17 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, DateType, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DateType
 
 from table_parity.functions.names import quoted
 from table_parity.operators.metrics import measure_columns
 from table_parity.operators.sketches import daily_sketches, roll_up_sketches
-from table_parity.schemas import COUNT, DEFAULT_PRECISION, METRIC_FIELDS, PROFILE, TEXT, schema_of
+from table_parity.schemas import COUNT, DEFAULT_PRECISION, METRICS, TEXT, schema_of
 from table_parity.sources.snapshots import SnapshotTable
 
-DAILY_PROFILES = StructType(
-    [*schema_of(day=DateType(), column_name=TEXT, refreshed=BooleanType()), *(PROFILE[name] for name in METRIC_FIELDS)]
-)
+DAILY_PROFILES = schema_of(day=DateType(), column_name=TEXT, refreshed=BooleanType(), **METRICS)
 DAILY_SKETCHES = schema_of(day=DateType(), column_name=TEXT, n_rows=COUNT, sketch=BinaryType())
 
 

@@ -1,75 +1,101 @@
 """Keeping the exact profile of a growing table current without reading earlier loads again."""
 
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, IntegerType, StructType
 
+from table_parity import limits
 from table_parity.errors import SchemaMismatch
+from table_parity.functions.names import named
 from table_parity.operators.cells import Sheet, column_name
-from table_parity.operators.codes import CODE, coded_cells
+from table_parity.operators.codes import CODE, coded_cells, is_number
 from table_parity.operators.extremes import column_extents, merge_extents
 from table_parity.operators.joins import union_all
-from table_parity.operators.metrics import complete_metrics
-from table_parity.operators.totals import count_values
-from table_parity.schemas import DEFAULT_PRECISION, METRIC_FIELDS, PROFILE, schema_of
+from table_parity.operators.median import IN_BOUNDS, code_bounds, flag_middle, merged_bounds, middle_sums, search_middle
+from table_parity.operators.metrics import finish_metrics
+from table_parity.operators.totals import SUMS, count_values, sums, terms
+from table_parity.runtime import checkpointed, concurrently
+from table_parity.schemas import COUNT, DEFAULT_PRECISION, METRIC_FIELDS, METRICS, TEXT, schema_of
 from table_parity.sources.snapshots import SnapshotTable
 from table_parity.sources.tables import local_frame
 
-LOAD_PROFILES = StructType([*schema_of(load_date=DateType()), *(PROFILE[name] for name in ("column_name", *METRIC_FIELDS))])
+LOAD_VALUES = schema_of(load_date=DateType(), column_id=IntegerType(), high=COUNT, low=COUNT, n=COUNT)
+LOAD_PROFILES = schema_of(load_date=DateType(), column_name=TEXT, **METRICS)
 
 
 class IncrementalProfile:
     """The profile, after each load, of a table with ``schema``. Everything is kept in the folder ``path``.
 
-    Exact distinct counts and medians need to know every value, so the saved state holds each load's
-    frequency table of 16-byte codes, next to its counts and extremes. A load only adds to the state.
+    A load adds to three tables: its frequency table of 16-byte codes, its totals per column, and the
+    profile so far. Totals add up across loads. So does the distinct count, since a load counts only
+    values that are new; to tell them, only earlier values within the load's own range are shuffled,
+    and of rising ids and times those are few. Medians scan the saved frequencies of the numbers.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, precision: int = DEFAULT_PRECISION):
-        self._precision = precision
+        self._spark, self._precision = spark, precision
         self._sheet = Sheet.of(local_frame(spark, [], schema), precision)
-        self._state = SnapshotTable(spark, f"{path}/state", _state_of(self._sheet, None).schema, ["column_id"])
+        self._values = SnapshotTable(spark, f"{path}/values", LOAD_VALUES, order_by=["column_id"])
+        totals = self._totals_of(date.today(), self._sheet).schema
+        self._totals = SnapshotTable(spark, f"{path}/totals", StructType([LOAD_VALUES["load_date"], *totals]))
         self._profiles = SnapshotTable(spark, f"{path}/profiles", LOAD_PROFILES)
 
-    def apply(self, load_date: date, rows: DataFrame) -> None:
-        """Add a load and store the profile that includes it.
+    def apply(self, loads: Mapping[date, DataFrame]) -> None:
+        """Add the rows of one or more loads, by their dates, and store the profile after each.
 
-        Loads come in date order. One that was applied before is passed over, and one that was
-        stopped halfway is completed.
+        Dates must rise from call to call. A load that was applied before is passed over, and one that
+        was stopped halfway is completed. A backlog is computed side by side and saved in date order.
         """
-        self.save_load(load_date, rows)
-        self.save_profile(load_date, self.profile_at(load_date))
-
-    def save_load(self, load_date: date, rows: DataFrame) -> None:
-        """Add a load to the state, once."""
-        sheet = Sheet.of(rows, self._precision)
-        if _layout(sheet) != _layout(self._sheet):
-            raise SchemaMismatch(f"The load of {load_date} has other columns than the table")
-        self._state.append(_state_of(sheet, load_date), step=("load", load_date.toordinal()))
-
-    def profile_at(self, load_date: date) -> DataFrame:
-        """The profile of all loads up to ``load_date``, from the saved state alone."""
-        state = self._state.read().where(F.col("load_date") <= load_date)
-        extents = merge_extents(state.where("n IS NULL"), self._sheet)
-        counts = state.where("n IS NOT NULL").select("column_id", *CODE, "n")
-        n_rows = extents.selectExpr("coalesce(max(n_rows), 0)").first()[0]
-        metrics = complete_metrics(self._sheet, extents, lambda ids: counts.where(F.col("column_id").isin(*ids)), n_rows)
-        return metrics.select(F.lit(load_date).alias("load_date"), column_name(self._sheet.columns), *METRIC_FIELDS)
-
-    def save_profile(self, load_date: date, profile: DataFrame) -> None:
-        self._profiles.append(profile, step=("load", load_date.toordinal()))
+        sheets = {load: Sheet.of(rows, self._precision) for load, rows in loads.items()}
+        for load, sheet in sheets.items():
+            if _layout(sheet) != _layout(self._sheet):
+                raise SchemaMismatch(f"The load of {load} has other columns than the table")
+        self._add(self._values, sheets, lambda load: count_values(coded_cells(sheets[load])))
+        self._add(self._totals, sheets, lambda load: self._totals_of(load, sheets[load]))
+        self._add(self._profiles, sheets, self._profile_after)
 
     def read(self) -> DataFrame:
         """The stored profiles: one row per load and column."""
         return self._profiles.read()
 
+    def _add(self, table: SnapshotTable, loads: Collection[date], rows_of: Callable[[date], DataFrame]) -> None:
+        def staged(load: date) -> list[str]:
+            return table.stage(rows_of(load).withColumn("load_date", F.lit(load)))
+
+        pending = [load for load in sorted(loads) if not table.has_applied(("load", load.toordinal()))]
+        for load, files in zip(pending, concurrently(self._spark, staged, pending)):
+            table.append_staged(files, step=("load", load.toordinal()))
+
+    def _totals_of(self, load: date, sheet: Sheet) -> DataFrame:
+        """Rows that between them hold a load's extents, sums, code bounds and number of new values."""
+        values = self._values.read()
+        own, earlier = (values.where(f"load_date {sign} '{load}'") for sign in "=<")
+        # The bounds are one row per column.
+        bounds = F.broadcast(own.groupBy("column_id").agg(*code_bounds()))
+        new = own.join(earlier.join(bounds, "column_id").where(IN_BOUNDS), ["column_id", *CODE], "anti")
+        return union_all(
+            [
+                column_extents(sheet),
+                terms(own, sheet).groupBy("column_id").agg(*sums(), *code_bounds()),
+                new.groupBy("column_id").agg(*named(n_distinct="count(*)")),
+            ]
+        )
+
+    def _profile_after(self, load: date) -> DataFrame:
+        sheet, so_far = self._sheet, f"load_date <= '{load}'"
+        added = named(**{name: f"sum({name})" for name in (*SUMS, "n_distinct")})
+        totals = merge_extents(self._totals.read().where(so_far), sheet, *added, *merged_bounds())
+        numbers = self._values.read().where(so_far).where(is_number(sheet.columns))
+        if totals.where(f"n_rows > {limits.WINDOW_ROWS}").isEmpty():
+            middle = flag_middle(numbers, sheet.group).groupBy(sheet.group).agg(*middle_sums())
+        else:
+            totals = checkpointed(totals)
+            middle = search_middle(totals, lambda ids: numbers.where(F.col("column_id").isin(*ids)), sheet.group)
+        return finish_metrics(sheet, [totals, middle]).select(column_name(sheet.columns), *METRIC_FIELDS)
+
 
 def _layout(sheet: Sheet) -> list[tuple]:
     return [(column.name, column.dtype) for column in sheet.columns]
-
-
-def _state_of(sheet: Sheet, load_date: date | None) -> DataFrame:
-    state = union_all([count_values(coded_cells(sheet)), column_extents(sheet)])
-    return state.withColumn("load_date", F.lit(load_date).cast("date"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from table_parity.functions.names import named
 from table_parity.operators.documents import latest_metrics, merge_metrics, stage_metrics
-from table_parity.operators.joins import union_all
+from table_parity.operators.joins import join_back, union_all
 from table_parity.operators.muting import to_be_muted
 from table_parity.runtime import checkpointed, concurrently, spilled
 from table_parity.schemas import PROFILE, PROFILE_KEY, TABLE_KEY
@@ -28,7 +28,7 @@ def merge_documents(store: ProfileStore, documents: DataFrame, now: datetime | N
 def merge_latest(store: ProfileStore, latest: DataFrame, now: datetime | None = None) -> None:
     """Update the store from ``latest_metrics``. Only files that hold one of their runs are rewritten."""
     runs = latest.select("run_id").distinct()
-    store.rewrite(lambda rows: merge_metrics(rows, latest, now), lambda rows: rows.join(runs, "run_id", "left_semi"))
+    store.rewrite(lambda rows: merge_metrics(rows, latest, now), lambda rows: join_back(rows, runs, ["run_id"], "semi"))
 
 
 def mute_columns(store: ProfileStore, column_names: Iterable[str], is_qa: Column | None = None) -> None:
@@ -82,4 +82,4 @@ def _destinations(stored: DataFrame, kept_runs: int) -> DataFrame:
         .distinct()
     )
     destination = "CASE WHEN NOT finished THEN 'quarantine' WHEN is_current THEN 'store' ELSE 'archive' END"
-    return profiles.join(current, "run_id", "left").selectExpr(*PROFILE_KEY, f"{destination} AS destination")
+    return join_back(profiles, current, ["run_id"], "left").selectExpr(*PROFILE_KEY, f"{destination} AS destination")

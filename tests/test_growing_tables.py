@@ -21,19 +21,19 @@ def test_loads_add_up_to_the_whole_despite_repeats_and_stops(spark, tmp_path):
     source = mixed(spark)
     first, second = source.where("id <= 2"), source.where("id > 2")
     profile = IncrementalProfile(spark, str(tmp_path), source.schema)
-    profile.apply(JANUARY, first)
+    profile.apply({JANUARY: first})
     with pytest.raises(Stopped), stopping_before_write_to("profiles"):
-        profile.apply(FEBRUARY, second)
+        profile.apply({FEBRUARY: second})
 
     restarted = IncrementalProfile(spark, str(tmp_path), source.schema)
     unreadable = source.where("raise_error('a saved load is not read again') IS NULL")
     for month in (JANUARY, FEBRUARY, FEBRUARY):
-        restarted.apply(month, unreadable)
+        restarted.apply({month: unreadable})
     for month, loaded in ((JANUARY, first), (FEBRUARY, source)):
         kept = restarted.read().where(f"load_date = '{month}'").drop("load_date")
         assert tuples(kept) == tuples(measure_columns(loaded).select("column_name", *METRIC_FIELDS))
     with pytest.raises(SchemaMismatch):
-        restarted.apply(date(2024, 3, 1), source.drop("qty"))
+        restarted.apply({date(2024, 3, 1): source.drop("qty")})
 
 
 def test_a_refresh_replaces_exactly_the_days_that_got_rows(spark, tmp_path):

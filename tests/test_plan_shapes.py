@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on huge tables."""
 
 import re
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
@@ -37,10 +38,11 @@ def without_adaptive_plans(spark):
     spark.conf.unset("spark.sql.adaptive.enabled")
 
 
-@pytest.mark.parametrize("name", ["prod_shipments", "account_features"])
-def test_scans_do_not_grow_with_the_number_of_columns(spark, data_dir, name):
+@pytest.mark.parametrize("name, scans", [("prod_shipments", 2), ("account_features", 3)])
+def test_each_column_is_read_twice_however_many_there_are(spark, data_dir, name, scans):
     measured = metrics.measure_columns(freight.read_table(spark, data_dir, name))
-    assert plan(measured).count("ReadSchema") == 3
+    assert plan(measured).count("ReadSchema") == scans
+    assert set(Counter(columns_read(measured)).values()) == {2}
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan(measured))
 
 

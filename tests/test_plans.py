@@ -151,6 +151,7 @@ STEPS = {
 SIZE_DEPENDENT = (
     measuring.column_means_medians,
     measuring.profile_by_month,
+    measuring.profile_incremental,
     reconciling.reconcile_tables,
     drilling.distribution_distance,
     monitoring.score_trend,
