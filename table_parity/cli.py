@@ -49,7 +49,7 @@ def _reconcile(store: ProfileStore, arguments: argparse.Namespace) -> int:
 
 def _report(store: ProfileStore, arguments: argparse.Namespace) -> None:
     """Print the score and the failures of a stored run."""
-    _print_run(compare_columns(store.read(), in_database(arguments.qa_database)), arguments.run_id)
+    _print_run(compare_columns(store.run(arguments.run_id), in_database(arguments.qa_database)), arguments.run_id)
 
 
 def _publish(store: ProfileStore, arguments: argparse.Namespace) -> None:

@@ -12,3 +12,10 @@ SALTS = 64
 
 # Each pass of the median search narrows the range that holds the middle by about this factor.
 MEDIAN_BINS = 4096
+
+# A join key with more rows than this is salted, with a salt for each such number of rows up to a maximum.
+HOT_KEY_ROWS = 50_000
+HOT_KEY_SALTS = 2048
+
+# So many of the hottest keys are salted. Any other has under a 256th of the rows, and is joined as it is.
+HOT_KEYS = 256

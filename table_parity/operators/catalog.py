@@ -24,7 +24,7 @@ def discover_columns(catalog_columns: DataFrame, catalog_tables: DataFrame) -> D
     columns = catalog_columns.withColumnRenamed("table_catalog", "table_database").where(
         ~F.col("data_type").isin(*SKIPPED_FAMILIES)
     )
-    tables = columns.groupBy(key).agg(*named(n_cols="count(*)")).join(profilable_tables(catalog_tables), key, "left_semi")
+    tables = columns.groupBy(key).agg(*named(n_cols="count(*)")).join(profilable_tables(catalog_tables), key)
     treatments = " ".join(f"WHEN '{family}' THEN '{treatment}'" for family, treatment in TREATMENTS.items())
     return join_back(columns, tables, key).selectExpr(
         *columns.columns,
@@ -43,7 +43,7 @@ def declaration_changes(first: str, second: str, only_first: str, only_second: s
     def entry(label: str, field: str) -> str:
         return f"struct('{label}', CAST({first}.{field} AS string), CAST({second}.{field} AS string))"
 
-    changed = ", ".join(f"IF({first}.{field} <=> {second}.{field}, NULL, {entry(field, field)})" for field in SCHEMA_FIELDS)
+    changed = ", ".join(f"IF({first}.{name} <=> {second}.{name}, NULL, {entry(name, name)})" for name in SCHEMA_FIELDS)
     return f"""CASE WHEN {second} IS NULL THEN array({entry(only_first, "data_type")})
                     WHEN {first} IS NULL THEN array({entry(only_second, "data_type")})
                     WHEN {first} <> {second} THEN array_compact(array({changed})) END"""
@@ -69,10 +69,11 @@ def catalog_schema_diff(catalog_columns: DataFrame, qa_database: str = QA_DATABA
 def migration_status(catalog_tables: DataFrame, profiles: DataFrame, qa_database: str = QA_DATABASE) -> DataFrame:
     """The standing of every production table, judged by the last run in which both sides finished."""
     key = list(TABLE_KEY)
+    prod_table = named(table_database="prod_database", table_schema="prod_schema", table_name="prod_table_name")
     runs = (
         compare_distinct(profiles, in_database(qa_database))
         .where("qa_profile_timestamp IS NOT NULL AND prod_profile_timestamp IS NOT NULL")
-        .groupBy(*named(table_database="prod_database", table_schema="prod_schema", table_name="prod_table_name"), "run_id")
+        .groupBy(*prod_table, "run_id")
         .agg(*named(failed="sum(num_measures_failed * copies)"))
     )
     compared = runs.groupBy(key).agg(

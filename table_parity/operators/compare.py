@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from table_parity.functions.exact import METRIC, pct_variance
 from table_parity.functions.names import table_path
 from table_parity.functions.text import as_text
+from table_parity.operators.joins import join_skewed
 from table_parity.schemas import PROFILE, QA_DATABASE, TESTED_FIELDS
 
 PASSED = " "
@@ -97,16 +98,22 @@ def active_columns(profiles: DataFrame) -> DataFrame:
     return profiles.where("is_active = 'YES'")
 
 
-def pair_profiles(qa: DataFrame, prod: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def pair_profiles(qa: DataFrame, prod: DataFrame, also_on: Sequence[str] = (), lazy: bool = False) -> DataFrame:
     """Each active QA row with every PROD row of its run and column name, or with nulls if there is none.
 
     Table names play no part, so that a rebuilt table may be named differently. Where a run holds
     several table pairs, ``also_on=["table_name"]`` keeps them apart. The fields of the two sides
     are addressed as ``qa.<field>`` and ``prod.<field>``.
+
+    The join keys are counted at once, to split hot ones. ``lazy`` leaves that out, for rows that
+    have no hot key or of which a later filter will keep few.
     """
-    same = [f"qa.{field} = prod.{field}" for field in ("run_id", *also_on)]
-    condition = " AND ".join([*same, "upper(qa.column_name) = upper(prod.column_name)"])
-    return active_columns(qa).alias("qa").join(prod.alias("prod"), F.expr(condition), "left")
+    keys = ["run_id", "paired_name", *also_on]
+    qa, prod = (
+        rows.selectExpr("*", "upper(column_name) AS paired_name").alias(side)
+        for side, rows in (("qa", active_columns(qa)), ("prod", prod))
+    )
+    return qa.join(prod, keys, "left") if lazy else join_skewed(qa, prod, keys, "left", right_repeats=True)
 
 
 def field_test(field: str) -> str:
@@ -125,9 +132,11 @@ def num_measures_failed() -> str:
     return " + ".join(f"IF({_fails(field)}, 1L, 0L)" for field in TESTED_FIELDS) + " AS num_measures_failed"
 
 
-def compare_columns(profiles: DataFrame, is_qa: Column | None = None, also_on: Sequence[str] = ()) -> DataFrame:
+def compare_columns(
+    profiles: DataFrame, is_qa: Column | None = None, also_on: Sequence[str] = (), lazy: bool = False
+) -> DataFrame:
     """One row per pair of ``pair_profiles``, with its tests, its variances and the context of both sides."""
-    return _pairs(profiles, is_qa, also_on).selectExpr(*_comparison())
+    return _pairs(profiles, is_qa, also_on, lazy).selectExpr(*_comparison())
 
 
 def compare_distinct(profiles: DataFrame, is_qa: Column | None = None, also_on: Sequence[str] = ()) -> DataFrame:
@@ -137,7 +146,8 @@ def compare_distinct(profiles: DataFrame, is_qa: Column | None = None, also_on:
     the join keeps a much repeated row from multiplying, or from landing in one task.
     """
     counted = profiles.groupBy(profiles.columns).agg(F.expr("count(*) AS copies"))
-    return _pairs(counted, is_qa, also_on).selectExpr(*_comparison(), "qa.copies * coalesce(prod.copies, 1) AS copies")
+    pairs = _pairs(counted, is_qa, also_on, lazy=True)
+    return pairs.selectExpr(*_comparison(), "qa.copies * coalesce(prod.copies, 1) AS copies")
 
 
 def check_pairs(profiles: DataFrame, *checks: str, is_qa: Column | None = None) -> DataFrame:
@@ -161,8 +171,8 @@ def variances_over_tolerance(profiles: DataFrame, tolerance: float, is_qa: Colum
     return measured.where(F.abs("pct_variance") > tolerance)
 
 
-def _pairs(profiles: DataFrame, is_qa: Column | None, also_on: Sequence[str] = ()) -> DataFrame:
-    return pair_profiles(qa_profiles(profiles, is_qa), prod_profiles(profiles, is_qa), also_on)
+def _pairs(profiles: DataFrame, is_qa: Column | None, also_on: Sequence[str] = (), lazy: bool = False) -> DataFrame:
+    return pair_profiles(qa_profiles(profiles, is_qa), prod_profiles(profiles, is_qa), also_on, lazy)
 
 
 def _sides(field: str) -> tuple[str, str]:

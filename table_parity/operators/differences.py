@@ -29,11 +29,8 @@ def latest_rows(pair: Sheet, key: str, version: str, payload: Sequence[str]) ->
     ``issue`` is 'only_qa' or 'only_prod' when a side lacks the key, 'ambiguous' when a side has
     unequal rows of that version, 'changed' when the two rows differ, and null when they agree.
     """
-    rows = pair.rows.selectExpr(
-        "is_qa",
-        f"{pair.column(key).normalized} AS key",
-        f"struct({pair.column(version).field} AS version, {row_hash(pair.columns)} AS hashed, {', '.join(payload)}) AS row",
-    )
+    fields = [f"{pair.column(version).field} AS version", f"{row_hash(pair.columns)} AS hashed", *payload]
+    rows = pair.rows.selectExpr("is_qa", f"{pair.column(key).normalized} AS key", f"struct({', '.join(fields)}) AS row")
     # The rows of the latest version are all equal exactly when their greatest hash is also their least.
     reverse = "struct(row.version, ~row.hashed AS reversed)"
     latest = rows.groupBy("key").agg(

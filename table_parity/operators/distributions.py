@@ -25,10 +25,11 @@ def float_precision_sweep(pair: Sheet, precisions: Sequence[int] = range(11)) ->
     if not floats.columns:
         raise NothingToProfile("The tables share no float column")
     raw = floats.cells().groupBy("column_id", *floats.slots).agg(*side_counts("n"))
-    values = union_all([raw, floats.column_ids()]).selectExpr("*", f"{floats.from_slots(as_double)} AS value")
     roundings = ", ".join(f"{precision}L, {normalize_float('value', precision=precision)}" for precision in precisions)
     return (
-        values.selectExpr("column_id", "qa_n", "prod_n", f"stack({len(precisions)}, {roundings}) AS (float_precision, rounded)")
+        union_all([raw, floats.column_ids()])
+        .selectExpr("*", f"{floats.from_slots(as_double)} AS value")
+        .selectExpr("*", f"stack({len(precisions)}, {roundings}) AS (float_precision, rounded)")
         .groupBy("column_id", "float_precision", "rounded")
         .agg(*named(qa_n="sum(qa_n)", prod_n="sum(prod_n)"))
         .groupBy("column_id", "float_precision")
@@ -89,7 +90,8 @@ def _count_numbers(numbers: Sheet) -> dict[int, tuple[int, int]]:
     """For each column id, how many of its values take part in means and medians on each side."""
 
     def counts(column: ProfiledColumn) -> str:
-        used = is_countable(column.field, column.dtype, column.scale) if column.is_float else f"{column.field} IS NOT NULL"
+        value = column.field
+        used = is_countable(value, column.dtype, column.scale) if column.is_float else f"{value} IS NOT NULL"
         return f"struct(count_if(is_qa AND {used}), count_if(NOT is_qa AND {used}))"
 
     sizes = numbers.rows.selectExpr(*map(counts, numbers.columns)).first()

@@ -6,12 +6,11 @@ A document is ``{"TABLES": {table: {column: [{METRIC: "value", ...}]}}}`` with t
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from table_parity.functions.json_values import strict_json
 from table_parity.functions.names import named
 from table_parity.functions.text import as_text
-from table_parity.operators.joins import join_back
+from table_parity.operators.joins import join_skewed
 from table_parity.operators.profile import clock_fields
 from table_parity.schemas import COLUMN_KEY, COUNT, DEFAULT_PRECISION, METRIC_FIELDS, PROFILE, TEXT
 
@@ -108,7 +107,7 @@ def merge_metrics(profiles: DataFrame, latest: DataFrame, now: datetime | None =
         .withColumns(stamps)
         .selectExpr(*COLUMN_KEY, f"struct({', '.join(updated)}) AS staged")
     )
-    return join_back(profiles, updates, COLUMN_KEY, "left").selectExpr(
+    return join_skewed(profiles, updates, COLUMN_KEY, "left").selectExpr(
         *[f"IF(staged IS NULL, {name}, staged.{name}) AS {name}" if name in updated else name for name in PROFILE.names]
     )
 

@@ -12,7 +12,7 @@ from table_parity.functions.exact import METRIC, PERCENT, pct_variance, percent
 from table_parity.functions.names import named, table_path
 from table_parity.operators.catalog import DECLARATION, declaration_changes
 from table_parity.operators.compare import PASSED, QA_PATH, compare_distinct, prod_profiles
-from table_parity.operators.joins import join_back
+from table_parity.operators.joins import join_back, join_skewed
 from table_parity.operators.series import with_preceding
 from table_parity.operators.summary import SUMMARY_FIELDS
 from table_parity.runtime import checkpointed
@@ -46,9 +46,10 @@ def score_trend(profiles: DataFrame, is_qa: Column | None = None) -> DataFrame:
 def failure_rates_by_test(profiles: DataFrame, is_qa: Column | None = None) -> DataFrame:
     """How often each of the 14 tests fails, per type family and (with a null type) over all of them."""
     tests = [f"{field}_test" for field in TESTED_FIELDS]
+    failures = [f"IF({test} = '{PASSED}', 0, copies) AS {test}" for test in tests]
     per_run = (
         compare_distinct(profiles, is_qa)
-        .selectExpr("data_type", "run_id", "copies", *[f"IF({test} = '{PASSED}', 0, copies) AS {test}" for test in tests])
+        .selectExpr("data_type", "run_id", "copies", *failures)
         .withColumn("data_type", F.expr("explode(array(data_type, NULL))"))
         .groupBy("data_type", "run_id")
         .agg(*named(**{name: f"sum({name})" for name in ("copies", *tests)}))
@@ -99,9 +100,9 @@ def failure_streaks(profiles: DataFrame, is_qa: Column | None = None) -> DataFra
 def profile_drift(profiles: DataFrame) -> DataFrame:
     """Each finished column profile against the one before it with the same filter and precision."""
     series = ["table_path", "column_name", "table_filter", "float_precision"]
-    tracked = ["run_id", "total_tbl_row_count", "distinct_values_count", "null_count_percent", "average_value", "hash_agg"]
-    finished = profiles.where("update_ts IS NOT NULL").selectExpr(f"{table_path()} AS table_path", *series[1:], *tracked)
-    earlier = {"previous": ("max", f"struct({', '.join(tracked)})")}
+    tracked = ["total_tbl_row_count", "distinct_values_count", "null_count_percent", "average_value", "hash_agg"]
+    finished = _with_path(profiles).where("update_ts IS NOT NULL").select(*series, "run_id", *tracked)
+    earlier = {"previous": ("max", f"struct(run_id, {', '.join(tracked)})")}
     # Subtracting two 38-digit decimals would cost a decimal place.
     share_change = "CAST(null_count_percent AS decimal(37,10)) - CAST(previous.null_count_percent AS decimal(37,10))"
     return (
@@ -123,7 +124,7 @@ def profile_drift(profiles: DataFrame) -> DataFrame:
 
 def schema_change_history(profiles: DataFrame) -> DataFrame:
     """The columns that each table gained, lost or redeclared from one of its runs to the next."""
-    columns = profiles.selectExpr(f"{table_path()} AS table_path", "run_id", "column_name", f"{DECLARATION} AS declared")
+    columns = _with_path(profiles).selectExpr("table_path", "run_id", "column_name", f"{DECLARATION} AS declared")
     runs = columns.select("table_path", "run_id").distinct()
     ends = (
         with_preceding(runs, ["table_path"], ["run_id"], {"previous_run_id": ("max", "run_id")}, _most_runs(profiles))
@@ -131,8 +132,7 @@ def schema_change_history(profiles: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(array(previous_run_id, run_id)) AS end_run")
     )
     steps = (
-        columns.withColumnRenamed("run_id", "end_run")
-        .join(ends, ["table_path", "end_run"])
+        join_skewed(columns.withColumnRenamed("run_id", "end_run"), ends, ["table_path", "end_run"])
         .groupBy("table_path", "run_id", "column_name", "previous_run_id")
         .agg(*named(old="max(IF(end_run < run_id, declared, NULL))", new="max(IF(end_run = run_id, declared, NULL))"))
     )
@@ -169,11 +169,16 @@ def row_count_anomalies(
     )
     return (
         join_back(timed, lines, series)
-        .selectExpr(*series, "run_id", "row_count", "mean_rows + rows_per_day * (day - mean_day) AS expected_rows", "rows_per_day")
+        .selectExpr("*", "mean_rows + rows_per_day * (day - mean_day) AS expected_rows")
+        .select(*series, "run_id", "row_count", "expected_rows", "rows_per_day")
         .withColumn("is_anomaly", F.expr("abs(row_count - expected_rows)") > tolerance * F.abs("expected_rows"))
     )
 
 
+def _with_path(profiles: DataFrame) -> DataFrame:
+    return profiles.selectExpr("*", f"{table_path()} AS table_path")
+
+
 def _most_runs(profiles: DataFrame) -> int:
     """An upper bound on the runs of any table. Parquet knows the row count, which often settles it."""
     n_rows = profiles.count()

@@ -1,5 +1,12 @@
-"""Joins in which null is a key like any other, and one key may hold much of the data."""
+"""Joins and sorts that hold up when one key, or one repeated row, makes up much of the data.
 
+* ``join_lookup`` is for a narrow side of known size, which is broadcast if it is small.
+* ``join_back`` is for rows without repeats, whose hot keys adaptive execution can split by itself.
+* ``join_skewed`` is for rows that may repeat. Copies compress so well that Spark, which goes by
+  shuffled bytes, does not see their skew. So their keys are counted first.
+"""
+
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -7,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from table_parity import limits
-from table_parity.functions.names import quoted
+from table_parity.functions.names import named, quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,6 +29,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int) -> DataFrame:
+    """Join many ``rows`` to a narrow ``lookup`` table whose size, ``lookup_rows``, has been counted.
+
+    A small lookup is broadcast. A larger one is copied under a number of salts, and the rows take
+    a salt from their partition, so that a hot key is shared out over as many tasks.
+    """
+    if lookup_rows <= limits.BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(lookup), keys)
+    salted = rows.selectExpr("*", _one_salt(limits.SALTS, "salt"))
+    copied = lookup.selectExpr("*", _every_salt(limits.SALTS, "salt"))
+    return join_null_safe(salted, copied, [*keys, "salt"]).drop("salt")
+
+
 def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to something that was aggregated by ``keys``, so that a hot key can be split.
 
@@ -32,14 +52,49 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str
     return join_null_safe(rows, per_key, keys, how)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int) -> DataFrame:
-    """Join many ``rows`` to a narrow ``lookup`` table whose size, ``lookup_rows``, has been counted.
+def join_skewed(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", right_repeats: bool = False
+) -> DataFrame:
+    """An inner or left join on ``keys`` in which the rows of each hot key are shared out over several tasks.
 
-    A small lookup is broadcast. A larger one is copied under a number of salts, and the rows
-    take a salt from their partition, so that a hot key is shared out over as many tasks.
+    The keys of ``left`` are counted now, and with ``right_repeats`` those of ``right`` too. A side's
+    rows of a hot key take a salt from their partition, and the other side's are copied to every salt.
     """
-    if lookup_rows <= limits.BROADCAST_ROWS:
-        return join_null_safe(rows, F.broadcast(lookup), keys)
-    salted = rows.withColumn("salt", F.spark_partition_id() % limits.SALTS)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(limits.SALTS - 1))))
-    return join_null_safe(salted, copies, [*keys, "salt"]).drop("salt")
+    hot_left = _salts_by_key(left, keys)
+    hot_right = _salts_by_key(right.dropna(subset=list(keys)), keys) if right_repeats else None
+    salts = []
+    if hot_left:
+        salts.append("left_salt")
+        left = left.selectExpr("*", _one_salt(hot_left, "left_salt"))
+        right = right.selectExpr("*", _every_salt(hot_left, "left_salt"))
+    if not hot_right:
+        return left.join(right, [*keys, *salts], how).drop(*salts)
+    salts.append("right_salt")
+    left = left.selectExpr("*", _every_salt(hot_right, "right_salt"), f"{hot_right} > 1 AS is_copied")
+    right = right.selectExpr("*", _one_salt(hot_right, "right_salt"), "true AS is_matched")
+    # A copied row is sure to have partners, so a copy that finds none under its salt is no unmatched row.
+    joined = left.join(right, [*keys, *salts], how).where("is_matched OR NOT is_copied")
+    return joined.drop(*salts, "is_copied", "is_matched")
+
+
+def ordered_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` sorted by ``keys``. Ties are broken by partition, so that many of them can span tasks."""
+    return rows.selectExpr("*", "spark_partition_id() AS origin").orderBy(*keys, "origin").drop("origin")
+
+
+def _salts_by_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """The expression for the number of tasks that the current row's key needs; None if that is always 1."""
+    key = f"xxhash64({', '.join(keys)})"
+    hot = rows.groupBy(*named(key=key)).count().where(f"count > {limits.HOT_KEY_ROWS}")
+    hottest = hot.orderBy(F.desc("count")).take(limits.HOT_KEYS)
+    entries = [f"{hashed}L, {min(math.ceil(n / limits.HOT_KEY_ROWS), limits.HOT_KEY_SALTS)}" for hashed, n in hottest]
+    return f"coalesce(map({', '.join(entries)})[{key}], 1)" if entries else None
+
+
+def _one_salt(salts: int | str, name: str) -> str:
+    """Unlike a random salt, this one is the same when a lost task is run again."""
+    return f"spark_partition_id() % {salts} AS {name}"
+
+
+def _every_salt(salts: int | str, name: str) -> str:
+    return f"explode(sequence(0, {salts} - 1)) AS {name}"

@@ -44,21 +44,23 @@ def _agreements(sheet: Sheet, guesses: Sequence[ColumnSet]) -> set[ColumnSet]:
 
     Only these sets come back from the cluster, and there are fewer than 2**MAX_CANDIDATES of them.
     """
-    fields = [column.field for column in sheet.columns]
+    bits = {column.field: 1 << position for position, column in enumerate(sheet.columns)}
     masks = ", ".join(str(sum(1 << position for position in guess)) for guess in guesses)
-    grouped = [f"IF(getbit(guess, {position}) = 1, {field}, NULL) AS {field}" for position, field in enumerate(fields)]
-    others = [f"IF(getbit(guess, {position}) = 1, 0L, xxhash64({field})) AS h{position}" for position, field in enumerate(fields)]
-    agreeing = " + ".join(f"IF(min(h{position}) = max(h{position}), {1 << position}, 0)" for position in range(len(fields)))
+    # A guess's own columns are grouped by. A hash is enough to tell whether another varies in a group.
+    grouped = [f"IF((guess & {bit}) > 0, {field}, NULL) AS {field}" for field, bit in bits.items()]
+    hashed = [f"IF((guess & {bit}) > 0, 0L, xxhash64({field})) AS {field}_hash" for field, bit in bits.items()]
+    agreeing = " + ".join(f"IF(min({field}_hash) = max({field}_hash), {bit}, 0)" for field, bit in bits.items())
     found = (
         sheet.rows.selectExpr("*", f"explode(array({masks})) AS guess")
-        .selectExpr("guess", *others, *grouped)
-        .groupBy("guess", *fields)
+        .selectExpr("guess", *hashed, *grouped)
+        .groupBy("guess", *bits)
         .agg(*named(agreeing=agreeing))
-        .where(f"agreeing < {(1 << len(fields)) - 1}")
+        .where(f"agreeing < {sum(bits.values())}")
         .select("agreeing")
         .distinct()
+        .collect()
     )
-    return {frozenset(position for position in range(len(fields)) if mask >> position & 1) for (mask,) in found.collect()}
+    return {frozenset(position for position in range(len(bits)) if mask >> position & 1) for (mask,) in found}
 
 
 def _reaching_outside(guesses: set[ColumnSet], outside: ColumnSet) -> set[ColumnSet]:

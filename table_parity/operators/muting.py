@@ -34,8 +34,9 @@ def suggest_muted_columns(profiles: DataFrame, to_score: Column, is_qa: Column |
     scales like any aggregation and gives the same scores every time.
     """
     examples = checkpointed(_examples(profiles, to_score, is_qa))
-    kinds = examples.groupBy(_TRAITS).agg(*named(seen="count_if(NOT scored)", muted="count_if(is_muted AND NOT scored)"))
-    seen, muted = examples.where("NOT scored").selectExpr("count(*)", "count_if(is_muted)").first()
+    in_training = named(seen="count_if(NOT scored)", muted="count_if(is_muted AND NOT scored)")
+    kinds = examples.groupBy(_TRAITS).agg(*in_training)
+    seen, muted = examples.agg(*in_training).first()
     scores = kinds.select(*_TRAITS, F.lit(muted / seen if seen else 0.5).alias("mute_score"))
     for level in LEVELS:
         rates = kinds.groupBy(*level).agg(*named(seen="sum(seen)", muted="sum(muted)"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from table_parity.functions.names import named, table_path
 from table_parity.operators.compare import active_columns, side_rule
-from table_parity.operators.joins import join_back
+from table_parity.operators.joins import join_skewed
 from table_parity.schemas import COLUMN_KEY, PROFILE_KEY
 
 # The line that reports a finished profile: its table path, number of columns and run id.
@@ -15,7 +15,7 @@ COMPLETION_LINE = "Data profiling completed: %s, %d columns, RUN_ID: %d"
 def columns_per_table(profiles: DataFrame) -> DataFrame:
     """The rows of profiles that have an active column, with the number of such columns in ``n_cols``."""
     counts = active_columns(profiles).groupBy(*PROFILE_KEY).agg(*named(n_cols="count(DISTINCT column_name)"))
-    return join_back(profiles, counts, PROFILE_KEY)
+    return join_skewed(profiles, counts, PROFILE_KEY)
 
 
 def profile_receipts(profiles: DataFrame) -> DataFrame:

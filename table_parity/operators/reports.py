@@ -6,10 +6,12 @@ from pyspark.sql.types import TimestampType
 
 from table_parity.functions.text import as_text
 from table_parity.operators.compare import QA_PATH, VARIANCES
+from table_parity.operators.joins import ordered_by
 from table_parity.operators.summary import SUMMARY_FIELDS, summarize_tables
 
-# The tests of the detail report, in its order after the row count. It leaves the position test out.
+# The tests of the detail report, in its order. It leaves the position test out.
 SHOWN_TESTS = (
+    "row_count_test",
     "minimum_value_test",
     "maximum_value_test",
     "average_value_test",
@@ -73,14 +75,15 @@ def report_summary(summary: DataFrame, run_id: int | None = None) -> DataFrame:
 
 def report_failed_measures(comparison: DataFrame, run_id: int | None = None) -> DataFrame:
     """The values behind the tests of each failing pair, ordered by run and column name."""
-    heading = ("run_id", "column_name", "data_type", "num_measures_failed", "total_tbl_row_count_test AS row_count_test")
-    shown = _failing(comparison, run_id).selectExpr(*heading, *SHOWN_TESTS, *VARIANCES.values(), "prod_profile_timestamp")
-    return shown.orderBy("run_id", "column_name")
+    failing = _failing(comparison, run_id).withColumnRenamed("total_tbl_row_count_test", "row_count_test")
+    heading = ("run_id", "column_name", "data_type", "num_measures_failed")
+    shown = failing.select(*heading, *SHOWN_TESTS, *VARIANCES.values(), "prod_profile_timestamp")
+    return ordered_by(shown, "run_id", "column_name")
 
 
 def report_raw_profiles(profiles: DataFrame, run_id: int | None = None) -> DataFrame:
     """The stored rows as they are, ordered so that the two sides of a column stand together."""
-    return of_run(profiles, run_id).orderBy("run_id", "column_name", "table_schema")
+    return ordered_by(of_run(profiles, run_id), "run_id", "column_name", "table_schema")
 
 
 def largest_run(profiles: DataFrame) -> int | None:

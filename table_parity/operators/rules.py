@@ -148,8 +148,9 @@ def _with_common_categories(counts: DataFrame, features: Sequence[ProfiledColumn
         return counts
     sheet = Sheet.of(counts, names=names, keys={"n": F.col("_n")})
     order = f"PARTITION BY column_id ORDER BY n DESC, {', '.join(sheet.slots)}"
-    ranked = sheet.cells(with_nulls=False).groupBy("column_id", *sheet.slots).agg(*named(n="sum(n)"))
-    common = ranked.selectExpr("*", f"row_number() OVER ({order}) AS place").where(f"place <= {MAX_CATEGORIES}").collect()
+    values = sheet.cells(with_nulls=False).groupBy("column_id", *sheet.slots).agg(*named(n="sum(n)"))
+    ranked = values.selectExpr("*", f"row_number() OVER ({order}) AS place")
+    common = ranked.where(f"place <= {MAX_CATEGORIES}").collect()
     for column in sheet.columns:
         value, kept = F.col(quoted(column.name)), [row[column.slot] for row in common if row.column_id == column.id]
         if len(kept) == MAX_CATEGORIES:
@@ -227,16 +228,16 @@ def _split_range(parent: Branch, current: Within | None, tally: dict) -> Split:
 
 
 def _split_categories(parent: Branch, current: Among | None, tally: dict) -> Split:
-    """The values that differ most often, or least often, against all others."""
-    rising = sorted(tally, key=lambda value: (tally[value][1] / tally[value][0], value))
-    choices = [ordered[:size] for ordered in (rising[::-1], rising) for size in range(1, len(rising) + 1)]
-    inside = np.concatenate([np.cumsum([tally[value] for value in ordered], axis=0) for ordered in (rising[::-1], rising)])
-    costs = [math.log(len(choices) * math.comb(len(rising), len(choice))) for choice in choices]
+    """The values whose keys differ most often, against all others."""
+    values = sorted(tally, key=lambda value: (-tally[value][1] / tally[value][0], value))
+    inside = np.cumsum([tally[value] for value in values], axis=0)
+    costs = [math.log(len(values) * math.comb(len(values), size)) for size in range(1, len(values) + 1)]
     gains = _gain(parent, *inside.T) - costs
-    chosen, (n, n_differing) = frozenset(choices[gains.argmax()]), inside[gains.argmax()]
+    chosen, (n, n_differing) = frozenset(values[: gains.argmax() + 1]), inside[gains.argmax()]
     current = current or Among()
     others = replace(current, values=current.values | chosen if current.negated else current.values - chosen)
-    return gains.max(), [(Among(chosen, False), n, n_differing), (others, parent.n_keys - n, parent.n_differing - n_differing)]
+    rest = (others, parent.n_keys - n, parent.n_differing - n_differing)
+    return gains.max(), [(Among(chosen, negated=False), n, n_differing), rest]
 
 
 def _gain(parent: Branch, n: np.ndarray, n_differing: np.ndarray) -> np.ndarray:
@@ -252,7 +253,8 @@ def _gain(parent: Branch, n: np.ndarray, n_differing: np.ndarray) -> np.ndarray:
 def _evaluated(rules: DataFrame, counts: DataFrame, conditions: Sequence[str]) -> DataFrame:
     """``rules`` with the keys that each covers, counted by applying its text."""
     everything = len(conditions)
-    covered = _in_branches(counts, [*conditions, "true"]).groupBy("_branch", "_target", "_held_out").agg(*named(n="sum(_n)"))
+    members = _in_branches(counts, [*conditions, "true"])
+    covered = members.groupBy("_branch", "_target", "_held_out").agg(*named(n="sum(_n)"))
     roles = f"'keys', branch, {_ALL_KEYS}L, 'hits', branch, target, 'differing', {everything}L, target"
     wanted = rules.selectExpr("*", f"stack(3, {roles}) AS (role, _branch, _target)")
 
@@ -267,7 +269,8 @@ def _evaluated(rules: DataFrame, counts: DataFrame, conditions: Sequence[str]) -
         holdout_precision=f"try_divide({total('hits', '_held_out')}, {total('keys', '_held_out')})",
         holdout_recall=f"try_divide({total('hits', '_held_out')}, {total('differing', '_held_out')})",
     )
-    return wanted.join(covered, ["_branch", "_target"]).groupBy("column_name", "issue", "rule_rank", "rule").agg(*figures)
+    heading = ["column_name", "issue", "rule_rank", "rule"]
+    return wanted.join(covered, ["_branch", "_target"]).groupBy(heading).agg(*figures).orderBy(heading)
 
 
 def _literal(value: object) -> str:

@@ -10,6 +10,9 @@ from table_parity.functions.names import named
 from table_parity.operators.joins import join_null_safe
 from table_parity.runtime import checkpointed
 
+# New column names, each with "max" or "sum" and the expression to aggregate.
+Aggregates = Mapping[str, tuple[str, str]]
+
 # How the aggregate of a block's earlier rows joins that of all earlier blocks. Null stands for no rows.
 _COMBINED = {"max": "greatest({0}, {1})", "sum": "coalesce({0} + {1}, {0}, {1})"}
 
@@ -18,14 +21,13 @@ def with_preceding(
     frame: DataFrame,
     series: Sequence[str],
     order: Sequence[str],
-    aggregates: Mapping[str, tuple[str, str]],
+    aggregates: Aggregates,
     longest: int,
 ) -> DataFrame:
     """Add to each row aggregates over all earlier rows of its series; they are null in the first row.
 
-    ``aggregates`` maps new column names to ``("max" or "sum", expression)``. The greatest
-    ``struct(<order>, ...)`` is the previous row. ``order`` must be unique within a series, and
-    ``longest`` is a counted upper bound on the length of a series.
+    The greatest ``struct(<order>, ...)`` is the previous row. ``order`` must be unique within a
+    series, and ``longest`` is a counted upper bound on the length of a series.
 
     Short series take a plain window. Otherwise the rows are cut into ordered blocks of even size,
     which splits a long series over many tasks, and each block is told what came before it.
@@ -47,14 +49,13 @@ def with_preceding(
         .drop("earlier_block")
     )
     within = blocks.selectExpr("*", *_over_earlier([*series, "block"], order, aggregates))
+    combined = {name: _COMBINED[function].format(name, f"carried_{name}") for name, (function, _) in aggregates.items()}
     # Only the first series of a block can have begun earlier, so there is at most one row per block.
-    return join_null_safe(within, F.broadcast(carried), [*series, "block"], "left").selectExpr(
-        *frame.columns,
-        *[f"{_COMBINED[function].format(name, f'carried_{name}')} AS {name}" for name, (function, _) in aggregates.items()],
-    )
+    told = join_null_safe(within, F.broadcast(carried), [*series, "block"], "left")
+    return told.select(*frame.columns, *named(**combined))
 
 
-def _over_earlier(partition: Sequence[str], order: Sequence[str], aggregates: Mapping[str, tuple[str, str]]) -> list[str]:
+def _over_earlier(partition: Sequence[str], order: Sequence[str], aggregates: Aggregates) -> list[str]:
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {earlier}"
     return [f"{function}({value}) OVER ({window}) AS {name}" for name, (function, value) in aggregates.items()]

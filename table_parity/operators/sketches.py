@@ -143,7 +143,8 @@ def _quantile_summary(column: ProfiledColumn) -> dict[str, str]:
         kind = "double" if column.is_float or _is_wide(column) else "bigint"
         summary[f"of_{kind}"] = f"kll_sketch_agg_{kind}({number}, {QUANTILE_ENTRIES})"
     for extreme in ("min", "max"):
-        summary[f"{extreme}_value"] = f"CAST({f'{extreme}({column.field})' if _is_wide(column) else 'NULL'} AS {METRIC})"
+        bound = f"{extreme}({column.field})" if _is_wide(column) else "NULL"
+        summary[f"{extreme}_value"] = f"CAST({bound} AS {METRIC})"
     return summary
 
 

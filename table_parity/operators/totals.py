@@ -80,7 +80,9 @@ def with_average(totals: DataFrame, columns: Columns) -> DataFrame:
     """Add ``average_value``: at 10 places, at the float precision for floats, and 0 without numbers."""
 
     def rounded(places: int) -> str:
-        return f"CAST(round(CAST(mean AS decimal(38,{places if places >= 0 else METRIC_PLACES})), {places}) AS {METRIC})"
+        if places < 0:
+            return f"CAST(round(CAST(mean AS {METRIC}), {places}) AS {METRIC})"
+        return f"CAST(CAST(mean AS decimal(38,{places})) AS {METRIC})"
 
     exact = with_mean_digits(totals, "mean", "sum", "n_values", unit_scale(columns))
     return exact.selectExpr("*", f"coalesce({_at_own_places(columns, rounded)}, 0) AS average_value")

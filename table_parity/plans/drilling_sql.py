@@ -8,15 +8,14 @@ _STACKED = "(SELECT *, true AS is_qa FROM qa_shipments UNION ALL SELECT *, false
 
 
 def _rounded(name: str, places: int) -> str:
-    return f"if(isnan({name}), '0', coalesce(try_cast({name}::VARCHAR AS DECIMAL(38, {places}))::VARCHAR, {name}::VARCHAR))"
+    decimal = f"try_cast({name}::VARCHAR AS DECIMAL(38, {places}))"
+    return f"if(isnan({name}), '0', coalesce({decimal}::VARCHAR, {name}::VARCHAR))"
 
 
+ROUNDED_FLOATS = ", ".join(f"{_rounded(name, 3)}::{dtype} AS {name}" for name, dtype in _FLOATS.items())
 ROW_COUNTS = f"""(
 SELECT * EXCLUDE (is_qa), {_SIDE_COUNTS}
-FROM (
-    SELECT * EXCLUDE (handling, dest, seal)
-        REPLACE ({", ".join(f"{_rounded(name, 3)}::{dtype} AS {name}" for name, dtype in _FLOATS.items())})
-    FROM {_STACKED})
+FROM (SELECT * EXCLUDE (handling, dest, seal) REPLACE ({ROUNDED_FLOATS}) FROM {_STACKED})
 GROUP BY ALL)"""
 
 
@@ -25,7 +24,8 @@ def column_matches(key: str) -> str:
     return f"""(
     SELECT key AS {key}, column_name, ordinal_position,
         sum(qa_count)::BIGINT AS qa_rows, sum(prod_count)::BIGINT AS prod_rows,
-        sum(if(value IS NULL, qa_count, 0))::BIGINT AS qa_nulls, sum(if(value IS NULL, prod_count, 0))::BIGINT AS prod_nulls,
+        sum(if(value IS NULL, qa_count, 0))::BIGINT AS qa_nulls,
+        sum(if(value IS NULL, prod_count, 0))::BIGINT AS prod_nulls,
         count(value) FILTER (qa_count > 0) AS qa_distinct, count(value) FILTER (prod_count > 0) AS prod_distinct,
         bool_and(qa_count = prod_count) AS values_match
     FROM (SELECT key, column_name, ordinal_position, value, {_SIDE_COUNTS} FROM {both_cells(key)} GROUP BY ALL)
@@ -66,7 +66,8 @@ WITH latest AS (
     QUALIFY key.loaded = max(key.loaded) OVER (PARTITION BY is_qa, key.id)),
 sides AS (
     SELECT shipment_id, column_name,
-        count(DISTINCT [value]) FILTER (is_qa) AS qa_versions, count(DISTINCT [value]) FILTER (NOT is_qa) AS prod_versions,
+        count(DISTINCT [value]) FILTER (is_qa) AS qa_versions,
+        count(DISTINCT [value]) FILTER (NOT is_qa) AS prod_versions,
         count(DISTINCT [value]) AS versions,
         arg_max(shown, rank_key) FILTER (is_qa) AS qa_value, arg_max(shown, rank_key) FILTER (NOT is_qa) AS prod_value
     FROM latest GROUP BY ALL),
@@ -85,7 +86,9 @@ SELECT column_name,
         CASE data_type WHEN 'FLOAT' THEN value::DOUBLE END, number, value) AS diff_rank,
     CASE data_type WHEN 'FLOAT' THEN {float_text("value::DOUBLE::VARCHAR")} ELSE shown END AS value_text,
     qa_count, prod_count
-FROM (SELECT column_name, data_type, value, number, min(shown) AS shown, {_SIDE_COUNTS} FROM {both_cells()} GROUP BY ALL)
+FROM (
+    SELECT column_name, data_type, value, number, min(shown) AS shown, {_SIDE_COUNTS}
+    FROM {both_cells()} GROUP BY ALL)
 WHERE qa_count != prod_count QUALIFY diff_rank <= 20"""
 
 PRECISION_SWEEP = " UNION ALL ".join(
@@ -102,7 +105,8 @@ SELECT column_name, qa_values, prod_values, gap / (qa_values * prod_values) AS m
 FROM (
     SELECT column_name, number,
         (sum(qa_count) OVER whole)::BIGINT AS qa_values, (sum(prod_count) OVER whole)::BIGINT AS prod_values,
-        abs(sum(qa_count) OVER upto * sum(prod_count) OVER whole - sum(prod_count) OVER upto * sum(qa_count) OVER whole) AS gap
+        abs(sum(qa_count) OVER upto * sum(prod_count) OVER whole
+            - sum(prod_count) OVER upto * sum(qa_count) OVER whole) AS gap
     FROM (SELECT column_name, number, {_SIDE_COUNTS} FROM {both_cells()} WHERE number IS NOT NULL GROUP BY ALL)
     WINDOW whole AS (PARTITION BY column_name), upto AS (PARTITION BY column_name ORDER BY number))
 QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY gap DESC, number) = 1"""

@@ -84,4 +84,5 @@ def store_with_history(spark: SparkSession, data_dir: str) -> ProfileStore:
 
 def profiler_for(store: ProfileStore, data_dir: str, tables: dict[str, str] = SOURCE_TABLES) -> Profiler:
     """A profiler that writes to ``store`` and takes defaults and nullability from the warehouse catalog."""
-    return Profiler(store, warehouse(store.spark, data_dir, tables), read_table(store.spark, data_dir, "catalog_columns"))
+    catalog = read_table(store.spark, data_dir, "catalog_columns")
+    return Profiler(store, warehouse(store.spark, data_dir, tables), catalog)

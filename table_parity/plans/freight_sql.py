@@ -64,7 +64,8 @@ def cells(table: str, places: int = 3, key: str = "0") -> str:
         CASE WHEN data_type = 'NUMBER' THEN raw::DECIMAL(38, 10)
              WHEN isnan(real) THEN 0
              WHEN abs(real) < 1e28 THEN raw::DECIMAL(38, {places})::DECIMAL(38, 10) END AS number,
-        CASE data_type WHEN 'TIMESTAMP_LTZ' THEN make_timestamp(epoch_us(raw::TIMESTAMPTZ))::VARCHAR ELSE raw END AS text,
+        CASE data_type WHEN 'TIMESTAMP_LTZ' THEN make_timestamp(epoch_us(raw::TIMESTAMPTZ))::VARCHAR
+             ELSE raw END AS text,
         coalesce(number::VARCHAR, text) AS value,
         CASE data_type WHEN 'FLOAT' THEN {float_text("raw")} ELSE replace(text, chr(10), ' ') END AS shown,
         CASE WHEN raw IS NOT NULL THEN {{'real': real, 'number': number, 'text': text}} END AS rank_key

@@ -13,7 +13,8 @@ SELECT column_name, ordinal_position, data_type, total_tbl_row_count, null_count
 FROM {SHIPMENT_METRICS}"""
 DISTINCT_COUNTS = f"SELECT column_name, distinct_values_count, distinct_values_percent FROM {SHIPMENT_METRICS}"
 MEANS_AND_MEDIANS = f"""
-SELECT column_name, n_values, average_value, median_value FROM {SHIPMENT_METRICS} WHERE data_type IN ('NUMBER', 'FLOAT')"""
+SELECT column_name, n_values, average_value, median_value
+FROM {SHIPMENT_METRICS} WHERE data_type IN ('NUMBER', 'FLOAT')"""
 EQUAL_COLUMNS = " UNION ALL ".join(
     f"""SELECT upper('{name}') AS table_name, column_name, q.hash_agg = p.hash_agg AS is_equal
         FROM {metrics(f"qa_{name}")} q JOIN {metrics(f"prod_{name}")} p USING (column_name)"""
@@ -25,7 +26,8 @@ LONG_TEXT_METRICS = " UNION ALL ".join(
     for name in TEXT_TABLES
 )
 NESTED_METRICS = " UNION ALL ".join(
-    f"SELECT column_name AS field_path, data_type, {STATED_METRICS} FROM {metrics(f'(SELECT {fields} FROM prod_shipments)')}"
+    f"""SELECT column_name AS field_path, data_type, {STATED_METRICS}
+        FROM {metrics(f"(SELECT {fields} FROM prod_shipments)")}"""
     for fields in (
         'dest.area AS "dest.area", dest.lat AS "dest.lat", dest.lon AS "dest.lon", hex(seal) AS seal',
         'unnest(handling) AS "handling[]"',
@@ -37,13 +39,15 @@ FROM {metrics("prod_shipments", key="date_trunc('month', ship_date)::DATE")}"""
 CUMULATIVE_METRICS = f"""
 WITH loaded AS {cells("prod_shipments", key="date_trunc('month', make_timestamp(epoch_us(loaded_at)))::DATE")},
 so_far AS (
-    SELECT loaded.* REPLACE (loads.key AS key) FROM (SELECT DISTINCT key FROM loaded) loads JOIN loaded ON loaded.key <= loads.key)
+    SELECT loaded.* REPLACE (loads.key AS key)
+    FROM (SELECT DISTINCT key FROM loaded) loads JOIN loaded ON loaded.key <= loads.key)
 SELECT key AS load_month, column_name, {STATED_METRICS} FROM {measured("so_far")}"""
 DAILY_METRICS = f"""
 SELECT ship_date, column_name, refreshed, {STATED_METRICS}
 FROM {metrics("prod_shipments", key="ship_date")}
 JOIN (
-    SELECT ship_date, max(loaded_at) >= TIMESTAMPTZ '2024-06-01 00:00:00+00' AS refreshed FROM prod_shipments GROUP BY ship_date
+    SELECT ship_date, max(loaded_at) >= TIMESTAMPTZ '2024-06-01 00:00:00+00' AS refreshed
+    FROM prod_shipments GROUP BY ship_date
 ) ON key IS NOT DISTINCT FROM ship_date"""
 
 _SIZES = " UNION ALL ".join(

@@ -27,10 +27,12 @@ WITH qa AS (FROM catalog_columns WHERE table_catalog = 'QA_DB'),
 b AS (
     SELECT table_catalog AS prod_database, upper(column_name) AS name, *
     FROM catalog_columns SEMI JOIN qa USING (table_schema, table_name) WHERE table_catalog != 'QA_DB'),
-a AS (SELECT DISTINCT prod_database, upper(qa.column_name) AS name, qa.* FROM qa JOIN b USING (table_schema, table_name))
+a AS (
+    SELECT DISTINCT prod_database, upper(qa.column_name) AS name, qa.* FROM qa JOIN b USING (table_schema, table_name))
 SELECT * EXCLUDE (entry), entry[1] AS difference, entry[2] AS qa_value, entry[3] AS prod_value
 FROM (
-    SELECT prod_database, table_schema, table_name, name AS column_name, unnest({_changes("only_qa", "only_prod")}) AS entry
+    SELECT prod_database, table_schema, table_name, name AS column_name,
+        unnest({_changes("only_qa", "only_prod")}) AS entry
     FROM a FULL JOIN b USING (prod_database, table_schema, table_name, name))"""
 
 TABLE_STANDINGS = f"""
@@ -82,7 +84,8 @@ SELECT table_path, column_name, run_id, earlier.run_id AS previous_run_id,
     {variance("average_value", "earlier.average_value")} AS average_value_pct_variance,
     hash_agg IS DISTINCT FROM earlier.hash_agg AS data_changed
 FROM (
-    SELECT *, lag(stored) OVER (PARTITION BY table_path, column_name, table_filter, float_precision ORDER BY run_id) AS earlier
+    SELECT *, lag(stored) OVER (
+        PARTITION BY table_path, column_name, table_filter, float_precision ORDER BY run_id) AS earlier
     FROM (SELECT DISTINCT *, {PATH} AS table_path FROM data_profile WHERE update_ts IS NOT NULL) AS stored)
 WHERE earlier IS NOT NULL"""
 
@@ -93,7 +96,8 @@ steps AS (
     FROM (SELECT DISTINCT table_path, run_id FROM store) QUALIFY previous_run_id IS NOT NULL),
 a AS (FROM steps JOIN (SELECT * RENAME (run_id AS previous_run_id) FROM store) USING (table_path, previous_run_id)),
 b AS (FROM steps JOIN store USING (table_path, run_id))
-SELECT table_path, run_id, column_name, entry[1] AS change_kind, previous_run_id, entry[2] AS old_value, entry[3] AS new_value
+SELECT table_path, run_id, column_name, entry[1] AS change_kind, previous_run_id,
+    entry[2] AS old_value, entry[3] AS new_value
 FROM (
     SELECT table_path, run_id, column_name, previous_run_id, unnest({_changes("dropped", "added")}) AS entry
     FROM a FULL JOIN b USING (table_path, run_id, previous_run_id, column_name))"""

@@ -42,4 +42,5 @@ def reconcile_changed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_many_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard of the whole migration in one run. No column is matched across table pairs."""
     profiler = profiler_for(empty_store(spark), data_dir)
-    return reconcile(profiler, [ACCOUNTS, SHIPMENTS], run_id=1, job_name="migration", clock=lambda _: CHECKED_AT).summary
+    run = reconcile(profiler, [ACCOUNTS, SHIPMENTS], run_id=1, job_name="migration", clock=lambda _: CHECKED_AT)
+    return run.summary

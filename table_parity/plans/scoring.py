@@ -12,9 +12,9 @@ QA_SUFFIX = "_QA"
 TOLERANCE_PERCENT = 1
 
 
-def compare_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_columns(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """The 14 tests and 3 variances of every stored pair of a QA and a PROD column."""
-    return compare.compare_columns(stored_profiles(spark, data_dir))
+    return compare.compare_columns(reports.of_run(stored_profiles(spark, data_dir), run_id))
 
 
 def summarize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def report_percent_passed(spark: SparkSession, data_dir: str, run_id: int | None
 
 def report_failures_by_column(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """The dashboard's chart of failed measures per column."""
-    return reports.report_failures_by_column(compare_columns(spark, data_dir), run_id)
+    return reports.report_failures_by_column(compare_columns(spark, data_dir, run_id))
 
 
 def report_summary(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def report_summary(spark: SparkSession, data_dir: str, run_id: int | None = None
 
 def report_failed_measures(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """The dashboard's detail: both sides' values behind each failed test."""
-    return reports.report_failed_measures(compare_columns(spark, data_dir), run_id)
+    return reports.report_failed_measures(compare_columns(spark, data_dir, run_id))
 
 
 def report_raw_profiles(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:

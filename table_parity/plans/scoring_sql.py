@@ -6,7 +6,13 @@ from table_parity.schemas import TESTED_FIELDS
 QA_PATH = "qa_database_name || '.' || qa_schema_name || '.' || qa_table_name"
 PROD_PATH = "prod_database || '.' || prod_schema || '.' || prod_table_name"
 
-_STAND_INS = {"column_default": "'MISSING'", "hash_agg": "'MISSING'", "total_tbl_row_count": -1, "distinct_values_count": -1}
+# What a missing PROD value reads as.
+_STAND_INS = {
+    "column_default": "'MISSING'",
+    "total_tbl_row_count": -1,
+    "distinct_values_count": -1,
+    "hash_agg": "'MISSING'",
+}
 _VARIED = {"average_value": "average_value", "median_value": "median_value", "distinct_values_count": "distinct_values"}
 
 
@@ -28,7 +34,8 @@ def comparison(of_pairs: str = pairs()) -> str:
     outcomes = []
     for field in TESTED_FIELDS:
         prod = f"coalesce(p.{field}, {_STAND_INS.get(field, 'NULL')})"
-        outcomes.append(f"CASE WHEN q.{field} != {prod} THEN concat_ws(' <> ', q.{field}, {prod}) ELSE ' ' END AS {field}_test")
+        failure = f"concat_ws(' <> ', q.{field}, {prod})"
+        outcomes.append(f"CASE WHEN q.{field} != {prod} THEN {failure} ELSE ' ' END AS {field}_test")
         if field in _VARIED:
             outcomes.append(f"{variance(f'q.{field}', f'p.{field}')} AS {_VARIED[field]}_pct_variance")
     tests = ", ".join(f"{field}_test" for field in TESTED_FIELDS)
@@ -74,7 +81,8 @@ SUFFIX_SCORECARD = f"SELECT * FROM {scorecard(comparison(pairs(is_qa="ends_with(
 RUNS = f"SELECT DISTINCT run_id FROM {scorecard()}"
 RUN_INFO = f"""
 SELECT run_id,
-    unnest(['DATASET NAME', 'QA TABLE PATH', 'PROD TABLE PATH', 'TABLE FILTER', 'FLOAT ROUNDING PRECISION']) AS attribute,
+    unnest(['DATASET NAME', 'QA TABLE PATH', 'PROD TABLE PATH', 'TABLE FILTER', 'FLOAT ROUNDING PRECISION'])
+        AS attribute,
     unnest([job_name, {QA_PATH}, prod_table_path, prod_table_filter, prod_float_precision::VARCHAR]) AS value,
     unnest([' ', qa_time, prod_time, prod_time, prod_time]) AS date_profiled
 FROM (
@@ -82,7 +90,8 @@ FROM (
         make_timestamp(epoch_us(prod_profile_timestamp))::VARCHAR AS prod_time
     FROM {scorecard(extra=", max(qa_table_name) AS qa_table_name")})"""
 PERCENT_PASSED = f"SELECT run_id, percent_passed FROM {scorecard()}"
-FAILURES_BY_COLUMN = f"SELECT run_id, column_name, num_measures_failed FROM {comparison()} WHERE num_measures_failed > 0"
+FAILURES_BY_COLUMN = f"""
+SELECT run_id, column_name, num_measures_failed FROM {comparison()} WHERE num_measures_failed > 0"""
 RUN_TOTALS = f"""
 SELECT run_id, percent_passed, COLUMNS('^num_'), prod_profile_gen_time_in_secs, prod_row_count FROM {scorecard()}"""
 FAILED_MEASURES = f"""

@@ -4,10 +4,8 @@ A step reads only the columns and stored fields that it needs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from table_parity.functions import floats
-from table_parity.functions.names import quoted
+from table_parity.functions.names import named, quoted
 from table_parity.operators import columns, compare, documents, metrics, profile, receipts, summary
 from table_parity.plans.freight import (
     CHECKED_AT,
@@ -51,10 +49,9 @@ def select_profilable(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_float(spark: SparkSession, data_dir: str) -> DataFrame:
     """The float columns of each shipment as comparisons see them."""
     shipments = scan_table(spark, data_dir)
-    fields = [shipments.schema[name] for name in _treated_as(shipments, "float")]
-    return shipments.select(
-        "shipment_id", *[F.expr(floats.normalize_float(quoted(field.name), field.dataType)).alias(field.name) for field in fields]
-    )
+    floats = [column for column in columns.profilable_columns(shipments.schema) if column.is_float]
+    normalized = {column.name: column.normalize(quoted(column.name)) for column in floats}
+    return shipments.select("shipment_id", *named(**normalized))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

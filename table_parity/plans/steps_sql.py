@@ -1,5 +1,6 @@
 """What the jobs of ``steps`` return, in DuckDB's SQL. Each job returns some of the fields of one of these."""
 
+from table_parity.plans.drilling_sql import ROUNDED_FLOATS
 from table_parity.plans.freight import PROD_ACCOUNTS, PROD_SHIPMENTS, QA_ACCOUNTS, SETTLED
 from table_parity.plans.freight_sql import profile, stacked
 from table_parity.plans.measuring_sql import SHIPMENT_METRICS
@@ -14,9 +15,7 @@ def _accounts(run_id: str) -> str:
 SHIPMENTS = "SELECT * FROM prod_shipments"
 PROFILABLE_SHIPMENTS = "SELECT * EXCLUDE (handling, dest, seal) FROM prod_shipments"
 SETTLED_SHIPMENTS = f"{PROFILABLE_SHIPMENTS} {SETTLED}"
-ROUNDED_FLOATS = """
-SELECT shipment_id, coalesce(try_cast(COLUMNS('_kg|_rate|_c$') AS DECIMAL(38, 3))::VARCHAR, COLUMNS('_kg|_rate|_c$'))::DOUBLE
-FROM (SELECT shipment_id, replace(COLUMNS('_kg|_rate|_c$')::VARCHAR, 'nan', '0') FROM prod_shipments)"""
+NORMALIZED_FLOATS = f"SELECT shipment_id, {ROUNDED_FLOATS} FROM prod_shipments"
 
 FIRST_PASS_PROFILE = "FROM " + profile("prod_shipments", PROD_SHIPMENTS, job="first pass")
 NUMBER_METRICS = f"FROM {SHIPMENT_METRICS} WHERE data_type = 'NUMBER'"
@@ -27,7 +26,8 @@ UNROUNDED_METRICS = f"FROM {SHIPMENT_METRICS} WHERE data_type != 'FLOAT'"
 UNNUMBERED_PROFILES = "FROM " + _accounts("NULL")
 NUMBERED_PROFILES = "FROM " + _accounts(NEXT_RUN)
 UNDECLARED_SCORECARD = f"""
-WITH store AS MATERIALIZED (SELECT * REPLACE (NULL::VARCHAR AS column_default, 'YES' AS is_nullable) FROM {_accounts("1")})
+WITH store AS MATERIALIZED (
+    SELECT * REPLACE (NULL::VARCHAR AS column_default, 'YES' AS is_nullable) FROM {_accounts("1")})
 SELECT * FROM {scorecard(comparison(pairs("store")))}"""
 
 STORED_ROWS = "SELECT * FROM data_profile"

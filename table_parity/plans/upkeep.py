@@ -78,6 +78,6 @@ def mute_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the store, and report where each profile has gone."""
-    stores = {"store": store_with_history(spark, data_dir), "archive": empty_store(spark), "quarantine": empty_store(spark)}
-    maintenance.compact_store(**stores)
-    return maintenance.profile_locations(**stores)
+    store, archive, quarantine = store_with_history(spark, data_dir), empty_store(spark), empty_store(spark)
+    maintenance.compact_store(store, archive, quarantine)
+    return maintenance.profile_locations(store=store, archive=archive, quarantine=quarantine)

@@ -32,7 +32,8 @@ _TYPED = ", ".join(
     for field in METRIC_FIELDS
 )
 _COLUMN = "run_id, table_database, table_schema, table_name, column_name"
-STAGED_METRICS = f"SELECT doc_id, {_COLUMN}, {_TYPED} FROM ({FLAT_METRICS}) JOIN metric_documents USING (doc_id) GROUP BY ALL"
+STAGED_METRICS = f"""
+SELECT doc_id, {_COLUMN}, {_TYPED} FROM ({FLAT_METRICS}) JOIN metric_documents USING (doc_id) GROUP BY ALL"""
 
 _UPDATES = {field: f"w.{field}" for field in METRIC_FIELDS} | {
     "job_name": "coalesce(w.job_name, '')",
@@ -57,7 +58,8 @@ METRIC_ROWS = " UNION ALL ".join(
 RECEIPTS = f"""
 SELECT run_id, table_database, table_schema, table_name, count(*) AS n_columns,
     count(*) FILTER (is_active = 'YES') AS n_active_columns, count(update_ts) = count(*) AS finished,
-    if(finished, format('Data profiling completed: {{}}, {{}} columns, RUN_ID: {{}}', {PATH}, n_columns, run_id), NULL) AS message
+    if(finished, format('Data profiling completed: {{}}, {{}} columns, RUN_ID: {{}}', {PATH}, n_columns, run_id), NULL)
+        AS message
 FROM (SELECT DISTINCT * FROM data_profile) GROUP BY run_id, table_database, table_schema, table_name"""
 
 RUN_AUDIT = f"""

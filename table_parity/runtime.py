@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,13 @@ def scratch_root(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _scratch_lock:
-        root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if not root:
             if context.master.split("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="table-parity-")
-        if not context.getCheckpointDir():
+        if not in_use or urlparse(root).path.rstrip("/") not in in_use:
             context.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -12,7 +12,10 @@ from table_parity.sources.snapshots import SnapshotTable
 
 REJECTED_RECORDS = schema_of(export=TEXT, file_format=TEXT, file_path=TEXT, record=TEXT)
 
-_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
 
 # Left to its defaults, Spark trims text, cuts times to milliseconds and splits values at line breaks.
 _OPTIONS = {

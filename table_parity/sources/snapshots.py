@@ -69,31 +69,28 @@ class SnapshotTable:
         """Add the rows of files that ``stage`` has written."""
         self._commit(lambda files: files + staged, step)
 
-    def rewrite(self, change: Transform, affected: Transform | None = None, step: Step | None = None) -> None:
+    def rewrite(self, change: Transform, affected: Column | DataFrame | None = None, step: Step | None = None) -> None:
         """Replace the stored rows by what ``change`` makes of them.
 
-        With ``affected``, which picks rows, ``change`` sees only the files that hold such a row.
+        ``affected`` is a condition or a table of keys. With it, ``change`` gets only the rows of those
+        files that hold a matching row, and all other files stay as they are.
         """
 
         def rewritten(files: list[str]) -> list[str]:
-            touched = self._files_holding(affected, files) if affected and files else files
+            touched = files if affected is None or not files else self._files_holding(affected, files)
             return sorted(set(files) - set(touched)) + self.stage(change(self._read(touched)))
 
         self._commit(rewritten, step)
 
-    def replace_where(self, condition: Column, rows: DataFrame, step: Step | None = None) -> None:
+    def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows for which ``condition`` is true."""
-        rows, kept = self._conformed(rows), ~condition.eqNullSafe(True)
-        self.rewrite(lambda old: old.where(kept).union(rows), lambda old: old.where(condition), step)
+        rows = self._conformed(rows)
+        self.rewrite(lambda stored: stored.where(~condition.eqNullSafe(True)).union(rows), condition)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, step: Step | None = None) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that match a row of ``keys`` in all its columns."""
         rows = self._conformed(rows)
-        self.rewrite(
-            lambda old: join_null_safe(old, keys, keys.columns, "left_anti").union(rows),
-            lambda old: join_null_safe(old, keys, keys.columns, "left_semi"),
-            step,
-        )
+        self.rewrite(lambda stored: join_null_safe(stored, keys, keys.columns, "anti").union(rows), keys)
 
     def _commit(self, new_files: Callable[[list[str]], list[str]], step: Step | None) -> None:
         version, manifest = self.folder.latest()
@@ -118,7 +115,12 @@ class SnapshotTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(unquote, files))
 
-    def _files_holding(self, affected: Transform, files: Sequence[str]) -> list[str]:
-        located = affected(self._read(files).selectExpr("*", "_metadata.file_path AS stored_in"))
+    def _files_holding(self, affected: Column | DataFrame, files: Sequence[str]) -> list[str]:
+        rows = self._read(files).selectExpr("*", "_metadata.file_path AS stored_in")
+        if isinstance(affected, DataFrame):
+            stored_keys = rows.select(*map(quoted, affected.columns), "stored_in").distinct()
+            located = join_null_safe(stored_keys, affected, affected.columns, "semi")
+        else:
+            located = rows.where(affected)
         found = {urlparse(row.stored_in).path for row in located.select("stored_in").distinct().collect()}
         return [file for file in files if urlparse(file).path in found]

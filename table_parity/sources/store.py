@@ -1,6 +1,6 @@
 """The profile store: one row per run, table and column, with views for SQL users."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from table_parity.operators.compare import compare_columns, prod_profiles, qa_pr
 from table_parity.operators.receipts import profile_receipts
 from table_parity.operators.summary import score_profiles
 from table_parity.schemas import PROFILE, PROFILE_KEY
-from table_parity.sources.snapshots import SnapshotTable
+from table_parity.sources.snapshots import SnapshotTable, Step
 
 # The run id, database, schema and table name of one stored profile.
 ProfileKey = tuple[int, str, str, str]
@@ -42,7 +42,7 @@ class ProfileStore(SnapshotTable):
         profiles.createOrReplaceTempView("data_profile")
         qa_profiles(profiles, is_qa).createOrReplaceTempView("qa_tables_vw")
         prod_profiles(profiles, is_qa).createOrReplaceTempView("prod_tables_vw")
-        compare_columns(profiles, is_qa).createOrReplaceTempView("column_compare_vw")
+        compare_columns(profiles, is_qa, lazy=True).createOrReplaceTempView("column_compare_vw")
         score_profiles(profiles, is_qa).orderBy("run_id").createOrReplaceTempView("table_summary_vw")
         _VIEWED[self.spark] = (self.folder.path, is_qa)
 
@@ -67,7 +67,7 @@ class ProfileStore(SnapshotTable):
         receipts = profile_receipts(self.read().where(_among(keys))).where("finished")
         return {tuple(row) for row in receipts.select(*PROFILE_KEY).collect()}
 
-    def _commit(self, new_files, step) -> None:
+    def _commit(self, new_files: Callable[[list[str]], list[str]], step: Step | None) -> None:
         super()._commit(new_files, step)
         viewed, is_qa = _VIEWED.get(self.spark, (None, None))
         if viewed == self.folder.path:

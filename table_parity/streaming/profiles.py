@@ -113,8 +113,8 @@ class DailyCounts(StreamingJob):
             null_count="sum(IF(low IS NULL, n, 0))",
             distinct_values_count="count(low)",
         )
-        counts = values.groupBy("day", "column_id").agg(*totals)
-        self._counts.replace_where(touched, counts.withColumn("column_name", column_name(sheet.columns)).drop("column_id"))
+        counts = values.groupBy("day", "column_id").agg(*totals).withColumn("column_name", column_name(sheet.columns))
+        self._counts.replace_where(touched, counts.drop("column_id"))
 
     def read(self) -> DataFrame:
         """The current counts."""

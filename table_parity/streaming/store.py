@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from table_parity.operators.documents import VERSION, latest_metrics, read_documents, stage_metrics, unreadable_documents
-from table_parity.operators.joins import join_back
+from table_parity.operators.documents import (
+    VERSION,
+    latest_metrics,
+    read_documents,
+    stage_metrics,
+    unreadable_documents,
+)
+from table_parity.operators.joins import join_lookup
 from table_parity.operators.summary import score_profiles
 from table_parity.runtime import checkpointed, concurrently
 from table_parity.schemas import COLUMN_KEY, METRIC_DOCUMENTS, PROFILE
@@ -41,10 +47,10 @@ class LiveScorecard(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._store.append(batch, step=(self.path, batch_id))
+        runs = checkpointed(batch.select("run_id").distinct())
+        n_runs, *span = runs.selectExpr("count(*)", "min(run_id)", "max(run_id)").first()
         # Run ids rise with time, so their span lets the scan skip nearly all of the store.
-        span = F.col("run_id").between(*batch.selectExpr("min(run_id)", "max(run_id)").first())
-        runs = batch.select("run_id").distinct()
-        touched = join_back(self._store.read().where(span), runs, ["run_id"], "semi")
+        touched = join_lookup(self._store.read().where(F.col("run_id").between(*span)), runs, ["run_id"], n_runs)
         self._scores.replace_keys(runs, score_profiles(touched, self._is_qa))
 
     def read(self) -> DataFrame:
@@ -84,9 +90,10 @@ class MetricMerger(StreamingJob):
         self._quarantine.replace_keys(unreadable.select("doc_id"), unreadable)
 
     def _merge(self, documents: DataFrame) -> None:
-        staged, merged = latest_metrics(stage_metrics(documents)).alias("staged"), self._merged.read().alias("merged")
-        staged_version, merged_version = (", ".join(f"{side}.{name}" for name in VERSION) for side in ("staged", "merged"))
-        outdated = [*(f"staged.{name} = merged.{name}" for name in COLUMN_KEY), f"({staged_version}) <= ({merged_version})"]
+        span = F.col("run_id").between(*documents.selectExpr("min(run_id)", "max(run_id)").first())
+        staged = latest_metrics(stage_metrics(documents)).withColumn("version", F.struct(*VERSION)).alias("new")
+        merged = self._merged.read().where(span).withColumn("version", F.struct(*VERSION)).alias("old")
+        outdated = [*(f"new.{name} = old.{name}" for name in COLUMN_KEY), "new.version <= old.version"]
         newer = checkpointed(staged.join(merged, F.expr(" AND ".join(outdated)), "left_anti"))
         # The store comes first: if the job stops in between, the batch is merged again, to the same effect.
         merge_latest(self._store, newer, self._now)

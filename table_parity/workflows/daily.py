@@ -42,7 +42,8 @@ class DailyProfiles:
     def refresh(self, table: DataFrame, arrived: DataFrame) -> None:
         """Profile again, over all their rows in ``table``, exactly the days of the rows that have ``arrived``."""
         days = Days(arrived, self._day)
-        self._table.replace_where(days.contain("day"), self._profiles(table.where(days.contain(self._day)), refreshed=True))
+        profiles = self._profiles(table.where(days.contain(self._day)), refreshed=True)
+        self._table.replace_where(days.contain("day"), profiles)
 
     def read(self) -> DataFrame:
         """The stored profiles. ``refreshed`` marks the days that were profiled after the first build."""

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from table_parity.functions.names import named
 from table_parity.operators import reports
 from table_parity.operators.compare import active_columns, compare_columns, qa_profiles
-from table_parity.operators.joins import join_back, union_all
+from table_parity.operators.joins import join_skewed, union_all
 from table_parity.operators.summary import summarize_tables
 from table_parity.runtime import concurrently, spilled
 from table_parity.sources.folders import Folder
@@ -36,7 +36,7 @@ class Dashboard:
         # In run order, the statistics of the files let a reader of one run skip all others.
         tables = {name: table.orderBy("run_id") for name, table in tables.items()} | {
             "report_failed_measures": reports.report_failed_measures(comparison),
-            "report_raw_profiles": reports.report_raw_profiles(join_back(profiles, runs, ["run_id"], "semi")),
+            "report_raw_profiles": reports.report_raw_profiles(join_skewed(profiles, runs, ["run_id"])),
         }
         concurrently(self.spark, lambda name: tables[name].write.parquet(f"{location}/{name}"), tables)
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
@@ -57,6 +57,6 @@ class Dashboard:
     def row_counts(self) -> DataFrame:
         """The number of rows that each published run has in each report."""
         tables = self.reports()
-        rows = [table.select("run_id", F.lit(name).alias("report"), F.lit(1).alias("one")) for name, table in tables.items()]
+        rows = [table.selectExpr("run_id", f"'{name}' AS report", "1 AS one") for name, table in tables.items()]
         expected = tables["report_runs"].select("run_id", F.explode(F.lit(list(tables))).alias("report"))
         return union_all([*rows, expected]).groupBy("run_id", "report").agg(*named(n_rows="count(one)"))

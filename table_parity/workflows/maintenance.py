@@ -27,18 +27,19 @@ def merge_documents(store: ProfileStore, documents: DataFrame, now: datetime | N
 
 def merge_latest(store: ProfileStore, latest: DataFrame, now: datetime | None = None) -> None:
     """Update the store from ``latest_metrics``. Only files that hold one of their runs are rewritten."""
-    runs = latest.select("run_id").distinct()
-    store.rewrite(lambda rows: merge_metrics(rows, latest, now), lambda rows: join_back(rows, runs, ["run_id"], "semi"))
+    store.rewrite(lambda rows: merge_metrics(rows, latest, now), affected=latest.select("run_id").distinct())
 
 
 def mute_columns(store: ProfileStore, column_names: Iterable[str], is_qa: Column | None = None) -> None:
     """Take the QA columns of these names out of the scores of all runs. Their rows and metrics stay."""
     muted = to_be_muted(column_names, is_qa)
     is_active = F.when(muted, "NO").otherwise(F.col("is_active"))
-    store.rewrite(lambda rows: rows.withColumn("is_active", is_active), lambda rows: rows.where(muted))
+    store.rewrite(lambda rows: rows.withColumn("is_active", is_active), affected=muted)
 
 
-def compact_store(store: ProfileStore, archive: ProfileStore, quarantine: ProfileStore, kept_runs: int = KEPT_RUNS) -> None:
+def compact_store(
+    store: ProfileStore, archive: ProfileStore, quarantine: ProfileStore, kept_runs: int = KEPT_RUNS
+) -> None:
     """Drop repeated rows, and move unfinished profiles to ``quarantine`` and old runs to ``archive``.
 
     A run stays, with both its sides, while it is among the last ``kept_runs`` of any table. The

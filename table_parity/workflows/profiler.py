@@ -19,10 +19,10 @@ from table_parity.sources.tables import TableRef, Warehouse
 
 log = logging.getLogger(__name__)
 
-_INTEGER = re.compile(r"[+-]?[0-9]+")
+_INTEGER = re.compile(r"[+-]?[0-9]{1,18}")
 
-# The class of SQLSTATE codes for errors that values cause, such as a failed cast.
-_DATA_EXCEPTION = "22"
+# The classes of SQLSTATE codes for errors that an expression raises on a value, such as a failed cast.
+_VALUE_ERRORS = ("22", "P0")
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ def parse_precision(precision: int | str | None) -> int:
     """A float precision given as an integer or as its text. None is the default of 3."""
     if precision is None:
         return DEFAULT_PRECISION
-    if not _INTEGER.fullmatch(str(precision).strip()) or abs(int(precision)) >= 2**63:
+    if not _INTEGER.fullmatch(str(precision).strip()):
         raise BadPrecision(f"The float precision must be an integer, not {precision!r}")
     return int(precision)
 
@@ -143,7 +143,7 @@ def count_rows(request: ProfileRequest) -> int:
     try:
         return filter_rows(request.table, request.table_filter).count()
     except PySparkException as error:
-        if request.table_filter and (error.getSqlState() or "").startswith(_DATA_EXCEPTION):
+        if request.table_filter and (error.getSqlState() or "").startswith(_VALUE_ERRORS):
             raise BadFilter(f"{request.table_filter!r} cannot be evaluated: {error}") from error
         raise
 

@@ -30,14 +30,19 @@ class Reconciliation:
 
 
 def reconcile_frames(
-    qa: DataFrame, prod: DataFrame, name: str, table_filter: str | None = None, precision: int = DEFAULT_PRECISION, now: datetime | None = None
+    qa: DataFrame,
+    prod: DataFrame,
+    name: str,
+    table_filter: str | None = None,
+    precision: int = DEFAULT_PRECISION,
+    now: datetime | None = None,
 ) -> Reconciliation:
     """Check two DataFrames without a store, as in a notebook or a test. ``name`` is their ``schema.table``."""
     requests = [
         ProfileRequest(table, TableRef.parse(f"{database}.{name}"), table_filter, precision, run_id=1, now=now)
         for database, table in ((QA_DATABASE, qa), ("PROD_DB", prod))
     ]
-    return Reconciliation(1, compare_columns(checkpointed(profile_tables(requests))))
+    return Reconciliation(1, compare_columns(checkpointed(profile_tables(requests)), lazy=True))
 
 
 def reconcile(
@@ -65,4 +70,4 @@ def reconcile(
         return F.array_position(F.lit(side), F.expr(table_path()))
 
     profiles = profiler.store.run(run_id).withColumn("pair", position_in(qa_paths) + position_in(prod_paths))
-    return Reconciliation(run_id, compare_columns(profiles, is_qa=position_in(qa_paths) > 0, also_on=["pair"]))
+    return Reconciliation(run_id, compare_columns(profiles, position_in(qa_paths) > 0, also_on=["pair"], lazy=True))

@@ -43,6 +43,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(limits, "WINDOW_ROWS", 3)
     monkeypatch.setattr(limits, "BROADCAST_ROWS", 20)
     monkeypatch.setattr(limits, "SALTS", 4)
+    monkeypatch.setattr(limits, "HOT_KEY_ROWS", 1)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)

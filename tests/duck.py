@@ -27,11 +27,11 @@ def assert_same_rows(
     connection = connect(data_dir)
     connection.register("actual", frame.toArrow())
     connection.execute(f"CREATE TABLE expected AS {sql}")
+    ignored = FINGERPRINTS if open_fingerprints else ()
     actual, expected = (
-        {name: dtype for name, dtype, *_ in connection.sql(f"DESCRIBE {table}").fetchall()} for table in ("actual", "expected")
+        {name: dtype for name, dtype, *_ in connection.sql(f"DESCRIBE {table}").fetchall() if name not in ignored}
+        for table in ("actual", "expected")
     )
-    for name in FINGERPRINTS if open_fingerprints else ():
-        actual.pop(name, None), expected.pop(name, None)
     assert list(actual.items()) == [(name, expected[name]) for name in (actual if some_fields else expected)]
 
     def comparable(name: str) -> str:
@@ -40,8 +40,10 @@ def assert_same_rows(
         return "hash_agg_test = ' '" if open_fingerprints and name == "hash_agg_test" else f'"{name}"'
 
     fields = ", ".join(map(comparable, actual))
-    unexpected, missing = (
-        connection.sql(f"SELECT {fields} FROM {left} EXCEPT ALL SELECT {fields} FROM {right} ORDER BY ALL LIMIT 3").to_arrow_table().to_pylist()
-        for left, right in (("actual", "expected"), ("expected", "actual"))
-    )
+
+    def surplus(left: str, right: str) -> list[dict]:
+        rows = connection.sql(f"SELECT {fields} FROM {left} EXCEPT ALL SELECT {fields} FROM {right} LIMIT 3")
+        return rows.to_arrow_table().to_pylist()
+
+    unexpected, missing = surplus("actual", "expected"), surplus("expected", "actual")
     assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"

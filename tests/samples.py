@@ -58,7 +58,10 @@ def mixed(spark: SparkSession) -> DataFrame:
 def stored(run_id: int = 1, path: str = "QA_DB.S.T", column: str = "A", **changes) -> tuple:
     """A finished row of the store."""
     row = dict(
-        zip(("run_id", "table_database", "table_schema", "table_name", "column_name"), (run_id, *path.split("."), column)),
+        zip(
+            ("run_id", "table_database", "table_schema", "table_name", "column_name"),
+            (run_id, *path.split("."), column),
+        ),
         ordinal_position=1,
         column_default=None,
         is_nullable="YES",

@@ -25,7 +25,11 @@ def with_cell(column: str, row_id: int, value: str):
 # Each change of the rebuilt table, the tests that it fails by column, and the resulting scores.
 CHANGES = {
     "none": (lambda rows: rows.orderBy(F.desc("id")), {}, ["100"]),
-    "a greater maximum": (with_cell("qty", 5, "60"), {"qty": {"maximum_value", "average_value", "hash_agg"}}, ["96.703297"]),
+    "a greater maximum": (
+        with_cell("qty", 5, "60"),
+        {"qty": {"maximum_value", "average_value", "hash_agg"}},
+        ["96.703297"],
+    ),
     "a lost value": (
         with_cell("qty", 2, "NULL"),
         {"qty": {"null_count", "null_count_percent", "average_value", "hash_agg"}},
@@ -41,9 +45,21 @@ CHANGES = {
         ["97.802198"],
     ),
     "a wider integer": (lambda rows: rows.withColumn("qty", F.col("qty").cast("bigint")), {}, ["100"]),
-    "a date as text": (lambda rows: rows.withColumn("day", F.col("day").cast("string")), {"day": {"data_type"}}, ["98.901099"]),
-    "not nullable": (lambda rows: rows.withColumn("id", F.coalesce("id", F.lit(0))), {"id": {"is_nullable"}}, ["98.901099"]),
-    "a default": (lambda rows: rows.withMetadata("qty", {"CURRENT_DEFAULT": "0"}), {"qty": {"column_default"}}, ["98.901099"]),
+    "a date as text": (
+        lambda rows: rows.withColumn("day", F.col("day").cast("string")),
+        {"day": {"data_type"}},
+        ["98.901099"],
+    ),
+    "not nullable": (
+        lambda rows: rows.withColumn("id", F.coalesce("id", F.lit(0))),
+        {"id": {"is_nullable"}},
+        ["98.901099"],
+    ),
+    "a default": (
+        lambda rows: rows.withMetadata("qty", {"CURRENT_DEFAULT": "0"}),
+        {"qty": {"column_default"}},
+        ["98.901099"],
+    ),
     "an extra column": (lambda rows: rows.withColumn("extra", F.col("id")), {"extra": COUNTS}, ["76.923077", "100"]),
     "a dropped column": (lambda rows: rows.drop("day"), {}, ["100"]),
 }
@@ -152,8 +168,14 @@ def test_table_pairs_of_one_run_cross_unless_told_apart(spark):
 
 
 def test_sides_can_be_told_by_database_prefix_or_suffix(spark):
-    store = profiles(spark, stored(path="NEW.S.T"), stored(path="DB.S.QA_T"), stored(path="DB.S.T_QA"), stored(path="DB.S.TXQA"))
-    rules = {"T": compare.in_database("NEW"), "QA_T": compare.with_table_prefix("QA_"), "T_QA": compare.with_table_suffix("_QA")}
+    store = profiles(
+        spark, stored(path="NEW.S.T"), stored(path="DB.S.QA_T"), stored(path="DB.S.T_QA"), stored(path="DB.S.TXQA")
+    )
+    rules = {
+        "T": compare.in_database("NEW"),
+        "QA_T": compare.with_table_prefix("QA_"),
+        "T_QA": compare.with_table_suffix("_QA"),
+    }
     for qa_table, rule in rules.items():
         assert tuples(compare.compare_columns(store, rule).select("qa_table_name")) == [(qa_table,)] * 3
 

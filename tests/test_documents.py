@@ -38,7 +38,9 @@ UNREADABLE = [
 def test_unreadable_documents_give_no_rows_and_are_reported(spark):
     readable = [SOUND, '{"TABLES":{}}', '{"TABLES":{"T":{"A":[],"B":[{}]}}}']
     delivered = documents(spark, *[document(number, text) for number, text in enumerate(UNREADABLE + readable)] * 2)
-    assert tuples(reshape.unreadable_documents(delivered).select("doc_id")) == [(number,) for number in range(len(UNREADABLE))]
+    assert tuples(reshape.unreadable_documents(delivered).select("doc_id")) == [
+        (number,) for number in range(len(UNREADABLE))
+    ]
     assert tuples(reshape.flatten_metrics(delivered)) == [(len(UNREADABLE), "T", "A", "HASH_AGG", "1")]
     assert reshape.stage_metrics(delivered).count() == 1
 
@@ -72,8 +74,12 @@ def test_metrics_that_are_not_plain_numbers_are_null(spark):
 
 
 def test_unpivoted_metrics_turn_back_exactly(spark):
-    store = profiles(spark, stored(average_value=Decimal("-9e15"), median_value=Decimal("1e-10"), minimum_value=""), unfinished(2))
-    assert tuples(reshape.pivot_metrics(reshape.unpivot_profiles(store))) == tuples(store.select(*COLUMN_KEY, *METRIC_FIELDS))
+    store = profiles(
+        spark, stored(average_value=Decimal("-9e15"), median_value=Decimal("1e-10"), minimum_value=""), unfinished(2)
+    )
+    assert tuples(reshape.pivot_metrics(reshape.unpivot_profiles(store))) == tuples(
+        store.select(*COLUMN_KEY, *METRIC_FIELDS)
+    )
 
 
 def test_spellings_of_a_json_value_are_equal_and_nothing_else_is(spark):
@@ -98,9 +104,31 @@ def test_spellings_of_a_json_value_are_equal_and_nothing_else_is(spark):
         ['"null"'],
         ['"a/\u00e9"', '"a\\/\\u00E9"'],
     ]
-    invalid = ["", " ", "nul", "[", "{} x", "1,2", "1] ", "01", "01e2", "1e2.5", ".5e1", "NaN", '{"a":1,"a":1}', "{1e400:1}", '"a']
-    rows = [(number, text) for number, texts in enumerate(values) for text in texts] + [(None, text) for text in invalid]
-    spelled = tuples(with_canonical_json(table(spark, "value int, text string", *rows), "text", "json").select("value", "json").distinct())
+    invalid = [
+        "",
+        " ",
+        "nul",
+        "[",
+        "{} x",
+        "1,2",
+        "1] ",
+        "01",
+        "01e2",
+        "1e2.5",
+        ".5e1",
+        "NaN",
+        '{"a":1,"a":1}',
+        "{1e400:1}",
+        '"a',
+    ]
+    rows = [(number, text) for number, texts in enumerate(values) for text in texts] + [
+        (None, text) for text in invalid
+    ]
+    spelled = tuples(
+        with_canonical_json(table(spark, "value int, text string", *rows), "text", "json").select(
+            "value", "json"
+        ).distinct()
+    )
     assert spelled[0] == (None, None)
     assert [number for number, _ in spelled[1:]] == list(range(len(values)))
     assert len({canonical for _, canonical in spelled}) == len(spelled)

@@ -19,7 +19,9 @@ def pair(spark, schema: str, qa: list[tuple], prod: list[tuple]):
 
 
 def test_columns_are_matched_by_name_whatever_their_place_and_type(spark):
-    qa = table(spark, "ID int, price decimal(8,2), rate float, day string, new int", (1, Decimal("1.5"), 0.1, "2024-01-31", 0))
+    qa = table(
+        spark, "ID int, price decimal(8,2), rate float, day string, new int", (1, Decimal("1.5"), 0.1, "2024-01-31", 0)
+    )
     prod = spark.sql("SELECT DATE '2024-01-31' AS day, 0.1004D AS rate, 1.5000 AS price, 1L AS id, 'x' AS old")
     both = pair_sheet(qa, prod)
     assert [column.name for column in both.columns] == ["ID", "price", "rate", "day"]
@@ -44,10 +46,33 @@ def test_whole_rows_expose_what_columns_miss(spark):
 
 
 def test_cells_are_compared_in_the_latest_version_of_each_key(spark):
-    qa = [(1, 1, 9.0, "old"), (1, 2, 1.00049, "a\nb"), (2, 1, 0.0, "x"), (2, 1, 0.0, "y"), (3, 1, 0.0, "x"), (3, 1, 0.0, "y")]
-    qa += [(4, 1, NAN, None), (4, 1, 0.0001, None), (6, 1, 1e-4, None), (7, 1, 0.0, "x"), (7, 1, 0.0, "y"), (7, 2, 0.0, "z")]
-    prod = [(1, 2, 1.0005, None), (2, 1, 0.0, "x"), (4, 1, -0.0, None), (5, 1, 0.0, None), (6, 3, None, None), (7, 2, 0.0, "z")]
-    found = differences.cell_differences(pair(spark, "id int, version int, x double, s string", qa, prod), "id", "version")
+    qa = [
+        (1, 1, 9.0, "old"),
+        (1, 2, 1.00049, "a\nb"),
+        (2, 1, 0.0, "x"),
+        (2, 1, 0.0, "y"),
+        (3, 1, 0.0, "x"),
+        (3, 1, 0.0, "y"),
+    ]
+    qa += [
+        (4, 1, NAN, None),
+        (4, 1, 0.0001, None),
+        (6, 1, 1e-4, None),
+        (7, 1, 0.0, "x"),
+        (7, 1, 0.0, "y"),
+        (7, 2, 0.0, "z"),
+    ]
+    prod = [
+        (1, 2, 1.0005, None),
+        (2, 1, 0.0, "x"),
+        (4, 1, -0.0, None),
+        (5, 1, 0.0, None),
+        (6, 3, None, None),
+        (7, 2, 0.0, "z"),
+    ]
+    found = differences.cell_differences(
+        pair(spark, "id int, version int, x double, s string", qa, prod), "id", "version"
+    )
     assert tuples(found) == [
         (1, "s", "changed", "a b", None),
         (1, "x", "changed", "1.00049", "1.0005"),
@@ -82,18 +107,29 @@ def test_the_distance_between_distributions_is_exact(spark, request, plan):
 
     def rows(count: int, centre: int, third):
         return [
-            (chance.choice([None, 10**18 + chance.randrange(9)]), chance.choice([*odd, *[chance.gauss(centre, 3)] * 9]), third, 7)
+            (
+                chance.choice([None, 10**18 + chance.randrange(9)]),
+                chance.choice([*odd, *[chance.gauss(centre, 3)] * 9]),
+                third,
+                7,
+            )
             for _ in range(count)
         ]
 
     qa, prod = rows(90, 0, None), rows(140, 1, 1)
-    found = by(distributions.distribution_distance(pair(spark, "a bigint, b double, c int, d int", qa, prod)), "column_name")
+    found = by(
+        distributions.distribution_distance(pair(spark, "a bigint, b double, c int, d int", qa, prod)), "column_name"
+    )
     assert tuple(found["c"].values()) == ("c", 0, 140, None, None)
     for name, position in (("a", 0), ("b", 1), ("d", 3)):
         left, right = (brute.numbers([row[position] for row in side]) for side in (qa, prod))
 
         def gap(value, left=left, right=right):
-            return abs(Fraction(sum(x <= value for x in left), len(left)) - Fraction(sum(x <= value for x in right), len(right)))
+            return abs(
+                Fraction(sum(x <= value for x in left), len(left)) - Fraction(
+                    sum(x <= value for x in right), len(right)
+                )
+            )
 
         at_value = max(sorted(left + right), key=gap)
         assert tuple(found[name].values()) == (name, len(left), len(right), pytest.approx(gap(at_value)), at_value)

@@ -27,13 +27,17 @@ def exact(data_dir):
 
 @pytest.fixture(scope="module")
 def numbers(exact):
-    listed = exact("SELECT is_qa, column_name, list(number ORDER BY number) FROM cells WHERE number IS NOT NULL GROUP BY ALL")
+    listed = exact(
+        "SELECT is_qa, column_name, list(number ORDER BY number) FROM cells WHERE number IS NOT NULL GROUP BY ALL"
+    )
     return {(is_qa, name): values for is_qa, name, values in listed}
 
 
 def test_screening_profile_is_close(spark, data_dir, exact, numbers):
     found = by(screening.approx_profile(spark, data_dir), "column_name")
-    expected = exact("SELECT column_name, count(*), count(value), count(DISTINCT value) FROM cells WHERE NOT is_qa GROUP BY 1")
+    expected = exact(
+        "SELECT column_name, count(*), count(value), count(DISTINCT value) FROM cells WHERE NOT is_qa GROUP BY 1"
+    )
     assert len(found) == len(expected)
     for name, rows, filled, distinct in expected:
         row, values = found[name], numbers.get((False, name), [0])
@@ -88,7 +92,9 @@ def test_quantiles_are_close_in_rank(spark, data_dir, numbers):
 def test_sampled_shares_are_close_and_repeatable(spark, data_dir, exact):
     found = by(screening.sampled_reconcile(spark, data_dir), "column_name")
     assert found == by(screening.sampled_reconcile(spark, data_dir), "column_name")
-    expected = exact(f"SELECT column_name, count(*), avg((NOT values_match)::INT) FROM {column_matches('shipment_id')} GROUP BY 1")
+    expected = exact(
+        f"SELECT column_name, count(*), avg((NOT values_match)::INT) FROM {column_matches('shipment_id')} GROUP BY 1"
+    )
     for name, keys, share in expected:
         sampled = found[name]["n_sampled"]
         assert sampled == pytest.approx(0.1 * keys, abs=1.5 * math.sqrt(keys))
@@ -97,7 +103,9 @@ def test_sampled_shares_are_close_and_repeatable(spark, data_dir, exact):
 
 def test_sketches_stay_close_once_they_are_full(spark):
     def rows(start: int):
-        return spark.range(start, start + 600_000, numPartitions=8).selectExpr("id + 340000000000000000 AS shifted", "id % 200000 AS same")
+        return spark.range(start, start + 600_000, numPartitions=8).selectExpr(
+            "id + 340000000000000000 AS shifted", "id % 200000 AS same"
+        )
 
     both = pair_sheet(rows(0), rows(200_000))
     overlap = by(sketches.approx_value_overlap(both), "column_name")
@@ -111,7 +119,9 @@ def test_sketches_stay_close_once_they_are_full(spark):
 def test_estimates_of_awkward_columns(spark):
     wide = Decimal("1234567890123456789012345.6789")
     schema = "nothing int, real double, wide decimal(38,4), cents decimal(9,2)"
-    source = table(spark, schema, *[(None, real, wide, Decimal("-0.05")) for real in (NAN, -0.0, INF, INF, INF, 2.0005)])
+    source = table(
+        spark, schema, *[(None, real, wide, Decimal("-0.05")) for real in (NAN, -0.0, INF, INF, INF, 2.0005)]
+    )
     assert tuples(sketches.approx_profile(source).select("column_name", "approx_distinct", "approx_median")) == [
         ("cents", 1, Decimal("-0.05")),
         ("nothing", 0, 0),
@@ -119,7 +129,12 @@ def test_estimates_of_awkward_columns(spark):
         ("wide", 1, wide),
     ]
     one_sided = pair_sheet(source, table(spark, schema))
-    assert tuples(sketches.approx_value_overlap(one_sided)) == [("cents", 1, 0), ("nothing", 0, 1), ("real", 3, 0), ("wide", 1, 0)]
+    assert tuples(sketches.approx_value_overlap(one_sided)) == [
+        ("cents", 1, 0),
+        ("nothing", 0, 1),
+        ("real", 3, 0),
+        ("wide", 1, 0),
+    ]
     quantiles = sketches.approx_quantile_compare(one_sided, [99]).where("column_name = 'real'")
     assert tuples(quantiles) == [("real", 99, 3, 0, Decimal("2.001"), None)]
 

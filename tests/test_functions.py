@@ -31,7 +31,9 @@ def test_floats_round_by_their_shortest_digits(spark, places):
     near_halves = [math.nextafter(half, direction) for half in halves for direction in (-INF, INF)]
     spread = [chance.uniform(-1, 1) * 10 ** chance.randrange(-12, 16) for _ in range(2000)]
     values = [*halves, *near_halves, *spread, 2.0005, 1.005, 0.0, -0.0, -1e-30, NAN, INF, -INF, 1e300]
-    rows = table(spark, "x double", *[(value,) for value in values]).selectExpr("x", normalize_float("x", precision=places))
+    rows = table(spark, "x double", *[(value,) for value in values]).selectExpr(
+        "x", normalize_float("x", precision=places)
+    )
     for value, result in rows.collect():
         assert repr(result) == repr(float(brute.normalized(value, places))), value
 
@@ -71,13 +73,17 @@ def test_sums_of_longs_do_not_overflow(spark):
 def test_fractions_are_rounded_once(spark, places):
     just_below_a_half = (5 * 10**7, 10**18 + 1)
     counts = [(0, 0), (1, 3), (2, 3), (1, 2), (7, 7), (1, 2000), (1, 2 * 10**10), just_below_a_half]
-    for part, whole, share in table(spark, "a bigint, b bigint", *counts).selectExpr("*", fraction("a", "b", places)).collect():
+    for part, whole, share in table(spark, "a bigint, b bigint", *counts).selectExpr(
+        "*", fraction("a", "b", places)
+    ).collect():
         assert share == brute.rounded(Fraction(part, whole or 1), places)
 
 
 def test_variances_are_exact_for_large_and_small_metrics(spark):
     chance = random.Random(3)
-    sizes = [Decimal(chance.randrange(-(10**digits), 10**digits)).scaleb(-10) for digits in range(1, 27) for _ in range(20)]
+    sizes = [
+        Decimal(chance.randrange(-(10**digits), 10**digits)).scaleb(-10) for digits in range(1, 27) for _ in range(20)
+    ]
     pairs = [*zip(sizes, chance.sample(sizes, len(sizes))), (None, Decimal(0)), (None, Decimal(1)), (Decimal(1), None)]
     rows = table(spark, "qa decimal(38,10), prod decimal(38,10)", *pairs).selectExpr("*", pct_variance("qa", "prod"))
     for *metrics, variance in rows.collect():

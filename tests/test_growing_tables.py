@@ -55,10 +55,31 @@ def test_a_refresh_replaces_exactly_the_days_that_got_rows(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_an_export_is_read_back_exactly(spark, tmp_path, file_format):
-    texts = [None, "", " ", " a ", "NULL", '"', '""', 'a,"b"', "\\", "a\\", "a\nb", "a\r\nb", "\r", "\n", "#x", "\ufeffx", "\U0001f4e6\t"]
+    texts = [
+        None,
+        "",
+        " ",
+        " a ",
+        "NULL",
+        '"',
+        '""',
+        'a,"b"',
+        "\\",
+        "a\\",
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "\n",
+        "#x",
+        "\ufeffx",
+        "\U0001f4e6\t",
+    ]
     reals = [None, NAN, INF, -INF, -0.0, 1e-300, 0.1]
     instant = datetime(2024, 11, 3, 9, 30, 0, 123456, UTC)
-    rows = [(n, text, reals[n % 7], Decimal("-0.01"), instant, datetime(2024, 3, 10, 2, 30), text) for n, text in enumerate(texts)]
+    rows = [
+        (n, text, reals[n % 7], Decimal("-0.01"), instant, datetime(2024, 3, 10, 2, 30), text)
+        for n, text in enumerate(texts)
+    ]
     schema = "id int, first string, x double, price decimal(9,2), instant timestamp, wall timestamp_ntz, last string"
     source = table(spark, schema, *rows, rows[1], (None,) * 7)
     write_export(source, str(tmp_path / "export"), file_format)
@@ -79,4 +100,6 @@ def test_damaged_records_go_to_the_quarantine(spark, tmp_path, file_format, soun
     schema, quarantine = table(spark, "id int, name string").schema, str(tmp_path / "quarantine")
     for _ in range(2):
         assert tuples(read_export(spark, str(tmp_path / "delivery"), file_format, schema, quarantine)) == [(1, "a")]
-        assert sorted(row["record"].strip() for row in records(rejected_records(spark, quarantine).read())) == sorted(damaged)
+        assert sorted(
+            row["record"].strip() for row in records(rejected_records(spark, quarantine).read())
+        ) == sorted(damaged)

@@ -52,7 +52,9 @@ def test_planted_rules_are_found_and_noise_gets_none(parcels):
 def test_missing_keys_are_explained_and_equal_tables_are_not(parcels):
     qa = parcels.where("day IS NULL OR day < '2024-02-20'")
     found = explain_mismatches(pair_sheet(qa, parcels), "id", "version", FEATURES)
-    assert tuples(found.select("column_name", "issue", "rule", "recall")) == [(None, "only_prod", "day >= '2024-02-20'", 1)]
+    assert tuples(found.select("column_name", "issue", "rule", "recall")) == [
+        (None, "only_prod", "day >= '2024-02-20'", 1)
+    ]
     assert explain_mismatches(pair_sheet(parcels, parcels), "id", "version", FEATURES).isEmpty()
 
 
@@ -65,7 +67,9 @@ def test_rules_for_the_sample_tables_hold_on_unseen_keys(spark, data_dir):
 
 def test_muting_is_predicted_for_unseen_runs(spark, data_dir):
     scored = records(monitoring.suggest_muted_columns(spark, data_dir))
-    muted, active = (np.array([row["mute_score"] for row in scored if row["is_muted"] == label]) for label in (True, False))
+    muted, active = (
+        np.array([row["mute_score"] for row in scored if row["is_muted"] == label]) for label in (True, False)
+    )
     assert np.mean(np.sign(muted[:, None] - active) + 1) / 2 >= 0.8
     assert all(0 <= row["mute_score"] <= 1 and row["run_id"] % 5 == 0 for row in scored)
 
@@ -79,7 +83,9 @@ def test_scores_do_not_depend_on_the_labels_that_they_predict(spark, data_dir):
 
 @pytest.mark.parametrize("training", [[], [stored(1), stored(1, column="B")]])
 def test_without_both_labels_all_scores_are_equal(spark, training):
-    store = profiles(spark, *training, stored(5), stored(5), stored(5, column="C", is_active=None), unfinished(5, column="D"))
+    store = profiles(
+        spark, *training, stored(5), stored(5), stored(5, column="C", is_active=None), unfinished(5, column="D")
+    )
     scored = by(suggest_muted_columns(store, F.col("run_id") == 5), "column_name")
     assert {name: row["is_muted"] for name, row in scored.items()} == {"A": False, "C": True}
     assert scored["A"]["mute_score"] == scored["C"]["mute_score"]
@@ -87,7 +93,10 @@ def test_without_both_labels_all_scores_are_equal(spark, training):
 
 def test_growth_lines_keep_microseconds_and_survive_equal_times(spark):
     def series(name: str, counts: list[int], step: timedelta) -> list[tuple]:
-        return [stored(run, f"DB.S.{name}", total_tbl_row_count=n, update_ts=NOON + run * step) for run, n in enumerate(counts)]
+        return [
+            stored(run, f"DB.S.{name}", total_tbl_row_count=n, update_ts=NOON + run * step)
+            for run, n in enumerate(counts)
+        ]
 
     store = profiles(
         spark,
@@ -98,4 +107,6 @@ def test_growth_lines_keep_microseconds_and_survive_equal_times(spark):
     lines = by(row_count_anomalies(store), "table_path", "run_id")
     assert len(lines) == 10
     assert (lines["DB.S.FAST", 3]["expected_rows"], lines["DB.S.FAST", 3]["rows_per_day"]) == pytest.approx((40, 864e9))
-    assert [(key, row["expected_rows"]) for key, row in lines.items() if row["is_anomaly"]] == [(("DB.S.STILL", 4), 110)]
+    assert [(key, row["expected_rows"]) for key, row in lines.items() if row["is_anomaly"]] == [
+        (("DB.S.STILL", 4), 110)
+    ]

@@ -12,7 +12,9 @@ def test_groups_follow_long_chains_and_large_hubs(spark):
     names = [f"DB.S.T{number:03d}" for number in range(330)]
     random.Random(5).shuffle(names)
     chain, hub, alone = names[:200], names[200:320], names[320:]
-    rows = [stored(1, path, f"C{step}", hash_agg=f"{place + step}") for place, path in enumerate(chain) for step in (0, 1)]
+    rows = [
+        stored(1, path, f"C{step}", hash_agg=f"{place + step}") for place, path in enumerate(chain) for step in (0, 1)
+    ]
     rows += [stored(run, path, hash_agg="hub") for path in hub for run in (1, 2)]
     rows += [stored(1, path, hash_agg="hub", total_tbl_row_count=100 + place) for place, path in enumerate(alone)]
     rows += [stored(1, path, "CONSTANT", hash_agg="same", distinct_values_count=1) for path in alone]

@@ -75,7 +75,13 @@ def test_columns_without_values_get_defaults(spark, rows):
 @pytest.mark.parametrize("rows", ["true", "false"])
 @pytest.mark.parametrize(
     "part",
-    [metrics.counts_and_extremes, metrics.distinct_counts, metrics.means, metrics.means_and_medians, metrics.fingerprints],
+    [
+        metrics.counts_and_extremes,
+        metrics.distinct_counts,
+        metrics.means,
+        metrics.means_and_medians,
+        metrics.fingerprints,
+    ],
 )
 def test_cheaper_parts_agree_with_the_whole(spark, part, rows):
     source = mixed(spark).where(rows)
@@ -96,7 +102,9 @@ def test_numbers_are_exact_at_the_ends_of_their_types(spark, precision):
 
 @pytest.mark.parametrize("slices", [1, 9])
 def test_median_search_is_exact_in_every_slice(spark, as_if_huge, slices):
-    rows = [(None if number % 3 == 0 else number % slices or None, *row) for number, row in enumerate(hard_numbers(400))]
+    rows = [
+        (None if number % 3 == 0 else number % slices or None, *row) for number, row in enumerate(hard_numbers(400))
+    ]
     source = table(spark, f"part int, {HARD_NUMBERS}", *rows)
     measured = by(metrics.measure_columns(source, by={"low": F.col("part")}), "low", "column_name")
     assert len(measured) == len({row[0] for row in rows}) * len(source.columns)
@@ -132,7 +140,19 @@ def test_any_rows_are_measured_as_python_measures_them(spark, rows):
 
 def test_texts_count_in_full_and_are_ordered_by_code_point(spark):
     long = "x" * 30_000
-    texts = [long + "a", long + "b", long + "a ", "\u00e9", "e\u0301", "\U0001f4e6\n\\'\"", "\uffee", "\tz", "\n", "A", "a"]
+    texts = [
+        long + "a",
+        long + "b",
+        long + "a ",
+        "\u00e9",
+        "e\u0301",
+        "\U0001f4e6\n\\'\"",
+        "\uffee",
+        "\tz",
+        "\n",
+        "A",
+        "a",
+    ]
     row = records(metrics.measure_columns(table(spark, "s string", *[(text,) for text in texts * 2])))[0]
     assert (row["distinct_values_count"], row["minimum_value"], row["maximum_value"]) == (11, "\tz", "\U0001f4e6 \\'\"")
 
@@ -207,7 +227,9 @@ def test_nested_values_are_found_at_any_depth(spark):
 
 def fingerprints_agree(spark, cases: dict[str, tuple]) -> dict[str, bool]:
     pairs = {
-        name: tuple(table(spark, f"x {dtype}", *[(value,) for value in values]) for dtype, values in (case[:2], case[2:]))
+        name: tuple(
+            table(spark, f"x {dtype}", *[(value,) for value in values]) for dtype, values in (case[:2], case[2:])
+        )
         for name, case in cases.items()
     }
     return {name: row["is_equal"] for name, row in by(metrics.compare_fingerprints(pairs), "table_name").items()}

@@ -11,7 +11,7 @@ from table_parity import limits, runtime
 from table_parity.operators import metrics
 from table_parity.operators.cells import Sheet
 from table_parity.operators.codes import coded_cells
-from table_parity.operators.joins import join_lookup
+from table_parity.operators.joins import join_back, join_lookup, join_skewed, ordered_by
 from table_parity.operators.profile import filter_rows
 from table_parity.operators.series import with_preceding
 from table_parity.operators.totals import count_values
@@ -28,7 +28,14 @@ def plan(frame: DataFrame, mode: str = "formatted") -> str:
 
 def columns_read(frame: DataFrame) -> list[str]:
     """The name of each column, once for every scan that reads it."""
-    return [name for schema in re.findall(r"ReadSchema: struct(.*)", plan(frame)) for name in re.findall(r"(\w+):", schema)]
+    return [
+        name for schema in re.findall(r"ReadSchema: struct(.*)", plan(frame)) for name in re.findall(r"(\w+):", schema)
+    ]
+
+
+def largest_task(frame: DataFrame) -> int:
+    """The number of rows that the fullest task of ``frame`` produces."""
+    return max(Counter(frame.selectExpr("spark_partition_id()").collect()).values())
 
 
 @pytest.fixture
@@ -47,7 +54,9 @@ def test_each_column_is_read_twice_however_many_there_are(spark, data_dir, name,
 
 
 def test_a_filter_reaches_every_scan_and_skipped_columns_are_not_read(spark, data_dir):
-    measured = metrics.measure_columns(filter_rows(freight.read_table(spark, data_dir, "prod_shipments"), freight.SETTLED))
+    measured = metrics.measure_columns(
+        filter_rows(freight.read_table(spark, data_dir, "prod_shipments"), freight.SETTLED)
+    )
     assert plan(measured).count("LessThan(ship_date,2024-06-01)") == plan(measured).count("ReadSchema")
     assert not {"handling", "dest", "seal"} & set(columns_read(measured))
 
@@ -84,9 +93,38 @@ def test_a_large_lookup_is_salted_and_not_broadcast(spark, as_if_huge):
     lookup = spark.sql("SELECT explode(array(NULL, 395L)) AS key")
     joined = join_lookup(rows, lookup, ["key"], limits.BROADCAST_ROWS + 1)
     assert "Broadcast" not in plan(joined)
-    sizes = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert sum(size for _, size in sizes) == 391
-    assert max(size for _, size in sizes) < 390
+    assert joined.count() == 391
+    assert largest_task(joined) < 0.6 * 391
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_keys_of_either_side_are_shared_out_and_joined_in_full(spark, as_if_huge, how):
+    def side(name: str, hot: int):
+        key = f"CASE WHEN id % 20 > 2 THEN {hot} WHEN id % 100 = 0 THEN 3 WHEN id % 20 = 1 THEN id * {hot} END AS key"
+        return spark.range(800, numPartitions=16).selectExpr(key, f"id AS {name}").union(
+            spark.sql(f"SELECT {3 - hot}, -1")
+        )
+
+    left, right = side("a", hot=1), side("b", hot=2)
+    salted, plain = join_skewed(left, right, ["key"], how, right_repeats=True), left.join(right, "key", how)
+    assert tuples(salted) == tuples(plain)
+    assert largest_task(salted) < 0.3 * plain.count() < left.where("key = 1").count() <= largest_task(plain)
+
+
+def test_spark_can_split_a_hot_key_that_is_joined_back(spark, as_if_huge):
+    session = spark.newSession()
+    for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "10k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(40_000, numPartitions=8).selectExpr("IF(id % 10 > 0, 0, id) AS key", "id")
+    joined = join_back(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 40_000
+    assert "skew=true" in plan(joined)
+
+
+def test_a_sort_shares_out_equal_rows(spark, as_if_huge):
+    rows = spark.range(800, numPartitions=8).selectExpr("id div 790 AS key")
+    assert largest_task(ordered_by(rows, "key")) < 0.3 * 800
 
 
 def test_a_long_series_is_shared_out_over_tasks(spark, as_if_huge):

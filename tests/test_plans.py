@@ -2,6 +2,7 @@
 
 import pytest
 
+from table_parity.operators.compare import VARIANCES
 from table_parity.plans import (
     drilling,
     drilling_sql,
@@ -22,7 +23,6 @@ from table_parity.plans import (
     upkeep,
     upkeep_sql,
 )
-from table_parity.operators.compare import VARIANCES
 from table_parity.schemas import TESTED_FIELDS
 from tests.duck import assert_same_rows
 
@@ -108,7 +108,7 @@ STEPS = {
     steps_sql.SHIPMENTS: [steps.scan_table],
     steps_sql.PROFILABLE_SHIPMENTS: [steps.select_profilable],
     steps_sql.SETTLED_SHIPMENTS: [steps.filter_rows],
-    steps_sql.ROUNDED_FLOATS: [steps.normalize_float],
+    steps_sql.NORMALIZED_FLOATS: [steps.normalize_float],
     steps_sql.FIRST_PASS_PROFILE: [
         steps.column_catalog,
         steps.row_count,
@@ -153,6 +153,9 @@ SIZE_DEPENDENT = (
     measuring.profile_by_month,
     measuring.profile_incremental,
     reconciling.reconcile_tables,
+    scoring.compare_columns,
+    scoring.variances_over_tolerance,
+    scoring.publish_run_dashboard,
     drilling.distribution_distance,
     monitoring.score_trend,
     monitoring.failure_streaks,
@@ -161,6 +164,7 @@ SIZE_DEPENDENT = (
     monitoring.copied_table_groups,
     upkeep.merge_metrics,
     upkeep.compact_profile_store,
+    live.stream_scorecard,
 )
 
 

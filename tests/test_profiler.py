@@ -18,13 +18,18 @@ from tests.duck import connect
 from tests.faults import Stopped, stopping_before_write_to
 from tests.samples import NOON, by, mixed, profiles, records, stored, table, tuples, unfinished
 
-CALLS = "call_id bigint, full_table_path string, table_filter string, float_precision string, run_id bigint, job_name string"
+CALLS = """call_id bigint, full_table_path string, table_filter string, float_precision string,
+    run_id bigint, job_name string"""
 
 
 @pytest.fixture
 def profiler(spark, store):
     source = mixed(spark)
-    tables = {"DB.S.T": source.select("id", "note"), "DB.S.U": source.select("score"), "DB.S.LISTS": source.select("tags")}
+    tables = {
+        "DB.S.T": source.select("id", "note"),
+        "DB.S.U": source.select("score"),
+        "DB.S.LISTS": source.select("tags"),
+    }
     return Profiler(store, Warehouse(spark, tables))
 
 
@@ -50,7 +55,9 @@ def test_a_bad_call_is_refused_and_stores_nothing(profiler, call, error):
     assert profiler.store.live_files() == []
 
 
-@pytest.mark.parametrize("text", ["WHERE", " ", "id", "flag extra", "flag) OR (flag", "max(id) > 1", "flag; DROP TABLE t"])
+@pytest.mark.parametrize(
+    "text", ["WHERE", " ", "id", "flag extra", "flag) OR (flag", "max(id) > 1", "flag; DROP TABLE t"]
+)
 def test_a_filter_must_be_one_condition(spark, text):
     with pytest.raises(errors.BadFilter):
         filter_rows(mixed(spark), text)
@@ -70,8 +77,17 @@ def test_a_call_draws_a_run_records_its_settings_and_reports(spark, profiler, ca
         receipt = profiler.profile("db.s.t.ignored", "WHERE note = 'm'", "6", 0, "owner's check", NOON)
     assert receipt.message == "Data profiling completed: db.s.t.ignored, 2 columns, RUN_ID: 42"
     assert receipt.message in caplog.messages
-    shown = ("table_name", "total_tbl_row_count", "table_filter", "float_precision", "job_name", "update_ts", "update_date")
-    assert tuples(profiler.store.run(42).select(*shown)) == [("T", 2, "WHERE note = 'm'", 6, "owner's check", NOON, NOON.date())] * 2
+    shown = (
+        "table_name",
+        "total_tbl_row_count",
+        "table_filter",
+        "float_precision",
+        "job_name",
+        "update_ts",
+        "update_date",
+    )
+    recorded = ("T", 2, "WHERE note = 'm'", 6, "owner's check", NOON, NOON.date())
+    assert tuples(profiler.store.run(42).select(*shown)) == [recorded] * 2
     assert tuples(profiler.store.run(41)) == [stored(41)]
 
 
@@ -135,7 +151,13 @@ def test_the_sample_queue_counts_the_rows_that_its_filters_keep(spark, data_dir)
     outcomes = by(profiling.run_profile_calls(spark, data_dir), "call_id")
     calls = by(freight.read_table(spark, data_dir, "profile_calls"), "call_id")
     assert outcomes.keys() == calls.keys()
-    assert {row["status"] for row in outcomes.values()} == {"done", "bad_precision", "bad_path", "not_found", "bad_filter"}
+    assert {row["status"] for row in outcomes.values()} == {
+        "done",
+        "bad_precision",
+        "bad_path",
+        "not_found",
+        "bad_filter",
+    }
     for call_id, call in calls.items():
         if outcomes[call_id]["status"] == "done":
             source = freight.SOURCE_TABLES[".".join(call["full_table_path"].upper().split(".")[:3])]
@@ -145,11 +167,19 @@ def test_the_sample_queue_counts_the_rows_that_its_filters_keep(spark, data_dir)
 
 def test_pairs_may_have_any_names_and_are_compared_from_the_store_alone(spark, store, tmp_path):
     source = mixed(spark).select("id", "qty")
-    tables = {"DB.NEW.A_V2": source, "DB.OLD.A": source, "DB.NEW.B": source.where("id > 1"), "DB.OLD.B": source.where("id > 1")}
+    tables = {
+        "DB.NEW.A_V2": source,
+        "DB.OLD.A": source,
+        "DB.NEW.B": source.where("id > 1"),
+        "DB.OLD.B": source.where("id > 1"),
+    }
     pairs = [("DB.NEW.A_V2", "DB.OLD.A"), ("db.new.b", "db.old.b")]
     times = {"DB.NEW.A_V2": NOON, "DB.OLD.A": NOON + timedelta(minutes=5)}
     run = reconcile(Profiler(store, Warehouse(spark, tables)), pairs, clock=times.get)
-    assert tuples(run.summary.select("prod_table_name", "num_columns_checked", "percent_passed")) == [("A", 2, 100), ("B", 2, 100)]
+    assert tuples(run.summary.select("prod_table_name", "num_columns_checked", "percent_passed")) == [
+        ("A", 2, 100),
+        ("B", 2, 100),
+    ]
     assert by(run.summary, "prod_table_name")["A"]["prod_profile_gen_time_in_secs"] == 300
     assert sorted(run.comparison.inputFiles()) == store.live_files()
 

@@ -119,7 +119,9 @@ def test_a_merge_updates_its_own_run_and_inserts_nothing(spark, store):
     )
     maintenance.merge_documents(store, delivered, NOON)
     once = tuples(store.read())
-    assert tuples(store.read().select("run_id", "hash_agg", "null_count", "is_active", "job_name", "float_precision")) == [
+    assert tuples(
+        store.read().select("run_id", "hash_agg", "null_count", "is_active", "job_name", "float_precision")
+    ) == [
         (1, "latest", None, "YES", "", 3),
         (1, "latest", None, "YES", "", 3),
         (1, "muted", None, "NO", "", 3),
@@ -132,7 +134,11 @@ def test_a_merge_updates_its_own_run_and_inserts_nothing(spark, store):
 def test_compaction_loses_no_row_when_it_stops_and_can_be_repeated(spark, store, tmp_path):
     stores = {"store": store} | {name: ProfileStore(spark, str(tmp_path / name)) for name in ("archive", "quarantine")}
     old, broken = [stored(1), stored(1, PROD)], [stored(9), unfinished(9, column="B")]
-    current = [stored(2), stored(2, "PROD_DB.S.RARE"), *[stored(run, path) for run in (3, 4) for path in (PROD, "QA_DB.S.T")]]
+    current = [
+        stored(2),
+        stored(2, "PROD_DB.S.RARE"),
+        *[stored(run, path) for run in (3, 4) for path in (PROD, "QA_DB.S.T")],
+    ]
     store.append(profiles(spark, *old, *old, *broken, *current))
 
     with pytest.raises(Stopped), stopping_before_write_to(store.folder.path):

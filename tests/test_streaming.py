@@ -43,7 +43,9 @@ def catch_up(job, *inboxes, stopped_before=None):
 
 def test_the_running_profile_equals_the_stored_one_after_every_batch(spark, tmp_path):
     source = mixed(spark)
-    inbox, job = Inbox(spark, tmp_path / "in", source.schema), RunningProfile(spark, str(tmp_path / "job"), source.schema)
+    inbox, job = Inbox(spark, tmp_path / "in", source.schema), RunningProfile(
+        spark, str(tmp_path / "job"), source.schema
+    )
     assert tuples(job.read()) == tuples(measure_columns(source.where("false")).select(job.read().columns))
     for batch, so_far, stop in (("id > 3", "id > 3", None), ("id <= 3", "true", "totals")):
         inbox.add_table(source.where(batch))
