@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from table_parity.functions.names import quoted
+from table_parity.operators.cells import Sheet
 from table_parity.operators.locate import compare_rows_by_key, failed_columns_by_key
 from table_parity.operators.pairs import pair_sheet
 from table_parity.runtime import checkpointed
@@ -30,10 +31,16 @@ LARGE_STATE = {
 }
 
 
-class _KeyedComparison(StreamingJob):
-    """A comparison of two streams within each value of the column ``key``."""
+class KeyedComparison(StreamingJob):
+    """A comparison of two streams within each value of the column ``key``.
+
+    Spark fixes the number of ``state_partitions`` at the first start. None takes the session's
+    number of shuffle partitions.
+    """
 
     fields: StructType
+    state_settings: Mapping[str, str] = {}
+    listed = "true"
 
     def __init__(
         self,
@@ -41,62 +48,73 @@ class _KeyedComparison(StreamingJob):
         path: str,
         key: StructField,
         precision: int = DEFAULT_PRECISION,
+        state_partitions: int | None = None,
         trigger: Mapping[str, object] | None = None,
     ):
         super().__init__(spark, path, trigger)
-        self._key, self._precision = key.name, precision
-        self._stored_key = f"CAST({quoted(key.name)} AS {key.dataType.simpleString()}) AS {quoted(key.name)}"
+        self.key, self._precision, self._state_partitions = key, precision, state_partitions
         self._table = SnapshotTable(spark, f"{path}/table", StructType([key, *self.fields]), order_by=[key.name])
 
+    def compare(self, pair: Sheet) -> DataFrame:
+        """One row per key with the ``fields``, from a single aggregation."""
+        raise NotImplementedError
+
+    def start(self, qa: DataFrame, prod: DataFrame) -> StreamingQuery:
+        """Start or resume following the two streams. Settings that the session has made itself are kept."""
+        key = quoted(self.key.name)
+        compared = self.compare(pair_sheet(qa, prod, self._precision))
+        rows = compared.selectExpr(f"CAST({key} AS {self.key.dataType.simpleString()}) AS {key}", *self.fields.names)
+        settings = {name: self.spark.conf.get(name, value) for name, value in self.state_settings.items()}
+        if self._state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
+        with _configured(qa.sparkSession, settings):
+            return self._start(rows)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        changed = checkpointed(batch)
+        self._table.replace_keys(changed.select(quoted(self.key.name)), changed.where(self.listed))
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._table.read()
 
 
-class SliceStatus(_KeyedComparison):
+class SliceStatus(KeyedComparison):
     """For each slice, such as a day: both row counts, the number of columns that differ, and a status."""
 
     fields = schema_of(qa_rows=COUNT, prod_rows=COUNT, n_columns_failed=COUNT, status=TEXT)
 
-    def start(self, qa: DataFrame, prod: DataFrame) -> StreamingQuery:
-        """Start or resume following the two streams."""
+    def compare(self, pair: Sheet) -> DataFrame:
         status = """CASE WHEN qa_rows <> prod_rows THEN 'rows_differ'
-                         WHEN n_columns_failed > 0 THEN 'values_differ' ELSE 'match' END AS status"""
-        compared = failed_columns_by_key(pair_sheet(qa, prod, self._precision), self._key)
-        return self._start(compared.selectExpr(self._stored_key, "qa_rows", "prod_rows", "n_columns_failed", status))
+                         WHEN n_columns_failed > 0 THEN 'values_differ' ELSE 'match' END"""
+        return failed_columns_by_key(pair, self.key.name).selectExpr("*", f"{status} AS status")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = checkpointed(batch)
-        self._table.replace_keys(changed.select(quoted(self._key)), changed)
 
-
-class OpenBreaks(_KeyedComparison):
+class OpenBreaks(KeyedComparison):
     """The keys whose whole rows differ. A break goes when the sides agree, and is back if they part again."""
 
     fields = schema_of(issue=TEXT, qa_rows=COUNT, prod_rows=COUNT)
+    state_settings = LARGE_STATE
+    listed = "issue IS NOT NULL"
 
-    def start(self, qa: DataFrame, prod: DataFrame) -> StreamingQuery:
-        """Start or resume following the two streams."""
+    def compare(self, pair: Sheet) -> DataFrame:
         issue = """CASE WHEN prod_rows = 0 THEN 'only_qa' WHEN qa_rows = 0 THEN 'only_prod'
                         WHEN qa_rows <> prod_rows THEN 'count_differs'
-                        WHEN NOT rows_match THEN 'values_differ' END AS issue"""
-        compared = compare_rows_by_key(pair_sheet(qa, prod, self._precision), self._key)
-        with _by_default(qa.sparkSession, LARGE_STATE):
-            return self._start(compared.selectExpr(self._stored_key, issue, "qa_rows", "prod_rows"))
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = checkpointed(batch)
-        self._table.replace_keys(changed.select(quoted(self._key)), changed.where("issue IS NOT NULL"))
+                        WHEN NOT rows_match THEN 'values_differ' END"""
+        return compare_rows_by_key(pair, self.key.name).selectExpr("*", f"{issue} AS issue")
 
 
 @contextmanager
-def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a query that starts meanwhile, those ``settings`` on which the session has no choice of its own."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for a moment. A query that starts meanwhile keeps its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
