@@ -7,6 +7,7 @@ of other features only the most common values are told apart.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -276,4 +277,5 @@ def _evaluated(rules: DataFrame, counts: DataFrame, conditions: Sequence[str]) -
 def _literal(value: object) -> str:
     if isinstance(value, (bool, float)):
         return str(value).lower().removesuffix(".0")
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark would take ${...} for a variable, even inside quotes.
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", str(value)) + "'"

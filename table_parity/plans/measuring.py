@@ -1,5 +1,6 @@
 """Jobs that measure columns: single metrics, wide and nested tables, slices and growing tables."""
 
+from calendar import monthrange
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,9 +70,8 @@ def profile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     shipments = read_table(spark, data_dir, "prod_shipments")
 
     def loaded_in(month: date) -> DataFrame:
-        start = datetime(month.year, month.month, 1, tzinfo=UTC)
-        end = datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=UTC)
-        return shipments.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+        last_day = month.replace(day=monthrange(month.year, month.month)[1])
+        return shipments.where(f"loaded_at BETWEEN '{month} 00:00:00Z' AND '{last_day} 23:59:59.999999Z'")
 
     months = shipments.selectExpr(f"trunc({utc_date('loaded_at')}, 'month')").distinct().collect()
     profile = IncrementalProfile(spark, scratch_folder(spark, "incremental"), shipments.schema)

@@ -8,7 +8,9 @@ from table_parity.operators import documents, receipts
 from table_parity.operators.joins import union_all
 from table_parity.operators.summary import score_profiles
 from table_parity.plans.freight import CHECKED_AT, empty_store, read_table, store_with_history, stored_profiles
+from table_parity.runtime import scratch_folder
 from table_parity.workflows import maintenance
+from table_parity.workflows.deliveries import flatten_documents
 
 STORE_OBJECTS = ("data_profile", "qa_tables_vw", "prod_tables_vw", "column_compare_vw", "table_summary_vw")
 
@@ -31,8 +33,8 @@ def setup_profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_metric_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per metric of every readable document. ``unreadable_metric_documents`` names the others."""
-    return documents.flatten_metrics(read_table(spark, data_dir, "metric_documents"))
+    """One row per metric of every readable document. The ids of the others are written out, with a warning."""
+    return flatten_documents(read_table(spark, data_dir, "metric_documents"), scratch_folder(spark, "unreadable"))
 
 
 def unreadable_metric_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,20 @@
-"""Profiling a table that was delivered as text files."""
+"""Taking in what other systems deliver as text, and setting aside whatever is damaged."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from table_parity.operators.documents import flatten_metrics, read_documents, unreadable_documents
 from table_parity.operators.metrics import measure_tables
+from table_parity.runtime import checkpointed
 from table_parity.schemas import DEFAULT_PRECISION, METRIC_FIELDS
 from table_parity.sources.exports import read_export, rejected_records
 
+log = logging.getLogger(__name__)
+
 
 def profile_exports(
     spark: SparkSession,
@@ -30,3 +35,12 @@ def profile_exports(
         .join(rejected.groupBy("file_format").count(), "file_format", "left")
         .selectExpr("file_format", "column_name", "coalesce(count, 0) AS n_rejected", *METRIC_FIELDS)
     )
+
+
+def flatten_documents(documents: DataFrame, report: str) -> DataFrame:
+    """One row per metric of the readable ``documents``. The ids of the others go to the new folder ``report``."""
+    parsed = checkpointed(read_documents(documents).select("doc_id", "tables"))
+    unreadable_documents(parsed).write.parquet(report)
+    if n_unreadable := documents.sparkSession.read.schema("doc_id bigint").parquet(report).count():
+        log.warning("%d metric documents are unreadable; their ids are in %s", n_unreadable, report)
+    return flatten_metrics(parsed)

@@ -63,7 +63,7 @@ class IncrementalProfile:
 
     def _add(self, table: SnapshotTable, loads: Collection[date], rows_of: Callable[[date], DataFrame]) -> None:
         def staged(load: date) -> list[str]:
-            return table.stage(rows_of(load).withColumn("load_date", F.lit(load)))
+            return table.stage(rows_of(load).withColumn("load_date", F.lit(load.isoformat()).cast("date")))
 
         pending = [load for load in sorted(loads) if not table.has_applied(("load", load.toordinal()))]
         for load, files in zip(pending, concurrently(self._spark, staged, pending)):
