@@ -23,20 +23,14 @@ def rounding_places(precision: int) -> int:
     return max(-MAX_PLACES, min(precision, MAX_PLACES))
 
 
-def shortest_digits(value: str, dtype: DataType) -> str:
-    """A float in exponent form with no more digits than identify it, padded with zeros.
-
-    Java before release 19 prints surplus digits for some large and small values (2e23 comes out
-    as 1.9999999999999998E23), so the digit count is found by trial.
-    """
-    *shorter, longest = [f"'%.{digits - 1}e'" for digits in _DIGITS[dtype]]
-    trials = [f"WHEN CAST(printf({form}, {value}) AS {dtype.simpleString()}) = {value} THEN {form}" for form in shorter]
-    return f"printf(CASE {' '.join(trials)} ELSE {longest} END, {value})"
+def exact_digits(value: str, dtype: DataType) -> str:
+    """A finite float as the text of the decimal that it stands for. Only large values need the trials."""
+    return f"IF(abs({value}) < 1E{_DIGITS[dtype][0]}, CAST({value} AS string), {_fewest_digits(value, dtype)})"
 
 
 def shortest_text(value: str, dtype: DataType) -> str:
     """A float as reports show it: ``2.0``, ``0.1``, ``1.0E-4``, ``NaN``, and zero without a sign."""
-    tidied = rf"regexp_replace({shortest_digits(value, dtype)}, '([.][0-9]+?)0*e[+]?(-?)0*([0-9]+)', '$1E$2$3')"
+    tidied = rf"regexp_replace({_fewest_digits(value, dtype)}, '([.][0-9]+?)0*e[+]?(-?)0*([0-9]+)', '$1E$2$3')"
     return f"""CASE WHEN {value} = 0 THEN '0.0'
                     WHEN abs({value}) < 1E-3 OR abs({value}) >= 1E7 THEN {tidied}
                     ELSE CAST({value} AS string) END"""
@@ -67,3 +61,14 @@ def normalize_float(value: str, dtype: DataType = DoubleType(), precision: int =
     if places >= 0:
         rounded = f"coalesce({clear_units(value, dtype, places)} / 1E{places}, {rounded})"
     return f"({rounded} + 0D)"
+
+
+def _fewest_digits(value: str, dtype: DataType) -> str:
+    """A float in exponent form with no more digits than identify it, padded with zeros.
+
+    Java before release 19 prints surplus digits for some large and small values (2e23 comes out
+    as 1.9999999999999998E23), so the digit count is found by trial.
+    """
+    *shorter, longest = [f"'%.{digits - 1}e'" for digits in _DIGITS[dtype]]
+    trials = [f"WHEN CAST(printf({form}, {value}) AS {dtype.simpleString()}) = {value} THEN {form}" for form in shorter]
+    return f"printf(CASE {' '.join(trials)} ELSE {longest} END, {value})"

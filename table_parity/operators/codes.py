@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from table_parity.functions.exact import METRIC, METRIC_PLACES, WHOLE
-from table_parity.functions.floats import clear_units, is_float, rounding_places, shortest_digits
+from table_parity.functions.floats import clear_units, exact_digits, is_float, rounding_places
 from table_parity.operators.cells import Columns, Stack, column_trait
 from table_parity.operators.joins import union_all
 
@@ -92,6 +92,7 @@ def coded_cells(stack: Stack, with_nulls: bool = False) -> DataFrame:
 
 
 def _coded_scan(stack: Stack, places: int, with_nulls: bool) -> DataFrame:
+    """A cell gets the first code that applies: a ``short`` one, a ``wide`` count split in two, or uncountable."""
     steps = [stack.from_slots(lambda slot, dtype: _short_code(slot, dtype, places)) + " AS short"]
     highs = [
         f"IF({slot} IS NULL, NULL, xxhash64(octet_length({slot}), {slot}))"
@@ -142,7 +143,7 @@ def _plain_digits(stack: Stack, places: int) -> list[str]:
     """For the slots that can lack a short code: the number written down to its unit, without exponent."""
     numbers = [slot for slot, dtype in stack.slots.items() if getattr(dtype, "precision", 0) > LONG_DIGITS]
     floats = [
-        f"WHEN {is_countable(slot, dtype, places)} THEN {shortest_digits(slot, dtype)}"
+        f"WHEN {is_countable(slot, dtype, places)} THEN {exact_digits(slot, dtype)}"
         for slot, dtype in stack.slots.items()
         if is_float(dtype)
     ]

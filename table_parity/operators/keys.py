@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from table_parity.functions.names import named
 from table_parity.operators.cells import Sheet
+from table_parity.runtime import local_frame
 from table_parity.schemas import COUNT, TEXT, schema_of
-from table_parity.sources.tables import local_frame
 
 MAX_CANDIDATES = 16
 GUESSES_PER_PASS = 16

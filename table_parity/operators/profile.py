@@ -15,8 +15,9 @@ from table_parity.operators.cells import Stack
 from table_parity.operators.columns import ProfiledColumn, profilable_columns
 from table_parity.operators.joins import union_all
 from table_parity.operators.metrics import measure_stack
+from table_parity.refs import TableRef
+from table_parity.runtime import local_frame
 from table_parity.schemas import DEFAULT_PRECISION, PROFILE, TABLE_KEY
-from table_parity.sources.tables import TableRef, local_frame
 
 _LEADING_WHERE = re.compile(r"\s*where\b", re.IGNORECASE)
 _LISTED = (*TABLE_KEY, "column_name", "ordinal_position", "column_default", "is_nullable", "data_type", "is_active")

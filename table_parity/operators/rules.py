@@ -22,9 +22,8 @@ from table_parity.operators.cells import Sheet
 from table_parity.operators.columns import ProfiledColumn
 from table_parity.operators.differences import latest_rows
 from table_parity.operators.pairs import cell_hash
-from table_parity.runtime import checkpointed
+from table_parity.runtime import checkpointed, local_frame
 from table_parity.schemas import COUNT, TEXT, schema_of
-from table_parity.sources.tables import local_frame
 
 MAX_DEPTH = 4
 MAX_CATEGORIES = 100

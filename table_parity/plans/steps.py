@@ -19,7 +19,7 @@ from table_parity.plans.freight import (
     stored_profiles,
     warehouse,
 )
-from table_parity.sources.tables import TableRef
+from table_parity.refs import TableRef
 from table_parity.workflows.reconcile import reconcile_frames
 
 EXTREMES = ("column_name", "minimum_value", "maximum_value")

@@ -1,12 +1,16 @@
 """The few file operations that jobs need, on whatever file system Spark reads from."""
 
 import json
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
 from table_parity.errors import ConcurrentWrite
 
+# A local file system renames over an existing file, so the threads of one process take turns.
+_MOVING = threading.Lock()
+
 
 class Folder:
     """A folder whose current content is named by its latest manifest, a small numbered JSON file.
@@ -29,7 +33,8 @@ class Folder:
         """Rename ``source``, unless it is missing or ``target`` exists. Returns whether it moved."""
         old, new = self._hadoop_path(source), self._hadoop_path(target)
         self._files.mkdirs(new.getParent())
-        return self._files.exists(old) and not self._files.exists(new) and self._files.rename(old, new)
+        with _MOVING:
+            return self._files.exists(old) and not self._files.exists(new) and self._files.rename(old, new)
 
     def latest(self) -> tuple[int, dict]:
         """The number and content of the latest manifest, or 0 and nothing before the first."""

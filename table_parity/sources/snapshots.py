@@ -12,11 +12,13 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from table_parity.errors import SchemaMismatch
+from table_parity.errors import ConcurrentWrite, SchemaMismatch
 from table_parity.functions.names import quoted
 from table_parity.operators.joins import join_null_safe
+from table_parity.runtime import local_frame
 from table_parity.sources.folders import Folder
-from table_parity.sources.tables import local_frame
+
+COMMIT_ATTEMPTS = 10
 
 # A writer's name and a rising number, such as a stream and its batch. A step takes effect once.
 Step = tuple[str, int]
@@ -38,9 +40,10 @@ class SnapshotTable:
         Those files are listed and not copied. They are never changed, and must stay where they are.
         """
         if self.folder.latest()[0] == 0:
-            if initial:
-                self._conformed(self.spark.read.parquet(initial))
-            self._commit(lambda _: self._list(initial) if initial else [], None)
+            files = self._list(initial) if initial else []
+            if files:
+                self._conformed(self.spark.read.parquet(unquote(files[0])))
+            self.append_staged(files, step=("create", 0))
 
     def live_files(self) -> list[str]:
         """The files that make up the table now."""
@@ -50,14 +53,19 @@ class SnapshotTable:
         """The rows as they are now. Later writes do not change the result."""
         return self._read(self.live_files())
 
-    def has_applied(self, step: Step) -> bool:
+    def last_step(self, writer: str) -> int | None:
+        """The number of the latest step of ``writer``, if it has made one."""
+        return self.folder.latest()[1].get("steps", {}).get(writer)
+
+    def has_applied(self, step: Step | None) -> bool:
         """Whether a write has been made under ``step``, or under a later one of the same writer."""
-        writer, number = step
-        return self.folder.latest()[1].get("steps", {}).get(writer, -1) >= number
+        last = self.last_step(step[0]) if step else None
+        return last is not None and last >= step[1]
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add ``rows``."""
-        self._commit(lambda files: files + self.stage(rows), step)
+        if not self.has_applied(step):
+            self.append_staged(self.stage(rows), step)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to new files, which no reader sees yet. Several threads may do so at once."""
@@ -65,9 +73,9 @@ class SnapshotTable:
         (rows.sortWithinPartitions(*map(quoted, self.order_by)) if self.order_by else rows).write.parquet(location)
         return self._list(location)
 
-    def append_staged(self, staged: list[str], step: Step | None = None) -> None:
-        """Add the rows of files that ``stage`` has written."""
-        self._commit(lambda files: files + staged, step)
+    def append_staged(self, staged: list[str], step: Step | None = None) -> bool:
+        """Add the rows of files that ``stage`` has written. Returns False if ``step`` was taken already."""
+        return self._commit(lambda files: files + staged, step)
 
     def rewrite(self, change: Transform, affected: Column | DataFrame | None = None, step: Step | None = None) -> None:
         """Replace the stored rows by what ``change`` makes of them.
@@ -77,27 +85,41 @@ class SnapshotTable:
         """
 
         def rewritten(files: list[str]) -> list[str]:
-            touched = files if affected is None or not files else self._files_holding(affected, files)
-            return sorted(set(files) - set(touched)) + self.stage(change(self._read(touched)))
+            touched, others = (files, []) if affected is None else self._split(files, affected)
+            return others + self.stage(change(self._read(touched)))
 
         self._commit(rewritten, step)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows for which ``condition`` is true."""
-        rows = self._conformed(rows)
-        self.rewrite(lambda stored: stored.where(~condition.eqNullSafe(True)).union(rows), condition)
+        staged = self.stage(rows)
+
+        def replaced(files: list[str]) -> list[str]:
+            touched, others = self._split(files, condition)
+            kept = self.stage(self._read(touched).where(~condition.eqNullSafe(True))) if touched else []
+            return others + kept + staged
+
+        self._commit(replaced, None)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that match a row of ``keys`` in all its columns."""
         rows = self._conformed(rows)
         self.rewrite(lambda stored: join_null_safe(stored, keys, keys.columns, "anti").union(rows), keys)
 
-    def _commit(self, new_files: Callable[[list[str]], list[str]], step: Step | None) -> None:
-        version, manifest = self.folder.latest()
-        if step and self.has_applied(step):
-            return
-        steps = {**manifest.get("steps", {}), **dict([step] if step else [])}
-        self.folder.publish(version + 1, {"files": new_files(manifest.get("files", [])), "steps": steps})
+    def _commit(self, new_files: Callable[[list[str]], list[str]], step: Step | None) -> bool:
+        """Publish what ``new_files`` makes of the live files, starting over if another writer comes first."""
+        for attempts_left in reversed(range(COMMIT_ATTEMPTS)):
+            version, manifest = self.folder.latest()
+            if self.has_applied(step):
+                break
+            steps = {**manifest.get("steps", {}), **dict([step] if step else [])}
+            try:
+                self.folder.publish(version + 1, {"files": new_files(manifest.get("files", [])), "steps": steps})
+                return True
+            except ConcurrentWrite:
+                if not attempts_left:
+                    raise
+        return False
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         offered = sorted((field.name, field.dataType.simpleString()) for field in rows.schema)
@@ -115,7 +137,10 @@ class SnapshotTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(unquote, files))
 
-    def _files_holding(self, affected: Column | DataFrame, files: Sequence[str]) -> list[str]:
+    def _split(self, files: list[str], affected: Column | DataFrame) -> tuple[list[str], list[str]]:
+        """Those of ``files`` that hold an affected row, and the others."""
+        if not files:
+            return [], []
         rows = self._read(files).selectExpr("*", "_metadata.file_path AS stored_in")
         if isinstance(affected, DataFrame):
             stored_keys = rows.select(*map(quoted, affected.columns), "stored_in").distinct()
@@ -123,4 +148,5 @@ class SnapshotTable:
         else:
             located = rows.where(affected)
         found = {urlparse(row.stored_in).path for row in located.select("stored_in").distinct().collect()}
-        return [file for file in files if urlparse(file).path in found]
+        touched = {file for file in files if urlparse(file).path in found}
+        return sorted(touched), sorted(set(files) - touched)

@@ -20,7 +20,7 @@ _VIEWED: WeakKeyDictionary[SparkSession, tuple[str, Column | None]] = WeakKeyDic
 
 
 class ProfileStore(SnapshotTable):
-    """The store at ``path``. It expects one writer at a time; a second one gets ``ConcurrentWrite``."""
+    """The store at ``path``. Several profiler calls can write to it at the same time."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, PROFILE, order_by=PROFILE_KEY)
@@ -50,13 +50,21 @@ class ProfileStore(SnapshotTable):
         """The stored rows of one run."""
         return self.read().where(F.col("run_id") == run_id)
 
-    def last_run_id(self) -> int | None:
-        """The greatest stored run id, if there is one."""
-        return self.read().selectExpr("max(run_id)").first()[0]
+    def draw_run_id(self, *taken: int | None) -> int:
+        """A new run id: one more than any that is stored, was drawn before or is ``taken``, and never 0.
+
+        The draw is recorded, so callers that work side by side never get the same id.
+        """
+        stored = self.read().selectExpr("max(run_id)").first()[0]
+        while True:
+            known = [run_id for run_id in (stored, self.last_step("run_id"), *taken) if run_id is not None]
+            drawn = max(known, default=0) + 1 or 1
+            if self.append_staged([], step=("run_id", drawn)):
+                return drawn
 
     def assign_run_id(self, profile: DataFrame, run_id: int | None = None) -> DataFrame:
-        """``profile`` under ``run_id``, or for None or 0 under the run after the last one stored."""
-        return profile.withColumn("run_id", F.lit(run_id or next_run_id(self.last_run_id())).cast("bigint"))
+        """``profile`` under ``run_id``, or for None or 0 under a new run."""
+        return profile.withColumn("run_id", F.lit(run_id or self.draw_run_id()).cast("bigint"))
 
     def replace_profiles(self, keys: Collection[ProfileKey], rows: DataFrame) -> None:
         """Store ``rows`` in place of whatever the profiles ``keys`` held, columns that are gone included."""
@@ -67,16 +75,12 @@ class ProfileStore(SnapshotTable):
         receipts = profile_receipts(self.read().where(_among(keys))).where("finished")
         return {tuple(row) for row in receipts.select(*PROFILE_KEY).collect()}
 
-    def _commit(self, new_files: Callable[[list[str]], list[str]], step: Step | None) -> None:
-        super()._commit(new_files, step)
+    def _commit(self, new_files: Callable[[list[str]], list[str]], step: Step | None) -> bool:
+        changed = super()._commit(new_files, step)
         viewed, is_qa = _VIEWED.get(self.spark, (None, None))
-        if viewed == self.folder.path:
+        if changed and viewed == self.folder.path:
             self.create_views(is_qa)
-
-
-def next_run_id(*taken: int | None) -> int:
-    """The run id after the greatest of those ``taken``. It is never 0, which stands for none."""
-    return max((run_id for run_id in taken if run_id is not None), default=0) + 1 or 1
+        return changed
 
 
 def _among(keys: Collection[ProfileKey]) -> Column:

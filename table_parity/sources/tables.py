@@ -1,37 +1,13 @@
 """Finding source tables by their three-part path."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
 
-from table_parity.errors import BadPath, TableNotFound
+from table_parity.errors import TableNotFound
 from table_parity.functions.names import quoted
-
-
-class TableRef(NamedTuple):
-    """The name under which a table's profile is stored."""
-
-    database: str
-    schema: str
-    name: str
-
-    @classmethod
-    def parse(cls, path: str | None) -> "TableRef":
-        """Read ``database.schema.table``, in upper case. Anything after a third dot is ignored."""
-        parts = (path or "").upper().split(".")[:3]
-        if len(parts) < 3 or not all(parts):
-            raise BadPath(f"A table path needs the form database.schema.table, which {path!r} lacks")
-        return cls(*parts)
-
-    @property
-    def path(self) -> str:
-        return ".".join(self)
+from table_parity.refs import TableRef
 
 
 class Warehouse:
@@ -55,11 +31,3 @@ class Warehouse:
             return self.spark.read.parquet(table) if isinstance(table, str) else table
         except AnalysisException as error:
             raise TableNotFound(f"There is no table {ref.path}") from error
-
-
-def local_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType) -> DataFrame:
-    """A few rows of metadata as a DataFrame. Sent as Arrow, they need no Python worker to be read."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    if not records:
-        return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

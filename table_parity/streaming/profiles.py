@@ -15,9 +15,9 @@ from table_parity.operators.codes import CODE, coded_cells
 from table_parity.operators.extremes import column_extents, empty_extents, extent_metrics, merge_extents
 from table_parity.operators.joins import union_all
 from table_parity.operators.totals import SUMS, fingerprint, sums, terms, with_average
+from table_parity.runtime import local_frame
 from table_parity.schemas import COUNT, DEFAULT_PRECISION, TEXT, schema_of
 from table_parity.sources.snapshots import SnapshotTable
-from table_parity.sources.tables import local_frame
 from table_parity.streaming.job import StreamingJob
 from table_parity.workflows.daily import Days
 

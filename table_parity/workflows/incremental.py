@@ -17,10 +17,9 @@ from table_parity.operators.joins import union_all
 from table_parity.operators.median import IN_BOUNDS, code_bounds, flag_middle, merged_bounds, middle_sums, search_middle
 from table_parity.operators.metrics import finish_metrics
 from table_parity.operators.totals import SUMS, count_values, sums, terms
-from table_parity.runtime import checkpointed, concurrently
+from table_parity.runtime import checkpointed, concurrently, local_frame
 from table_parity.schemas import COUNT, DEFAULT_PRECISION, METRIC_FIELDS, METRICS, TEXT, schema_of
 from table_parity.sources.snapshots import SnapshotTable
-from table_parity.sources.tables import local_frame
 
 LOAD_VALUES = schema_of(load_date=DateType(), column_id=IntegerType(), high=COUNT, low=COUNT, n=COUNT)
 LOAD_PROFILES = schema_of(load_date=DateType(), column_name=TEXT, **METRICS)

@@ -13,9 +13,10 @@ from table_parity.errors import BadFilter, BadPrecision
 from table_parity.operators.columns import profilable_columns
 from table_parity.operators.profile import ProfileRequest, filter_rows, profile_tables
 from table_parity.operators.receipts import COMPLETION_LINE
+from table_parity.refs import TableRef
 from table_parity.schemas import DEFAULT_PRECISION
-from table_parity.sources.store import ProfileKey, ProfileStore, next_run_id
-from table_parity.sources.tables import TableRef, Warehouse
+from table_parity.sources.store import ProfileKey, ProfileStore
+from table_parity.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +100,7 @@ class Profiler:
         calls = list(calls)
         requests = [self.prepare(call) for call in calls]
         if not all(call.run_id for call in calls):
-            drawn = next_run_id(self.store.last_run_id(), *(call.run_id for call in calls))
+            drawn = self.store.draw_run_id(*(call.run_id for call in calls))
             requests = [replace(request, run_id=request.run_id or drawn) for request in requests]
         try:
             self.store_profiles(requests)

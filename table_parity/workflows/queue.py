@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from table_parity.errors import CallError
 from table_parity.operators.profile import ProfileRequest
+from table_parity.runtime import local_frame
 from table_parity.schemas import COUNT, TEXT, schema_of
-from table_parity.sources.store import ProfileKey, next_run_id
-from table_parity.sources.tables import local_frame
+from table_parity.sources.store import ProfileKey
 from table_parity.workflows.profiler import ProfileCall, Profiler, count_rows, receipt
 
 CALLS_PER_WRITE = 16
@@ -26,7 +26,7 @@ def run_calls(profiler: Profiler, queue: DataFrame, now: datetime | None = None)
     A new run id is greater than any that is stored or that a call names, so it cannot run into
     a later call. Consecutive calls share a plan and a write until one repeats a run and table.
     """
-    taken = [profiler.store.last_run_id(), queue.selectExpr("max(run_id)").first()[0]]
+    last_named = queue.selectExpr("max(run_id)").first()[0]
     outcomes: list[tuple] = []
     waiting: dict[ProfileKey, tuple[int, int, ProfileCall, ProfileRequest]] = {}
 
@@ -45,8 +45,7 @@ def run_calls(profiler: Profiler, queue: DataFrame, now: datetime | None = None)
             outcomes.append((row.call_id, error.status, None, None, None))
             continue
         if not request.run_id:
-            taken = [next_run_id(*taken)]
-            request = replace(request, run_id=taken[0])
+            request = replace(request, run_id=profiler.store.draw_run_id(last_named))
         key = (request.run_id, *request.ref)
         if key in waiting or len(waiting) == CALLS_PER_WRITE:
             store_waiting()

@@ -11,9 +11,9 @@ from table_parity.functions.names import table_path
 from table_parity.operators.compare import compare_columns
 from table_parity.operators.profile import ProfileRequest, profile_tables
 from table_parity.operators.summary import summarize_tables
+from table_parity.refs import TableRef
 from table_parity.runtime import checkpointed
 from table_parity.schemas import DEFAULT_PRECISION, QA_DATABASE
-from table_parity.sources.tables import TableRef
 from table_parity.workflows.profiler import ProfileCall, Profiler
 
 

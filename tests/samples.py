@@ -6,8 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from table_parity.runtime import local_frame
 from table_parity.schemas import METRIC_DOCUMENTS, PROFILE
-from table_parity.sources.tables import local_frame
 
 NAN, INF = float("nan"), float("inf")
 NOON = datetime(2024, 3, 10, 12, tzinfo=UTC)

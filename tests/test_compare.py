@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from table_parity.operators import compare, reports, strict
 from table_parity.operators.profile import ProfileRequest, profile_tables
 from table_parity.operators.summary import score_profiles, summarize_tables
+from table_parity.refs import TableRef
 from table_parity.runtime import checkpointed
 from table_parity.schemas import TESTED_FIELDS
-from table_parity.sources.tables import TableRef
 from tests.samples import NOON, by, mixed, profiles, records, stored, tuples, unfinished
 
 PROD = "PROD_DB.S.T"

@@ -9,6 +9,7 @@ import pytest
 from table_parity import cli, errors
 from table_parity.operators.profile import filter_rows
 from table_parity.plans import freight, profiling
+from table_parity.runtime import concurrently
 from table_parity.schemas import CATALOG_COLUMNS
 from table_parity.sources.tables import Warehouse
 from table_parity.workflows.profiler import ProfileCall, Profiler
@@ -91,6 +92,12 @@ def test_a_call_draws_a_run_records_its_settings_and_reports(spark, profiler, ca
     assert tuples(profiler.store.run(41)) == [stored(41)]
 
 
+def test_calls_side_by_side_get_runs_of_their_own_and_never_store_a_profile_twice(spark, profiler):
+    receipts = concurrently(spark, lambda run_id: profiler.profile("DB.S.U", run_id=run_id), [None] * 3 + [-7] * 3)
+    assert sorted(receipt.run_id for receipt in receipts) == [-7, -7, -7, 1, 2, 3]
+    assert tuples(profiler.store.read().select("run_id")) == [(-7,), (1,), (2,), (3,)]
+
+
 def test_a_table_of_the_session_catalog_is_profiled_with_its_declarations(spark, store):
     spark.sql("CREATE TABLE parcels (id INT, kind STRING DEFAULT 'box', size INT) USING parquet")
     spark.sql("INSERT INTO parcels (id) VALUES (1)")

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from table_parity.errors import ConcurrentWrite, SchemaMismatch
+from table_parity.sources.snapshots import COMMIT_ATTEMPTS
 from table_parity.sources.store import ProfileStore
 from table_parity.workflows import maintenance
 from table_parity.workflows.dashboard import Dashboard
@@ -75,14 +76,23 @@ def test_an_update_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     assert tuples(store.read()) == ordered([stored(1), stored(2, PROD), stored(2, column="B")])
 
 
-def test_of_two_writers_the_second_is_told_and_nothing_is_lost(spark, store):
+def test_a_writer_that_is_overtaken_starts_over_on_the_new_rows(spark, store):
+    def overtaken_once(rows):
+        store.append(profiles(spark, stored(2)), step=("other writer", 0))
+        return rows.withColumn("is_active", F.lit("NO"))
+
+    store.rewrite(overtaken_once)
+    assert tuples(store.read()) == [stored(2, is_active="NO")]
+
+
+def test_a_writer_that_is_always_overtaken_is_told_and_nothing_is_lost(spark, store):
     def overtaken(rows):
         store.append(profiles(spark, stored(2)))
-        return rows
+        return rows.where("false")
 
     with pytest.raises(ConcurrentWrite):
         store.rewrite(overtaken)
-    assert tuples(store.read()) == [stored(2)]
+    assert tuples(store.read()) == [stored(2)] * COMMIT_ATTEMPTS
 
 
 def test_the_files_that_a_store_starts_from_are_left_alone(spark, store, tmp_path):
