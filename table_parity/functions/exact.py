@@ -48,5 +48,5 @@ def pct_variance(qa: str, prod: str) -> str:
 
     It is 0 when ``prod`` is 0 at that scale, and otherwise null when either is null.
     """
-    qa, prod = f"CAST({qa} AS {PERCENT})", f"CAST({prod} AS {PERCENT})"
-    return f"IF({prod} = 0 OR {prod} = {qa}, 0, {percent(f'{prod} - {qa}', prod)})"
+    part, whole = f"CAST({qa} AS {PERCENT})", f"CAST({prod} AS {PERCENT})"
+    return f"IF({whole} = 0 OR {qa} = {prod}, 0, {percent(f'{whole} - {part}', whole)})"

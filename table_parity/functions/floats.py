@@ -36,13 +36,18 @@ def shortest_text(value: str, dtype: DataType) -> str:
                     ELSE CAST({value} AS string) END"""
 
 
+def without_nan(value: str, dtype: DataType) -> str:
+    """``value`` with 0 in place of NaN."""
+    return f"nanvl({value}, CAST(0 AS {dtype.simpleString()}))"
+
+
 def clear_units(value: str, dtype: DataType, places: int) -> str:
     """``value * 10**places`` rounded to a whole double, wherever binary arithmetic is sure of it.
 
-    NaN gives 0. The result is null near a half and for huge values, which must be rounded by
-    their digits. That is rare, and far slower.
+    The result is null near a half and for huge values, which must be rounded by their digits.
+    That is rare, and far slower.
     """
-    scaled = f"(nanvl(CAST({value} AS double), 0D) * 1E{places})"
+    scaled = f"(CAST({value} AS double) * 1E{places})"
     return f"IF(abs({scaled} - rint({scaled})) + abs({scaled}) * {_RELATIVE_ERROR[dtype]} < 0.5D, rint({scaled}), NULL)"
 
 
@@ -51,18 +56,20 @@ def as_double(value: str, dtype: DataType) -> str:
     return f"CAST(CAST({value} AS string) AS double)" if dtype == FloatType() else f"CAST({value} AS double)"
 
 
-def normalize_float(value: str, dtype: DataType = DoubleType(), precision: int = DEFAULT_PRECISION) -> str:
-    """The double that stands for a float in comparisons: NaN is 0, and noise is rounded away.
-
-    2.0005 gives 2.001 at 3 places. Zero loses its sign; null and the infinities stay as they are.
-    """
+def round_float(value: str, dtype: DataType, precision: int) -> str:
+    """A float rounded by its digits, as a double: 2.0005 gives 2.001 at 3 places. Zero loses its sign."""
     places = rounding_places(precision)
-    rounded = f"round(nanvl({as_double(value, dtype)}, 0D), {places})"
+    rounded = f"round({as_double(value, dtype)}, {places})"
     if places >= 0:
         rounded = f"coalesce({clear_units(value, dtype, places)} / 1E{places}, {rounded})"
     return f"({rounded} + 0D)"
 
 
+def normalize_float(value: str, dtype: DataType = DoubleType(), precision: int = DEFAULT_PRECISION) -> str:
+    """The double that stands for a float in comparisons: NaN is 0, and noise is rounded away."""
+    return round_float(without_nan(value, dtype), dtype, precision)
+
+
 def _fewest_digits(value: str, dtype: DataType) -> str:
     """A float in exponent form with no more digits than identify it, padded with zeros.
 

@@ -19,3 +19,6 @@ HOT_KEY_SALTS = 2048
 
 # So many of the hottest keys are salted. Any other has under a 256th of the rows, and is joined as it is.
 HOT_KEYS = 256
+
+# Before whole rows are shuffled, the tables are compared in so many key ranges, and equal ranges are set aside.
+SCREEN_RANGES = 50_000

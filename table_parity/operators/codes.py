@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from table_parity.functions.exact import METRIC, METRIC_PLACES, WHOLE
-from table_parity.functions.floats import clear_units, exact_digits, is_float, rounding_places
+from table_parity.functions.floats import clear_units, exact_digits, is_float, rounding_places, without_nan
 from table_parity.operators.cells import Columns, Stack, column_trait
 from table_parity.operators.joins import union_all
 
@@ -126,7 +126,7 @@ def _short_code(value: str, dtype: T.DataType, places: int) -> str:
     if isinstance(dtype, T.LongType):
         return value
     if is_float(dtype):
-        return f"CAST({clear_units(value, dtype, places)} AS bigint)"
+        return f"CAST({clear_units(without_nan(value, dtype), dtype, places)} AS bigint)"
     if isinstance(dtype, T.DecimalType):
         scaled = f"try_multiply({value}, {10**dtype.scale})" if dtype.scale <= LONG_DIGITS else "NULL"
         return f"try_cast({scaled} AS bigint)"

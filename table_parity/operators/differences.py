@@ -50,7 +50,11 @@ def latest_rows(pair: Sheet, key: str, version: str, payload: Sequence[str]) ->
 
 
 def cell_differences(pair: Sheet, key: str, version: str) -> DataFrame:
-    """Match the ``latest_rows`` by ``key``: one row per differing cell, or per key that cannot be matched."""
+    """Match the ``latest_rows`` by ``key``: one row per differing cell, or per key that cannot be matched.
+
+    Given only the ``differing_part`` of a pair, this shuffles far less, but it then misses keys that
+    are ambiguous in the same way on both sides.
+    """
 
     def difference(column: ProfiledColumn) -> str:
         qa, prod = f"qa.{column.field}", f"prod.{column.field}"

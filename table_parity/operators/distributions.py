@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType
 
 from table_parity.errors import NothingToProfile
 from table_parity.functions.exact import METRIC
-from table_parity.functions.floats import as_double, normalize_float
+from table_parity.functions.floats import as_double, round_float, without_nan
 from table_parity.functions.names import named
 from table_parity.operators.cells import Sheet, column_name, column_trait
 from table_parity.operators.codes import CODE, UNCOUNTABLE, coded_cells, is_countable, unit_scale, units
@@ -25,10 +26,10 @@ def float_precision_sweep(pair: Sheet, precisions: Sequence[int] = range(11)) ->
     if not floats.columns:
         raise NothingToProfile("The tables share no float column")
     raw = floats.cells().groupBy("column_id", *floats.slots).agg(*side_counts("n"))
-    roundings = ", ".join(f"{precision}L, {normalize_float('value', precision=precision)}" for precision in precisions)
+    roundings = ", ".join(f"{places}L, {round_float('value', DoubleType(), places)}" for places in precisions)
     return (
         union_all([raw, floats.column_ids()])
-        .selectExpr("*", f"{floats.from_slots(as_double)} AS value")
+        .selectExpr("*", f"{without_nan(floats.from_slots(as_double), DoubleType())} AS value")
         .selectExpr("*", f"stack({len(precisions)}, {roundings}) AS (float_precision, rounded)")
         .groupBy("column_id", "float_precision", "rounded")
         .agg(*named(qa_n="sum(qa_n)", prod_n="sum(prod_n)"))

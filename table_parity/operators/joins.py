@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from table_parity import limits
 from table_parity.functions.names import named, quoted
+from table_parity.runtime import concurrently
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -60,8 +61,8 @@ def join_skewed(
     The keys of ``left`` are counted now, and with ``right_repeats`` those of ``right`` too. A side's
     rows of a hot key take a salt from their partition, and the other side's are copied to every salt.
     """
-    hot_left = _salts_by_key(left, keys)
-    hot_right = _salts_by_key(right.dropna(subset=list(keys)), keys) if right_repeats else None
+    counted = [left, right.dropna(subset=list(keys)) if right_repeats else None]
+    hot_left, hot_right = concurrently(left.sparkSession, lambda side: side and _salts_by_key(side, keys), counted)
     salts = []
     if hot_left:
         salts.append("left_salt")

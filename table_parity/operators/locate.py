@@ -3,13 +3,16 @@
 Each function takes a ``pair_sheet``. Null is a slice or key like any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from table_parity import limits
 from table_parity.functions.names import named, names_where, quoted
 from table_parity.operators.cells import Sheet, column_name
 from table_parity.operators.codes import CODE, coded_cells
-from table_parity.operators.pairs import differs, hashed_rows, row_hash, side_counts
+from table_parity.operators.joins import join_null_safe
+from table_parity.operators.pairs import cell_hash, differs, hashed_rows, row_hash, side_counts
 
 
 def compare_slices(pair: Sheet, by: str) -> DataFrame:
@@ -25,7 +28,7 @@ def compare_slices(pair: Sheet, by: str) -> DataFrame:
         values_match="bool_and(qa_n = prod_n)",
     )
     compared = values.groupBy("key", "column_id").agg(*totals)
-    return compared.select(_key_as(by), column_name(pair.columns), *compared.columns[2:])
+    return compared.select(F.col("key").alias(by), column_name(pair.columns), *compared.columns[2:])
 
 
 def failed_columns_by_key(pair: Sheet, by: str) -> DataFrame:
@@ -88,6 +91,22 @@ def mismatch_ranges(pair: Sheet, key: str, narrowest: int = 16, fan_out: int = 1
     )
 
 
+def differing_part(pair: Sheet, key: str) -> Sheet:
+    """``pair`` without the ranges of ``key`` in which both sides hold the same rows.
+
+    This takes a scan but next to no shuffle, and leaves a search for differing rows only what can
+    differ. A key keeps all its rows or none. One that is no integer is put in a range by its hash.
+    """
+    column = pair.column(key)
+    position = column.field if column.dtype == LongType() else cell_hash(column)
+    first, last = pair.rows.selectExpr(f"coalesce(min({position}), 0)", f"coalesce(max({position}), 0)").first()
+    rows = pair.rows.selectExpr("*", f"{position} div {(last - first) // limits.SCREEN_RANGES + 1} AS key_range")
+    hashed = rows.selectExpr("is_qa", "key_range", f"{row_hash(pair.columns)} AS hashed")
+    differing = hashed.groupBy("key_range").agg(*named(differs=differs("hashed"))).where("differs")
+    kept = join_null_safe(rows, F.broadcast(differing), ["key_range"], "semi")
+    return Sheet(kept.drop("key_range"), pair.columns, pair.keys)
+
+
 def sampled_reconcile(pair: Sheet, key: str, share: float, seed: int = 0) -> DataFrame:
     """Per column, the share of keys that differ, estimated from a sample of ``share`` of the keys.
 
@@ -106,7 +125,3 @@ def sampled_reconcile(pair: Sheet, key: str, share: float, seed: int = 0) -> Dat
 
 def _keyed(pair: Sheet, name: str) -> Sheet:
     return pair.with_keys(key=pair.column(name).normalized)
-
-
-def _key_as(name: str) -> Column:
-    return F.col("key").alias(name)

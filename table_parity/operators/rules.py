@@ -36,6 +36,9 @@ MIN_GAIN = 6.0
 # A branch is reported when its keys differ this many times more often than keys do on the whole.
 MIN_LIFT = 2.0
 
+# A branch with less than this share of the differing keys explains too little to be worth reading.
+MIN_RECALL = 0.02
+
 # The ways in which a key can differ as a whole, apart from its columns.
 KEY_ISSUES = {
     "only_qa": "prod_rows = 0",
@@ -183,8 +186,11 @@ def _grow(counts: DataFrame, features: Sequence[str]) -> list[Branch]:
         parents, growing = growing, []
         for parent in parents:
             children = _children(parent, sheet, histograms)
-            leaves += [child for child in children if child.n_differing == child.n_keys] if children else [parent]
-            growing += [child for child in children if 0 < child.n_differing < child.n_keys]
+            if not children:
+                leaves.append(parent)
+            for child in children:
+                if child.n_differing >= MIN_RECALL * totals[child.target]:
+                    (leaves if child.n_differing == child.n_keys else growing).append(child)
 
     def is_telling(leaf: Branch) -> bool:
         overall = totals[leaf.target] / totals[_ALL_KEYS]

@@ -30,7 +30,7 @@ def narrow_mismatch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that one side has more often than the other."""
-    return differences.unmatched_rows(shipment_pair(spark, data_dir))
+    return differences.unmatched_rows(locate.differing_part(shipment_pair(spark, data_dir), "shipment_id"))
 
 
 def cell_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,17 @@ def test_cells_are_compared_in_the_latest_version_of_each_key(spark):
     ]
 
 
+@pytest.mark.parametrize("key", ["id", "s"])
+def test_screening_sets_equal_ranges_aside_and_loses_no_difference(spark, key):
+    same = [(number * 10**17, str(number)) for number in range(-90, 90)]
+    both = pair(
+        spark, "id bigint, s string", [*same, (None, "a"), (-(2**63), None), same[0]], [*same, (2**63 - 1, "b")]
+    )
+    part = locate.differing_part(both, key)
+    assert part.rows.count() == 6
+    assert tuples(differences.unmatched_rows(part)) == tuples(differences.unmatched_rows(both))
+
+
 def test_frequency_ties_go_to_null_and_then_to_the_lower_value(spark):
     both = pair(spark, "n int, same string", [(10, "a"), (9, "a"), (None, "a"), (-1, "a")], [(5, "a")] * 4)
     assert tuples(differences.value_frequency_diff(both, top=4)) == [
