@@ -86,6 +86,7 @@ def stamp_profile(
 def profile_tables(requests: Sequence[ProfileRequest], catalog: DataFrame | None = None) -> DataFrame:
     """The profiles of all ``requests`` in the store's layout. Each equals that of its table alone."""
     stack = Stack.of_tables((filter_rows(each.table, each.table_filter), each.float_precision) for each in requests)
+    measured = measure_stack(stack)
     listings = [
         stamp_profile(
             _listing(each.table, each.ref, sheet.columns).withColumn("run_id", F.lit(each.run_id).cast("bigint")),
@@ -97,7 +98,7 @@ def profile_tables(requests: Sequence[ProfileRequest], catalog: DataFrame | None
         for each, sheet in zip(requests, stack.sheets)
     ]
     # The listing has one row per column of the requested tables, whatever their size.
-    profiles = measure_stack(stack).join(F.broadcast(union_all(listings)), "column_id")
+    profiles = measured.join(F.broadcast(union_all(listings)), "column_id")
     return _with_declarations(profiles, [each.ref for each in requests], catalog).selectExpr(*PROFILE.names)
 
 

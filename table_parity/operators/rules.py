@@ -9,7 +9,7 @@ of other features only the most common values are told apart.
 import math
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from table_parity.functions.floats import as_double
 from table_parity.functions.names import named, quoted
-from table_parity.operators.cells import Sheet
+from table_parity.operators.cells import Sheet, column_name
 from table_parity.operators.columns import ProfiledColumn
 from table_parity.operators.differences import latest_rows
 from table_parity.operators.pairs import cell_hash
@@ -66,14 +66,22 @@ class Within:
 
 @dataclass(frozen=True)
 class Among:
-    """One of ``values``, or with ``negated`` anything else, null included."""
+    """One of ``values``, or with ``negated`` anything else, null included.
+
+    ``known`` holds every value of the feature, if it has few. A negation can then be put more briefly.
+    """
 
     values: frozenset = frozenset()
     negated: bool = True
+    known: frozenset | None = None
 
     def text(self, name: str) -> str:
         listed = f"{name} IN ({', '.join(map(_literal, sorted(self.values)))})"
-        return f"({listed}) IS NOT TRUE" if self.negated else listed
+        if not self.negated:
+            return listed
+        if self.known is None or len(others := self.known - self.values) >= len(self.values):
+            return f"({listed}) IS NOT TRUE"
+        return f"({Among(others, negated=False).text(name)} OR {name} IS NULL)" if others else f"{name} IS NULL"
 
 
 @dataclass(frozen=True)
@@ -104,9 +112,14 @@ def explain_mismatches(pair: Sheet, key: str, version: str, features: Sequence[s
     ``holdout_`` figures say the same of a fifth of the keys, which took no part in learning.
     """
     targets = [(column.name, "changed") for column in pair.columns] + [(None, issue) for issue in KEY_ISSUES]
-    counts = checkpointed(_count_keys(pair, key, version, [pair.column(name) for name in features]))
-    counts = _with_common_categories(counts, [pair.column(name) for name in features])
-    reported = _grow(counts.where("NOT _held_out"), features)
+    columns = [pair.column(name) for name in features]
+    counts = checkpointed(_count_keys(pair, key, version, columns))
+    unsplit: dict[str, Within | Among] = {column.name: Within() for column in columns if _is_ordered(column)}
+    for name, values in _common_categories(counts, [c.name for c in columns if not _is_ordered(c)]).items():
+        value = F.col(quoted(name))
+        counts = counts.withColumn(name, F.when(value.isin(*values), value))
+        unsplit[name] = Among(known=values if len(values) < MAX_CATEGORIES else None)
+    reported = _grow(counts.where("NOT _held_out"), unsplit)
 
     ranks = defaultdict(int)
     rows = []
@@ -144,21 +157,19 @@ def _coarse(column: ProfiledColumn) -> str:
     return f"({thousandths} - pmod({thousandths}, {step})) / 1000"
 
 
-def _with_common_categories(counts: DataFrame, features: Sequence[ProfiledColumn]) -> DataFrame:
-    """``counts`` with null in place of all but the most common values of each unordered feature."""
-    names = [column.name for column in features if not _is_ordered(column)]
+def _common_categories(counts: DataFrame, names: Sequence[str]) -> dict[str, frozenset]:
+    """The ``MAX_CATEGORIES`` most common values of each of the features ``names``."""
     if not names:
-        return counts
+        return {}
     sheet = Sheet.of(counts, names=names, keys={"n": F.col("_n")})
     order = f"PARTITION BY column_id ORDER BY n DESC, {', '.join(sheet.slots)}"
     values = sheet.cells(with_nulls=False).groupBy("column_id", *sheet.slots).agg(*named(n="sum(n)"))
     ranked = values.selectExpr("*", f"row_number() OVER ({order}) AS place")
     common = ranked.where(f"place <= {MAX_CATEGORIES}").collect()
-    for column in sheet.columns:
-        value, kept = F.col(quoted(column.name)), [row[column.slot] for row in common if row.column_id == column.id]
-        if len(kept) == MAX_CATEGORIES:
-            counts = counts.withColumn(column.name, F.when(value.isin(kept), value))
-    return counts
+    return {
+        column.name: frozenset(row[column.slot] for row in common if row.column_id == column.id)
+        for column in sheet.columns
+    }
 
 
 def _in_branches(counts: DataFrame, rules: Sequence[str]) -> DataFrame:
@@ -167,7 +178,20 @@ def _in_branches(counts: DataFrame, rules: Sequence[str]) -> DataFrame:
     return counts.selectExpr("*", f"explode(array({met})) AS _branch").where("_branch IS NOT NULL")
 
 
-def _grow(counts: DataFrame, features: Sequence[str]) -> list[Branch]:
+def _histograms(counts: DataFrame, branches: Sequence[Branch], features: Iterable[str]) -> dict[tuple, dict]:
+    """The number of keys per feature value, by the rule of a branch, the target and the feature."""
+    rules = list(dict.fromkeys(branch.rule for branch in branches))
+    keys = {name: F.col(f"_{name}") for name in ("branch", "target", "n")}
+    sheet = Sheet.of(_in_branches(counts, rules), names=features, keys=keys)
+    counted = sheet.cells().groupBy("branch", "target", column_name(sheet.columns), *sheet.slots).sum("n")
+    histograms = defaultdict(dict)
+    for branch, target, feature, *slots, n in counted.collect():
+        value = next((slot for slot in slots if slot is not None), None)
+        histograms[rules[branch], target, feature][value] = n
+    return histograms
+
+
+def _grow(counts: DataFrame, unsplit: dict[str, Within | Among]) -> list[Branch]:
     """The leaves worth reporting, by target and then by the number of differing keys that they cover."""
     totals = dict(counts.groupBy("_target").sum("_n").collect())
     growing = [Branch(target, {}, totals[_ALL_KEYS], n) for target, n in totals.items() if target != _ALL_KEYS]
@@ -175,21 +199,14 @@ def _grow(counts: DataFrame, features: Sequence[str]) -> list[Branch]:
     for _ in range(MAX_DEPTH):
         if not growing:
             break
-        rules = list(dict.fromkeys(branch.rule for branch in growing))
-        keys = {name: F.col(f"_{name}") for name in ("branch", "target", "n")}
-        sheet = Sheet.of(_in_branches(counts, rules), names=features, keys=keys)
-        histograms = defaultdict(dict)
-        for branch, target, column_id, *slots, n in (
-            sheet.cells().groupBy("branch", "target", "column_id", *sheet.slots).sum("n").collect()
-        ):
-            histograms[rules[branch], target, column_id][next((slot for slot in slots if slot is not None), None)] = n
+        histograms = _histograms(counts, growing, unsplit)
         parents, growing = growing, []
         for parent in parents:
-            children = _children(parent, sheet, histograms)
+            children = _children(parent, unsplit, histograms)
             if not children:
                 leaves.append(parent)
             for child in children:
-                if child.n_differing >= MIN_RECALL * totals[child.target]:
+                if child.n_differing > max(MIN_RECALL * totals[child.target], 1):
                     (leaves if child.n_differing == child.n_keys else growing).append(child)
 
     def is_telling(leaf: Branch) -> bool:
@@ -199,26 +216,26 @@ def _grow(counts: DataFrame, features: Sequence[str]) -> list[Branch]:
     return sorted(filter(is_telling, leaves + growing), key=lambda leaf: (leaf.target, -leaf.n_differing, leaf.rule))
 
 
-def _children(parent: Branch, sheet: Sheet, histograms: dict) -> list[Branch]:
+def _children(parent: Branch, unsplit: dict[str, Within | Among], histograms: dict[tuple, dict]) -> list[Branch]:
     """The parts of the best split of ``parent``, or none if no split is worth stating."""
     best, children = MIN_GAIN, []
-    for column in sheet.columns:
-        keys, differing = (histograms[parent.rule, target, column.id] for target in (_ALL_KEYS, parent.target))
+    for feature, current in (unsplit | parent.conditions).items():
+        keys, differing = (histograms[parent.rule, target, feature] for target in (_ALL_KEYS, parent.target))
         tally = {value: (n, differing.get(value, 0)) for value, n in keys.items() if value is not None}
-        if tally:
-            split = _split_range if _is_ordered(column) else _split_categories
-            gain, parts = split(parent, parent.conditions.get(column.name), tally)
-            if gain > best:
-                best = gain
-                children = [
-                    Branch(parent.target, {**parent.conditions, column.name: condition}, int(n), int(n_differing))
-                    for condition, n, n_differing in parts
-                    if n
-                ]
+        if not tally:
+            continue
+        split = _split_range if isinstance(current, Within) else _split_categories
+        gain, parts = split(parent, current, tally)
+        if gain > best:
+            best = gain
+            children = [
+                Branch(parent.target, parent.conditions | {feature: condition}, int(n), int(n_differing))
+                for condition, n, n_differing in parts
+            ]
     return children
 
 
-def _split_range(parent: Branch, current: Within | None, tally: dict) -> Split:
+def _split_range(parent: Branch, current: Within, tally: dict) -> Split:
     """The range of values that stands out most, with what lies below it, what lies above it, and null."""
     values = sorted(tally)
     ends = np.unique(np.linspace(0, len(values), MAX_RANGE_ENDS + 1).astype(int))
@@ -226,21 +243,19 @@ def _split_range(parent: Branch, current: Within | None, tally: dict) -> Split:
     first, last = (ends[side] for side in np.triu_indices(len(ends), 1))
     gains = _gain(parent, *(below[last] - below[first]).T)
     cuts = sorted({0, first[gains.argmax()], last[gains.argmax()], len(values)})
-    current = current or Within()
     bounds = [values[0] if current.start is None and len(cuts) == 2 else current.start, *values[1:], current.end]
     parts = [(Within(bounds[start], bounds[end]), *(below[end] - below[start])) for start, end in zip(cuts, cuts[1:])]
     nulls = (Within(), parent.n_keys - below[-1][0], parent.n_differing - below[-1][1])
     return gains.max() - math.log(len(gains)), [*parts, nulls]
 
 
-def _split_categories(parent: Branch, current: Among | None, tally: dict) -> Split:
+def _split_categories(parent: Branch, current: Among, tally: dict) -> Split:
     """The values whose keys differ most often, against all others."""
     values = sorted(tally, key=lambda value: (-tally[value][1] / tally[value][0], value))
     inside = np.cumsum([tally[value] for value in values], axis=0)
     costs = [math.log(len(values) * math.comb(len(values), size)) for size in range(1, len(values) + 1)]
     gains = _gain(parent, *inside.T) - costs
     chosen, (n, n_differing) = frozenset(values[: gains.argmax() + 1]), inside[gains.argmax()]
-    current = current or Among()
     others = replace(current, values=current.values | chosen if current.negated else current.values - chosen)
     rest = (others, parent.n_keys - n, parent.n_differing - n_differing)
     return gains.max(), [(Among(chosen, negated=False), n, n_differing), rest]

@@ -19,6 +19,7 @@ from table_parity.plans.freight import (
     store_with_history,
     warehouse,
 )
+from table_parity.runtime import concurrently
 from table_parity.workflows.profiler import ProfileCall, Profiler
 from table_parity.workflows.queue import run_calls
 
@@ -55,11 +56,11 @@ def reprofile_replaces_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = store_with_history(spark, data_dir)
     before = profiler_for(store, data_dir, {QA_ACCOUNTS: "prod_accounts"})
-    second_run = before.profile(QA_ACCOUNTS, job_name="before", now=CHECKED_AT).run_id + 1
-    before.profile(QA_ACCOUNTS, run_id=second_run, job_name="before", now=CHECKED_AT)
+    runs = [store.draw_run_id(), store.draw_run_id()]
+    concurrently(spark, lambda run: before.profile(QA_ACCOUNTS, run_id=run, job_name="before", now=CHECKED_AT), runs)
     after = profiler_for(store, data_dir)
     for _ in range(2):
-        after.profile(QA_ACCOUNTS, run_id=second_run, job_name="after", now=CHECKED_AT)
+        after.profile(QA_ACCOUNTS, run_id=runs[1], job_name="after", now=CHECKED_AT)
     return store.read()
 
 
@@ -77,7 +78,7 @@ def resume_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store = empty_store(spark)
     paths = (PROD_ACCOUNTS, QA_ACCOUNTS, PROD_SHIPMENTS, QA_SHIPMENTS)
     calls = [ProfileCall(path, run_id=1, job_name="nightly", now=CHECKED_AT) for path in paths]
-    list(islice(profiler_for(store, data_dir).profile_remaining(calls), 2))
+    list(islice(profiler_for(store, data_dir).profile_remaining(calls, at_once=2), 2))
     next_night = [replace(call, now=CHECKED_AT + timedelta(days=1)) for call in calls]
-    list(profiler_for(store, data_dir).profile_remaining(next_night))
+    list(profiler_for(store, data_dir).profile_remaining(next_night, at_once=2))
     return store.read()

@@ -15,8 +15,8 @@ from table_parity.sources.snapshots import SnapshotTable, Step
 # The run id, database, schema and table name of one stored profile.
 ProfileKey = tuple[int, str, str, str]
 
-# For each session that has the views: the path of the store behind them, and their side rule.
-_VIEWED: WeakKeyDictionary[SparkSession, tuple[str, Column | None]] = WeakKeyDictionary()
+# For each JVM session that has the views: the path of the store behind them, and their side rule.
+_VIEWED: WeakKeyDictionary[object, tuple[str, Column | None]] = WeakKeyDictionary()
 
 
 class ProfileStore(SnapshotTable):
@@ -44,7 +44,7 @@ class ProfileStore(SnapshotTable):
         prod_profiles(profiles, is_qa).createOrReplaceTempView("prod_tables_vw")
         compare_columns(profiles, is_qa, lazy=True).createOrReplaceTempView("column_compare_vw")
         score_profiles(profiles, is_qa).orderBy("run_id").createOrReplaceTempView("table_summary_vw")
-        _VIEWED[self.spark] = (self.folder.path, is_qa)
+        _VIEWED[self.spark._jsparkSession] = (self.folder.path, is_qa)
 
     def run(self, run_id: int) -> DataFrame:
         """The stored rows of one run."""
@@ -77,7 +77,7 @@ class ProfileStore(SnapshotTable):
 
     def _commit(self, new_files: Callable[[list[str]], list[str]], step: Step | None) -> bool:
         changed = super()._commit(new_files, step)
-        viewed, is_qa = _VIEWED.get(self.spark, (None, None))
+        viewed, is_qa = _VIEWED.get(self.spark._jsparkSession, (None, None))
         if changed and viewed == self.folder.path:
             self.create_views(is_qa)
         return changed

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from table_parity.operators.documents import flatten_metrics, read_documents, unreadable_documents
 from table_parity.operators.metrics import measure_tables
-from table_parity.runtime import checkpointed
+from table_parity.runtime import checkpointed, concurrently
 from table_parity.schemas import DEFAULT_PRECISION, METRIC_FIELDS
 from table_parity.sources.exports import read_export, rejected_records
 
@@ -27,10 +27,10 @@ def profile_exports(
 
     The other records go to the table at ``quarantine``, and ``n_rejected`` counts them.
     """
-    tables = {name: read_export(spark, path, name, schema, quarantine) for name, path in folders.items()}
+    tables = concurrently(spark, lambda name: read_export(spark, folders[name], name, schema, quarantine), folders)
     rejected = rejected_records(spark, quarantine).read().where(F.col("export").isin(*folders.values()))
     return (
-        measure_tables(tables, precision)
+        measure_tables(dict(zip(folders, tables)), precision)
         .withColumnRenamed("table_name", "file_format")
         .join(rejected.groupBy("file_format").count(), "file_format", "left")
         .selectExpr("file_format", "column_name", "coalesce(count, 0) AS n_rejected", *METRIC_FIELDS)

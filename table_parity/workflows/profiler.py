@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import batched
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from table_parity.operators.columns import profilable_columns
 from table_parity.operators.profile import ProfileRequest, filter_rows, profile_tables
 from table_parity.operators.receipts import COMPLETION_LINE
 from table_parity.refs import TableRef
+from table_parity.runtime import concurrently
 from table_parity.schemas import DEFAULT_PRECISION
 from table_parity.sources.store import ProfileKey, ProfileStore
 from table_parity.sources.tables import Warehouse
@@ -111,19 +113,19 @@ class Profiler:
             raise
         return [receipt(call, request) for call, request in zip(calls, requests)]
 
-    def profile_remaining(self, calls: Iterable[ProfileCall]) -> Iterator[Receipt]:
-        """Carry out, one by one, those ``calls`` whose profile the store does not hold in full.
+    def profile_remaining(self, calls: Iterable[ProfileCall], at_once: int = 1) -> Iterator[Receipt]:
+        """Carry out, ``at_once`` at a time, those ``calls`` whose profile the store does not hold in full.
 
-        Each profile is stored before the next table is opened, so a long run can be stopped at any
-        point and started again with the same calls. They must therefore name their run.
+        Each profile is stored as soon as it is finished, so a long run can be stopped at any point
+        and started again with the same calls. They must therefore name their run. The work is done
+        as the receipts are asked for.
         """
         calls = list(calls)
         if not all(call.run_id for call in calls):
             raise ValueError("A run can only be resumed under a given run id")
         finished = self.store.finished_profiles({call.key for call in calls})
-        for call in calls:
-            if call.key not in finished:
-                yield from self.profile_all([call])
+        for some in batched([call for call in calls if call.key not in finished], at_once):
+            yield from concurrently(self.store.spark, lambda call: self.profile_all([call])[0], some)
 
     def prepare(self, call: ProfileCall) -> ProfileRequest:
         """Check the arguments of ``call`` without reading a row. Raises a ``CallError`` for a bad one."""

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from table_parity.operators import compare, reports, strict
 from table_parity.operators.profile import ProfileRequest, profile_tables
 from table_parity.operators.summary import score_profiles, summarize_tables
+from table_parity.plans.freight import read_table
 from table_parity.refs import TableRef
 from table_parity.runtime import checkpointed
 from table_parity.schemas import TESTED_FIELDS
+from table_parity.workflows.reconcile import reconcile_frames
 from tests.samples import NOON, by, mixed, profiles, records, stored, tuples, unfinished
 
 PROD = "PROD_DB.S.T"
@@ -102,6 +104,20 @@ def test_a_doubled_and_an_empty_table_are_scored(changed_profiles):
     ]
 
 
+def test_two_small_edits_of_the_sample_orders_fail_five_measures(spark, data_dir):
+    orders = read_table(spark, data_dir, "orders")
+    edits = {
+        "o_totalprice": F.expr("o_totalprice + IF(o_orderkey % 100 = 0, 1, 0)"),
+        "o_orderpriority": F.expr("IF(o_orderkey % 50 = 0, NULL, o_orderpriority)"),
+    }
+    run = reconcile_frames(orders.withColumns(edits), orders, "PUBLIC.ORDERS")
+    assert failed_tests(run.comparison) == {
+        "o_totalprice": {"average_value", "hash_agg"},
+        "o_orderpriority": {"null_count", "null_count_percent", "hash_agg"},
+    }
+    assert tuples(run.summary.select("num_measures_checked", "percent_passed")) == [(78, Decimal("93.589744"))]
+
+
 def test_every_test_can_fail_and_shows_both_values(spark):
     other = dict(
         column_default="1",

@@ -49,6 +49,13 @@ def test_planted_rules_are_found_and_noise_gets_none(parcels):
     assert filter_rows(parcels.where("NOT isnan(kg)"), found["fee"]["rule"]).count() == found["fee"]["n_keys"]
 
 
+def test_the_rest_of_a_few_categories_is_named_and_not_negated(parcels):
+    qa = parcels.withColumn("fee", F.expr("IF(depot IS NULL, 1, 0)"))
+    assert tuples(explain_mismatches(pair_sheet(qa, parcels), "id", "version", FEATURES).select("rule")) == [
+        ("depot IS NULL",)
+    ]
+
+
 def test_missing_keys_are_explained_and_equal_tables_are_not(parcels):
     qa = parcels.where("day IS NULL OR day < '2024-02-20'")
     found = explain_mismatches(pair_sheet(qa, parcels), "id", "version", FEATURES)

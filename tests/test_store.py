@@ -30,7 +30,7 @@ def test_a_second_setup_neither_loses_nor_adds_rows(spark, store):
 def test_views_show_rows_that_are_stored_later(spark, store):
     store.setup()
     assert spark.table("table_summary_vw").isEmpty()
-    ProfileStore(spark, store.folder.path).append(profiles(spark, stored(4), stored(4, PROD)))
+    ProfileStore(spark.getActiveSession(), store.folder.path).append(profiles(spark, stored(4), stored(4, PROD)))
     assert spark.sql("SELECT percent_passed FROM table_summary_vw WHERE run_id = :run", {"run": 4}).first()[0] == 100
     assert [spark.table(view).count() for view in ("qa_tables_vw", "prod_tables_vw", "column_compare_vw")] == [1, 1, 1]
 
