@@ -137,8 +137,10 @@ def test_a_merge_updates_its_own_run_and_inserts_nothing(spark, store):
         (1, "muted", None, "NO", "", 3),
         (2, "17", 0, "YES", "job", 3),
     ]
+    (other_run,) = store.read().where("run_id = 2").select("_metadata.file_name").first()
     maintenance.merge_documents(store, delivered, NOON)
     assert tuples(store.read()) == once
+    assert any(file.endswith(other_run) for file in store.live_files())
 
 
 def test_compaction_loses_no_row_when_it_stops_and_can_be_repeated(spark, store, tmp_path):
