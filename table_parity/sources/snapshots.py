@@ -53,13 +53,13 @@ class SnapshotTable:
         """The rows as they are now. Later writes do not change the result."""
         return self._read(self.live_files())
 
-    def last_step(self, writer: str) -> int | None:
-        """The number of the latest step of ``writer``, if it has made one."""
-        return self.folder.latest()[1].get("steps", {}).get(writer)
+    def last_steps(self) -> dict[str, int]:
+        """The number of the latest step of each writer that has made one."""
+        return self.folder.latest()[1].get("steps", {})
 
     def has_applied(self, step: Step | None) -> bool:
         """Whether a write has been made under ``step``, or under a later one of the same writer."""
-        last = self.last_step(step[0]) if step else None
+        last = self.last_steps().get(step[0]) if step else None
         return last is not None and last >= step[1]
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:

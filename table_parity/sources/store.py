@@ -57,7 +57,7 @@ class ProfileStore(SnapshotTable):
         """
         stored = self.read().selectExpr("max(run_id)").first()[0]
         while True:
-            known = [run_id for run_id in (stored, self.last_step("run_id"), *taken) if run_id is not None]
+            known = [run_id for run_id in (stored, self.last_steps().get("run_id"), *taken) if run_id is not None]
             drawn = max(known, default=0) + 1 or 1
             if self.append_staged([], step=("run_id", drawn)):
                 return drawn

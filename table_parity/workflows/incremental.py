@@ -45,13 +45,18 @@ class IncrementalProfile:
     def apply(self, loads: Mapping[date, DataFrame]) -> None:
         """Add the rows of one or more loads, by their dates, and store the profile after each.
 
-        Dates must rise from call to call. A load that was applied before is passed over, and one that
-        was stopped halfway is completed. A backlog is computed side by side and saved in date order.
+        A load that was applied before is passed over, and one that was stopped halfway is completed.
+        A backlog is computed side by side and saved in date order. A new load is refused if it is
+        older than a saved one, or if a stopped one is not completed along with it.
         """
         sheets = {load: Sheet.of(rows, self._precision) for load, rows in loads.items()}
         for load, sheet in sheets.items():
             if _layout(sheet) != _layout(self._sheet):
                 raise SchemaMismatch(f"The load of {load} has other columns than the table")
+        offered, begun = {load.isoformat() for load in loads}, self._values.last_steps().keys()
+        new, stopped = offered - begun, begun - self._profiles.last_steps().keys()
+        if new and (stopped - offered or min(new) < max(begun, default="")):
+            raise ValueError(f"Loads {sorted(new)} are out of turn; those stopped halfway are {sorted(stopped)}")
         self._add(self._values, sheets, lambda load: count_values(coded_cells(sheets[load])))
         self._add(self._totals, sheets, lambda load: self._totals_of(load, sheets[load]))
         self._add(self._profiles, sheets, self._profile_after)
@@ -64,9 +69,10 @@ class IncrementalProfile:
         def staged(load: date) -> list[str]:
             return table.stage(rows_of(load).withColumn("load_date", F.lit(load.isoformat()).cast("date")))
 
-        pending = [load for load in sorted(loads) if not table.has_applied(("load", load.toordinal()))]
+        saved = table.last_steps()
+        pending = [load for load in sorted(loads) if load.isoformat() not in saved]
         for load, files in zip(pending, concurrently(self._spark, staged, pending)):
-            table.append_staged(files, step=("load", load.toordinal()))
+            table.append_staged(files, step=(load.isoformat(), 0))
 
     def _totals_of(self, load: date, sheet: Sheet) -> DataFrame:
         """Rows that between them hold a load's extents, sums, code bounds and number of new values."""

@@ -97,7 +97,8 @@ class Profiler:
     def profile_all(self, calls: Iterable[ProfileCall]) -> list[Receipt]:
         """Carry out ``calls`` as one plan and one write: all are stored, or none if one is refused.
 
-        Calls without a run id share one new run.
+        Calls without a run id share one new run. For more than a few dozen tables, the plan grows
+        unwieldy and ``profile_remaining`` is the better choice.
         """
         calls = list(calls)
         requests = [self.prepare(call) for call in calls]

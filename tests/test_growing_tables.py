@@ -26,12 +26,16 @@ def test_loads_add_up_to_the_whole_despite_repeats_and_stops(spark, tmp_path):
         profile.apply({FEBRUARY: second})
 
     restarted = IncrementalProfile(spark, str(tmp_path), source.schema)
+    with pytest.raises(ValueError, match="out of turn"):
+        restarted.apply({date(2024, 3, 1): first})
     unreadable = source.where("raise_error('a saved load is not read again') IS NULL")
     for month in (JANUARY, FEBRUARY, FEBRUARY):
         restarted.apply({month: unreadable})
     for month, loaded in ((JANUARY, first), (FEBRUARY, source)):
         kept = restarted.read().where(f"load_date = '{month}'").drop("load_date")
         assert tuples(kept) == tuples(measure_columns(loaded).select("column_name", *METRIC_FIELDS))
+    with pytest.raises(ValueError, match="out of turn"):
+        restarted.apply({date(2024, 1, 15): first})
     with pytest.raises(SchemaMismatch):
         restarted.apply({date(2024, 3, 1): source.drop("qty")})
 
