@@ -108,10 +108,13 @@ class Stack:
 
 
 class Sheet(Stack):
-    """One table under working names: ``rows`` holds the ``keys`` and a field for each of ``columns``."""
+    """A stack of one table, under working names: ``rows`` holds the ``keys`` and a field for each of ``columns``."""
 
     def __init__(self, rows: DataFrame, columns: Columns, keys: Sequence[str] = ()):
-        self.rows, self.columns, self.keys, self.spark = rows, columns, tuple(keys), rows.sparkSession
+        self.rows = rows
+        self.columns = columns
+        self.keys = tuple(keys)
+        self.spark = rows.sparkSession
         super().__init__([self])
 
     @classmethod

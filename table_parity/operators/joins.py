@@ -61,8 +61,11 @@ def join_skewed(
     The keys of ``left`` are counted now, and with ``right_repeats`` those of ``right`` too. A side's
     rows of a hot key take a salt from their partition, and the other side's are copied to every salt.
     """
-    counted = [left, right.dropna(subset=list(keys)) if right_repeats else None]
-    hot_left, hot_right = concurrently(left.sparkSession, lambda side: side and _salts_by_key(side, keys), counted)
+    if right_repeats:
+        sides = (left, right.dropna(subset=list(keys)))
+        hot_left, hot_right = concurrently(left.sparkSession, lambda side: _salts_by_key(side, keys), sides)
+    else:
+        hot_left, hot_right = _salts_by_key(left, keys), None
     salts = []
     if hot_left:
         salts.append("left_salt")

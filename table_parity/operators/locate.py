@@ -103,6 +103,7 @@ def differing_part(pair: Sheet, key: str) -> Sheet:
     rows = pair.rows.selectExpr("*", f"{position} div {(last - first) // limits.SCREEN_RANGES + 1} AS key_range")
     hashed = rows.selectExpr("is_qa", "key_range", f"{row_hash(pair.columns)} AS hashed")
     differing = hashed.groupBy("key_range").agg(*named(differs=differs("hashed"))).where("differs")
+    # However large the tables are, there are no more ranges than were asked for, give or take the ends.
     kept = join_null_safe(rows, F.broadcast(differing), ["key_range"], "semi")
     return Sheet(kept.drop("key_range"), pair.columns, pair.keys)
 

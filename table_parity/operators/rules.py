@@ -243,7 +243,10 @@ def _split_range(parent: Branch, current: Within, tally: dict) -> Split:
     first, last = (ends[side] for side in np.triu_indices(len(ends), 1))
     gains = _gain(parent, *(below[last] - below[first]).T)
     cuts = sorted({0, first[gains.argmax()], last[gains.argmax()], len(values)})
-    bounds = [values[0] if current.start is None and len(cuts) == 2 else current.start, *values[1:], current.end]
+    bounds = [current.start, *values[1:], current.end]
+    if len(cuts) == 2:
+        # The split only sets null apart. The other part needs a bound, or it would read as null too.
+        bounds[0] = values[0]
     parts = [(Within(bounds[start], bounds[end]), *(below[end] - below[start])) for start, end in zip(cuts, cuts[1:])]
     nulls = (Within(), parent.n_keys - below[-1][0], parent.n_differing - below[-1][1])
     return gains.max() - math.log(len(gains)), [*parts, nulls]
