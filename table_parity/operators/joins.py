@@ -38,7 +38,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_
     """
     if lookup_rows <= limits.BROADCAST_ROWS:
         return join_null_safe(rows, F.broadcast(lookup), keys)
-    salted = rows.selectExpr("*", _one_salt(limits.SALTS, "salt"))
+    salted = rows.selectExpr("*", f"spark_partition_id() % {limits.SALTS} AS salt")
     copied = lookup.selectExpr("*", _every_salt(limits.SALTS, "salt"))
     return join_null_safe(salted, copied, [*keys, "salt"]).drop("salt")
 
@@ -59,7 +59,7 @@ def join_skewed(
     """An inner or left join on ``keys`` in which the rows of each hot key are shared out over several tasks.
 
     The keys of ``left`` are counted now, and with ``right_repeats`` those of ``right`` too. A side's
-    rows of a hot key take a salt from their partition, and the other side's are copied to every salt.
+    rows of a hot key take their salts in turn, and the other side's are copied to every salt.
     """
     if right_repeats:
         sides = (left, right.dropna(subset=list(keys)))
@@ -69,21 +69,21 @@ def join_skewed(
     salts = []
     if hot_left:
         salts.append("left_salt")
-        left = left.selectExpr("*", _one_salt(hot_left, "left_salt"))
+        left = _with_turn(left, hot_left, "left_salt")
         right = right.selectExpr("*", _every_salt(hot_left, "left_salt"))
     if not hot_right:
         return left.join(right, [*keys, *salts], how).drop(*salts)
     salts.append("right_salt")
     left = left.selectExpr("*", _every_salt(hot_right, "right_salt"), f"{hot_right} > 1 AS is_copied")
-    right = right.selectExpr("*", _one_salt(hot_right, "right_salt"), "true AS is_matched")
+    right = _with_turn(right, hot_right, "right_salt").selectExpr("*", "true AS is_matched")
     # A copied row is sure to have partners, so a copy that finds none under its salt is no unmatched row.
     joined = left.join(right, [*keys, *salts], how).where("is_matched OR NOT is_copied")
     return joined.drop(*salts, "is_copied", "is_matched")
 
 
 def ordered_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` sorted by ``keys``. Ties are broken by partition, so that many of them can span tasks."""
-    return rows.selectExpr("*", "spark_partition_id() AS origin").orderBy(*keys, "origin").drop("origin")
+    """``rows`` sorted by ``keys``. Even copies of one row are told apart, so that many can span tasks."""
+    return _with_turn(rows, limits.HOT_KEY_SALTS, "turn").orderBy(*keys, "turn").drop("turn")
 
 
 def _salts_by_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
@@ -95,9 +95,13 @@ def _salts_by_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
     return f"coalesce(map({', '.join(entries)})[{key}], 1)" if entries else None
 
 
-def _one_salt(salts: int | str, name: str) -> str:
-    """Unlike a random salt, this one is the same when a lost task is run again."""
-    return f"spark_partition_id() % {salts} AS {name}"
+def _with_turn(rows: DataFrame, turns: int | str, name: str) -> DataFrame:
+    """Deal the rows of each partition out to ``turns`` numbers. Copies often lie together in one partition.
+
+    The rows are sorted first, so a lost task that is run again deals them the same way.
+    """
+    turn = f"(monotonically_increasing_id() + spark_partition_id()) % {turns} AS {name}"
+    return rows.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns))).selectExpr("*", turn)
 
 
 def _every_salt(salts: int | str, name: str) -> str:

@@ -111,6 +111,13 @@ def test_hot_keys_of_either_side_are_shared_out_and_joined_in_full(spark, as_if_
     assert largest_task(salted) < 0.3 * plain.count() < left.where("key = 1").count() <= largest_task(plain)
 
 
+def test_copies_from_a_single_partition_are_shared_out_in_a_fixed_way(spark, as_if_huge):
+    copies = spark.range(800, numPartitions=1).selectExpr("id div 800 AS key")
+    joined = join_skewed(copies, spark.range(3).toDF("key"), ["key"])
+    assert largest_task(joined) < 0.3 * 800
+    assert re.search(r"Arguments: \[xxhash64\(key.* ASC", plan(joined))
+
+
 def test_spark_can_split_a_hot_key_that_is_joined_back(spark, as_if_huge):
     session = spark.newSession()
     for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
@@ -123,7 +130,8 @@ def test_spark_can_split_a_hot_key_that_is_joined_back(spark, as_if_huge):
 
 
 def test_a_sort_shares_out_equal_rows(spark, as_if_huge):
-    rows = spark.range(800, numPartitions=8).selectExpr("id div 790 AS key")
+    # Spark would sort a single partition where it lies. Each of these two is over the bound by itself.
+    rows = spark.range(800, numPartitions=2).selectExpr("id div 790 AS key")
     assert largest_task(ordered_by(rows, "key")) < 0.3 * 800
 
 
