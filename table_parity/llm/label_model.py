@@ -10,8 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 
 UNKNOWN = -1
-ITERATIONS = 25
+ITERATIONS = 40
+# Every combination of two votes and a label is taken to have been seen so often beforehand.
 PRIOR_ROWS = 0.5
+# Where there are labelled rows, all unlabelled ones together weigh at most so many times as much.
+UNLABELLED_WEIGHT = 1.0
 
 
 @dataclass(frozen=True)
@@ -32,10 +35,15 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, claims: np.ndarray) -> "LabelModel":
         """Fit on patterns of ``votes`` that occur ``counts`` times with ``labels`` 0, 1 or ``UNKNOWN``.
 
-        ``claims`` has the label that each voter stands for. The majority of the votes is the first guess.
+        ``claims`` has the label that each voter stands for. The first guess is a majority in which voters that
+        nearly always agree share one vote; a start from the plain majority would take their agreement for the label.
         """
         votes = votes.astype(np.int64)
-        guesses = 1 / (1 + np.exp(1 - votes @ (2 * claims - 1)))
+        centred = votes - counts @ votes / max(counts.sum(), 1)
+        covariance = (centred.T * counts) @ centred + np.eye(len(claims))
+        likeness = covariance**2 / np.outer(covariance.diagonal(), covariance.diagonal())
+        guesses = 1 / (1 + np.exp(3 - 2 * votes @ ((2 * claims - 1) / (likeness**2).sum(axis=0))))
+        counts = _balanced(counts, labels == UNKNOWN)
         for _ in range(ITERATIONS):
             positive = np.where(labels == UNKNOWN, guesses, labels)
             model = cls._most_likely(votes, np.stack([counts * (1 - positive), counts * positive]), claims)
@@ -74,6 +82,13 @@ class LabelModel:
         )
 
 
+def _balanced(counts: np.ndarray, is_unknown: np.ndarray) -> np.ndarray:
+    """``counts`` with the unlabelled rows scaled down, so that no size of corpus drowns the labelled ones."""
+    n_unknown, n_known = counts[is_unknown].sum(), counts[~is_unknown].sum()
+    scale = min(1, UNLABELLED_WEIGHT * n_known / n_unknown) if n_known and n_unknown else 1
+    return np.where(is_unknown, counts * scale, counts)
+
+
 def _spanning_tree(closeness: np.ndarray) -> np.ndarray:
     """The parent of each node in the heaviest tree with node 0 as its root."""
     parents, joined = np.zeros(len(closeness), np.int64), np.arange(len(closeness)) == 0

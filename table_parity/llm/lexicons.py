@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from table_parity.llm.arrays import HashTable, mix, runs
+from table_parity.llm.arrays import HashTable, mix
 from table_parity.llm.cluster import Scratch, attach, map_chunks
 from table_parity.llm.label_model import UNKNOWN
 from table_parity.llm.words import ALPHANUMERIC_LOWER, Words
@@ -23,11 +23,13 @@ SEED_LEXICONS = {
 }
 
 # Cues are whole words and, to cover inflected forms that no labelled text has, their first few bytes.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 7)
 CUE_KINDS = ("words", *(f"stems_{size}" for size in STEM_BYTES))
 
-# An induced lexicon takes the cues of at least so many toxic texts, if at least this share of their texts is toxic.
-GRADES = {"likely": (2.5, 0.75), "sure": (7.5, 0.9)}
+# An induced lexicon takes the cues that occur at least so often in toxic texts, and at so many times their rate in
+# clean ones. One text speaks for a cue no more than a few times.
+GRADES = {"common": (11.5, 10), "likely": (6.5, 30), "sure": (15.5, 150)}
+TIMES_PER_TEXT = 4
 INDUCED = tuple(f"{grade}_{kind}" for kind in CUE_KINDS for grade in GRADES)
 
 MIN_HASHES = 5
@@ -57,9 +59,16 @@ class Lexicons:
         weighed = attach(labelled, scratch.table(_copy_weights(labelled)), "inner")
         tallies = map_chunks(weighed, _tally_cues, "kind long, cue long, clean double, toxic double")
         totals = tallies.groupBy("kind", "cue").agg(*(F.round(F.sum(one), 6).alias(one) for one in ("clean", "toxic")))
-        found = totals.where(f"toxic >= {GRADES['likely'][0]} AND toxic >= clean").toArrow()
-        kinds, cues, clean, toxic = (column.to_numpy() for column in found.columns)
-        views = [_graded(kinds, clean - (label == 0), toxic - (label == 1)) for label in LABELS]
+        totals = scratch.table(totals)
+        odds = totals.selectExpr("try_divide(sum(toxic), sum(clean))").first()[0] or 0.0
+        support, lift = map(min, zip(*GRADES.values(), strict=True))
+        found = totals.where(f"toxic >= {support} AND toxic >= clean * {odds * lift / 2} AND {odds} > 0")
+        return cls._of(found.toArrow(), odds, seeds)
+
+    @classmethod
+    def _of(cls, totals: pa.Table, odds: float, seeds: Mapping[str, str]) -> "Lexicons":
+        kinds, cues, clean, toxic = (column.to_numpy() for column in totals.columns)
+        views = [_graded(kinds, odds * (clean - (own == 0)), toxic - TIMES_PER_TEXT * (own == 1)) for own in LABELS]
         keys, members = [cues.view(np.uint64)], [np.stack(views, axis=1)]
         for bit, terms in enumerate(seeds.values(), len(INDUCED)):
             keys.append(word_hashes(terms))
@@ -84,11 +93,11 @@ def word_hashes(text: str) -> np.ndarray:
     return Words([text.encode()], ALPHANUMERIC_LOWER).hashes
 
 
-def _graded(kinds: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The bits of the induced sets for cues that occur in so many clean and toxic texts."""
+def _graded(kinds: np.ndarray, expected: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The bits of the induced sets, for cues with a ``toxic`` count where their clean rate gives ``expected``."""
     bits = np.zeros(len(kinds), np.int64)
-    for grade, (support, purity) in enumerate(GRADES.values()):
-        is_member = (toxic >= support) & (toxic >= purity * (toxic + clean))
+    for grade, (support, lift) in enumerate(GRADES.values()):
+        is_member = (toxic >= support) & (toxic >= lift * expected)
         bits |= is_member << (len(GRADES) * kinds + grade)
     return bits
 
@@ -111,14 +120,15 @@ def _copy_weights(labelled: DataFrame) -> DataFrame:
 
 
 def _tally_cues(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    """The weight of the clean and of the toxic texts that have each cue."""
+    """How often each cue occurs in clean and in toxic texts, by their weights."""
     words, tallies = Words.of(chunk, ALPHANUMERIC_LOWER), []
     labels, weights = chunk["label"].to_numpy(), chunk["weight"].to_numpy()
     for kind, hashes in enumerate(cues_of(words)):
         cues, numbers = np.unique(hashes, return_inverse=True)
-        pairs = np.sort(numbers * len(chunk) + words.owners)
-        numbers, texts = np.divmod(pairs[runs(pairs)[0]], len(chunk))
-        clean, toxic = np.bincount(2 * numbers + labels[texts], weights[texts], 2 * len(cues)).reshape(-1, 2).T
+        pairs, times = np.unique(numbers * len(chunk) + words.owners, return_counts=True)
+        numbers, texts = np.divmod(pairs, len(chunk))
+        support = weights[texts] * np.minimum(times, TIMES_PER_TEXT)
+        clean, toxic = np.bincount(2 * numbers + labels[texts], support, 2 * len(cues)).reshape(-1, 2).T.astype(float)
         columns = {"kind": np.full(len(cues), kind), "cue": cues.view(np.int64), "clean": clean, "toxic": toxic}
         tallies.append(pa.record_batch(columns))
     return pa.concat_batches(tallies)
