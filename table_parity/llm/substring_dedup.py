@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from table_parity.llm.arrays import HashTable, mix, owners_of, repeats, runs
-from table_parity.llm.cluster import Scratch, attach, map_chunks, spare_name, texts_of, written
+from table_parity.llm.cluster import Scratch, attach, map_chunks, texts_of, written
 from table_parity.llm.packets import PACKETS, Layout, buckets_for
 from table_parity.llm.words import ROLLING_BASES, SPACED, Words
 
@@ -38,11 +38,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     null text stays null. Rows without a ``doc_id`` are unchanged. Other columns pass through, unless named like a count.
     """
     docs = docs.drop("n_words", "n_removed")
-    spans = spare_name(docs, "spans")
-    removals = written(_spans_by_document(repeated_passages(docs, min_words), spans), "removals")
-    marked = attach(docs, removals)
-    schema = StructType([*marked.drop(spans).schema]).add("n_words", "long").add("n_removed", "long")
-    return map_chunks(marked, partial(_cut, spans), schema)
+    removals = written(_spans_by_document(repeated_passages(docs, min_words)), "removals")
+    names = [name if name in ("doc_id", "text") else f"other_{number}" for number, name in enumerate(docs.columns)]
+    marked = attach(docs.toDF(*names), removals).select(*names, "spans")
+    schema = StructType(marked.schema.fields[:-1]).add("n_words", "long").add("n_removed", "long")
+    return map_chunks(marked, _cut, schema).toDF(*docs.columns, "n_words", "n_removed")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -56,7 +56,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     texts, block = texts_of(docs), (min_words + 1) // 2
     with Scratch(docs.sparkSession, "anchors") as scratch:
-        hits = attach(texts, scratch.table(_spans_by_document(_anchor_hits(texts, block), "spans")), "inner")
+        hits = attach(texts, scratch.table(_spans_by_document(_anchor_hits(texts, block))), "inner")
         extensions = scratch.table(map_chunks(hits, partial(_extend, block, min_words), EXTENSIONS))
         sources = extensions.groupBy("high", "low").agg(
             F.expr("min(doc_id) AS source_doc_id"),
@@ -107,9 +107,9 @@ def _anchor_hits(texts: DataFrame, block: int) -> DataFrame:
     return windows.groupBy("bucket").applyInArrow(probe_blocks, "doc_id long, first_word long, n_words long")
 
 
-def _spans_by_document(spans: DataFrame, name: str) -> DataFrame:
+def _spans_by_document(spans: DataFrame) -> DataFrame:
     """One row per document with its spans, each as one number. There are at most as many as it has words."""
-    return spans.groupBy("doc_id").agg(F.collect_set(F.expr("shiftleft(first_word, 32) + n_words")).alias(name))
+    return spans.groupBy("doc_id").agg(F.collect_set(F.expr("shiftleft(first_word, 32) + n_words")).alias("spans"))
 
 
 def _covered(words: Words, spans: pa.ListArray, reach_back: int = 0, spare: int = 0) -> np.ndarray:
@@ -148,9 +148,9 @@ def _chained(copies: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _cut(spans: str, chunk: pa.RecordBatch) -> pa.RecordBatch:
+def _cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.of(chunk, SPACED)
-    removed = np.flatnonzero(_covered(words, chunk[spans]))
+    removed = np.flatnonzero(_covered(words, chunk["spans"]))
     owners = words.owners[removed]
     starts, lengths = runs((owners << 32) + removed - np.arange(len(removed)))
     following = np.append(words.starts, len(words.data))[removed[starts] + lengths]
@@ -162,6 +162,6 @@ def _cut(spans: str, chunk: pa.RecordBatch) -> pa.RecordBatch:
         texts[text] = b"".join(texts[text][a:b] for a, b in zip(edges[::2], [*edges[1::2], None], strict=True))
     is_null = chunk["text"].is_null().to_numpy(zero_copy_only=False)
     cut = pa.array(texts, pa.binary(), mask=is_null).view(pa.string()).cast(chunk["text"].type)
-    chunk = chunk.set_column(chunk.schema.get_field_index("text"), "text", cut).drop_columns(spans)
+    chunk = chunk.set_column(chunk.schema.get_field_index("text"), "text", cut).drop_columns("spans")
     n_removed = np.bincount(owners, minlength=len(chunk))
     return chunk.append_column("n_words", pa.array(words.counts)).append_column("n_removed", pa.array(n_removed))

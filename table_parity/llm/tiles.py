@@ -19,8 +19,8 @@ def tiled(rows: DataFrame, group: Sequence[str], key: str, load: str, passive: s
     Any two rows of a group meet in exactly one tile, unless the condition ``passive`` holds for both.
     """
     blocks = rows.groupBy(*group).agg(
-        F.expr(f"ceil(sum(if({passive}, 0, {load}))) AS n_active"),
-        F.expr(f"ceil(sum(if({passive}, {load}, 0))) AS n_passive"),
+        F.expr(f"ceil(sum(if({passive}, 0D, {load}))) AS n_active"),
+        F.expr(f"ceil(sum(if({passive}, {load}, 0D))) AS n_passive"),
     )
     dealt = join_back(rows, blocks.where("n_active > 0"), group).selectExpr(
         *rows.columns,
