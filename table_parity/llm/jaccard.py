@@ -23,7 +23,7 @@ from table_parity.llm import limits
 from table_parity.llm.arrays import index_in, offsets_of, owners_of, ranges, repeats, unite
 from table_parity.llm.cluster import Scratch, attach, map_chunks, texts_of, written
 from table_parity.llm.components import connected_components
-from table_parity.llm.packets import PACKETS, Layout, buckets_for
+from table_parity.llm.packets import PACKETS, Layout, amount_packets, buckets_for, by_bucket, document_totals
 from table_parity.llm.tiles import TILE, sides, tiled
 from table_parity.llm.words import SPACED_LOWER, Words
 from table_parity.operators.joins import join_back
@@ -123,12 +123,11 @@ def _mostly_shared(texts: DataFrame, members: DataFrame, width: int, least: Frac
     def count_own(packets: pa.Table) -> pa.Table:
         keys, doc_ids, is_shared = SIGHTINGS.unpack(packets["payload"].to_pylist())
         doc_ids, counts = np.unique(doc_ids[~is_shared & ~repeats(keys)[0]], return_counts=True)
-        return pa.table({"doc_id": doc_ids, "n_own": counts})
+        return pa.table(amount_packets(doc_ids, counts, n_buckets))
 
-    sightings = map_chunks(texts.sortWithinPartitions("doc_id"), sight, PACKETS).groupBy("bucket")
-    own = sightings.applyInArrow(count_own, "doc_id long, n_own long").groupBy("doc_id").sum("n_own")
-    sized = members.where("doc_id = representative AND n_shingles > 0")
-    sized = sized.join(own.toDF("doc_id", "n_own"), "doc_id", "left")
+    sightings = by_bucket(map_chunks(texts.sortWithinPartitions("doc_id"), sight, PACKETS), n_buckets)
+    own = document_totals(sightings.applyInArrow(count_own, PACKETS), n_buckets, "n_own")
+    sized = members.where("doc_id = representative AND n_shingles > 0").join(own, "doc_id", "left")
     return sized.where(f"n_shingles - coalesce(n_own, 0) >= {_share_of('n_shingles', least)}").select("doc_id")
 
 

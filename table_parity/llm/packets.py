@@ -10,10 +10,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from table_parity.llm import limits
-from table_parity.llm.arrays import runs
+from table_parity.llm.arrays import mix, runs, sum_by
 from table_parity.llm.cluster import shuffle_partitions
 
 PACKETS = "bucket long, payload binary"
@@ -28,6 +29,16 @@ def buckets_for(spark: SparkSession, n_records: int) -> int:
     return max(1, to_keep_busy, math.ceil(n_records / limits.BUCKET_RECORDS))
 
 
+def by_bucket(packets: DataFrame, n_buckets: int) -> GroupedData:
+    """``packets`` grouped by bucket. Buckets are few, so they are dealt to tasks in turn; a hash would be uneven.
+
+    A bucket is salted by adding a multiple of ``n_buckets``, which moves it on by as many tasks.
+    """
+    n_tasks = min(n_buckets, shuffle_partitions(packets.sparkSession))
+    task = F.expr(f"int((bucket % {n_buckets} + bucket div {n_buckets}) % {n_tasks})")
+    return packets.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("bucket", "task")
+
+
 class Layout:
     """The column types of a kind of record. Like bytes of all records are stored together, which compresses well."""
 
@@ -83,6 +94,27 @@ class Layout:
         return columns
 
 
+# A document and an amount to add to its total.
+AMOUNTS = Layout(np.int64, np.int64)
+
+
+def amount_packets(doc_ids: np.ndarray, amounts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Parts of the documents' totals, on their way to ``document_totals``."""
+    return AMOUNTS.packets(mix(doc_ids.view(np.uint64)) % n_buckets, doc_ids, amounts)
+
+
+def document_totals(packets: DataFrame, n_buckets: int, name: str) -> DataFrame:
+    """Each ``doc_id`` with the sum of its amounts, as the column ``name``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids = totals = np.empty(0, np.int64)
+        for more_ids, amounts in AMOUNTS.stream(batches):
+            doc_ids, totals = sum_by(np.concatenate([doc_ids, more_ids]), np.concatenate([totals, amounts]))
+        yield pa.record_batch({"doc_id": doc_ids, name: totals})
+
+    return by_bucket(packets, n_buckets).applyInArrow(add_up, f"doc_id long, {name} long")
+
+
 def _compress(compressor: zstandard.ZstdCompressor, planes: np.ndarray) -> bytes:
     if planes.shape[1] < OWN_CODE_RECORDS:
         return compressor.compress(planes.tobytes())
