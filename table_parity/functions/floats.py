@@ -4,7 +4,11 @@ from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from table_parity.schemas import DEFAULT_PRECISION
 
-MAX_PLACES = 18
+# No float has a digit so many places from the point, on either side.
+_BEYOND_ALL_DIGITS = 350
+
+# The powers of ten up to this one are doubles exactly.
+_EXACT_POWERS = 22
 
 # How far, relative to its size, a scaled float can lie from the decimal it stands for (with a margin).
 _RELATIVE_ERROR = {FloatType(): 2.0**-22, DoubleType(): 2.0**-50}
@@ -19,18 +23,18 @@ def is_float(dtype: DataType) -> bool:
 
 
 def rounding_places(precision: int) -> int:
-    """The places that a float precision rounds to. Finer ones than 18 count as 18."""
-    return max(-MAX_PLACES, min(precision, MAX_PLACES))
+    """A number of places that rounds every float as ``precision`` does, and is small enough for any function."""
+    return max(-_BEYOND_ALL_DIGITS, min(precision, _BEYOND_ALL_DIGITS))
 
 
 def exact_digits(value: str, dtype: DataType) -> str:
     """A finite float as the text of the decimal that it stands for. Only large values need the trials."""
-    return f"IF(abs({value}) < 1E{_DIGITS[dtype][0]}, CAST({value} AS string), {_fewest_digits(value, dtype)})"
+    return f"IF(abs({value}) < 1E{_DIGITS[dtype][0]}, CAST({value} AS string), {fewest_digits(value, dtype)})"
 
 
 def shortest_text(value: str, dtype: DataType) -> str:
     """A float as reports show it: ``2.0``, ``0.1``, ``1.0E-4``, ``NaN``, and zero without a sign."""
-    tidied = rf"regexp_replace({_fewest_digits(value, dtype)}, '([.][0-9]+?)0*e[+]?(-?)0*([0-9]+)', '$1E$2$3')"
+    tidied = rf"regexp_replace({fewest_digits(value, dtype)}, '([.][0-9]+?)0*e[+]?(-?)0*([0-9]+)', '$1E$2$3')"
     return f"""CASE WHEN {value} = 0 THEN '0.0'
                     WHEN abs({value}) < 1E-3 OR abs({value}) >= 1E7 THEN {tidied}
                     ELSE CAST({value} AS string) END"""
@@ -60,7 +64,7 @@ def round_float(value: str, dtype: DataType, precision: int) -> str:
     """A float rounded by its digits, as a double: 2.0005 gives 2.001 at 3 places. Zero loses its sign."""
     places = rounding_places(precision)
     rounded = f"round({as_double(value, dtype)}, {places})"
-    if places >= 0:
+    if 0 <= places <= _EXACT_POWERS:
         rounded = f"coalesce({clear_units(value, dtype, places)} / 1E{places}, {rounded})"
     return f"({rounded} + 0D)"
 
@@ -70,7 +74,7 @@ def normalize_float(value: str, dtype: DataType = DoubleType(), precision: int =
     return round_float(without_nan(value, dtype), dtype, precision)
 
 
-def _fewest_digits(value: str, dtype: DataType) -> str:
+def fewest_digits(value: str, dtype: DataType) -> str:
     """A float in exponent form with no more digits than identify it, padded with zeros.
 
     Java before release 19 prints surplus digits for some large and small values (2e23 comes out

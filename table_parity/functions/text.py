@@ -1,5 +1,7 @@
 """Writing values as text, the same way under any session time zone or ANSI setting."""
 
+import re
+
 from pyspark.sql.types import DataType, DecimalType, StringType, TimestampType
 
 from table_parity.functions.floats import is_float, shortest_text
@@ -30,3 +32,8 @@ def as_text(value: str, dtype: DataType) -> str:
 def as_one_line(value: str, dtype: DataType) -> str:
     """``as_text`` with a space in place of each line feed, as reports show values."""
     return f"replace({value}, chr(10), ' ')" if isinstance(dtype, StringType) else as_text(value, dtype)
+
+
+def literal(text: str) -> str:
+    """``text`` as a SQL string. Spark would take ``${...}`` for a variable, even inside quotes."""
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", text) + "'"

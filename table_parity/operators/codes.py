@@ -6,19 +6,21 @@ however long the values are.
 * A number is its count of units, ``high * 2**64 + low``. The unit is the last decimal place of
   its column, which for floats is the rounding precision. Codes sort as their numbers do, and
   ``high`` is 0 for any count that fits a long.
+* At more than 10 places a count of units would overflow, so there a float is coded by its digits:
+  ``low`` has 17 of them and ``high`` their exponent, both with its sign. These codes sort too.
 * An infinite or enormous float has no count of units. Its ``high`` is ``UNCOUNTABLE``.
 * A text is a 128-bit digest of all its bytes. Among a trillion different texts, the chance
   that any two share a code is about 10^-15.
 * Any other value fits 64 bits and maps one-to-one to ``low``. Dates and instants keep their order.
 """
 
-from itertools import batched
+from itertools import batched, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from table_parity.functions.exact import METRIC, METRIC_PLACES, WHOLE
-from table_parity.functions.floats import clear_units, exact_digits, is_float, rounding_places, without_nan
+from table_parity.functions.floats import clear_units, exact_digits, fewest_digits, is_float, without_nan
 from table_parity.operators.cells import Columns, Stack, column_trait
 from table_parity.operators.joins import union_all
 
@@ -27,6 +29,13 @@ BASE = 2**64
 UNCOUNTABLE = 2**63 - 1
 LONG_DIGITS = 18
 
+# Means and medians use the floats below this power of ten, which a stored metric can hold.
+COUNTABLE_DIGITS = 38 - METRIC_PLACES
+
+# The digits of a float's code, and what is added to their exponent to make it positive.
+FLOAT_DIGITS = 17
+EXPONENT_BIAS = 330
+
 # With more data types in one scan, its generated code grows too large for the JIT compiler.
 TYPES_PER_SCAN = 9
 
@@ -44,10 +53,35 @@ def is_number(columns: Columns) -> str:
     return f"({column_trait(columns, lambda column: column.is_numeric)} AND high <> {UNCOUNTABLE})"
 
 
-def is_countable(value: str, dtype: T.DataType, places: int) -> str:
-    """Whether a float is finite and small enough for a stored mean, which ends below 10^28."""
-    digits = 38 - max(METRIC_PLACES, places)
-    return f"(isnan({value}) OR abs({value}) < CAST(1E{digits} AS {dtype.simpleString()}))"
+def is_countable(value: str, dtype: T.DataType) -> str:
+    """Whether a float is finite and small enough for a stored mean."""
+    return f"(isnan({value}) OR abs({value}) < CAST(1E{COUNTABLE_DIGITS} AS {dtype.simpleString()}))"
+
+
+def addends(columns: Columns) -> list[str]:
+    """The longs by which numbers add up: the halves of their whole units, then their further places, 18 at a time."""
+    further = max((column.places - column.scale for column in columns if column.is_floating), default=0)
+    return [*CODE, *(f"places{start}" for start in range(0, further, LONG_DIGITS))]
+
+
+def with_addends(numbers: DataFrame, columns: Columns) -> DataFrame:
+    """Add ``add_<name>`` for the ``addends`` of the number behind each row's code."""
+    if not any(column.is_floating for column in columns):
+        return numbers.selectExpr("*", "high AS add_high", "low AS add_low")
+    is_floating, further = _is_floating(columns), addends(columns)[2:]
+    zeros = f"repeat('0', int({EXPONENT_BIAS + COUNTABLE_DIGITS - 1} - abs(high)))"
+    steps, halves = _split_wide()
+    places = (f"int(sign(low)) * bigint(substr(plain, {at}, {LONG_DIGITS}))" for at in count(39, LONG_DIGITS))
+    return numbers.selectExpr(
+        "*",
+        f"IF({is_floating}, rpad(concat({zeros}, abs(low)), {38 + LONG_DIGITS * len(further)}, '0'), NULL) AS plain",
+        f"CAST(concat(IF(low < 0, '-', ''), left(plain, 38)) AS {WHOLE}) AS wide",
+        *steps,
+    ).selectExpr(
+        *numbers.columns,
+        *(f"IF({is_floating}, {half}, {name}) AS add_{name}" for name, half in zip(CODE, halves)),
+        *(f"IF({is_floating}, {digits}, 0) AS add_{name}" for name, digits in zip(further, places)),
+    )
 
 
 def units(high: str = "high", low: str = "low") -> str:
@@ -66,7 +100,12 @@ def code_hash(columns: Columns) -> str:
 
     def residue(prime: int) -> str:
         unit = column_trait(columns, lambda column: pow(10, -column.scale, prime))
-        return f"pmod((high % {prime} * {BASE % prime} + low % {prime}) % {prime} * {unit}, {prime})"
+        of_units = f"pmod((high % {prime} * {BASE % prime} + low % {prime}) % {prime} * {unit}, {prime})"
+        if not any(column.is_floating for column in columns):
+            return of_units
+        last_digits = range(1 - FLOAT_DIGITS - EXPONENT_BIAS, 1 - FLOAT_DIGITS + COUNTABLE_DIGITS)
+        last_digit = f"get(array({', '.join(str(pow(10, place, prime)) for place in last_digits)}), int(abs(high)))"
+        return f"IF({_is_floating(columns)}, pmod(low % {prime} * {last_digit}, {prime}), {of_units})"
 
     is_date = column_trait(columns, lambda column: column.family == "DATE")
     is_instant = column_trait(columns, lambda column: column.family == "TIMESTAMP_LTZ")
@@ -83,14 +122,53 @@ def coded_cells(stack: Stack, with_nulls: bool = False) -> DataFrame:
     Null cells are left out, unless they are asked for. Their code is null.
     """
     scans = []
-    for precision in dict.fromkeys(column.precision for column in stack.columns):
-        alike = stack.only(lambda column, precision=precision: column.precision == precision)
+    for way in dict.fromkeys((column.places, column.is_floating) for column in stack.columns):
+        alike = stack.only(lambda column, way=way: (column.places, column.is_floating) == way)
+        places, scan = way[0], _floating_scan if way[1] else _coded_scan
         for slots in batched(alike.slots, TYPES_PER_SCAN):
-            part = alike.only(lambda column, slots=slots: column.slot in slots)
-            scans.append(_coded_scan(part, rounding_places(precision), with_nulls))
+            scans.append(scan(alike.only(lambda column, slots=slots: column.slot in slots), places, with_nulls))
     return union_all(scans)
 
 
+def _is_floating(columns: Columns) -> str:
+    return column_trait(columns, lambda column: column.is_floating)
+
+
+def _floating_scan(stack: Stack, places: int, with_nulls: bool) -> DataFrame:
+    """The digits of each float, rounded to ``places``, and their exponent."""
+    shortest = stack.from_slots(
+        lambda slot, dtype: f"IF(abs({slot}) < double('inf'), {fewest_digits(f'abs({slot})', dtype)}, NULL)"
+    )
+    code = f"""CASE WHEN raw IS NULL THEN NULL
+                    WHEN isnan(raw) OR rounded = 0 THEN struct(0L, 0L)
+                    WHEN written IS NULL THEN struct({UNCOUNTABLE}, xxhash64(raw))
+                    WHEN magnitude < {COUNTABLE_DIGITS} THEN struct(side * (magnitude + {EXPONENT_BIAS}), side * digits)
+                    ELSE struct({UNCOUNTABLE}, xxhash64(side * digits, magnitude)) END"""
+    coded = stack.cells(with_nulls).selectExpr(
+        *stack.group,
+        f"{stack.from_slots(lambda slot, _: f'double({slot})')} AS raw",
+        "IF(raw < 0, -1L, 1L) AS side",
+        f"{shortest} AS written",
+        "int(substring_index(written, 'e', -1)) AS exponent",
+        f"bigint(rpad('1', least(greatest({FLOAT_DIGITS - places} - exponent, 1), {FLOAT_DIGITS + 2}), '0')) AS step",
+        f"bigint(rpad(replace(substring_index(written, 'e', 1), '.'), {FLOAT_DIGITS}, '0')) AS unrounded",
+        "(unrounded + step div 2) div step * step AS rounded",
+        f"exponent + int(rounded = {10**FLOAT_DIGITS}) AS magnitude",
+        "IF(magnitude > exponent, rounded div 10, rounded) AS digits",
+        f"{code} AS code",
+    )
+    return coded.selectExpr(*stack.group, "inline_outer(array(code)) AS (high, low)", "1L AS n")
+
+
+def _split_wide() -> tuple[list[str], list[str]]:
+    """Selections that prepare the 38-digit count ``wide``, and its two halves after them."""
+    steps = [
+        f"wide % {BASE} AS rest",
+        f"CASE WHEN rest >= {BASE // 2} THEN 1 WHEN rest < -{BASE // 2}BD THEN -1 ELSE 0 END AS carry",
+    ]
+    return steps, [f"wide div {BASE} + carry", f"CAST(rest - carry * {BASE} AS bigint)"]
+
+
 def _coded_scan(stack: Stack, places: int, with_nulls: bool) -> DataFrame:
     """A cell gets the first code that applies: a ``short`` one, a ``wide`` count split in two, or uncountable."""
     steps = [stack.from_slots(lambda slot, dtype: _short_code(slot, dtype, places)) + " AS short"]
@@ -102,13 +180,9 @@ def _coded_scan(stack: Stack, places: int, with_nulls: bool) -> DataFrame:
     highs, lows = [*highs, "IF(short IS NULL, NULL, 0L)"], ["short"]
 
     if digits := _plain_digits(stack, places):
-        steps += [
-            f"IF(short IS NULL, CAST(replace(coalesce({', '.join(digits)}), '.') AS {WHOLE}), NULL) AS wide",
-            f"wide % {BASE} AS rest",
-            f"CASE WHEN rest >= {BASE // 2} THEN 1 WHEN rest < -{BASE // 2}BD THEN -1 ELSE 0 END AS carry",
-        ]
-        highs.append(f"wide div {BASE} + carry")
-        lows.append(f"CAST(rest - carry * {BASE} AS bigint)")
+        splitting, (high, low) = _split_wide()
+        steps.append(f"IF(short IS NULL, CAST(replace(coalesce({', '.join(digits)}), '.') AS {WHOLE}), NULL) AS wide")
+        steps, highs, lows = [*steps, *splitting], [*highs, high], [*lows, low]
 
     if floats := [f"CAST({slot} AS double)" for slot, dtype in stack.slots.items() if is_float(dtype)]:
         uncountable = f"coalesce({', '.join(floats)})"
@@ -143,7 +217,7 @@ def _plain_digits(stack: Stack, places: int) -> list[str]:
     """For the slots that can lack a short code: the number written down to its unit, without exponent."""
     numbers = [slot for slot, dtype in stack.slots.items() if getattr(dtype, "precision", 0) > LONG_DIGITS]
     floats = [
-        f"WHEN {is_countable(slot, dtype, places)} THEN {exact_digits(slot, dtype)}"
+        f"WHEN {is_countable(slot, dtype)} THEN {exact_digits(slot, dtype)}"
         for slot, dtype in stack.slots.items()
         if is_float(dtype)
     ]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from table_parity.errors import NothingToProfile
+from table_parity.functions.exact import METRIC_PLACES
 from table_parity.functions.floats import normalize_float, rounding_places
 from table_parity.functions.names import quoted
 from table_parity.schemas import DEFAULT_PRECISION
@@ -71,10 +72,22 @@ class ProfiledColumn:
     def is_numeric(self) -> bool:
         return self.family in TREATMENTS
 
+    @property
+    def places(self) -> int:
+        """The places that its floats are rounded to."""
+        return rounding_places(self.precision)
+
+    @property
+    def is_floating(self) -> bool:
+        """Whether it holds floats at a precision too far from the point for a count of units."""
+        return self.is_float and abs(self.precision) > METRIC_PLACES
+
     @property
     def scale(self) -> int:
-        """The last decimal place that its numbers have, after rounding if they are floats."""
-        return rounding_places(self.precision) if self.is_float else getattr(self.dtype, "scale", 0)
+        """The decimal place of the unit in which its numbers are added up."""
+        if self.is_float:
+            return METRIC_PLACES if self.is_floating else self.places
+        return getattr(self.dtype, "scale", 0)
 
     @property
     def field(self) -> str:

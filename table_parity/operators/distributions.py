@@ -10,11 +10,12 @@ from table_parity.functions.exact import METRIC
 from table_parity.functions.floats import as_double, round_float, without_nan
 from table_parity.functions.names import named
 from table_parity.operators.cells import Sheet, column_name, column_trait
-from table_parity.operators.codes import CODE, UNCOUNTABLE, coded_cells, is_countable, unit_scale, units
+from table_parity.operators.codes import CODE, UNCOUNTABLE, coded_cells, is_countable, with_addends
 from table_parity.operators.columns import ProfiledColumn
 from table_parity.operators.joins import union_all
 from table_parity.operators.pairs import side_counts
 from table_parity.operators.series import with_preceding
+from table_parity.operators.totals import with_mean_digits
 
 
 def float_precision_sweep(pair: Sheet, precisions: Sequence[int] = range(11)) -> DataFrame:
@@ -69,11 +70,10 @@ def distribution_distance(pair: Sheet) -> DataFrame:
         .where(f"high <> {UNCOUNTABLE}")
         .selectExpr("column_id", f"struct(-abs({qa_share} - {prod_share}) AS negated_gap, high, low) AS point")
     )
-    at_value = f"CAST(concat({units('point.high', 'point.low')}, 'E', -{unit_scale(numbers.columns)}) AS {METRIC})"
+    points = union_all([gaps, numbers.column_ids()]).groupBy("column_id").agg(*named(point="min(point)"))
+    points = with_addends(points.select("*", "point.high", "point.low"), numbers.columns)
     return (
-        union_all([gaps, numbers.column_ids()])
-        .groupBy("column_id")
-        .agg(*named(point="min(point)"))
+        with_mean_digits(points, "value", "add", "1", numbers.columns)
         .selectExpr("*", f"{qa_values} AS qa_values", f"{prod_values} AS prod_values")
         .select(
             column_name(numbers.columns),
@@ -81,7 +81,7 @@ def distribution_distance(pair: Sheet) -> DataFrame:
             "prod_values",
             *named(
                 max_gap="try_divide(CAST(-point.negated_gap AS double), CAST(qa_values AS double) * prod_values)",
-                at_value=f"IF(qa_values > 0 AND prod_values > 0, {at_value}, NULL)",
+                at_value=f"IF(qa_values > 0 AND prod_values > 0, CAST(value AS {METRIC}), NULL)",
             ),
         )
     )
@@ -92,7 +92,7 @@ def _count_numbers(numbers: Sheet) -> dict[int, tuple[int, int]]:
 
     def counts(column: ProfiledColumn) -> str:
         value = column.field
-        used = is_countable(value, column.dtype, column.scale) if column.is_float else f"{value} IS NOT NULL"
+        used = is_countable(value, column.dtype) if column.is_float else f"{value} IS NOT NULL"
         return f"struct(count_if(is_qa AND {used}), count_if(NOT is_qa AND {used}))"
 
     sizes = numbers.rows.selectExpr(*map(counts, numbers.columns)).first()

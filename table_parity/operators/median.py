@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from table_parity import limits
 from table_parity.functions.exact import METRIC
 from table_parity.functions.names import named
-from table_parity.operators.cells import Columns
-from table_parity.operators.codes import unit_scale
+from table_parity.operators.cells import Columns, Stack
+from table_parity.operators.codes import addends, with_addends
 from table_parity.operators.joins import join_lookup
 from table_parity.operators.totals import with_mean_digits
 from table_parity.runtime import checkpointed
@@ -41,18 +41,18 @@ def flag_middle(frequencies: DataFrame, group: Sequence[str]) -> DataFrame:
     return ranked.selectExpr("*", "through >= (total + 1) div 2 AND through - n <= total div 2 AS is_middle")
 
 
-def middle_sums() -> list[Column]:
-    """Aggregates: the sum of the two middle codes. A single middle value is taken twice."""
+def middle_sums(columns: Columns) -> list[Column]:
+    """Aggregates: the sums of the ``addends`` of the two middle values. A single one is taken twice."""
 
-    def both(half: str) -> str:
-        return f"CAST(min(IF(is_middle, {half}, NULL)) AS decimal(20,0)) + max(IF(is_middle, {half}, NULL))"
+    def both(addend: str) -> str:
+        return f"CAST(min(IF(is_middle, {addend}, NULL)) AS decimal(20,0)) + max(IF(is_middle, {addend}, NULL))"
 
-    return named(middle_high=both("high"), middle_low=both("low"))
+    return named(**{f"middle_{name}": both(f"add_{name}") for name in addends(columns)})
 
 
 def with_median(totals: DataFrame, columns: Columns) -> DataFrame:
     """Add ``median_value``, from the ``middle_sums``. It is 0 without numbers."""
-    exact = with_mean_digits(totals, "median", "middle", "2", unit_scale(columns))
+    exact = with_mean_digits(totals, "median", "middle", "2", columns)
     return exact.selectExpr("*", f"CAST(coalesce(median, '0') AS {METRIC}) AS median_value")
 
 
@@ -66,12 +66,13 @@ def merged_bounds() -> list[Column]:
     return named(**{bound: f"{bound[:3]}({bound})" for bound in _BOUNDS})
 
 
-def search_middle(totals: DataFrame, cells_of: CellsOf, group: Sequence[str]) -> DataFrame:
+def search_middle(totals: DataFrame, cells_of: CellsOf, stack: Stack) -> DataFrame:
     """The ``middle_sums`` of groups of any size.
 
     ``totals`` is checkpointed and has, per group, ``n_values``, ``n_distinct`` and the ``code_bounds``.
     Groups without bounds are left out.
     """
+    group = stack.group
     brackets = totals.where("min_low IS NOT NULL").selectExpr(
         *group,
         *_BOUNDS,
@@ -88,7 +89,7 @@ def search_middle(totals: DataFrame, cells_of: CellsOf, group: Sequence[str]) ->
             brackets = brackets.where(_SETTLED).unionByName(_middle_bins(inside, group))
         if not count or most <= limits.WINDOW_ROWS:
             middle = brackets.selectExpr(*group, "min_high AS high", "min_low AS low", "true AS is_middle")
-            return middle.groupBy(*group).agg(*middle_sums())
+            return with_addends(middle, stack.columns).groupBy(*group).agg(*middle_sums(stack.columns))
         brackets = checkpointed(brackets)
 
 

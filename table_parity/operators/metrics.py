@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from table_parity import limits
 from table_parity.errors import NothingToProfile
-from table_parity.functions.exact import exact_sum
+from table_parity.functions.exact import exact_sum, fraction
 from table_parity.functions.names import named
 from table_parity.operators.cells import Sheet, Stack, column_heading, column_name, column_text, column_trait
 from table_parity.operators.codes import code_hash, coded_cells
+from table_parity.operators.columns import profilable_columns
 from table_parity.operators.extremes import column_extents, empty_extents, extent_metrics, merge_extents
 from table_parity.operators.joins import union_all
-from table_parity.operators.median import code_bounds, flag_middle, middle_sums, search_middle, with_median
+from table_parity.operators.median import CellsOf, code_bounds, flag_middle, middle_sums, search_middle, with_median
 from table_parity.operators.totals import count_values, distinct_metrics, fingerprint, sums, terms, with_average
 from table_parity.runtime import checkpointed
 from table_parity.schemas import DEFAULT_PRECISION, METRIC_FIELDS
@@ -48,6 +49,22 @@ def measure_tables(tables: Mapping[str, DataFrame], precision: int = DEFAULT_PRE
     return measure_stack(stack).select(table_name, *column_heading(stack.columns), *METRIC_FIELDS)
 
 
+def row_counts(table: DataFrame) -> DataFrame:
+    """The number of rows, beside the name of each column. No column is read."""
+    names = F.lit([column.name for column in profilable_columns(table.schema)])
+    return table.agg(*named(total_tbl_row_count="count(*)")).select(F.explode(names).alias("column_name"), "*")
+
+
+def null_counts(table: DataFrame, columns: Names = None) -> DataFrame:
+    """The nulls of each column and their share of the rows."""
+    sheet = Sheet.of(table, names=columns)
+    nulls = ", ".join(f"struct({column.id}, count_if({column.field} IS NULL))" for column in sheet.columns)
+    counted = sheet.rows.agg(*named(n_rows="count(*)", nulls=f"array({nulls})"))
+    return counted.selectExpr("n_rows", "inline(nulls) AS (column_id, null_count)").select(
+        column_name(sheet.columns), "null_count", *named(null_count_percent=fraction("null_count", "n_rows"))
+    )
+
+
 def counts_and_extremes(table: DataFrame, columns: Names = None) -> DataFrame:
     """The row count, null metrics and extremes of each column. No value is shuffled."""
     sheet = Sheet.of(table, names=columns)
@@ -66,15 +83,15 @@ def distinct_counts(table: DataFrame, precision: int = DEFAULT_PRECISION, column
 def means(table: DataFrame, precision: int = DEFAULT_PRECISION, columns: Names = None) -> DataFrame:
     """The exact mean of each numeric column, from one scan. No value is shuffled."""
     sheet = Sheet.of(table, precision, columns).numeric()
-    summed = terms(coded_cells(sheet), sheet).groupBy("column_id").agg(*sums())
-    totals = _merged([summed, sheet.column_ids()], sheet.group)
+    summed = terms(coded_cells(sheet), sheet).groupBy("column_id").agg(*sums(sheet.columns))
+    totals = merge_parts([summed, sheet.column_ids()], sheet.group)
     return with_average(totals, sheet.columns).select(column_name(sheet.columns), "average_value")
 
 
 def means_and_medians(table: DataFrame, precision: int = DEFAULT_PRECISION, columns: Names = None) -> DataFrame:
     """The exact mean and median of each numeric column, and the number of values behind them."""
     sheet = Sheet.of(table, precision, columns).numeric()
-    totals = _merged(_with_value_totals(sheet, sheet.column_ids()), sheet.group)
+    totals = merge_parts(_with_value_totals(sheet, sheet.column_ids()), sheet.group)
     return with_median(with_average(totals, sheet.columns), sheet.columns).select(
         column_name(sheet.columns), *named(n_values="coalesce(n_values, 0)"), "average_value", "median_value"
     )
@@ -83,7 +100,7 @@ def means_and_medians(table: DataFrame, precision: int = DEFAULT_PRECISION, colu
 def fingerprints(table: DataFrame, precision: int = DEFAULT_PRECISION, columns: Names = None) -> DataFrame:
     """The fingerprint of each column, from one scan. No value is shuffled."""
     sheet = Sheet.of(table, precision, columns)
-    found = _merged([_fingerprints(sheet), sheet.column_ids()], sheet.group)
+    found = merge_parts([_fingerprints(sheet), sheet.column_ids()], sheet.group)
     return found.select(column_name(sheet.columns), *named(hash_agg="coalesce(hash_agg, '0')"))
 
 
@@ -129,7 +146,7 @@ def measure_stack(stack: Stack) -> DataFrame:
 
 def finish_metrics(stack: Stack, parts: Sequence[DataFrame]) -> DataFrame:
     """The ten metrics, from ``parts`` that between them hold each group's extents, totals and middle codes."""
-    totals = _merged(parts if stack.keys else [*parts, empty_extents(stack)], stack.group)
+    totals = merge_parts(parts if stack.keys else [*parts, empty_extents(stack)], stack.group)
     return with_median(with_average(totals, stack.columns), stack.columns).select(
         *stack.group,
         "average_value",
@@ -140,27 +157,31 @@ def finish_metrics(stack: Stack, parts: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def _with_value_totals(stack: Stack, other: DataFrame) -> list[DataFrame]:
-    """``other``, and frames that hold each group's ``SUMS``, ``n_distinct`` and middle codes.
+def value_totals(
+    stack: Stack, other: DataFrame, large: set[int], cells_of: CellsOf, frequencies_of: CellsOf
+) -> list[DataFrame]:
+    """``other``, and frames that hold each group's sums, ``n_distinct`` and middle values.
 
-    The values of small tables are ranked on the way. The medians of large ones are searched for.
+    The values of small columns are ranked on the way. The medians of the ``large`` ones are searched for.
     """
-    large = {column.id for sheet in _large_sheets(stack) for column in sheet.columns}
-    small = {column.id for column in stack.columns} - large
+    small, group = {column.id for column in stack.columns} - large, stack.group
+    parts, aggregates = [other], [*sums(stack.columns), *named(n_distinct="count(*)")]
+    if small:
+        ranked = flag_middle(terms(frequencies_of(small), stack), group)
+        parts.append(ranked.groupBy(group).agg(*aggregates, *middle_sums(stack.columns)))
+    if not large:
+        return parts
+    parts.append(terms(frequencies_of(large), stack).groupBy(group).agg(*aggregates, *code_bounds()))
+    totals = checkpointed(merge_parts(parts, group))
+    return [totals, search_middle(totals, cells_of, stack)]
+
 
+def _with_value_totals(stack: Stack, other: DataFrame) -> list[DataFrame]:
     def cells_of(column_ids: Collection[int]) -> DataFrame:
         return coded_cells(stack.only(lambda column: column.id in column_ids))
 
-    def frequencies(column_ids: Collection[int]) -> DataFrame:
-        return terms(count_values(cells_of(column_ids), stack.keys), stack)
-
-    parts, group, aggregates = [other], stack.group, [*sums(), *named(n_distinct="count(*)")]
-    if small:
-        parts.append(flag_middle(frequencies(small), group).groupBy(group).agg(*aggregates, *middle_sums()))
-    if not large:
-        return parts
-    totals = checkpointed(_merged([*parts, frequencies(large).groupBy(group).agg(*aggregates, *code_bounds())], group))
-    return [totals, search_middle(totals, cells_of, group)]
+    large = {column.id for sheet in _large_sheets(stack) for column in sheet.columns}
+    return value_totals(stack, other, large, cells_of, lambda ids: count_values(cells_of(ids), stack.keys))
 
 
 def _large_sheets(stack: Stack) -> list[Sheet]:
@@ -179,7 +200,7 @@ def _fingerprints(stack: Stack) -> DataFrame:
     return coded_cells(stack, with_nulls=True).groupBy("column_id").agg(*named(hash_agg=total))
 
 
-def _merged(parts: Sequence[DataFrame], group: Sequence[str]) -> DataFrame:
+def merge_parts(parts: Sequence[DataFrame], group: Sequence[str]) -> DataFrame:
     """A full outer join, in one shuffle, of frames that each have at most one row per group."""
     stacked = union_all(parts)
     fields = {name: f"max({name})" for name in stacked.columns if name not in group}

@@ -129,7 +129,7 @@ def _number(column: ProfiledColumn) -> str:
     """What a quantile sketch gets: a double for floats and wide decimals, else a count of the last place."""
     if column.is_float:
         rounded = normalize_float(column.field, column.dtype, column.precision)
-        return f"IF({is_countable(column.field, column.dtype, column.scale)}, {rounded}, NULL)"
+        return f"IF({is_countable(column.field, column.dtype)}, {rounded}, NULL)"
     if _is_wide(column):
         return f"double({column.field})"
     return f"bigint({column.field} * {10**column.scale})" if column.is_numeric else "NULL"

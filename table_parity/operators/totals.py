@@ -7,12 +7,19 @@ from pyspark.sql import Column, DataFrame
 from table_parity.functions.exact import METRIC, METRIC_PLACES, WHOLE, exact_sum, fraction
 from table_parity.functions.names import named
 from table_parity.operators.cells import Columns, Stack, column_trait
-from table_parity.operators.codes import BASE, CODE, code_hash, is_number, unit_scale, units
+from table_parity.operators.codes import (
+    BASE,
+    CODE,
+    COUNTABLE_DIGITS,
+    addends,
+    code_hash,
+    is_number,
+    unit_scale,
+    units,
+    with_addends,
+)
 from table_parity.operators.columns import ProfiledColumn
 
-# The totals that add up across the parts of a table.
-SUMS = ("n_values", "sum_high", "sum_low", "sum_hash")
-
 
 def count_values(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The frequency table of weighted cells: one row per key, column and value.
@@ -26,15 +33,20 @@ def count_values(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def terms(cells: DataFrame, stack: Stack) -> DataFrame:
     """Weighted cells ready to be summed: with a ``hash``, and without a code unless it is a number's."""
     numbers = [f"IF({is_number(stack.columns)}, {half}, NULL) AS {half}" for half in CODE]
-    return cells.selectExpr(*stack.group, "n", f"{code_hash(stack.columns)} AS hash", *numbers)
+    hashed = cells.selectExpr(*stack.group, "n", f"{code_hash(stack.columns)} AS hash", *numbers)
+    return with_addends(hashed, stack.columns)
+
 
+def sum_names(columns: Columns) -> list[str]:
+    """The totals that add up across the parts of a table."""
+    return ["n_values", *(f"sum_{name}" for name in addends(columns)), "sum_hash"]
 
-def sums() -> list[Column]:
-    """Aggregates: the ``SUMS`` of ``terms``."""
+
+def sums(columns: Columns) -> list[Column]:
+    """Aggregates: the ``sum_names`` of ``terms``."""
     return named(
         n_values="sum(IF(low IS NULL, 0, n))",
-        sum_high=exact_sum("high", "n"),
-        sum_low=exact_sum("low", "n"),
+        **{f"sum_{name}": exact_sum(f"add_{name}", "n") for name in addends(columns)},
         sum_hash=exact_sum("hash", "n"),
     )
 
@@ -55,27 +67,48 @@ def distinct_metrics(columns: Columns) -> list[Column]:
     return named(distinct_values_count=distinct, distinct_values_percent=share)
 
 
-def with_mean_digits(frame: DataFrame, name: str, total: str, count: str, scale: str) -> DataFrame:
-    """Add ``name``: the mean of ``count`` codes that sum to ``<total>_high`` and ``<total>_low``.
+def with_mean_digits(frame: DataFrame, name: str, total: str, count: str, columns: Columns) -> DataFrame:
+    """Add ``name``: the mean of ``count`` numbers whose ``addends`` sum to ``<total>_high``, ``<total>_low`` and so on.
 
     This is long division, half by half, because the sum of the values can pass 38 digits even
     where their mean has few. The result is decimal text, cut off 18 places below the unit, so
     that casting it is the only rounding.
     """
+    frame, whole_units, quarters = _carry_places(frame, [f"{total}_{addend}" for addend in addends(columns)[2:]])
     n, rest, left, floor = f"nullif({count}, 0)", f"{name}_rest", f"{name}_left", f"{name}_floor"
-    carried = f"pmod({total}_high, {n})"
+    carried, over = f"pmod({total}_high, {n})", f"bigint(4 * {left} + {quarters})"
     high, low = f"(({total}_high - {carried}) div {n})", f"CAST(({rest} - {left}) / {n} AS {WHOLE})"
-    whole = f"IF({floor} < 0, concat('-', -{floor} - IF({left} > 0, 1, 0)), CAST({floor} AS string))"
-    decimals = f"lpad(IF({floor} < 0, pmod(-{left}, {n}), {left}) * {10**18} div {n}, 18, '0')"
+    whole = f"IF({floor} < 0, concat('-', -{floor} - IF({over} > 0, 1, 0)), CAST({floor} AS string))"
+    decimals = f"lpad(IF({floor} < 0, pmod(-{over}, 4 * {n}), {over}) * {10**18 // 4}BD div {n}, 18, '0')"
     return frame.selectExpr(
         "*",
-        f"{carried} * {BASE} + {total}_low AS {rest}",
+        f"{carried} * {BASE} + {total}_low + {whole_units} AS {rest}",
         f"pmod({rest}, {n}) AS {left}",
         f"{units(high, low)} AS {floor}",
-        f"concat({whole}, '.', {decimals}, 'E', -{scale}) AS {name}",
+        f"concat({whole}, '.', {decimals}, 'E', -{unit_scale(columns)}) AS {name}",
     )
 
 
+def _carry_places(frame: DataFrame, places: Sequence[str]) -> tuple[DataFrame, str, str]:
+    """Add up the sums of the ``places`` below the unit, into whole units and a rest in quarters.
+
+    The rest is 0 for nothing, 1 for less than a half, 2 for a half and 3 for more, which is all that rounding needs.
+    """
+    carry = "0"
+    for name in reversed(places):
+        frame = frame.selectExpr(
+            "*",
+            f"pmod({name} + {carry}, {10**18}) AS {name}_digits",
+            f"({name} + {carry} - {name}_digits) div {10**18} AS {name}_carry",
+        )
+        carry = f"{name}_carry"
+    if not places:
+        return frame, "0", "0"
+    first, *others = (f"{name}_digits" for name in places)
+    beyond = " + ".join([f"{first} % {10**18 // 2}", *others])
+    return frame, carry, f"2 * ({first} div {10**18 // 2}) + int({beyond} > 0)"
+
+
 def with_average(totals: DataFrame, columns: Columns) -> DataFrame:
     """Add ``average_value``: at 10 places, at the float precision for floats, and 0 without numbers."""
 
@@ -84,7 +117,7 @@ def with_average(totals: DataFrame, columns: Columns) -> DataFrame:
             return f"CAST(round(CAST(mean AS {METRIC}), {places}) AS {METRIC})"
         return f"CAST(CAST(mean AS decimal(38,{places})) AS {METRIC})"
 
-    exact = with_mean_digits(totals, "mean", "sum", "n_values", unit_scale(columns))
+    exact = with_mean_digits(totals, "mean", "sum", "n_values", columns)
     return exact.selectExpr("*", f"coalesce({_at_own_places(columns, rounded)}, 0) AS average_value")
 
 
@@ -92,7 +125,7 @@ def _at_own_places(columns: Columns, rounded: Callable[[int], str]) -> str:
     """``rounded`` to the precision of the current row's column if it holds floats, else to 10 places."""
 
     def places(column: ProfiledColumn) -> int:
-        return min(column.scale, METRIC_PLACES) if column.is_float else METRIC_PLACES
+        return max(-COUNTABLE_DIGITS - 1, min(column.places, METRIC_PLACES)) if column.is_float else METRIC_PLACES
 
     cases = [f"WHEN {number} THEN {rounded(number)}" for number in sorted(set(map(places, columns)))]
     return f"CASE {column_trait(columns, places)} {' '.join(cases)} END"

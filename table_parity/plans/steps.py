@@ -56,17 +56,17 @@ def normalize_float(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of shipments, on the row of every column."""
-    return metrics.counts_and_extremes(scan_table(spark, data_dir)).select("column_name", "total_tbl_row_count")
+    return metrics.row_counts(scan_table(spark, data_dir))
 
 
 def null_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls of every column. Neither NaN nor '' is one."""
-    return metrics.counts_and_extremes(scan_table(spark, data_dir)).select("column_name", "null_count")
+    return metrics.null_counts(scan_table(spark, data_dir)).select("column_name", "null_count")
 
 
 def null_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraction of the rows in which each column is null."""
-    return metrics.counts_and_extremes(scan_table(spark, data_dir)).select("column_name", "null_count_percent")
+    return metrics.null_counts(scan_table(spark, data_dir)).select("column_name", "null_count_percent")
 
 
 def number_min_max(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,8 @@ def test_columns_without_values_get_defaults(spark, rows):
 @pytest.mark.parametrize(
     "part",
     [
+        metrics.row_counts,
+        metrics.null_counts,
         metrics.counts_and_extremes,
         metrics.distinct_counts,
         metrics.means,
@@ -91,7 +93,7 @@ def test_cheaper_parts_agree_with_the_whole(spark, part, rows):
         assert row.items() - whole[name].items() <= {("n_values", row.get("n_values"))}
 
 
-@pytest.mark.parametrize("precision", [-1, 0, 3, 10])
+@pytest.mark.parametrize("precision", [-25, -1, 0, 3, 10, 20])
 def test_numbers_are_exact_at_the_ends_of_their_types(spark, precision):
     rows = hard_numbers(300 + precision)
     source = table(spark, HARD_NUMBERS, *rows)
@@ -100,6 +102,37 @@ def test_numbers_are_exact_at_the_ends_of_their_types(spark, precision):
         brute.assert_measured(measured[name], list(values), precision)
 
 
+TINY_AND_HUGE = {
+    "huge": [1e21, 3e21, 2.0, 9.999999999999999e27, 1e28, -INF, None],
+    "tiny": [1e-20, 2e-20, 3e-20, 2.5e-20, 9.5e-31, -9.9999e-13, 1e-300],
+    "just_half": [2.4999999999999e-11, 1e-24, 2.5e-11, 3e-10, 0.0, NAN, -0.0],
+    "under_half": [-3.5e-10, 1e-29, 1e27, -1e27, 0.0, 1e-200, -5e-11],
+    "middle": [-0.1234567890499999, -0.1234567890500001, -7.0, -8.0, 1.0, 2.0, None],
+}
+
+
+def assert_floats_are_exact(spark, precision: int) -> None:
+    source = table(spark, ", ".join(f"{name} double" for name in TINY_AND_HUGE), *zip(*TINY_AND_HUGE.values()))
+    for name, row in by(metrics.measure_columns(source, precision), "column_name").items():
+        brute.assert_measured(row, TINY_AND_HUGE[name], precision)
+
+
+@pytest.mark.parametrize("precision", [12, 18, 30, 1000])
+def test_floats_are_exact_at_any_precision(spark, precision):
+    assert_floats_are_exact(spark, precision)
+
+
+def test_median_search_is_exact_at_a_fine_precision(spark, as_if_huge):
+    assert_floats_are_exact(spark, 20)
+
+
+def test_a_fine_fingerprint_sees_the_last_place_and_agrees_with_decimals(spark):
+    rows = [(1e-20, 2e-20, Decimal("1e-20"), 1e-20), (-1.5, -1.5, Decimal("-1.5"), -1.5), (NAN, 0.0, Decimal(0), 4e-21)]
+    source = table(spark, "a double, b double, c decimal(38,25), d float", *rows)
+    a, b, c, d = (fingerprint for _, fingerprint in tuples(metrics.fingerprints(source, 20)))
+    assert a == c == d != b
+
+
 @pytest.mark.parametrize("slices", [1, 9])
 def test_median_search_is_exact_in_every_slice(spark, as_if_huge, slices):
     rows = [
