@@ -13,12 +13,17 @@ SALTS = 64
 # Each pass of the median search narrows the range that holds the middle by about this factor.
 MEDIAN_BINS = 4096
 
-# A join key with more rows than this is salted, with a salt for each such number of rows up to a maximum.
+# A join key that gives more rows than this is salted, so that each task makes about so many of them.
 HOT_KEY_ROWS = 50_000
-HOT_KEY_SALTS = 2048
 
-# So many of the hottest keys are salted. Any other has under a 256th of the rows, and is joined as it is.
-HOT_KEYS = 256
+# A sort can spread the copies of one row over so many tasks.
+SORT_TURNS = 2048
+
+# Rows are screened for keys that are too many to broadcast by a bitmap of so many 64-bit words.
+SCREEN_WORDS = 1 << 20
 
 # Before whole rows are shuffled, the tables are compared in so many key ranges, and equal ranges are set aside.
 SCREEN_RANGES = 50_000
+
+# Guesses at a table's keys are tried on so many of its rows, and only those that pass are checked on all.
+TRIAL_ROWS = 20_000

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from table_parity.functions.exact import METRIC, pct_variance
-from table_parity.functions.names import table_path
+from table_parity.functions.names import named, quoted, table_path
 from table_parity.functions.text import as_text
 from table_parity.operators.joins import join_skewed
-from table_parity.schemas import PROFILE, QA_DATABASE, TESTED_FIELDS
+from table_parity.schemas import COLUMN_KEY, PROFILE, QA_DATABASE, TESTED_FIELDS
 
 PASSED = " "
 
@@ -113,7 +113,7 @@ def pair_profiles(qa: DataFrame, prod: DataFrame, also_on: Sequence[str] = (), l
         rows.selectExpr("*", "upper(column_name) AS paired_name").alias(side)
         for side, rows in (("qa", active_columns(qa)), ("prod", prod))
     )
-    return qa.join(prod, keys, "left") if lazy else join_skewed(qa, prod, keys, "left", right_repeats=True)
+    return qa.join(prod, keys, "left") if lazy else join_skewed(qa, prod, keys, "left")
 
 
 def field_test(field: str) -> str:
@@ -143,13 +143,21 @@ def compare_distinct(profiles: DataFrame, is_qa: Column | None = None, also_on:
     """``compare_columns`` for jobs that only count its rows: each stands for ``copies`` equal ones.
 
     Racing profiler calls leave repeated rows, and every repeat pairs again. Counting them before
-    the join keeps a much repeated row from multiplying, or from landing in one task.
+    the join keeps a much repeated row from multiplying. Rows of one run, table and column are
+    copies, so only those fields are compared and only the others that a job uses are read.
     """
-    counted = profiles.groupBy(profiles.columns).agg(F.expr("count(*) AS copies"))
-    pairs = _pairs(counted, is_qa, also_on, lazy=True)
+    others = {name: f"any_value({quoted(name)})" for name in profiles.columns if name not in COLUMN_KEY}
+    pairs = _pairs(profiles.groupBy(*COLUMN_KEY).agg(*named(**others, copies="count(*)")), is_qa, also_on)
     return pairs.selectExpr(*_comparison(), "qa.copies * coalesce(prod.copies, 1) AS copies")
 
 
+def comparison_sql(qa: str, prod: str) -> str:
+    """``compare_columns`` as a query over two named relations, for a view."""
+    return f"""SELECT {", ".join(_comparison())}
+        FROM {qa} qa LEFT JOIN {prod} prod ON qa.run_id = prod.run_id AND upper(qa.column_name) = upper(prod.column_name)
+        WHERE qa.is_active = 'YES'"""
+
+
 def check_pairs(profiles: DataFrame, *checks: str, is_qa: Column | None = None) -> DataFrame:
     """The run, table paths and column name of each pair, with some tests or variances of it.
 

@@ -3,7 +3,8 @@
 * ``join_lookup`` is for a narrow side of known size, which is broadcast if it is small.
 * ``join_back`` is for rows without repeats, whose hot keys adaptive execution can split by itself.
 * ``join_skewed`` is for rows that may repeat. Copies compress so well that Spark, which goes by
-  shuffled bytes, does not see their skew. So their keys are counted first.
+  shuffled bytes, does not see their skew, nor that of a key with many pairs. So keys are counted first.
+* ``join_screened`` is for wide rows of which few have a partner. The others stay out of the shuffle.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from table_parity import limits
 from table_parity.functions.names import named, quoted
-from table_parity.runtime import concurrently
+from table_parity.runtime import checkpointed
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,17 +31,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner"
+) -> DataFrame:
     """Join many ``rows`` to a narrow ``lookup`` table whose size, ``lookup_rows``, has been counted.
 
     A small lookup is broadcast. A larger one is copied under a number of salts, and the rows take
     a salt from their partition, so that a hot key is shared out over as many tasks.
     """
     if lookup_rows <= limits.BROADCAST_ROWS:
-        return join_null_safe(rows, F.broadcast(lookup), keys)
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
     salted = rows.selectExpr("*", f"spark_partition_id() % {limits.SALTS} AS salt")
     copied = lookup.selectExpr("*", _every_salt(limits.SALTS, "salt"))
-    return join_null_safe(salted, copied, [*keys, "salt"]).drop("salt")
+    return join_null_safe(salted, copied, [*keys, "salt"], how).drop("salt")
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,46 +56,64 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str
     return join_null_safe(rows, per_key, keys, how)
 
 
-def join_skewed(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", right_repeats: bool = False
-) -> DataFrame:
-    """An inner or left join on ``keys`` in which the rows of each hot key are shared out over several tasks.
+def join_screened(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of ``rows`` to a narrow, checkpointed ``lookup`` that shuffles hardly any row without a partner.
+
+    The lookup is counted, and broadcast if it is small. Otherwise a bitmap of its keys, whose size is fixed, is
+    broadcast in its place and screens the rows before they are joined.
+    """
+    if lookup.count() <= limits.BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(lookup), keys)
+    hashed = f"xxhash64({', '.join(map(quoted, keys))})"
+    word, bit = f"pmod({hashed} >> 6, {limits.SCREEN_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = lookup.groupBy(*named(screen_word=word)).agg(*named(screen_bits=f"bit_or({bit})"))
+    screened = rows.join(F.broadcast(bitmap), F.expr(f"screen_word = {word} AND screen_bits & {bit} <> 0"), "semi")
+    return join_null_safe(screened, lookup, keys)
+
+
+def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on ``keys`` in which no task makes many more than ``HOT_KEY_ROWS`` rows of one key.
 
-    The keys of ``left`` are counted now, and with ``right_repeats`` those of ``right`` too. A side's
-    rows of a hot key take their salts in turn, and the other side's are copied to every salt.
+    The keys of both sides are counted now, in one job. The pairs of a hot key form a grid of tasks: each side's rows
+    take the lines of their own direction in turn, and are copied along them.
     """
-    if right_repeats:
-        sides = (left, right.dropna(subset=list(keys)))
-        hot_left, hot_right = concurrently(left.sparkSession, lambda side: _salts_by_key(side, keys), sides)
-    else:
-        hot_left, hot_right = _salts_by_key(left, keys), None
-    salts = []
-    if hot_left:
-        salts.append("left_salt")
-        left = _with_turn(left, hot_left, "left_salt")
-        right = right.selectExpr("*", _every_salt(hot_left, "left_salt"))
-    if not hot_right:
-        return left.join(right, [*keys, *salts], how).drop(*salts)
-    salts.append("right_salt")
-    left = left.selectExpr("*", _every_salt(hot_right, "right_salt"), f"{hot_right} > 1 AS is_copied")
-    right = _with_turn(right, hot_right, "right_salt").selectExpr("*", "true AS is_matched")
+    hashed = f"xxhash64({', '.join(keys)})"
+    grids = _grids(left.selectExpr(f"{hashed} AS hot_key"), right.dropna(subset=list(keys)).selectExpr(hashed))
+    n_hot = grids.count()
+    if not n_hot:
+        return left.join(right, list(keys), how)
+    grids = checkpointed(grids)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = join_lookup(rows.selectExpr("*", f"{hashed} AS hot_key"), grids, ["hot_key"], n_hot, "left")
+        rows = _with_turn(rows, f"coalesce({own}_salts, 1)", f"{own}_salt")
+        rows = rows.selectExpr("*", _every_salt(f"coalesce({other}_salts, 1)", f"{other}_salt"))
+        rows = rows.withColumn(f"{own}_is_copied", F.expr(f"coalesce({other}_salts > 1, false)")).drop(*grids.columns)
+        # With their number stated, Spark does not merge partitions again that read little but make many rows.
+        return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *salted_keys)
+
+    salted_keys = [*keys, "left_salt", "right_salt"]
+    joined = dealt(left, "left", "right").join(dealt(right, "right", "left"), salted_keys, how)
     # A copied row is sure to have partners, so a copy that finds none under its salt is no unmatched row.
-    joined = left.join(right, [*keys, *salts], how).where("is_matched OR NOT is_copied")
-    return joined.drop(*salts, "is_copied", "is_matched")
+    joined = joined.where("right_is_copied IS NOT NULL OR NOT left_is_copied")
+    return joined.drop("left_salt", "right_salt", "left_is_copied", "right_is_copied")
 
 
 def ordered_by(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` sorted by ``keys``. Even copies of one row are told apart, so that many can span tasks."""
-    return _with_turn(rows, limits.HOT_KEY_SALTS, "turn").orderBy(*keys, "turn").drop("turn")
-
-
-def _salts_by_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """The expression for the number of tasks that the current row's key needs; None if that is always 1."""
-    key = f"xxhash64({', '.join(keys)})"
-    hot = rows.groupBy(*named(key=key)).count().where(f"count > {limits.HOT_KEY_ROWS}")
-    hottest = hot.orderBy(F.desc("count")).take(limits.HOT_KEYS)
-    entries = [f"{hashed}L, {min(math.ceil(n / limits.HOT_KEY_ROWS), limits.HOT_KEY_SALTS)}" for hashed, n in hottest]
-    return f"coalesce(map({', '.join(entries)})[{key}], 1)" if entries else None
+    return _with_turn(rows, limits.SORT_TURNS, "turn").orderBy(*keys, "turn").drop("turn")
+
+
+def _grids(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For each ``hot_key``, into how many parts to cut either side. The parts are as square as the sides allow."""
+    most = limits.HOT_KEY_ROWS
+    sides = left.selectExpr("*", "true AS is_left").union(right.selectExpr("*", "false"))
+    sizes = sides.groupBy("hot_key").agg(*named(l="count_if(is_left)", r="double(greatest(count_if(NOT is_left), 1))"))
+    return sizes.where(f"l * r > {most}").selectExpr(
+        "hot_key",
+        f"ceil(r / greatest({math.sqrt(most)}D, {most} / l)) AS right_salts",
+        f"ceil(l * r / right_salts / {most}) AS left_salts",
+    )
 
 
 def _with_turn(rows: DataFrame, turns: int | str, name: str) -> DataFrame:

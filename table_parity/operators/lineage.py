@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 
 from table_parity.functions.names import named, table_path
 from table_parity.operators.compare import prod_profiles, qa_profiles
-from table_parity.operators.joins import join_back
+from table_parity.operators.joins import join_back, join_skewed
 from table_parity.runtime import checkpointed
 
 # Two columns hold the same data when they agree in these fields.
@@ -20,10 +20,9 @@ def renamed_column_matches(profiles: DataFrame, is_qa: Column | None = None) ->
     key = ["run_id", *SIGNATURE]
     candidates = _unpartnered(prod, qa, "prod")
     counted = join_back(candidates, candidates.groupBy(key).agg(*named(n_candidates="count(*)")), key)
-    return (
-        _unpartnered(qa, prod, "qa")
-        .join(counted, key)
-        .select("run_id", "qa_table_path", "qa_column_name", "prod_table_path", "prod_column_name", "n_candidates")
+    matches = join_skewed(checkpointed(_unpartnered(qa, prod, "qa")), checkpointed(counted), key)
+    return matches.select(
+        "run_id", "qa_table_path", "qa_column_name", "prod_table_path", "prod_column_name", "n_candidates"
     )
 
 

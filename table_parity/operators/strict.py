@@ -8,21 +8,24 @@ from pyspark.sql import Column, DataFrame
 
 from table_parity.functions.names import named, table_path
 from table_parity.operators.compare import prod_profiles, qa_profiles
+from table_parity.operators.joins import join_skewed
 from table_parity.operators.summary import percent_passed
+from table_parity.runtime import checkpointed
 from table_parity.schemas import TESTED_FIELDS
 
 TABLE_PAIR = ("run_id", "qa_table_path", "prod_table_path")
 
 
-def compare_columns_strict(profiles: DataFrame, is_qa: Column | None = None) -> DataFrame:
+def compare_columns_strict(profiles: DataFrame, is_qa: Column | None = None, pair_by: str = "table_name") -> DataFrame:
     """One row per table pair and column of either side, with the names of the fields that differ.
 
-    Null equals only null, and the side that lacks a column is null in every field.
+    Null equals only null, and the side that lacks a column is null in every field. Tables are
+    paired by the field ``pair_by``; one without such a partner is paired with all of its run.
     """
-    return _compared(profiles, is_qa).drop("qa_row_count")
+    return _compared(profiles, is_qa, pair_by).drop("qa_row_count")
 
 
-def summarize_tables_strict(profiles: DataFrame, is_qa: Column | None = None) -> DataFrame:
+def summarize_tables_strict(profiles: DataFrame, is_qa: Column | None = None, pair_by: str = "table_name") -> DataFrame:
     """One row per table pair, scored out of all 14 tests. A column on one side only lowers the score."""
     failed, checked = "sum(num_measures_failed)", f"count(*) * {len(TESTED_FIELDS)}"
     totals = named(
@@ -34,12 +37,12 @@ def summarize_tables_strict(profiles: DataFrame, is_qa: Column | None = None) ->
         num_measures_failed=failed,
         percent_passed=percent_passed(failed, checked, copies="1"),
     )
-    return _compared(profiles, is_qa).groupBy(*TABLE_PAIR).agg(*totals)
+    return _compared(profiles, is_qa, pair_by).groupBy(*TABLE_PAIR).agg(*totals)
 
 
-def _compared(profiles: DataFrame, is_qa: Column | None) -> DataFrame:
-    qa, prod = _side(qa_profiles(profiles, is_qa), "qa"), _side(prod_profiles(profiles, is_qa), "prod")
-    pairs = _table_pairs(qa, prod)
+def _compared(profiles: DataFrame, is_qa: Column | None, pair_by: str) -> DataFrame:
+    qa, prod = _side(qa_profiles(profiles, is_qa), "qa", pair_by), _side(prod_profiles(profiles, is_qa), "prod", pair_by)
+    pairs = checkpointed(_table_pairs(qa, prod))
     qa_columns = qa.drop("table_name").distinct().join(pairs, ["run_id", "qa_table_path"])
     prod_columns = prod.drop("table_name").distinct().join(pairs, ["run_id", "prod_table_path"])
     matched = qa_columns.join(prod_columns, [*TABLE_PAIR, "name"], "full").where("qa IS NULL OR qa.is_active = 'YES'")
@@ -55,10 +58,10 @@ def _compared(profiles: DataFrame, is_qa: Column | None) -> DataFrame:
     )
 
 
-def _side(profiles: DataFrame, side: str) -> DataFrame:
+def _side(profiles: DataFrame, side: str, pair_by: str) -> DataFrame:
     return profiles.selectExpr(
         "run_id",
-        "table_name",
+        f"{pair_by} AS table_name",
         f"{table_path()} AS {side}_table_path",
         "upper(column_name) AS name",
         f"struct(column_name, is_active, {', '.join(TESTED_FIELDS)}) AS {side}",
@@ -71,8 +74,7 @@ def _table_pairs(qa: DataFrame, prod: DataFrame) -> DataFrame:
     prod_tables = prod.select("run_id", "table_name", "prod_table_path").distinct()
     namesakes = qa_tables.join(prod_tables, ["run_id", "table_name"], "left")
     others = prod_tables.selectExpr("run_id", "true AS takes_any", "prod_table_path AS other_path")
-    return (
-        namesakes.selectExpr("*", "prod_table_path IS NULL AS takes_any")
-        .join(others, ["run_id", "takes_any"], "left")
-        .selectExpr("run_id", "qa_table_path", "coalesce(prod_table_path, other_path) AS prod_table_path")
+    marked = namesakes.selectExpr("*", "prod_table_path IS NULL AS takes_any")
+    return join_skewed(marked, others, ["run_id", "takes_any"], "left").selectExpr(
+        "run_id", "qa_table_path", "coalesce(prod_table_path, other_path) AS prod_table_path"
     )

@@ -52,6 +52,12 @@ def summarize_tables(comparison: DataFrame, fields: Mapping[str, str] = SUMMARY_
     return counted.groupBy(*SUMMARY_KEYS).agg(*named(**fields))
 
 
+def summary_sql(comparison: str) -> str:
+    """``summarize_tables`` as a query over a named relation, in run order, for a view."""
+    keys, fields = ", ".join(SUMMARY_KEYS), ", ".join(f"{total} AS {name}" for name, total in SUMMARY_FIELDS.items())
+    return f"SELECT {keys}, {fields} FROM (SELECT *, 1L AS copies FROM {comparison}) GROUP BY {keys} ORDER BY run_id"
+
+
 def score_profiles(profiles: DataFrame, is_qa: Column | None = None, also_on: Sequence[str] = ()) -> DataFrame:
     """The scorecard of stored profiles: compare them, and summarize the comparison."""
     return summarize_tables(compare_distinct(profiles, is_qa, also_on))

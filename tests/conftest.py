@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -45,6 +47,8 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(limits, "BROADCAST_ROWS", 20)
     monkeypatch.setattr(limits, "SALTS", 4)
     monkeypatch.setattr(limits, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(limits, "SCREEN_WORDS", 64)
+    monkeypatch.setattr(limits, "TRIAL_ROWS", 3)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)

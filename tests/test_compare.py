@@ -88,7 +88,7 @@ def failed_tests(comparison) -> dict[str, set[str]]:
     return failures
 
 
-@pytest.mark.parametrize("run_id, change", enumerate(CHANGES))
+@pytest.mark.parametrize("run_id, change", list(enumerate(CHANGES)))
 def test_a_change_fails_exactly_its_tests(changed_profiles, run_id, change):
     _, failures, scores = CHANGES[change]
     comparison = reports.of_run(compare.compare_columns(changed_profiles), run_id)
