@@ -4,12 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from table_parity.functions.names import named, quoted
 from table_parity.functions.text import as_one_line
 from table_parity.operators.cells import Sheet, column_name
+from table_parity.operators.codes import CODE
 from table_parity.operators.columns import ProfiledColumn
+from table_parity.operators.joins import join_screened, union_all
 from table_parity.operators.pairs import row_hash, side_counts
+from table_parity.runtime import checkpointed
 
 
 def unmatched_rows(pair: Sheet) -> DataFrame:
@@ -52,35 +56,51 @@ def latest_rows(pair: Sheet, key: str, version: str, payload: Sequence[str]) ->
 def cell_differences(pair: Sheet, key: str, version: str) -> DataFrame:
     """Match the ``latest_rows`` by ``key``: one row per differing cell, or per key that cannot be matched.
 
-    Given only the ``differing_part`` of a pair, this shuffles far less, but it then misses keys that
-    are ambiguous in the same way on both sides.
+    Keys are judged by the versions and hashes of their rows, and cells are fetched only for those that
+    changed. Where rows that count as one differ in an unrounded float, the greatest is shown.
     """
 
     def difference(column: ProfiledColumn) -> str:
-        qa, prod = f"qa.{column.field}", f"prod.{column.field}"
+        qa, prod = f"qa_{column.field}", f"prod_{column.field}"
         shown = f"struct({column.id}, {as_one_line(qa, column.dtype)}, {as_one_line(prod, column.dtype)})"
         return f"IF({qa} <=> {prod} OR {column.normalize(qa)} = {column.normalize(prod)}, NULL, {shown})"
 
-    cells = f"IF(issue = 'changed', array_compact(array({', '.join(map(difference, pair.columns))})), NULL)"
-    return (
-        latest_rows(pair, key, version, [column.field for column in pair.columns])
-        .where("issue IS NOT NULL")
-        .selectExpr("key", "issue", f"inline_outer({cells}) AS (column_id, qa_value, prod_value)")
-        .select(F.expr(f"key AS {quoted(key)}"), column_name(pair.columns), "issue", "qa_value", "prod_value")
+    issues = latest_rows(pair, key, version, []).where("issue IS NOT NULL")
+    issues = checkpointed(issues.selectExpr("key", "issue", "qa.version AS qa_version", "prod.version AS prod_version"))
+    keyed = pair.with_keys(key=pair.column(key).normalized).rows
+    latest = join_screened(keyed, issues.where("issue = 'changed'"), ["key"])
+    latest = latest.where(f"{pair.column(version).field} <=> IF(is_qa, qa_version, prod_version)")
+    cells = {
+        f"{side}_{column.field}": f"max({column.field}) FILTER (WHERE {is_own})"
+        for side, is_own in (("qa", "is_qa"), ("prod", "NOT is_qa"))
+        for column in pair.columns
+    }
+    differing = f"inline_outer(array_compact(array({', '.join(map(difference, pair.columns))})))"
+    changed = latest.groupBy("key", "issue").agg(*named(**cells))
+    changed = changed.selectExpr("key", "issue", f"{differing} AS (column_id, qa_value, prod_value)")
+    return union_all([changed, issues.where("issue <> 'changed'")]).select(
+        F.expr(f"key AS {quoted(key)}"), column_name(pair.columns), "issue", "qa_value", "prod_value"
     )
 
 
 def value_frequency_diff(pair: Sheet, top: int = 20) -> DataFrame:
-    """Per column, the ``top`` values whose frequencies differ most. Ties go to null, then to lower values."""
-    slots = list(pair.slots)
+    """Per column, the ``top`` values whose frequencies differ most. Ties go to null, then to lower values.
+
+    Texts are counted by their digests, and fetched only where the counts are unequal.
+    """
+    pair, slots = _normalized(pair), list(pair.slots)
+    texts = pair.only(lambda column: column.dtype == StringType())
+    others = pair.only(lambda column: column.dtype != StringType())
+    parts = [_unequal_counts(others.cells(), list(others.slots))] if others.columns else []
+    if texts.columns:
+        (text,) = texts.slots
+        cells = texts.cells().selectExpr("*", f"xxhash64(octet_length({text}), {text}) AS high", f"xxhash64({text}) AS low")
+        unequal = checkpointed(_unequal_counts(cells, CODE))
+        parts.append(join_screened(cells, unequal, ["column_id", *CODE]).drop("is_qa", *CODE).distinct())
     order = f"PARTITION BY column_id ORDER BY abs(qa_count - prod_count) DESC, {', '.join(slots)}"
     # Spark keeps only each task's best ``top`` rows per column before it shuffles for this window.
     return (
-        _normalized(pair)
-        .cells()
-        .groupBy("column_id", *slots)
-        .agg(*side_counts("count"))
-        .where("qa_count <> prod_count")
+        union_all(parts)
         .selectExpr("*", f"row_number() OVER ({order}) AS place")
         .where(F.col("place") <= top)
         .select(
@@ -92,6 +112,10 @@ def value_frequency_diff(pair: Sheet, top: int = 20) -> DataFrame:
     )
 
 
+def _unequal_counts(cells: DataFrame, value: Sequence[str]) -> DataFrame:
+    return cells.groupBy("column_id", *value).agg(*side_counts("count")).where("qa_count <> prod_count")
+
+
 def _normalized(pair: Sheet) -> Sheet:
     fields = [f"{column.normalized} AS {column.field}" for column in pair.columns]
     return Sheet(pair.rows.selectExpr(*pair.keys, *fields), pair.columns, pair.keys)

@@ -2,15 +2,18 @@
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from table_parity import limits
 from table_parity.functions.names import named
 from table_parity.operators.cells import Sheet
 from table_parity.runtime import local_frame
 from table_parity.schemas import COUNT, TEXT, schema_of
 
-MAX_CANDIDATES = 16
 GUESSES_PER_PASS = 16
+WITNESSES_PER_GUESS = 16
 
 # A set of candidate columns, by their positions.
 ColumnSet = frozenset[int]
@@ -20,47 +23,69 @@ def minimal_unique_keys(table: DataFrame, candidates: Iterable[str]) -> DataFram
     """Every set of ``candidates`` that tells the table's different rows apart, while no part of it does.
 
     Rows count as different when they differ in a candidate, and null equals null. Trying every set
-    would take a shuffle each. Instead each failed guess yields sets of columns in which different
-    rows agree, and a key has to reach outside every one of those. The least sets that do are the
-    next guesses, which are checked on the whole table until all of them hold.
+    would take a shuffle each. Instead two different rows that agree in a guess refute it, and a key
+    has to reach outside the columns in which they agree. The least sets that do are the next guesses.
+
+    Most guesses are refuted by a few rows at hand. The others are checked on the whole table, which
+    either proves them or adds rows that refute them. So the rows at hand affect only the speed.
     """
     sheet = Sheet.of(table, names=candidates)
-    if len(sheet.columns) > MAX_CANDIDATES:
-        raise ValueError(f"The number of keys can grow exponentially: give at most {MAX_CANDIDATES} candidates")
     everything = frozenset(range(len(sheet.columns)))
     guesses, proven = {frozenset([position]) for position in everything}, set()
-    while open_guesses := sorted(guesses - proven, key=sorted)[:GUESSES_PER_PASS]:
-        agreements = _agreements(sheet, open_guesses)
-        proven |= {guess for guess in open_guesses if not any(guess <= agreeing for agreeing in agreements)}
-        for agreeing in agreements:
-            guesses = _reaching_outside(guesses, everything - agreeing)
+    at_hand = _cell_hashes(sheet, sheet.rows.limit(limits.TRIAL_ROWS))
+    while True:
+        standing = set(proven)
+        while untried := guesses - standing:
+            guess = min(untried, key=sorted)
+            standing.add(guess)
+            for agreeing in _agreements(at_hand, guess):
+                guesses = _reaching_outside(guesses, everything - agreeing)
+        if not (survivors := sorted(guesses - proven, key=sorted)[:GUESSES_PER_PASS]):
+            break
+        refuted, at_hand = _witnesses(sheet, survivors)
+        proven |= set(survivors) - refuted
     keys = sorted((len(key), sorted(key)) for key in guesses)
     rows = [(",".join(sheet.columns[position].name for position in key), size) for size, key in keys]
     return local_frame(table.sparkSession, rows, schema_of(key_columns=TEXT, n_columns=COUNT))
 
 
-def _agreements(sheet: Sheet, guesses: Sequence[ColumnSet]) -> set[ColumnSet]:
-    """For the groups of different rows that share the values of a guess, the columns in which they agree.
+def _digest(sheet: Sheet, positions: Iterable[int], seed: int = 0) -> str:
+    fields = [sheet.columns[position].field for position in sorted(positions)]
+    return f"xxhash64({seed}, {', '.join(f'{field}, {field} IS NULL' for field in fields)})"
 
-    Only these sets come back from the cluster, and there are fewer than 2**MAX_CANDIDATES of them.
-    """
-    bits = {column.field: 1 << position for position, column in enumerate(sheet.columns)}
-    masks = ", ".join(str(sum(1 << position for position in guess)) for guess in guesses)
-    # A guess's own columns are grouped by. A hash is enough to tell whether another varies in a group.
-    grouped = [f"IF((guess & {bit}) > 0, {field}, NULL) AS {field}" for field, bit in bits.items()]
-    hashed = [f"IF((guess & {bit}) > 0, 0L, xxhash64({field})) AS {field}_hash" for field, bit in bits.items()]
-    agreeing = " + ".join(f"IF(min({field}_hash) = max({field}_hash), {bit}, 0)" for field, bit in bits.items())
-    found = (
-        sheet.rows.selectExpr("*", f"explode(array({masks})) AS guess")
-        .selectExpr("guess", *hashed, *grouped)
-        .groupBy("guess", *bits)
-        .agg(*named(agreeing=agreeing))
-        .where(f"agreeing < {sum(bits.values())}")
-        .select("agreeing")
-        .distinct()
+
+def _cell_hashes(sheet: Sheet, rows: DataFrame) -> np.ndarray:
+    """A bounded number of ``rows``, each once, as a hash per candidate."""
+    hashes = rows.selectExpr(*[f"{_digest(sheet, [n])} AS h{n}" for n in range(len(sheet.columns))]).toArrow()
+    return np.unique(np.column_stack([column.to_numpy() for column in hashes.columns]), axis=0)
+
+
+def _agreements(rows: np.ndarray, guess: ColumnSet) -> list[ColumnSet]:
+    """For pairs of ``rows`` that share the values of ``guess``, the columns in which they agree, most first."""
+    positions = sorted(guess)
+    rows = rows[np.lexsort(rows[:, positions].T)]
+    equal = rows[1:] == rows[:-1]
+    patterns = np.unique(equal[equal[:, positions].all(axis=1)], axis=0)
+    return sorted((frozenset(np.flatnonzero(pattern).tolist()) for pattern in patterns), key=len, reverse=True)
+
+
+def _witnesses(sheet: Sheet, guesses: Sequence[ColumnSet]) -> tuple[set[ColumnSet], np.ndarray]:
+    """Those ``guesses`` that fail on the whole table, and a few pairs of rows that show it. Only digests are shuffled."""
+    whole_row = _digest(sheet, range(len(sheet.columns)))
+    digests = ", ".join(f"{n}, {_digest(sheet, guess)}, {_digest(sheet, guess, 1)}" for n, guess in enumerate(guesses))
+    pairs = (
+        sheet.rows.selectExpr("*", f"{whole_row} AS hashed")
+        .selectExpr("hashed", f"stack({len(guesses)}, {digests}) AS (guess, high, low)")
+        .groupBy("guess", "high", "low")
+        .agg(*named(one="min(hashed)", other="max(hashed)"))
+        .where("one <> other")
+        .groupBy("guess", F.pmod("low", F.lit(WITNESSES_PER_GUESS)))
+        .agg(*named(pair="min(array(one, other))"))
         .collect()
     )
-    return {frozenset(position for position in range(len(bits)) if mask >> position & 1) for (mask,) in found}
+    wanted = ", ".join(f"{hashed}L" for row in pairs for hashed in row.pair)
+    shown = sheet.rows.where(f"{whole_row} IN ({wanted})" if pairs else "false").distinct()
+    return {guesses[row.guess] for row in pairs}, _cell_hashes(sheet, shown)
 
 
 def _reaching_outside(guesses: set[ColumnSet], outside: ColumnSet) -> set[ColumnSet]:

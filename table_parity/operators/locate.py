@@ -11,8 +11,9 @@ from table_parity import limits
 from table_parity.functions.names import named, names_where, quoted
 from table_parity.operators.cells import Sheet, column_name
 from table_parity.operators.codes import CODE, coded_cells
-from table_parity.operators.joins import join_null_safe
+from table_parity.operators.joins import join_null_safe, join_screened
 from table_parity.operators.pairs import cell_hash, differs, hashed_rows, row_hash, side_counts
+from table_parity.runtime import checkpointed
 
 
 def compare_slices(pair: Sheet, by: str) -> DataFrame:
@@ -72,23 +73,30 @@ def whole_row_check(pair: Sheet, by: str) -> DataFrame:
 def mismatch_ranges(pair: Sheet, key: str, narrowest: int = 16, fan_out: int = 16, levels: int = 5) -> DataFrame:
     """The ranges of the integer ``key`` in which the sides differ, at widths that grow by ``fan_out``.
 
-    A range starts at a multiple of its width, and differs exactly when one of its parts does. So
-    the tables are read once, not once per width, and wider ranges are judged from the narrowest.
+    A range starts at a multiple of its width, and differs exactly when one of its parts does. A first
+    pass judges the wider half of the widths. The second looks only into the ranges that differ there.
     """
-    widths = ", ".join(f"{narrowest * fan_out**level}L" for level in range(levels))
-    field = pair.column(key).field
-    rows = pair.rows.selectExpr(
-        "is_qa", f"{field} - pmod({field}, {narrowest}) AS start", f"{row_hash(pair.columns)} AS hashed"
-    )
-    return (
-        rows.groupBy("start")
-        .agg(*side_counts("rows"), *named(differs=differs("hashed")))
-        .selectExpr("*", f"explode(array({widths})) AS range_width")
-        .groupBy("range_width", *named(range_start="start - pmod(start, range_width)"))
-        .agg(*named(qa_rows="sum(qa_rows)", prod_rows="sum(prod_rows)", differs="bool_or(differs)"))
-        .where("differs")
-        .drop("differs")
-    )
+    widths, field = [narrowest * fan_out**level for level in range(levels)], pair.column(key).field
+    fine, coarse = widths[: levels // 2], widths[levels // 2 :]
+
+    def differing(rows: DataFrame, widths: list[int]) -> DataFrame:
+        return (
+            rows.selectExpr("is_qa", f"{field} - pmod({field}, {widths[0]}) AS start", f"{row_hash(pair.columns)} AS h")
+            .groupBy("start")
+            .agg(*side_counts("rows"), *named(differs=differs("h")))
+            .selectExpr("*", f"explode(array({', '.join(f'{width}L' for width in widths)})) AS range_width")
+            .groupBy("range_width", *named(range_start="start - pmod(start, range_width)"))
+            .agg(*named(qa_rows="sum(qa_rows)", prod_rows="sum(prod_rows)", differs="bool_or(differs)"))
+            .where("differs")
+            .drop("differs")
+        )
+
+    wide = checkpointed(differing(pair.rows, coarse))
+    if not fine:
+        return wide
+    rows = pair.rows.selectExpr("*", f"{field} - pmod({field}, {coarse[0]}) AS range_start")
+    inside = join_screened(rows, wide.where(f"range_width = {coarse[0]}").select("range_start"), ["range_start"])
+    return wide.union(differing(inside, fine))
 
 
 def differing_part(pair: Sheet, key: str) -> Sheet:

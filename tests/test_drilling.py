@@ -162,3 +162,17 @@ def test_minimal_keys_are_those_that_trying_every_set_finds(spark, n_rows):
     minimal = [key for key in unique if not any(other < key for other in unique)]
     found = minimal_unique_keys(table(spark, "a int, b int, c int, d int, e int, f int", *rows), "fedcba")
     assert tuples(found) == sorted((",".join("abcdef"[i] for i in sorted(key)), len(key)) for key in minimal)
+
+
+def test_the_greatest_float_of_rows_that_count_once_is_shown(spark):
+    qa = [(1, 1, 1.0001, 2.0002), (1, 1, 1.0002, 2.0001), (1, 0, 9.0, 9.0), (2, 1, NAN, 5.0), (2, 1, 0.0, 5.0)]
+    both = pair(spark, "id int, version int, x double, y double", qa, [(1, 1, 5.0, 5.0), (2, 1, 5.0, 5.0)])
+    shown = differences.cell_differences(both, "id", "version").select("id", "column_name", "qa_value")
+    assert tuples(shown) == [(1, "x", "1.0002"), (1, "y", "2.0002"), (2, "x", "NaN")]
+
+
+def test_keys_are_found_among_many_candidates_from_hardly_any_trial_rows(spark, as_if_huge):
+    filler = [f"id % 2 AS same{number}" for number in range(67)]
+    source = spark.range(600).selectExpr("id % 30 AS a", "id div 30 AS b", *filler, "least(id, 598) AS nearly")
+    found = {names for names, _ in tuples(minimal_unique_keys(source, source.columns))}
+    assert found == {"a,b", "a,nearly", *(f"same{number},nearly" for number in range(67))}

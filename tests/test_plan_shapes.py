@@ -6,17 +6,20 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from table_parity import limits, runtime
-from table_parity.operators import metrics
+from table_parity.operators import compare, differences, locate, metrics
 from table_parity.operators.cells import Sheet
 from table_parity.operators.codes import coded_cells
-from table_parity.operators.joins import join_back, join_lookup, join_skewed, ordered_by
+from table_parity.operators.joins import join_back, join_lookup, join_screened, join_skewed, ordered_by
+from table_parity.operators.pairs import pair_sheet
 from table_parity.operators.profile import filter_rows
 from table_parity.operators.series import with_preceding
 from table_parity.operators.totals import count_values
 from table_parity.plans import drilling, freight, scoring, steps, upkeep
-from tests.samples import tuples
+from table_parity.schemas import COLUMN_KEY
+from tests.samples import profiles, stored, tuples
 
 # The JVM does not compile a method with more bytes of code than this, and runs it many times slower.
 JIT_LIMIT = 8000
@@ -35,7 +38,7 @@ def columns_read(frame: DataFrame) -> list[str]:
 
 def largest_task(frame: DataFrame) -> int:
     """The number of rows that the fullest task of ``frame`` produces."""
-    return max(Counter(frame.selectExpr("spark_partition_id()").collect()).values())
+    return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
 @pytest.fixture
@@ -66,6 +69,48 @@ def test_a_single_test_reads_only_its_own_field(spark, data_dir):
     assert read == {"run_id", "table_database", "table_schema", "table_name", "column_name", "is_active", "null_count"}
 
 
+def test_counts_and_context_read_only_what_they_show(spark, data_dir):
+    assert columns_read(steps.row_count(spark, data_dir)) == []
+    assert "min(" not in plan(steps.null_count(spark, data_dir))
+    keys, context = {*COLUMN_KEY, "is_active", "job_name"}, {"total_tbl_row_count", "float_precision", "table_filter"}
+    assert set(columns_read(steps.summary_profile_lag(spark, data_dir))) == keys | {"update_ts"}
+    assert set(columns_read(steps.summary_prod_context(spark, data_dir))) == keys | context
+
+
+def test_equal_tables_shuffle_no_text_and_no_narrow_range(spark, data_dir, monkeypatch):
+    shipments = freight.read_table(spark, data_dir, "prod_shipments")
+    pair, frames = pair_sheet(shipments, shipments), []
+    for module in (differences, locate):
+        monkeypatch.setattr(module, "checkpointed", lambda frame: frames.append(frame) or runtime.checkpointed(frame))
+    results = [
+        differences.cell_differences(pair, "shipment_id", "loaded_at").where("issue = 'changed'"),
+        differences.value_frequency_diff(pair),
+        locate.mismatch_ranges(pair, "shipment_id"),
+    ]
+    assert [result.collect() for result in results] == [[]] * 3
+    for frame in frames:
+        shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plan(frame)))
+        assert shuffled and not re.search(rf"as_string|\b{pair.column('note').field}#", shuffled)
+    assert ", 4096)" in plan(frames[-1]) and ", 16)" not in plan(frames[-1])
+
+
+def test_the_pairs_of_one_column_name_are_shared_out(spark):
+    session = spark.newSession()
+    for name, value in (("autoBroadcastJoinThreshold", "-1"), ("adaptive.advisoryPartitionSizeInBytes", "1g")):
+        session.conf.set(f"spark.sql.{name}", value)
+    sides = profiles(session, stored(), stored(path="PROD_DB.S.T"))
+    store = sides.withColumn("table_name", F.explode(F.expr("transform(sequence(1, 3000), n -> string(n))")))
+    for comparison in (compare.compare_columns(store), compare.compare_distinct(store)):
+        tasks = [row["count"] for row in comparison.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 3000**2 and max(tasks) < 0.3 * 3000**2
+
+
+def test_a_screened_join_loses_no_row_when_its_keys_are_too_many_to_broadcast(spark, as_if_huge):
+    rows = spark.range(5000).selectExpr("nullif(id, 7) AS key")
+    lookup = rows.where("key IS NULL OR key % 50 = 0")
+    assert tuples(join_screened(rows, lookup, ["key"])) == tuples(lookup)
+
+
 @pytest.mark.parametrize("report", [scoring.report_summary, scoring.report_run_info, scoring.report_failed_measures])
 def test_the_run_of_a_report_reaches_the_scans_of_both_sides(spark, data_dir, report):
     assert plan(report(spark, data_dir, 77)).count("EqualTo(run_id,77)") == 2
@@ -106,7 +151,7 @@ def test_hot_keys_of_either_side_are_shared_out_and_joined_in_full(spark, as_if_
         )
 
     left, right = side("a", hot=1), side("b", hot=2)
-    salted, plain = join_skewed(left, right, ["key"], how, right_repeats=True), left.join(right, "key", how)
+    salted, plain = join_skewed(left, right, ["key"], how), left.join(right, "key", how)
     assert tuples(salted) == tuples(plain)
     assert largest_task(salted) < 0.3 * plain.count() < left.where("key = 1").count() <= largest_task(plain)
 
