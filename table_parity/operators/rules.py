@@ -1,42 +1,44 @@
 """Learning short rules that say which rows differ between two tables.
 
 Each kind of difference gets a shallow decision tree, and all trees grow together, a level per
-pass. Spark counts the keys per open branch and feature value, and only those counts come back to
-choose the splits. Their number is bounded: dates are days, numbers keep their leading digit, and
-of other features only the most common values are told apart.
+pass. Spark counts the keys per open branch and raw feature value, and weighs every value: it finds
+the range in which differences gather most, and the categories that stand out most. Only those
+few candidates per branch and feature come back, to choose the split among them.
 """
 
 import math
-import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, groupby, pairwise
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from table_parity.functions.floats import as_double
 from table_parity.functions.names import named, quoted
-from table_parity.operators.cells import Sheet, column_name
+from table_parity.functions.text import as_text
+from table_parity.operators.cells import Sheet, column_trait
 from table_parity.operators.columns import ProfiledColumn
+from table_parity.operators.conditions import IS_NULL, Among, Within, constant
 from table_parity.operators.differences import latest_rows
 from table_parity.operators.pairs import cell_hash
+from table_parity.operators.series import with_preceding
 from table_parity.runtime import checkpointed, local_frame
 from table_parity.schemas import COUNT, TEXT, schema_of
 
 MAX_DEPTH = 4
-MAX_CATEGORIES = 100
-MAX_RANGE_ENDS = 512
 HELD_OUT_SHARE = 0.2
 
+# One split names at most so many categories. Further ones are named by the splits below it.
+NAMED_CATEGORIES = 25
+
 # A split must explain this much, in log-likelihood, beyond what it costs to state.
 MIN_GAIN = 6.0
 
 # A branch is reported when its keys differ this many times more often than keys do on the whole.
 MIN_LIFT = 2.0
 
-# A branch with less than this share of the differing keys explains too little to be worth reading.
+# A branch with less than this share of the differing keys is left to the rule for the rest.
 MIN_RECALL = 0.02
 
 # The ways in which a key can differ as a whole, apart from its columns.
@@ -51,39 +53,6 @@ _ALL_KEYS = -1
 _RULES = schema_of(target=COUNT, branch=COUNT, column_name=TEXT, issue=TEXT, rule_rank=COUNT, rule=TEXT)
 
 
-@dataclass(frozen=True)
-class Within:
-    """A value from ``start`` up to but not including ``end``; None is no bound. With neither, it is null."""
-
-    start: object = None
-    end: object = None
-
-    def text(self, name: str) -> str:
-        bounds = [(">=", self.start), ("<", self.end)]
-        stated = [f"{name} {sign} {_literal(bound)}" for sign, bound in bounds if bound is not None]
-        return " AND ".join(stated) or f"{name} IS NULL"
-
-
-@dataclass(frozen=True)
-class Among:
-    """One of ``values``, or with ``negated`` anything else, null included.
-
-    ``known`` holds every value of the feature, if it has few. A negation can then be put more briefly.
-    """
-
-    values: frozenset = frozenset()
-    negated: bool = True
-    known: frozenset | None = None
-
-    def text(self, name: str) -> str:
-        listed = f"{name} IN ({', '.join(map(_literal, sorted(self.values)))})"
-        if not self.negated:
-            return listed
-        if self.known is None or len(others := self.known - self.values) >= len(self.values):
-            return f"({listed}) IS NOT TRUE"
-        return f"({Among(others, negated=False).text(name)} OR {name} IS NULL)" if others else f"{name} IS NULL"
-
-
 @dataclass(frozen=True)
 class Branch:
     """The keys that meet ``conditions``, in the tree of ``target``, with their counts in training."""
@@ -107,36 +76,31 @@ def explain_mismatches(pair: Sheet, key: str, version: str, features: Sequence[s
     """Rules over ``features`` for the keys of a ``pair_sheet`` that differ, per column and per key issue.
 
     Keys are matched as ``cell_differences`` matches them. A ``rule`` is a SQL condition that can be
-    used as a table filter; ``true`` means that the differences follow no pattern. ``precision`` is the
-    share of its keys that differ, and ``recall`` the share of all differing keys that it covers. The
-    ``holdout_`` figures say the same of a fifth of the keys, which took no part in learning.
+    used as a table filter; ``true`` means that the differences follow no pattern. Differing keys that
+    no rule explains get a last one, which negates the others. ``precision`` is the share of a rule's
+    keys that differ, and ``recall`` the share of all differing keys that it covers. The ``holdout_``
+    figures say the same of a fifth of the keys, which took no part in learning.
     """
     targets = [(column.name, "changed") for column in pair.columns] + [(None, issue) for issue in KEY_ISSUES]
-    columns = [pair.column(name) for name in features]
-    counts = checkpointed(_count_keys(pair, key, version, columns))
-    unsplit: dict[str, Within | Among] = {column.name: Within() for column in columns if _is_ordered(column)}
-    for name, values in _common_categories(counts, [c.name for c in columns if not _is_ordered(c)]).items():
-        value = F.col(quoted(name))
-        counts = counts.withColumn(name, F.when(value.isin(*values), value))
-        unsplit[name] = Among(known=values if len(values) < MAX_CATEGORIES else None)
-    reported = _grow(counts.where("NOT _held_out"), unsplit)
-
-    ranks = defaultdict(int)
+    counts = checkpointed(_count_keys(pair, key, version, [pair.column(name) for name in features]))
+    leaves = groupby(_grow(counts.where("NOT _held_out"), features), lambda leaf: leaf.target)
+    learned = {target: [leaf.rule for leaf in own] for target, own in leaves}
     rows = []
-    for number, branch in enumerate(reported):
-        ranks[branch.target] += 1
-        rows.append((branch.target, number, *targets[branch.target], ranks[branch.target], branch.rule))
+    for (target,) in counts.select("_target").distinct().where(f"_target <> {_ALL_KEYS}").collect():
+        rules = learned.get(target, [])
+        rest = f"({' OR '.join(f'({rule})' for rule in rules)}) IS NOT TRUE" if rules else "true"
+        for rank, rule in enumerate([*rules, rest], 1):
+            rows.append((target, len(rows), *targets[target], rank, rule))
     rules = local_frame(counts.sparkSession, rows, _RULES)
-    return _evaluated(rules, counts, [branch.rule for branch in reported])
+    return _evaluated(rules, counts, [row[-1] for row in rows]).where("n_differing > 0")
 
 
 def _count_keys(pair: Sheet, key: str, version: str, features: Sequence[ProfiledColumn]) -> DataFrame:
     """The number of keys ``_n`` per combination of feature values, in all and for each ``_target``."""
     hashes = [f"{cell_hash(column)} AS h{column.id}" for column in pair.columns]
-    values = [f"{_coarse(column)} AS {column.field}" for column in features]
     differences = [f"issue = 'changed' AND qa.h{column.id} <> prod.h{column.id}" for column in pair.columns]
     found = ", ".join(f"IF({test}, {target}, NULL)" for target, test in enumerate([*differences, *KEY_ISSUES.values()]))
-    keys = latest_rows(pair, key, version, [*hashes, *values]).selectExpr(
+    keys = latest_rows(pair, key, version, [*hashes, *(column.field for column in features)]).selectExpr(
         *[f"IF(prod IS NULL, qa.{column.field}, prod.{column.field}) AS {quoted(column.name)}" for column in features],
         f"xxhash64(key) / {2.0**64} + 0.5 < {HELD_OUT_SHARE} AS _held_out",
         f"explode(array({_ALL_KEYS}, {found})) AS _target",
@@ -145,31 +109,7 @@ def _count_keys(pair: Sheet, key: str, version: str, features: Sequence[Profiled
 
 
 def _is_ordered(column: ProfiledColumn) -> bool:
-    return column.is_numeric or column.family == "DATE"
-
-
-def _coarse(column: ProfiledColumn) -> str:
-    """A feature as rules see it. A number is rounded down to its leading digit, and is null if not finite."""
-    if not column.is_numeric:
-        return column.field if column.family in ("DATE", "BOOLEAN") else f"CAST({column.field} AS string)"
-    thousandths = f"try_cast(rint({as_double(column.field, column.dtype)} * 1000) AS bigint)"
-    step = f"bigint(pow(10, floor(log10(greatest(abs({thousandths}), 1)))))"
-    return f"({thousandths} - pmod({thousandths}, {step})) / 1000"
-
-
-def _common_categories(counts: DataFrame, names: Sequence[str]) -> dict[str, frozenset]:
-    """The ``MAX_CATEGORIES`` most common values of each of the features ``names``."""
-    if not names:
-        return {}
-    sheet = Sheet.of(counts, names=names, keys={"n": F.col("_n")})
-    order = f"PARTITION BY column_id ORDER BY n DESC, {', '.join(sheet.slots)}"
-    values = sheet.cells(with_nulls=False).groupBy("column_id", *sheet.slots).agg(*named(n="sum(n)"))
-    ranked = values.selectExpr("*", f"row_number() OVER ({order}) AS place")
-    common = ranked.where(f"place <= {MAX_CATEGORIES}").collect()
-    return {
-        column.name: frozenset(row[column.slot] for row in common if row.column_id == column.id)
-        for column in sheet.columns
-    }
+    return column.is_numeric or column.family in ("DATE", "TIMESTAMP_LTZ", "TIMESTAMP_NTZ")
 
 
 def _in_branches(counts: DataFrame, rules: Sequence[str]) -> DataFrame:
@@ -178,20 +118,7 @@ def _in_branches(counts: DataFrame, rules: Sequence[str]) -> DataFrame:
     return counts.selectExpr("*", f"explode(array({met})) AS _branch").where("_branch IS NOT NULL")
 
 
-def _histograms(counts: DataFrame, branches: Sequence[Branch], features: Iterable[str]) -> dict[tuple, dict]:
-    """The number of keys per feature value, by the rule of a branch, the target and the feature."""
-    rules = list(dict.fromkeys(branch.rule for branch in branches))
-    keys = {name: F.col(f"_{name}") for name in ("branch", "target", "n")}
-    sheet = Sheet.of(_in_branches(counts, rules), names=features, keys=keys)
-    counted = sheet.cells().groupBy("branch", "target", column_name(sheet.columns), *sheet.slots).sum("n")
-    histograms = defaultdict(dict)
-    for branch, target, feature, *slots, n in counted.collect():
-        value = next((slot for slot in slots if slot is not None), None)
-        histograms[rules[branch], target, feature][value] = n
-    return histograms
-
-
-def _grow(counts: DataFrame, unsplit: dict[str, Within | Among]) -> list[Branch]:
+def _grow(counts: DataFrame, features: Sequence[str]) -> list[Branch]:
     """The leaves worth reporting, by target and then by the number of differing keys that they cover."""
     totals = dict(counts.groupBy("_target").sum("_n").collect())
     growing = [Branch(target, {}, totals[_ALL_KEYS], n) for target, n in totals.items() if target != _ALL_KEYS]
@@ -199,10 +126,9 @@ def _grow(counts: DataFrame, unsplit: dict[str, Within | Among]) -> list[Branch]
     for _ in range(MAX_DEPTH):
         if not growing:
             break
-        histograms = _histograms(counts, growing, unsplit)
-        parents, growing = growing, []
-        for parent in parents:
-            children = _children(parent, unsplit, histograms)
+        parents, growing = zip(growing, _candidates(counts, growing, features)), []
+        for parent, candidates in parents:
+            children = _children(parent, candidates)
             if not children:
                 leaves.append(parent)
             for child in children:
@@ -211,67 +137,93 @@ def _grow(counts: DataFrame, unsplit: dict[str, Within | Among]) -> list[Branch]
 
     def is_telling(leaf: Branch) -> bool:
         overall = totals[leaf.target] / totals[_ALL_KEYS]
-        return not leaf.conditions or leaf.n_differing / leaf.n_keys >= min(MIN_LIFT * overall, (1 + overall) / 2)
+        return bool(leaf.conditions) and leaf.n_differing / leaf.n_keys >= min(MIN_LIFT * overall, (1 + overall) / 2)
 
     return sorted(filter(is_telling, leaves + growing), key=lambda leaf: (leaf.target, -leaf.n_differing, leaf.rule))
 
 
-def _children(parent: Branch, unsplit: dict[str, Within | Among], histograms: dict[tuple, dict]) -> list[Branch]:
+def _candidates(counts: DataFrame, branches: Sequence[Branch], features: Sequence[str]) -> list[list[tuple]]:
+    """For each branch, each feature with the rows that ``_range_ends`` or ``_outstanding`` has found for it."""
+    rules = [f"_target IN ({_ALL_KEYS}, {branch.target}) AND {branch.rule}" for branch in branches]
+    keys = {name: F.col(f"_{name}") for name in ("branch", "target", "n")}
+    sheet = Sheet.of(_in_branches(counts, rules), names=features, keys=keys)
+    tallies = named(n=f"sum(IF(target = {_ALL_KEYS}, n, 0))", hits=f"sum(IF(target = {_ALL_KEYS}, 0, n))")
+    rates = ", ".join(f"{branch.n_differing / branch.n_keys}D" for branch in branches)
+    values = checkpointed(sheet.cells().groupBy("branch", "column_id", *sheet.slots).agg(*tallies))
+    values = values.selectExpr("*", f"{sheet.from_slots(as_text)} AS value", f"get(array({rates}), branch) AS rate")
+    is_ordered = F.expr(column_trait(sheet.columns, _is_ordered))
+    ranges = _range_ends(values.where(is_ordered), list(sheet.slots), max(branch.n_keys for branch in branches))
+    found = defaultdict(list)
+    for row in [*ranges.collect(), *_outstanding(values.where(~is_ordered)).collect()]:
+        found[row.branch, row.column_id].append(row)
+    return [[(column, found[number, column.id]) for column in sheet.columns] for number in range(len(branches))]
+
+
+def _range_ends(values: DataFrame, slots: Sequence[str], longest: int) -> DataFrame:
+    """One row per branch and ordered feature, with the two ``cuts`` between which differences gather or thin out most.
+
+    They are the values below which the differing keys fall furthest short of the branch's rate, and exceed it most.
+    """
+    known = values.where(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
+    earlier = {"n_below": ("sum", "n"), "hits_below": ("sum", "hits")}
+    cut, excess = "struct(n_below AS n, hits_below AS hits, value)", "(hits_below - rate * n_below)"
+    cuts = ", ".join(f"min_by({cut}, struct({sign}{excess}, n_below)) FILTER (WHERE n_below > 0)" for sign in "+-")
+    totals = named(n_values="count(*)", n="sum(n)", hits="sum(hits)", cuts=f"array_compact(array({cuts}))")
+    return with_preceding(known, ["branch", "column_id"], slots, earlier, longest).groupBy("branch", "column_id").agg(*totals)
+
+
+def _outstanding(values: DataFrame) -> DataFrame:
+    """Per branch and feature, the categories whose differing keys lie most deviations above and below the rate."""
+    order = "PARTITION BY branch, column_id, hits > rate * n ORDER BY abs(hits - rate * n) / sqrt(n) DESC, value"
+    # Spark keeps only each task's best rows before it shuffles for this window.
+    best = values.selectExpr("*", f"row_number() OVER ({order}) AS place").where(f"place <= {NAMED_CATEGORIES}")
+    sizes = values.groupBy("branch", "column_id").agg(*named(n_values="count(*)"))
+    return best.join(sizes, ["branch", "column_id"]).select("branch", "column_id", "value", "n", "hits", "n_values")
+
+
+def _children(parent: Branch, candidates: list[tuple[ProfiledColumn, list[Row]]]) -> list[Branch]:
     """The parts of the best split of ``parent``, or none if no split is worth stating."""
     best, children = MIN_GAIN, []
-    for feature, current in (unsplit | parent.conditions).items():
-        keys, differing = (histograms[parent.rule, target, feature] for target in (_ALL_KEYS, parent.target))
-        tally = {value: (n, differing.get(value, 0)) for value, n in keys.items() if value is not None}
-        if not tally:
-            continue
-        split = _split_range if isinstance(current, Within) else _split_categories
-        gain, parts = split(parent, current, tally)
-        if gain > best:
-            best = gain
-            children = [
-                Branch(parent.target, parent.conditions | {feature: condition}, int(n), int(n_differing))
-                for condition, n, n_differing in parts
-            ]
+    for column, rows in candidates:
+        for gain, parts in (_range_splits if _is_ordered(column) else _category_splits)(parent, column, rows):
+            if gain > best:
+                best = gain
+                children = [Branch(parent.target, parent.conditions | {column.name: one}, *n) for one, *n in parts]
     return children
 
 
-def _split_range(parent: Branch, current: Within, tally: dict) -> Split:
-    """The range of values that stands out most, with what lies below it, what lies above it, and null."""
-    values = sorted(tally)
-    ends = np.unique(np.linspace(0, len(values), MAX_RANGE_ENDS + 1).astype(int))
-    below = np.cumsum([(0, 0), *(tally[value] for value in values)], axis=0)
-    first, last = (ends[side] for side in np.triu_indices(len(ends), 1))
-    gains = _gain(parent, *(below[last] - below[first]).T)
-    cuts = sorted({0, first[gains.argmax()], last[gains.argmax()], len(values)})
-    bounds = [current.start, *values[1:], current.end]
-    if len(cuts) == 2:
-        # The split only sets null apart. The other part needs a bound, or it would read as null too.
-        bounds[0] = values[0]
-    parts = [(Within(bounds[start], bounds[end]), *(below[end] - below[start])) for start, end in zip(cuts, cuts[1:])]
-    nulls = (Within(), parent.n_keys - below[-1][0], parent.n_differing - below[-1][1])
-    return gains.max() - math.log(len(gains)), [*parts, nulls]
+def _range_splits(parent: Branch, column: ProfiledColumn, rows: list[Row]) -> Iterator[Split]:
+    """The ways to part the values at none, one or both of their cuts. Null is always a part of its own."""
+    for row in rows:
+        current, cuts = parent.conditions.get(column.name, Within()), sorted(set(row.cuts))
+        for chosen in ([], cuts[:1], cuts[1:], cuts):
+            inner = [(cut.n, cut.hits, constant(cut.value, column)) for cut in chosen]
+            edges = pairwise([(0, 0, current.start), *inner, (row.n, row.hits, current.end)])
+            parts = [(Within(low[2], high[2]), high[0] - low[0], high[1] - low[1]) for low, high in edges]
+            parts.append((IS_NULL, parent.n_keys - row.n, parent.n_differing - row.hits))
+            yield _gain(parent, parts) - len(chosen) * math.log(row.n_values), parts
 
 
-def _split_categories(parent: Branch, current: Among, tally: dict) -> Split:
-    """The values whose keys differ most often, against all others."""
-    values = sorted(tally, key=lambda value: (-tally[value][1] / tally[value][0], value))
-    inside = np.cumsum([tally[value] for value in values], axis=0)
-    costs = [math.log(len(values) * math.comb(len(values), size)) for size in range(1, len(values) + 1)]
-    gains = _gain(parent, *inside.T) - costs
-    chosen, (n, n_differing) = frozenset(values[: gains.argmax() + 1]), inside[gains.argmax()]
-    others = replace(current, values=current.values | chosen if current.negated else current.values - chosen)
-    rest = (others, parent.n_keys - n, parent.n_differing - n_differing)
-    return gains.max(), [(Among(chosen, negated=False), n, n_differing), rest]
+def _category_splits(parent: Branch, column: ProfiledColumn, rows: list[Row]) -> Iterator[Split]:
+    """The categories whose keys differ most often, or least often, against all others. Each name has a small cost."""
+    current = parent.conditions.get(column.name, Among())
+    by_rate = sorted(rows, key=lambda row: (-row.hits / row.n, row.value or ""))
+    for ranked in (by_rate, by_rate[::-1]):
+        for named_rows in accumulate([row] for row in ranked[:NAMED_CATEGORIES]):
+            chosen = frozenset(constant(row.value, column) for row in named_rows)
+            n, hits = sum(row.n for row in named_rows), sum(row.hits for row in named_rows)
+            rest = (current.without(chosen), parent.n_keys - n, parent.n_differing - hits)
+            parts, n_values = [(Among(chosen, negated=False), n, hits), rest], named_rows[0].n_values
+            yield _gain(parent, parts) - math.log(n_values * math.comb(n_values, len(chosen)) * len(chosen)), parts
 
 
-def _gain(parent: Branch, n: np.ndarray, n_differing: np.ndarray) -> np.ndarray:
-    """The log-likelihood gained by giving a part of ``parent`` and the rest each a rate of their own."""
+def _gain(parent: Branch, parts: Sequence[tuple]) -> float:
+    """The log-likelihood gained by giving each part of ``parent`` a rate of its own."""
 
-    def likelihood(size, hits):
-        return sum(count * np.log(np.maximum(count, 1) / np.maximum(size, 1)) for count in (hits, size - hits))
+    def likelihood(size: int, hits: int) -> float:
+        return sum(count * math.log(count / size) for count in (hits, size - hits) if count)
 
-    rest = likelihood(parent.n_keys - n, parent.n_differing - n_differing)
-    return likelihood(n, n_differing) + rest - likelihood(parent.n_keys, parent.n_differing)
+    return sum(likelihood(size, hits) for _, size, hits in parts) - likelihood(parent.n_keys, parent.n_differing)
 
 
 def _evaluated(rules: DataFrame, counts: DataFrame, conditions: Sequence[str]) -> DataFrame:
@@ -295,10 +247,3 @@ def _evaluated(rules: DataFrame, counts: DataFrame, conditions: Sequence[str]) -
     )
     heading = ["column_name", "issue", "rule_rank", "rule"]
     return wanted.join(covered, ["_branch", "_target"]).groupBy(heading).agg(*figures).orderBy(heading)
-
-
-def _literal(value: object) -> str:
-    if isinstance(value, (bool, float)):
-        return str(value).lower().removesuffix(".0")
-    # Spark would take ${...} for a variable, even inside quotes.
-    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", str(value)) + "'"

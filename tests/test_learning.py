@@ -34,9 +34,10 @@ def parcels(spark):
 
 def test_planted_rules_are_found_and_noise_gets_none(parcels):
     planted = "day >= '2024-01-10' AND day < '2024-01-25' AND depot IN ('north', 'o\\'hare') AND kg >= 30"
+    planted += " AND NOT isnan(kg)"
     qa = parcels.withColumns(
         {
-            "fee": F.expr(f"IF({planted} AND NOT isnan(kg), 1, 0)"),
+            "fee": F.expr(f"IF({planted}, 1, 0)"),
             "code": F.expr("IF(day IS NULL, 1, 0)"),
             "noise": F.expr("IF(pmod(hash(id, 5), 20) = 0, 1, 0)"),
         }
@@ -46,7 +47,35 @@ def test_planted_rules_are_found_and_noise_gets_none(parcels):
     assert sorted(found["fee"]["rule"].split(" AND ")) == sorted(planted.split(" AND "))
     assert (found["code"]["rule"], found["noise"]["rule"]) == ("day IS NULL", "true")
     assert all((found[name]["holdout_precision"], found[name]["holdout_recall"]) == (1, 1) for name in ("fee", "code"))
-    assert filter_rows(parcels.where("NOT isnan(kg)"), found["fee"]["rule"]).count() == found["fee"]["n_keys"]
+    assert filter_rows(parcels, found["fee"]["rule"]).count() == found["fee"]["n_keys"]
+
+
+def test_rare_categories_narrow_ranges_single_days_and_nan_are_found_exactly(parcels):
+    planted = {
+        "fee": "label IN ('rare')",
+        "code": "pieces >= 25 AND pieces < 28",
+        "noise": "isnan(kg)",
+        "late": "day >= '2025-03-03' AND day < '2025-03-04'",
+    }
+    prod = parcels.withColumns(
+        {
+            "label": F.expr("IF(id % 1500 = 7, 'rare', label)"),
+            "pieces": F.expr("pmod(hash(id, 6), 60)"),
+            "day": F.expr("date_add(DATE '2024-01-01', int(pmod(hash(id, 1), 730)))"),
+            "late": F.lit(0),
+        }
+    )
+    qa = prod.withColumns({name: F.expr(f"int({rule})") for name, rule in planted.items()})
+    found = by(explain_mismatches(pair_sheet(qa, prod), "id", "version", [*FEATURES, "pieces"]), "column_name")
+    assert {name: row["rule"] for name, row in found.items()} == planted
+    assert all(filter_rows(prod, row["rule"]).count() == row["n_keys"] == row["n_differing"] for row in found.values())
+
+
+def test_what_no_rule_explains_gets_a_last_one(parcels):
+    qa = parcels.withColumn("fee", F.expr("IF(depot = 'north' OR id % 997 = 0, 1, 0)"))
+    found = records(explain_mismatches(pair_sheet(qa, parcels), "id", "version", FEATURES))
+    assert [row["rule"] for row in found] == ["depot IN ('north')", "((depot IN ('north'))) IS NOT TRUE"]
+    assert sum(row["n_differing"] for row in found) == qa.where("fee = 1").count()
 
 
 def test_the_rest_of_a_few_categories_is_named_and_not_negated(parcels):
