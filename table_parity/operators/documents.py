@@ -19,29 +19,29 @@ SETTINGS = ("job_name", "table_filter", "float_precision")
 # Of two documents about one column, the one that is greater in these fields counts.
 VERSION = ("produced_at", "doc_id")
 
-_CONTENT = "map<string,map<string,array<map<string,string>>>>"
+_CONTENT = "map<string,map<string,array<variant>>>"
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+# Compact, valid JSON matches this exactly when it is an object of texts and nulls.
+_METRICS = rf"\A\{{(?:{_TEXT}:(?:{_TEXT}|null),?+)*+\}}\z"
 _INTEGER = r"\A[-+]?[0-9]+\z"
 _DECIMAL = r"\A[-+]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
-def _shape_pattern() -> str:
-    """A pattern that matches compact, valid JSON exactly when it has the shape of a document."""
-    text = r'"(?:[^"\\]++|\\.)*+"'
-
-    def object_of(value: str) -> str:
-        return rf"\{{(?:{text}:{value},?+)*+\}}"
-
-    metrics = object_of(f"(?:{text}|null)")
-    return rf'\A\{{"TABLES":{object_of(object_of(rf"\[(?:{metrics},?+)*+\]"))}\}}\z'
-
-
 def read_documents(documents: DataFrame) -> DataFrame:
     """Each document once, with its content in ``tables``; that is null if the document is unreadable.
 
     Unreadable is: null, not strictly valid JSON, of another shape, or with a key twice in an object.
+    Keys beside ``TABLES`` and array elements after the first are ignored, whatever their shape.
     """
-    content = f"IF(to_json(parsed) RLIKE r'{_shape_pattern()}', variant_get(parsed, '$.TABLES', '{_CONTENT}'), NULL)"
-    parsed = documents.distinct().selectExpr("*", *strict_json("metric_json", "parsed"))
+    is_sound = f"elements IS NOT NULL AND (size(elements) = 0 OR (to_json(elements[0]) RLIKE r'{_METRICS}') IS TRUE)"
+    content = f"""IF(
+        forall(map_values(parts), part -> part IS NOT NULL AND forall(map_values(part), elements -> {is_sound})),
+        transform_values(parts, (table_name, part) ->
+            transform_values(part, (column_name, elements) -> CAST(get(elements, 0) AS map<string,string>))),
+        NULL)"""
+    parsed = documents.distinct().selectExpr(
+        "*", *strict_json("metric_json", "parsed"), f"try_variant_get(parsed, '$.TABLES', '{_CONTENT}') AS parts"
+    )
     # Filters cannot be pushed through a generator, so no later step makes Spark parse the text again.
     return parsed.selectExpr(*documents.columns, f"explode(array({content})) AS tables")
 
@@ -121,8 +121,7 @@ def _columns(documents: DataFrame) -> DataFrame:
     return (
         _read(documents)
         .selectExpr(*envelope, "explode(tables) AS (table_name, columns)")
-        .selectExpr(*envelope, "table_name", "explode(columns) AS (column_name, elements)")
-        .selectExpr(*envelope, "table_name", "column_name", "get(elements, 0) AS metrics")
+        .selectExpr(*envelope, "table_name", "explode(columns) AS (column_name, metrics)")
     )
 
 

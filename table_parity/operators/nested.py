@@ -1,15 +1,20 @@
-"""Profiling what the standard profile skips: struct fields, array elements, map entries and bytes."""
+"""Profiling and comparing what the standard profile skips: struct fields, array elements, map entries and bytes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from table_parity.errors import NothingToProfile
-from table_parity.functions.names import quoted
+from table_parity.functions.floats import is_float, normalize_float
+from table_parity.functions.names import named, quoted
+from table_parity.functions.text import as_text, literal
 from table_parity.operators.columns import SKIPPED_FAMILIES, type_family
+from table_parity.operators.joins import union_all
 from table_parity.operators.metrics import measure_tables
+from table_parity.operators.pairs import side_counts
 from table_parity.schemas import DEFAULT_PRECISION, METRIC_FIELDS
 
 # A value inside a row: its path, the expression that reaches it, and its type.
@@ -30,6 +35,113 @@ def profile_nested_fields(table: DataFrame, precision: int = DEFAULT_PRECISION)
     return measured.selectExpr("column_name AS field_path", "data_type", *METRIC_FIELDS)
 
 
+def compare_nested_fields(qa: DataFrame, prod: DataFrame, by: str, precision: int = DEFAULT_PRECISION) -> DataFrame:
+    """Per value of ``by`` and ``field_path``: each side's values, nulls and distinct values, and whether they match.
+
+    Paths name every struct, array, map or binary column of either table and all that lies inside it. Fields match by
+    name, and one that a side lacks is null there. Structs compare field by field, arrays in order and maps by key, with
+    floats normalised at any depth. Null differs from anything empty. Only 128-bit digests are shuffled.
+    """
+    shape = _Shape.of([qa.schema, prod.schema])
+    nested = {name: inner for name, inner in shape.fields.items() if inner.is_skipped}
+    if not nested:
+        raise NothingToProfile("Nothing is nested in either table")
+    digests = []
+    for side, table in enumerate((qa, prod)):
+        rows = table.selectExpr(f"{side == 0} AS is_qa", f"{quoted(by)} AS key", "struct(*) AS value")
+        parts = [(name, inner.within("value", name, side), inner) for name, inner in nested.items()]
+        digests += _digests(rows, parts, side, precision)
+    totals = {
+        f"{side}_{name}": total.format(f"{side}_n")
+        for name, total in (
+            ("values", "coalesce(sum({}), 0)"),
+            ("nulls", "coalesce(sum({}) FILTER (WHERE low IS NULL), 0)"),
+            ("distinct", "count_if(low IS NOT NULL AND {} > 0)"),
+        )
+        for side in ("qa", "prod")
+    }
+    values = union_all(digests).groupBy("key", "field_path", "high", "low").agg(*side_counts("n"))
+    paths = [path for name, inner in nested.items() for path in inner.paths(name)]
+    keys = qa.select(quoted(by)).union(prod.select(quoted(by))).toDF("key").distinct()
+    expected = keys.select("key", F.explode(F.lit(paths)).alias("field_path"))
+    compared = union_all([values, expected]).groupBy("key", "field_path")
+    return compared.agg(*named(**totals, values_match="bool_and(qa_n <=> prod_n)")).withColumnRenamed("key", by)
+
+
+@dataclass(frozen=True)
+class _Shape:
+    """One place in the schemas of both sides: its ``types`` there, None where it is absent, and what it contains."""
+
+    types: Sequence[T.DataType | None]
+    fields: dict[str, "_Shape"]
+    element: "_Shape | None"
+
+    @classmethod
+    def of(cls, types: Sequence[T.DataType | None]) -> "_Shape":
+        members = [{one.name: one.dataType for one in each} if isinstance(each, T.StructType) else {} for each in types]
+        names = dict.fromkeys(name for side in members for name in side)
+        elements = [_entry(each) if isinstance(each, T.MapType) else getattr(each, "elementType", None) for each in types]
+        element = cls.of(elements) if any(each is not None for each in elements) else None
+        return cls(types, {name: cls.of([side.get(name) for side in members]) for name in names}, element)
+
+    @property
+    def is_skipped(self) -> bool:
+        return any(dtype is not None and type_family(dtype) in SKIPPED_FAMILIES for dtype in self.types)
+
+    def paths(self, path: str) -> Iterator[str]:
+        yield path
+        for name, inner in self.fields.items():
+            yield from inner.paths(f"{path}.{name}")
+        if self.element:
+            yield from self.element.paths(f"{path}[]")
+
+    def within(self, struct: str, name: str, side: int) -> str:
+        """The expression for this field of ``struct``."""
+        return "NULL" if self.types[side] is None else f"{struct}.{quoted(name)}"
+
+    def elements(self, value: str, side: int) -> str | None:
+        """``value`` as an array, if it is an array or a map on that side."""
+        if isinstance(self.types[side], T.MapType):
+            return f"transform(sort_array(map_keys({value})), k -> named_struct('key', k, 'value', {value}[k]))"
+        return value if isinstance(self.types[side], T.ArrayType) else None
+
+    def digest(self, value: str, side: int, precision: int, seed: int) -> str:
+        """A hash of ``value`` that does not depend on the order of fields or the width of numbers. That of null is 0."""
+        dtype = self.types[side]
+        if dtype is None:
+            return "0L"
+        if isinstance(dtype, T.StructType):
+            parts = [one.digest(one.within(value, name, side), side, precision, seed) for name, one in self.fields.items()]
+            content = ", ".join(["'struct'", *parts])
+        elif elements := self.elements(value, side):
+            content = f"'array', transform({elements}, item -> {self.element.digest('item', side, precision, seed)})"
+        elif is_float(dtype):
+            content = normalize_float(value, dtype, precision)
+        elif isinstance(dtype, T.DecimalType) and dtype.scale:
+            content = f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {as_text(value, dtype)}))"
+        else:
+            content = value if isinstance(dtype, (T.BinaryType, T.TimestampType)) else as_text(value, dtype)
+        return f"IF({value} IS NULL, 0L, xxhash64({seed}, {content}))"
+
+
+def _digests(rows: DataFrame, parts: list[tuple[str, str, _Shape]], side: int, precision: int) -> Iterator[DataFrame]:
+    """The digest of each of ``parts`` and their fields for every row, and further frames for their elements."""
+    cells, pending = [], list(parts)
+    while pending:
+        path, value, shape = pending.pop()
+        halves = (f"IF({value} IS NULL, NULL, {shape.digest(value, side, precision, seed)})" for seed in (0, 1))
+        cells.append(f"struct({literal(path)}, {', '.join(halves)})")
+        pending += [(f"{path}.{name}", one.within(value, name, side), one) for name, one in shape.fields.items()]
+        if elements := shape.elements(value, side):
+            exploded = rows.selectExpr("is_qa", "key", f"explode({elements}) AS item").toDF("is_qa", "key", "value")
+            yield from _digests(exploded, [(f"{path}[]", "value", shape.element)], side, precision)
+    yield rows.selectExpr("is_qa", "key", f"inline(array({', '.join(cells)})) AS (field_path, high, low)")
+
+
+def _entry(dtype: T.MapType) -> T.StructType:
+    return T.StructType([T.StructField("key", dtype.keyType), T.StructField("value", dtype.valueType)])
+
+
 def _flat_tables(rows: DataFrame, parts: list[Part]) -> Iterator[DataFrame]:
     """A table of the plain values within ``parts``, and further tables for the elements of their arrays."""
     leaves = [leaf for part in parts for leaf in _leaves(*part)]
@@ -48,8 +160,7 @@ def _leaves(path: str, value: Column, dtype: T.DataType) -> Iterator[Part]:
         for field in dtype:
             yield from _leaves(f"{path}.{field.name}", value.getField(field.name), field.dataType)
     elif isinstance(dtype, T.MapType):
-        entry = T.StructType([T.StructField("key", dtype.keyType), T.StructField("value", dtype.valueType)])
-        yield path, F.map_entries(value), T.ArrayType(entry)
+        yield path, F.map_entries(value), T.ArrayType(_entry(dtype))
     elif isinstance(dtype, T.BinaryType):
         yield path, F.hex(value), T.StringType()
     else:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from table_parity.operators import differences, distributions, locate, rules, variants
-from table_parity.plans.freight import both_shipments, shipment_pair
+from table_parity.operators import differences, distributions, locate, nested, rules, variants
+from table_parity.operators.joins import union_all
+from table_parity.plans.freight import both_shipments, read_table, shipment_pair
 
 RULE_FEATURES = ("ship_date", "depot", "service", "pieces", "weight_kg")
 
@@ -58,6 +59,16 @@ def reconcile_variant_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.compare_json_column(*both_shipments(spark, data_dir), column="attrs", by="ship_date")
 
 
+def reconcile_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, whether the struct fields, array elements and bytes of the shipments and the manifests agree."""
+
+    def compared(name: str) -> DataFrame:
+        qa, prod = (read_table(spark, data_dir, f"{side}_{name}") for side in ("qa", "prod"))
+        return nested.compare_nested_fields(qa, prod, by="ship_date").selectExpr(f"'{name.upper()}' AS table_name", "*")
+
+    return union_all(map(compared, ("shipments", "manifests")))
+
+
 def explain_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short rules over date, depot, service and size that say which shipments differ in each column."""
     return rules.explain_mismatches(shipment_pair(spark, data_dir), "shipment_id", "loaded_at", RULE_FEATURES)

@@ -32,6 +32,10 @@ UNREADABLE = [
     '{"TABLES":{"T":{"A":{"HASH_AGG":"1"}}}}',
     '{"TABLES":{"T":{"A":[{"HASH_AGG":"1"}],"B":null}}}',
     '{"TABLES":{"T":{"A":[{"HASH_AGG":"1"}]},"T":{}}}',
+    '{"TABLES":{"T":{"A":[null]}}}',
+    '{"TABLES":{"T":{"A":["{}"]}}}',
+    '{"TABLES":{"T":[]}}',
+    SOUND[:-1] + ',"ignored":{"a":1,"a":1}}',
 ]
 
 
@@ -47,7 +51,7 @@ def test_unreadable_documents_give_no_rows_and_are_reported(spark):
 
 def test_names_and_values_are_decoded_and_otherwise_unchanged(spark):
     first = {"odd metric": ' "\\\n\U0001f4e6 ' * 20_000, "HASH_AGG": None, "hash_agg": "null"}
-    text = json.dumps({"TABLES": {"t.1": {" a": [first, {"IGNORED": "x"}]}}}, indent=2)
+    text = json.dumps({"SENDER": [1], "TABLES": {"t.1": {" a": [first, {"IGNORED": 1}, None, 7]}}}, indent=2)
     assert tuples(reshape.flatten_metrics(documents(spark, document(1, text)))) == [
         (1, "t.1", " a", name, first[name]) for name in sorted(first)
     ]
