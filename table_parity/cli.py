@@ -2,13 +2,13 @@
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from table_parity.errors import CallError
-from table_parity.operators import reports
-from table_parity.operators.compare import compare_columns, in_database
+from table_parity.operators import compare, reports
 from table_parity.operators.summary import summarize_tables
 from table_parity.runtime import build_session
 from table_parity.schemas import CATALOG_COLUMNS, QA_DATABASE
@@ -16,17 +16,23 @@ from table_parity.sources.store import ProfileStore
 from table_parity.sources.tables import Warehouse
 from table_parity.workflows import maintenance
 from table_parity.workflows.dashboard import Dashboard
+from table_parity.workflows.gates import sign_off
 from table_parity.workflows.profiler import ProfileCall, Profiler
 from table_parity.workflows.reconcile import reconcile
 
 TABLES_DIFFER = 1
 REFUSED = 2
 
+# Left to its defaults, Spark leaves nulls out of JSON and cuts times to milliseconds.
+_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, ``TABLES_DIFFER`` after a failed reconciliation, or ``REFUSED``."""
-    arguments = _parser().parse_args(argv)
-    store = ProfileStore(SparkSession.getActiveSession() or build_session(), arguments.store)
+Printer = Callable[[str], None]
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, show: Printer = print) -> int:
+    """Run one command and ``show`` its lines. Returns 0, ``TABLES_DIFFER`` after a failed check, or ``REFUSED``."""
+    arguments = _parser().parse_args(argv, argparse.Namespace(show=show))
+    store = ProfileStore(spark or SparkSession.getActiveSession() or build_session(), arguments.store)
     try:
         return arguments.command(store, arguments) or 0
     except CallError as error:
@@ -36,30 +42,51 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _profile(store: ProfileStore, arguments: argparse.Namespace) -> None:
     """Profile tables under one run."""
-    calls = [ProfileCall(path, *_settings(arguments)) for path in arguments.paths]
+    calls = [ProfileCall(path, **_settings(arguments)) for path in arguments.paths]
     for receipt in _profiler(store, arguments).profile_all(calls):
-        print(receipt.message)
+        arguments.show(receipt.message)
 
 
 def _reconcile(store: ProfileStore, arguments: argparse.Namespace) -> int:
     """Profile a rebuilt table and its production table, and print the score and the failures."""
-    run = reconcile(_profiler(store, arguments), [(arguments.qa, arguments.prod)], *_settings(arguments))
-    return TABLES_DIFFER if _print_run(run.comparison, run.run_id) else 0
+    profiler, settings = _profiler(store, arguments), _settings(arguments)
+    if arguments.strict or arguments.publish_to:
+        outcome = sign_off(profiler, arguments.qa, arguments.prod, arguments.publish_to, **settings)
+        _print_rows(outcome.run.summary, arguments.show)
+        _print_rows(outcome.run.comparison.where("num_measures_failed > 0"), arguments.show)
+        return 0 if outcome.passed else TABLES_DIFFER
+    run = reconcile(profiler, [(arguments.qa, arguments.prod)], **settings)
+    return TABLES_DIFFER if _print_run(run.comparison, arguments.show) else 0
+
+
+def _runs(store: ProfileStore, arguments: argparse.Namespace) -> None:
+    """List the runs that have a scorecard."""
+    compared = compare.active_columns(compare.qa_profiles(store.read(), _side_rule(arguments)))
+    _print_rows(reports.report_runs(compared), arguments.show, "report_runs\t")
 
 
 def _report(store: ProfileStore, arguments: argparse.Namespace) -> None:
     """Print the score and the failures of a stored run."""
-    _print_run(compare_columns(store.run(arguments.run_id), in_database(arguments.qa_database)), arguments.run_id)
+    _print_run(compare.compare_columns(store.run(arguments.run_id), _side_rule(arguments)), arguments.show)
+
+
+def _dashboard(store: ProfileStore, arguments: argparse.Namespace) -> None:
+    """Print every report of a stored run. A line has the report's name, a tab and one row."""
+    profiles, is_qa = store.read(), _side_rule(arguments)
+    run_id = reports.worst_run(profiles, is_qa) if arguments.run_id is None else arguments.run_id
+    if run_id is not None:
+        for name, report in reports.reports_of_run(profiles, run_id, is_qa).items():
+            _print_rows(report, arguments.show, f"{name}\t")
 
 
 def _publish(store: ProfileStore, arguments: argparse.Namespace) -> None:
     """Write the dashboard's seven report tables."""
-    Dashboard(store.spark, arguments.dashboard).publish(store.read(), in_database(arguments.qa_database))
+    Dashboard(store.spark, arguments.dashboard).publish(store.read(), _side_rule(arguments))
 
 
 def _mute(store: ProfileStore, arguments: argparse.Namespace) -> None:
     """Take QA columns out of the scores of all runs."""
-    maintenance.mute_columns(store, arguments.columns, in_database(arguments.qa_database))
+    maintenance.mute_columns(store, arguments.columns, _side_rule(arguments))
 
 
 def _compact(store: ProfileStore, arguments: argparse.Namespace) -> None:
@@ -68,8 +95,21 @@ def _compact(store: ProfileStore, arguments: argparse.Namespace) -> None:
     maintenance.compact_store(store, archive, quarantine, arguments.keep)
 
 
-def _settings(arguments: argparse.Namespace) -> tuple:
-    return arguments.filter, arguments.precision, arguments.run_id, arguments.job
+def _side_rule(arguments: argparse.Namespace) -> Column:
+    if arguments.qa_prefix is not None:
+        return compare.with_table_prefix(arguments.qa_prefix)
+    if arguments.qa_suffix is not None:
+        return compare.with_table_suffix(arguments.qa_suffix)
+    return compare.in_database(arguments.qa_database)
+
+
+def _settings(arguments: argparse.Namespace) -> dict:
+    return {
+        "table_filter": arguments.filter,
+        "float_precision": arguments.precision,
+        "run_id": arguments.run_id,
+        "job_name": arguments.job,
+    }
 
 
 def _profiler(store: ProfileStore, arguments: argparse.Namespace) -> Profiler:
@@ -77,23 +117,26 @@ def _profiler(store: ProfileStore, arguments: argparse.Namespace) -> Profiler:
     return Profiler(store, Warehouse(store.spark, dict(arguments.table)), catalog)
 
 
-def _print_run(comparison: DataFrame, run_id: int) -> int:
+def _print_run(comparison: DataFrame, show: Printer) -> int:
     """Print a run's summary and failing columns as JSON lines, and return the number of the latter."""
-    _print_rows(reports.report_summary(summarize_tables(comparison), run_id))
-    return _print_rows(reports.report_failed_measures(comparison, run_id))
+    _print_rows(reports.report_summary(summarize_tables(comparison)), show)
+    return _print_rows(reports.report_failed_measures(comparison), show)
 
 
-def _print_rows(report: DataFrame) -> int:
+def _print_rows(report: DataFrame, show: Printer, prefix: str = "") -> int:
     printed = 0
-    for printed, (line,) in enumerate(report.selectExpr("to_json(struct(*))").toLocalIterator(), 1):
-        print(line)
+    for printed, (line,) in enumerate(report.select(F.to_json(F.struct("*"), _JSON)).toLocalIterator(), 1):
+        show(prefix + line)
     return printed
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("table_parity", description="Check whether rebuilt tables match production.")
     parser.add_argument("--store", required=True, help="folder of the profile store")
-    parser.add_argument("--qa-database", default=QA_DATABASE, help="database of the rebuilt tables")
+    sides = parser.add_mutually_exclusive_group()
+    sides.add_argument("--qa-database", default=QA_DATABASE, help="database of the rebuilt tables")
+    sides.add_argument("--qa-prefix", help="start of the names of the rebuilt tables")
+    sides.add_argument("--qa-suffix", help="end of the names of the rebuilt tables")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     profiling = argparse.ArgumentParser(add_help=False)
@@ -120,7 +163,11 @@ def _parser() -> argparse.ArgumentParser:
     pair = command(_reconcile, profiling)
     pair.add_argument("qa", help="path of the rebuilt table")
     pair.add_argument("prod", help="path of the production table")
+    pair.add_argument("--strict", action="store_true", help="also fail on lost columns, null metrics and no rows")
+    pair.add_argument("--publish-to", help="folder to publish the rebuilt table in if it passes strictly")
+    command(_runs)
     command(_report).add_argument("run_id", type=int)
+    command(_dashboard).add_argument("run_id", type=int, nargs="?", help="default: the one with most failed measures")
     command(_publish).add_argument("dashboard", help="folder of the report tables")
     command(_mute).add_argument("columns", nargs="+")
     compact = command(_compact)

@@ -42,4 +42,4 @@ class SchemaMismatch(ValueError):
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another writer changed the table first. Nothing was lost, and the write can be repeated."""
+    """Another application changed the table first. Nothing was lost, and the write can be repeated."""

@@ -1,13 +1,14 @@
 """The seven dashboard reports. Each covers all runs, or only ``run_id``, whose filter reaches the scan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from table_parity.functions.text import as_text
-from table_parity.operators.compare import QA_PATH, VARIANCES
+from table_parity.operators.compare import QA_PATH, VARIANCES, compare_columns
 from table_parity.operators.joins import ordered_by
-from table_parity.operators.summary import SUMMARY_FIELDS, summarize_tables
+from table_parity.operators.summary import SUMMARY_FIELDS, score_profiles, summarize_tables
+from table_parity.runtime import checkpointed
 
 # The tests of the detail report, in its order. It leaves the position test out.
 SHOWN_TESTS = (
@@ -86,6 +87,28 @@ def report_raw_profiles(profiles: DataFrame, run_id: int | None = None) -> DataF
     return ordered_by(of_run(profiles, run_id), "run_id", "column_name", "table_schema")
 
 
+def reports_of_run(profiles: DataFrame, run_id: int, is_qa: Column | None = None) -> dict[str, DataFrame]:
+    """The six reports about one run by name, all from a single comparison."""
+    comparison = checkpointed(compare_columns(of_run(profiles, run_id), is_qa))
+    summary = summarize_tables(comparison)
+    sources = {
+        report_run_info: comparison,
+        report_percent_passed: summary,
+        report_failures_by_column: comparison,
+        report_summary: summary,
+        report_failed_measures: comparison,
+        report_raw_profiles: profiles,
+    }
+    return {report.__name__: report(source, run_id) for report, source in sources.items()}
+
+
+def worst_run(profiles: DataFrame, is_qa: Column | None = None) -> int | None:
+    """The compared run with the most failed measures, the lowest on a tie; None if no run is compared."""
+    failures = score_profiles(profiles, is_qa).groupBy("run_id").agg(F.sum("num_measures_failed").alias("n"))
+    worst = failures.orderBy(F.desc("n"), "run_id").first()
+    return worst and worst.run_id
+
+
 def largest_run(profiles: DataFrame) -> int | None:
     """The run with the most stored rows, the lowest on a tie; None for an empty store."""
     largest = profiles.groupBy("run_id").count().orderBy(F.desc("count"), "run_id").first()

@@ -76,9 +76,9 @@ def empty_store(spark: SparkSession) -> ProfileStore:
 
 
 def store_with_history(spark: SparkSession, data_dir: str) -> ProfileStore:
-    """A new store that starts out as the history of profiles, whose own files stay untouched."""
+    """A new store that holds a copy of the history of profiles."""
     store = empty_store(spark)
-    store.create(initial=location(data_dir, "data_profile"))
+    store.append(stored_profiles(spark, data_dir))
     return store
 
 

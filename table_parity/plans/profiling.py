@@ -56,7 +56,8 @@ def reprofile_replaces_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = store_with_history(spark, data_dir)
     before = profiler_for(store, data_dir, {QA_ACCOUNTS: "prod_accounts"})
-    runs = [store.draw_run_id(), store.draw_run_id()]
+    first_run = store.next_run_id()
+    runs = [first_run, first_run + 1]
     concurrently(spark, lambda run: before.profile(QA_ACCOUNTS, run_id=run, job_name="before", now=CHECKED_AT), runs)
     after = profiler_for(store, data_dir)
     for _ in range(2):

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from table_parity.functions.names import named
 from table_parity.plans.freight import (
     CHECKED_AT,
     PROD_ACCOUNTS,
@@ -14,6 +15,8 @@ from table_parity.plans.freight import (
     empty_store,
     profiler_for,
 )
+from table_parity.runtime import scratch_folder
+from table_parity.workflows.gates import ScreenedLoad
 from table_parity.workflows.reconcile import reconcile
 
 SHIPMENTS = (QA_SHIPMENTS, PROD_SHIPMENTS)
@@ -44,3 +47,12 @@ def reconcile_many_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     profiler = profiler_for(empty_store(spark), data_dir)
     run = reconcile(profiler, [ACCOUNTS, SHIPMENTS], run_id=1, job_name="migration", clock=lambda _: CHECKED_AT)
     return run.summary
+
+
+def screen_load_against_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rebuilt shipments that go to quarantine for nulls or values that production's stored profile never had."""
+    profiler = profiler_for(empty_store(spark), data_dir)
+    baseline = profiler.store.run(profiler.profile(PROD_SHIPMENTS, now=CHECKED_AT).run_id)
+    load = ScreenedLoad.screen(profiler.warehouse.scan_table(QA_SHIPMENTS), baseline, scratch_folder(spark, "load"))
+    issues = load.quarantined.selectExpr("row.shipment_id", "inline(issues)")
+    return issues.groupBy(issues.columns).agg(*named(n_rows="count(*)"))

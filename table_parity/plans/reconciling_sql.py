@@ -1,7 +1,7 @@
 """What the jobs of ``reconciling`` return, in DuckDB's SQL, up to the text of failed fingerprint tests."""
 
 from table_parity.plans.freight import PROD_SHIPMENTS, QA_SHIPMENTS, SETTLED, SOURCE_TABLES
-from table_parity.plans.freight_sql import profile, stacked
+from table_parity.plans.freight_sql import cells, profile, stacked
 from table_parity.plans.reconciling import ACCOUNTS, SHIPMENTS
 from table_parity.plans.scoring_sql import comparison, pairs, scorecard
 
@@ -26,3 +26,16 @@ ACCOUNTS_COMPARISON = _over([profile(SOURCE_TABLES[path], path, job="accounts")
 MIGRATION_SCORECARD = _over(
     [profile(SOURCE_TABLES[path], path, job="migration") for path in (*ACCOUNTS, *SHIPMENTS)], scorecard(_COMPARISON)
 )
+
+UNEXPECTED_CELLS = f"""
+WITH standard AS (
+    SELECT column_name, count(*) = count(rank_key) AS never_null,
+        min((real, number, if(data_type IN ('NUMBER', 'FLOAT'), '', text))) FILTER (text IS NOT NULL) AS least,
+        max((real, number, if(data_type IN ('NUMBER', 'FLOAT'), '', text))) FILTER (text IS NOT NULL) AS greatest
+    FROM {cells("prod_shipments")} GROUP BY 1),
+judged AS (
+    SELECT key AS shipment_id, column_name, (real, number, if(data_type IN ('NUMBER', 'FLOAT'), '', text)) AS own,
+        CASE WHEN text IS NULL THEN if(never_null, 'null', NULL) WHEN data_type IN ('TEXT', 'BOOLEAN') THEN NULL
+             WHEN own < least THEN 'below' WHEN own > greatest THEN 'above' END AS issue
+    FROM {cells("qa_shipments", key="shipment_id")} JOIN standard USING (column_name))
+SELECT shipment_id, column_name, issue, count(*) AS n_rows FROM judged WHERE issue IS NOT NULL GROUP BY ALL"""

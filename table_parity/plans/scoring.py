@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from table_parity import cli
 from table_parity.operators import compare, reports, strict
 from table_parity.operators.summary import score_profiles
 from table_parity.plans.freight import store_with_history, stored_profiles
-from table_parity.runtime import scratch_folder
+from table_parity.runtime import concurrently, scratch_folder
+from table_parity.sources.folders import Folder
 from table_parity.workflows.dashboard import Dashboard
 
 QA_SUFFIX = "_QA"
 TOLERANCE_PERCENT = 1
+SIDE_RULES = {"database": "--qa-database=QA_DB", "suffix": f"--qa-suffix={QA_SUFFIX}", "prefix": "--qa-prefix=INVOICE_"}
 
 
 def compare_columns(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -49,12 +52,12 @@ def report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_run_info(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """The dashboard's header: dataset name, table paths, filter and precision."""
-    return reports.report_run_info(compare.compare_distinct(stored_profiles(spark, data_dir)), run_id)
+    return reports.report_run_info(compare.compare_distinct(reports.of_run(stored_profiles(spark, data_dir), run_id)))
 
 
 def report_percent_passed(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """The dashboard's score tile."""
-    return reports.report_percent_passed(score_profiles(stored_profiles(spark, data_dir)), run_id)
+    return reports.report_percent_passed(score_profiles(reports.of_run(stored_profiles(spark, data_dir), run_id)))
 
 
 def report_failures_by_column(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -64,7 +67,7 @@ def report_failures_by_column(spark: SparkSession, data_dir: str, run_id: int |
 
 def report_summary(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """The dashboard's summary of columns and measures checked and failed."""
-    return reports.report_summary(score_profiles(stored_profiles(spark, data_dir)), run_id)
+    return reports.report_summary(score_profiles(reports.of_run(stored_profiles(spark, data_dir), run_id)))
 
 
 def report_failed_measures(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -80,7 +83,26 @@ def report_raw_profiles(spark: SparkSession, data_dir: str, run_id: int | None =
 
 def publish_run_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all seven reports, publish them again in their place, and count each run's rows in them."""
-    store, dashboard = store_with_history(spark, data_dir), Dashboard(spark, scratch_folder(spark, "dashboard"))
+    dashboard = Dashboard(spark, scratch_folder(spark, "dashboard"))
     for _ in range(2):
-        dashboard.publish(store.read())
+        dashboard.publish(stored_profiles(spark, data_dir))
     return dashboard.row_counts()
+
+
+def dashboard_from_command_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the command line prints under each side rule: the runs, and every report of the one that failed most."""
+    store, output = store_with_history(spark, data_dir), Folder(spark, scratch_folder(spark, "printed"))
+
+    def print_dashboard(rule: str) -> None:
+        with output.writing(f"lines/side_rule={rule}/printed.txt") as write:
+            for command in ("runs", "dashboard"):
+                cli.main(["--store", store.folder.path, SIDE_RULES[rule], command], spark, lambda line: write(f"{line}\n"))
+
+    concurrently(spark, print_dashboard, SIDE_RULES)
+    lines = spark.read.text(f"{output.path}/lines").selectExpr("side_rule", r"split(value, '\t', 2) AS fields")
+    return lines.selectExpr(
+        "side_rule",
+        "fields[0] AS report",
+        "bigint(get_json_object(fields[1], '$.run_id')) AS run_id",
+        "fields[1] AS record",
+    )

@@ -18,7 +18,7 @@ def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts per day, per month and in all, from stored daily sketches."""
     daily = DailySketches(spark, scratch_folder(spark, "sketches"), "ship_date")
-    daily.add(read_table(spark, data_dir, "prod_shipments"))
+    daily.add(read_table(spark, data_dir, "prod_shipments"), load="first half of 2024")
     return daily.roll_up()
 
 

@@ -1,18 +1,33 @@
 """Jobs that set up, update, reshape and audit the profile store."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from table_parity.functions.names import named
 from table_parity.operators import documents, receipts
+from table_parity.operators.compare import prod_profiles, qa_profiles
 from table_parity.operators.joins import union_all
 from table_parity.operators.summary import score_profiles
 from table_parity.plans.freight import CHECKED_AT, empty_store, read_table, store_with_history, stored_profiles
 from table_parity.runtime import scratch_folder
+from table_parity.sources.store import VIEWS, ProfileStore
 from table_parity.workflows import maintenance
 from table_parity.workflows.deliveries import flatten_documents
 
-STORE_OBJECTS = ("data_profile", "qa_tables_vw", "prod_tables_vw", "column_compare_vw", "table_summary_vw")
+# What a dashboard asks of the store and its views: the rows that each run has in them.
+RUN_COUNTS = """
+SELECT run_id, count_if(object = 0) AS n_stored, count_if(object = 1) AS n_qa, count_if(object = 2) AS n_prod,
+    count_if(object = 3) AS n_compared, count_if(object = 4) AS n_scorecards, sum(failed) AS num_measures_failed
+FROM (
+    SELECT run_id, 0 AS object, 0L AS failed FROM data_profile
+    UNION ALL SELECT run_id, 1, 0 FROM qa_tables_vw
+    UNION ALL SELECT run_id, 2, 0 FROM prod_tables_vw
+    UNION ALL SELECT run_id, 3, 0 FROM column_compare_vw
+    UNION ALL SELECT run_id, 4, num_measures_failed FROM table_summary_vw
+)
+GROUP BY run_id"""
 
 # Columns that record a load, and so differ between any two loads of the same data.
 LOAD_AUDIT_COLUMNS = ("LOAD_TS", "WRITTEN_AT", "BATCH_ID")
@@ -20,16 +35,28 @@ LOAD_AUDIT_COLUMNS = ("LOAD_TS", "WRITTEN_AT", "BATCH_ID")
 
 def setup_profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the store up with its history, do so again to no effect, and count what it and its views hold."""
-    store = empty_store(spark)
+    store, database = empty_store(spark), _new_database()
     for _ in range(2):
-        store.setup(history=stored_profiles(spark, data_dir))
+        store.setup(stored_profiles(spark, data_dir), database)
 
     def inventory(name: str) -> DataFrame:
-        view = spark.table(name)
+        view = spark.table(f"{database}.{name}")
         counts = named(n_fields=f"{len(view.columns)}L", n_rows="count(*)", n_runs="count(DISTINCT run_id)")
         return view.agg(F.lit(name).alias("object_name"), *counts)
 
-    return union_all(map(inventory, STORE_OBJECTS))
+    return union_all(map(inventory, VIEWS))
+
+
+def share_store_between_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One session stores the QA profiles and another those of PROD. What does a third see, by SQL alone, after each?"""
+    first, second, reader = (spark.newSession() for _ in range(3))
+    path, seen, database = scratch_folder(spark, "store"), scratch_folder(spark, "seen"), _new_database()
+    ProfileStore(first, path).setup(database=database)
+    reader.sql(f"USE {database}")
+    for stage, session, side in (("qa_stored", first, qa_profiles), ("both_stored", second, prod_profiles)):
+        ProfileStore(session, path).append(side(stored_profiles(session, data_dir)))
+        reader.sql(f"SELECT '{stage}' AS stage, * FROM ({RUN_COUNTS})").write.mode("append").parquet(seen)
+    return spark.read.parquet(seen)
 
 
 def flatten_metric_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +110,8 @@ def compact_profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store, archive, quarantine = store_with_history(spark, data_dir), empty_store(spark), empty_store(spark)
     maintenance.compact_store(store, archive, quarantine)
     return maintenance.profile_locations(store=store, archive=archive, quarantine=quarantine)
+
+
+def _new_database() -> str:
+    """A name for the views of a scratch store, so that they replace nobody's own."""
+    return f"checks_{uuid.uuid4().hex}"

@@ -16,6 +16,20 @@ STORE_INVENTORY = " UNION ALL ".join(
     )
 )
 
+_STAGES = {"qa_stored": "(FROM data_profile WHERE table_database = 'QA_DB')", "both_stored": "data_profile"}
+RUN_COUNTS_BY_STAGE = " UNION ALL ".join(
+    f"""SELECT '{stage}' AS stage, run_id, n_stored, n_qa, n_stored - n_qa AS n_prod,
+        coalesce(n_compared, 0)::BIGINT AS n_compared, coalesce(n_scorecards, 0) AS n_scorecards,
+        coalesce(failed, 0)::BIGINT AS num_measures_failed
+    FROM (SELECT run_id, count(*) AS n_stored, count(*) FILTER (table_database = 'QA_DB') AS n_qa FROM {rows} GROUP BY 1)
+    LEFT JOIN (
+        SELECT run_id, sum(num_columns_checked) AS n_compared, count(*) AS n_scorecards,
+            sum(num_measures_failed) AS failed
+        FROM {scorecard(comparison(pairs(rows)))} GROUP BY 1
+    ) USING (run_id)"""
+    for stage, rows in _STAGES.items()
+)
+
 # DuckDB reads JSON leniently, so this states the result for documents that are either sound or cut or escaped badly.
 FLAT_METRICS = """
 SELECT doc_id, tables.key AS table_name, columns.key AS column_name, metrics.key AS metric_name,

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from table_parity.runtime import spilled
 from table_parity.schemas import TEXT, schema_of
-from table_parity.sources.snapshots import SnapshotTable
+from table_parity.sources.published import PublishedTable
 
 REJECTED_RECORDS = schema_of(export=TEXT, file_format=TEXT, file_path=TEXT, record=TEXT)
 
@@ -59,6 +59,6 @@ def read_export(spark: SparkSession, path: str, file_format: str, schema: Struct
     return parsed.where(rejected.isNull()).drop(_REJECTED)
 
 
-def rejected_records(spark: SparkSession, quarantine: str) -> SnapshotTable:
+def rejected_records(spark: SparkSession, quarantine: str) -> PublishedTable:
     """The table of records that ``read_export`` has set aside."""
-    return SnapshotTable(spark, quarantine, REJECTED_RECORDS)
+    return PublishedTable(spark, quarantine, REJECTED_RECORDS, key="xxhash64(export)")

@@ -1,60 +1,66 @@
-"""The few file operations that jobs need, on whatever file system Spark reads from."""
+"""Staging data where no reader looks and publishing it with one rename, on whatever file system Spark reads from."""
 
-import json
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from table_parity.errors import ConcurrentWrite
-
-# A local file system renames over an existing file, so the threads of one process take turns.
-_MOVING = threading.Lock()
+_LOCKS: dict[str, threading.RLock] = {}
 
 
 class Folder:
-    """A folder whose current content is named by its latest manifest, a small numbered JSON file.
-
-    Data is written to a ``new_location``, which no reader looks at, and ``publish`` then makes it
-    current with a single rename. A job that stops halfway has therefore changed nothing.
-    """
+    """The folder ``path``. The threads and sessions of one application take turns at writing by its ``lock``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        root = self._hadoop_path(path)
-        self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.path: str = self._files.makeQualified(root).toString()
+        self._hadoop, self._gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+        root = self._hadoop.Path(path)
+        files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = files.makeQualified(root).toString()
+        self.lock = _LOCKS.setdefault(self.path, threading.RLock())
+        # Without its checksum files, a mounted file system replaces a file in a single step.
+        self._files = files.getRawFileSystem() if self.path.startswith("file:") else files
 
-    def new_location(self) -> str:
+    def new_location(self, area: str = "_staged") -> str:
         """A path inside the folder that nothing has used."""
-        return f"{self.path}/data/{uuid.uuid4().hex}"
-
-    def move(self, source: str, target: str) -> bool:
-        """Rename ``source``, unless it is missing or ``target`` exists. Returns whether it moved."""
-        old, new = self._hadoop_path(source), self._hadoop_path(target)
-        self._files.mkdirs(new.getParent())
-        with _MOVING:
-            return self._files.exists(old) and not self._files.exists(new) and self._files.rename(old, new)
-
-    def latest(self) -> tuple[int, dict]:
-        """The number and content of the latest manifest, or 0 and nothing before the first."""
-        manifests = self._files.globStatus(self._hadoop_path(f"{self.path}/manifests/*.json"))
-        if not manifests:
-            return 0, {}
-        newest = manifests[len(manifests) - 1].getPath()
-        stream = self._files.open(newest)
+        return f"{self.path}/{area}/{uuid.uuid4().hex}"
+
+    def publish(self, staged: str, name: str) -> None:
+        """Rename ``staged`` to ``name`` in this folder. A file replaces one that is there; a folder must be new."""
+        source, target = self._hadoop.Path(staged), self._hadoop.Path(f"{self.path}/{name}")
+        if self._files.isDirectory(target):
+            raise FileExistsError(f"{self.path}/{name} has been published already")
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileContext.getFileContext(target.toUri(), self._files.getConf()).rename(source, target, overwrite)
+
+    def names(self, location: str) -> list[str]:
+        """What lies in ``location``, without hidden files. A missing folder is empty."""
+        path = self._hadoop.Path(location)
+        entries = self._files.listStatus(path) if self._files.exists(path) else []
+        return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._")
+
+    def read_text(self, name: str) -> str | None:
+        """The content of the small file ``name``, or None if there is none."""
+        path = self._hadoop.Path(f"{self.path}/{name}")
+        if not self._files.exists(path):
+            return None
+        stream = self._files.open(path)
         try:
-            return int(newest.getName().removesuffix(".json")), json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish(self, version: int, manifest: dict) -> None:
-        """Make ``manifest`` the latest, as number ``version``, unless another writer took that number."""
-        draft = f"{self.new_location()}.json"
-        stream = self._files.create(self._hadoop_path(draft), False)
+    @contextmanager
+    def writing(self, name: str) -> Iterator[Callable[[str], None]]:
+        """A function that adds text to the file ``name``, which is published when the block ends without an error."""
+        staged = self.new_location()
+        stream = self._files.create(self._hadoop.Path(staged), False)
         try:
-            stream.write(json.dumps(manifest).encode())
+            yield lambda text: stream.write(text.encode())
         finally:
             stream.close()
-        if not self.move(draft, f"{self.path}/manifests/{version:012d}.json"):
-            raise ConcurrentWrite(f"Version {version} of {self.path} was written by someone else")
+        self.publish(staged, name)

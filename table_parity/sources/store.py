@@ -1,86 +1,98 @@
-"""The profile store: one row per run, table and column, with views for SQL users."""
+"""The profile store: one row per run, table and column, with views in the catalog for SQL users."""
 
-from collections.abc import Callable, Collection
-from weakref import WeakKeyDictionary
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from table_parity.operators.compare import compare_columns, prod_profiles, qa_profiles
+from table_parity.functions.names import quoted
+from table_parity.functions.text import literal
+from table_parity.operators.compare import comparison_sql
 from table_parity.operators.receipts import profile_receipts
-from table_parity.operators.summary import score_profiles
-from table_parity.schemas import PROFILE, PROFILE_KEY
-from table_parity.sources.snapshots import SnapshotTable, Step
+from table_parity.operators.summary import summary_sql
+from table_parity.schemas import PROFILE, PROFILE_KEY, QA_DATABASE
+from table_parity.sources.published import PublishedTable
 
 # The run id, database, schema and table name of one stored profile.
 ProfileKey = tuple[int, str, str, str]
 
-# For each JVM session that has the views: the path of the store behind them, and their side rule.
-_VIEWED: WeakKeyDictionary[object, tuple[str, Column | None]] = WeakKeyDictionary()
+STORE_VIEW = "data_profile"
+VIEWS = (STORE_VIEW, "qa_tables_vw", "prod_tables_vw", "column_compare_vw", "table_summary_vw")
 
 
-class ProfileStore(SnapshotTable):
-    """The store at ``path``. Several profiler calls can write to it at the same time."""
+class ProfileStore(PublishedTable):
+    """The store at ``path``. The threads and sessions of one application can write to it at the same time.
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, PROFILE, order_by=PROFILE_KEY)
-
-    def setup(self, history: DataFrame | None = None, is_qa: Column | None = None) -> None:
-        """Create the store if it is absent, load ``history`` unless that was done, and define the views."""
-        self.create()
-        if history is not None:
-            self.append(history, step=("history", 0))
-        self.create_views(is_qa)
-
-    def create_views(self, is_qa: Column | None = None) -> None:
-        """Show the store to SQL as ``data_profile``, with a view per side, the comparison and the scores.
+    Run ids rise with time, so a write touches the partition of the latest runs and leaves the history alone.
+    """
 
-        The views follow every write made in this session. After a write by another application,
-        call this again, as one would refresh any Parquet table.
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, PROFILE, key="run_id", order_by=PROFILE_KEY)
+
+    def setup(
+        self,
+        history: DataFrame | None = None,
+        database: str | None = None,
+        qa_condition: str = f"table_database = '{QA_DATABASE}'",
+    ) -> None:
+        """Create the store if it is absent, load ``history`` if it is empty, and define the ``VIEWS``.
+
+        The views lie in ``database``, by default the current one, and last as long as the catalog. Any session that
+        shares it can query them without this library, and sees each write that such a session makes as a whole.
         """
-        profiles = self.read()
-        profiles.createOrReplaceTempView("data_profile")
-        qa_profiles(profiles, is_qa).createOrReplaceTempView("qa_tables_vw")
-        prod_profiles(profiles, is_qa).createOrReplaceTempView("prod_tables_vw")
-        compare_columns(profiles, is_qa, lazy=True).createOrReplaceTempView("column_compare_vw")
-        score_profiles(profiles, is_qa).orderBy("run_id").createOrReplaceTempView("table_summary_vw")
-        _VIEWED[self.spark._jsparkSession] = (self.folder.path, is_qa)
+        database = database or self.spark.catalog.currentDatabase()
+        stored, qa, prod, comparison, summary = (f"{quoted(database)}.{view}" for view in VIEWS)
+        with self.folder.lock:
+            if history is not None and not self.locations():
+                self.append(history)
+            self._publish(database=database)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+            queries = {
+                stored: self._rows_sql(),
+                qa: f"SELECT * FROM {stored} WHERE {qa_condition}",
+                prod: f"SELECT * FROM {stored} WHERE NOT ({qa_condition})",
+                comparison: comparison_sql(qa, prod),
+                summary: summary_sql(comparison),
+            }
+            for view, query in queries.items():
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {literal(self.folder.path)} AS {query}")
 
     def run(self, run_id: int) -> DataFrame:
         """The stored rows of one run."""
         return self.read().where(F.col("run_id") == run_id)
 
-    def draw_run_id(self, *taken: int | None) -> int:
-        """A new run id: one more than any that is stored, was drawn before or is ``taken``, and never 0.
-
-        The draw is recorded, so callers that work side by side never get the same id.
-        """
+    def next_run_id(self, *taken: int | None) -> int:
+        """One more than any run id that is stored or ``taken``, and never 0. Asking writes nothing."""
         stored = self.read().selectExpr("max(run_id)").first()[0]
-        while True:
-            known = [run_id for run_id in (stored, self.last_steps().get("run_id"), *taken) if run_id is not None]
-            drawn = max(known, default=0) + 1 or 1
-            if self.append_staged([], step=("run_id", drawn)):
-                return drawn
+        return max((run_id for run_id in (stored, *taken) if run_id is not None), default=0) + 1 or 1
 
     def assign_run_id(self, profile: DataFrame, run_id: int | None = None) -> DataFrame:
-        """``profile`` under ``run_id``, or for None or 0 under a new run."""
-        return profile.withColumn("run_id", F.lit(run_id or self.draw_run_id()).cast("bigint"))
+        """``profile`` under ``run_id``, or for None or 0 under the next run."""
+        return profile.withColumn("run_id", F.lit(run_id or self.next_run_id()).cast("bigint"))
 
     def replace_profiles(self, keys: Collection[ProfileKey], rows: DataFrame) -> None:
-        """Store ``rows`` in place of whatever the profiles ``keys`` held, columns that are gone included."""
-        self.replace_where(_among(keys), rows)
+        """Store ``rows``, the profiles ``keys``, in place of whatever those held, columns that are gone included."""
+        rows = self._conformed(rows)
+        self.rewrite(lambda stored: stored.where(~_among(keys)).union(rows), rows)
 
     def finished_profiles(self, keys: Collection[ProfileKey]) -> set[ProfileKey]:
         """Those of ``keys`` that are stored with all their metrics."""
         receipts = profile_receipts(self.read().where(_among(keys))).where("finished")
         return {tuple(row) for row in receipts.select(*PROFILE_KEY).collect()}
 
-    def _commit(self, new_files: Callable[[list[str]], list[str]], step: Step | None) -> bool:
-        changed = super()._commit(new_files, step)
-        viewed, is_qa = _VIEWED.get(self.spark._jsparkSession, (None, None))
-        if changed and viewed == self.folder.path:
-            self.create_views(is_qa)
-        return changed
+    def _publish(self, **changes) -> None:
+        """Also point the view of the store at the new state, if this session's catalog has that view."""
+        super()._publish(**changes)
+        if database := self._current().get("database"):
+            view, catalog = f"{quoted(database)}.{STORE_VIEW}", self.spark.catalog
+            if catalog.tableExists(view) and catalog.getTable(view).description == self.folder.path:
+                self.spark.sql(f"ALTER VIEW {view} AS {self._rows_sql()}")
+
+    def _rows_sql(self) -> str:
+        if pattern := self._pattern(self._current()["parts"].values()):
+            return f"SELECT {', '.join(PROFILE.names)} FROM parquet.{quoted(pattern)}"
+        fields = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in PROFILE)
+        return f"SELECT {fields} WHERE false"
 
 
 def _among(keys: Collection[ProfileKey]) -> Column:

@@ -14,12 +14,12 @@ from table_parity.operators.cells import Sheet, column_name
 from table_parity.operators.codes import CODE, coded_cells
 from table_parity.operators.extremes import column_extents, empty_extents, extent_metrics, merge_extents
 from table_parity.operators.joins import union_all
-from table_parity.operators.totals import SUMS, fingerprint, sums, terms, with_average
+from table_parity.operators.totals import fingerprint, sum_names, sums, terms, with_average
 from table_parity.runtime import local_frame
 from table_parity.schemas import COUNT, DEFAULT_PRECISION, TEXT, schema_of
-from table_parity.sources.snapshots import SnapshotTable
+from table_parity.sources.published import PublishedTable
 from table_parity.streaming.job import StreamingJob
-from table_parity.workflows.daily import Days
+from table_parity.workflows.daily import Days, daily_table
 
 DAILY_VALUES = schema_of(day=DateType(), column_id=IntegerType(), high=COUNT, low=COUNT, n=COUNT, n_late=COUNT)
 DAILY_COUNTS = schema_of(
@@ -45,7 +45,7 @@ class RunningProfile(StreamingJob):
         super().__init__(spark, path, trigger)
         self._precision = precision
         self._sheet = Sheet.of(local_frame(spark, [], schema), precision)
-        self._totals = SnapshotTable(spark, f"{path}/totals", self._merged(*self._parts(self._sheet)).schema)
+        self._totals = PublishedTable(spark, f"{path}/totals", self._merged(*self._parts(self._sheet)).schema)
 
     def start(self, stream: DataFrame) -> StreamingQuery:
         """Start or resume following ``stream``."""
@@ -53,7 +53,7 @@ class RunningProfile(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         sheet = Sheet.of(batch, self._precision)
-        self._totals.rewrite(lambda stored: self._merged(stored, *self._parts(sheet)), step=("stream", batch_id))
+        self._totals.rewrite(lambda stored: self._merged(stored, *self._parts(sheet)), batch=("stream", batch_id))
 
     def read(self) -> DataFrame:
         """The current profile. Before the first row, it is that of an empty table."""
@@ -65,17 +65,18 @@ class RunningProfile(StreamingJob):
 
     @staticmethod
     def _parts(sheet: Sheet) -> list[DataFrame]:
-        return [column_extents(sheet), terms(coded_cells(sheet), sheet).groupBy("column_id").agg(*sums())]
+        return [column_extents(sheet), terms(coded_cells(sheet), sheet).groupBy("column_id").agg(*sums(sheet.columns))]
 
     def _merged(self, *parts: DataFrame) -> DataFrame:
-        return merge_extents(union_all(parts), self._sheet, *named(**{name: f"sum({name})" for name in SUMS}))
+        added = named(**{name: f"sum({name})" for name in sum_names(self._sheet.columns)})
+        return merge_extents(union_all(parts), self._sheet, *added)
 
 
 class DailyCounts(StreamingJob):
     """Rows, late rows, nulls and exact distinct values per column and UTC day of ``event_time``.
 
-    A row is late when its ``arrival_time`` is more than ``lateness`` after its event. Each batch adds
-    its frequency table to those kept, and the days that it touches are counted again from them.
+    A row is late when its ``arrival_time`` is more than ``lateness`` after its event. Each batch merges
+    its frequency table into the one kept, and the days that it touches are counted again from that.
     """
 
     def __init__(
@@ -92,8 +93,8 @@ class DailyCounts(StreamingJob):
         delay = f"unix_micros({quoted(arrival_time)}) - unix_micros({quoted(event_time)})"
         self._keys = {"day": utc_date(quoted(event_time)), "late": f"{delay} > {lateness // timedelta(microseconds=1)}"}
         self._precision = precision
-        self._values = SnapshotTable(spark, f"{path}/values", DAILY_VALUES, order_by=["day"])
-        self._counts = SnapshotTable(spark, f"{path}/counts", DAILY_COUNTS, order_by=["day"])
+        self._values = daily_table(spark, f"{path}/values", DAILY_VALUES)
+        self._counts = daily_table(spark, f"{path}/counts", DAILY_COUNTS)
 
     def start(self, stream: DataFrame) -> StreamingQuery:
         """Start or resume following ``stream``."""
@@ -103,10 +104,13 @@ class DailyCounts(StreamingJob):
         sheet = Sheet.of(batch, self._precision, keys={name: F.expr(key) for name, key in self._keys.items()})
         value = ("day", "column_id", *CODE)
         arrived = coded_cells(sheet, with_nulls=True).groupBy(*value).agg(*named(n="count(*)", n_late="count_if(late)"))
-        self._values.append(arrived, step=("stream", batch_id))
+        added = named(n="sum(n)", n_late="sum(n_late)")
+        self._values.rewrite(
+            lambda stored: stored.unionByName(arrived).groupBy(*value).agg(*added), sheet.rows, ("stream", batch_id)
+        )
 
         touched = Days(sheet.rows, "day").contain("day")
-        values = self._values.read().where(touched).groupBy(*value).agg(*named(n="sum(n)", n_late="sum(n_late)"))
+        values = self._values.read().where(touched)
         totals = named(
             n_rows="sum(n)",
             n_late_rows="sum(n_late)",

@@ -18,7 +18,7 @@ from table_parity.operators.locate import compare_rows_by_key, failed_columns_by
 from table_parity.operators.pairs import pair_sheet
 from table_parity.runtime import checkpointed
 from table_parity.schemas import COUNT, DEFAULT_PRECISION, TEXT, schema_of
-from table_parity.sources.snapshots import SnapshotTable
+from table_parity.sources.published import PublishedTable
 from table_parity.streaming.job import StreamingJob
 
 # State kept on disk, with only its changes uploaded after a batch. The default store is on the heap.
@@ -35,7 +35,8 @@ class KeyedComparison(StreamingJob):
     """A comparison of two streams within each value of the column ``key``.
 
     Spark fixes the number of ``state_partitions`` at the first start. None takes the session's
-    number of shuffle partitions.
+    number of shuffle partitions. With a ``key_range``, the written table is partitioned into ranges
+    of at least so many values of an integer key, and a batch rewrites only those that it touches.
     """
 
     fields: StructType
@@ -49,11 +50,13 @@ class KeyedComparison(StreamingJob):
         key: StructField,
         precision: int = DEFAULT_PRECISION,
         state_partitions: int | None = None,
+        key_range: int | None = None,
         trigger: Mapping[str, object] | None = None,
     ):
         super().__init__(spark, path, trigger)
         self.key, self._precision, self._state_partitions = key, precision, state_partitions
-        self._table = SnapshotTable(spark, f"{path}/table", StructType([key, *self.fields]), order_by=[key.name])
+        schema, ranged = StructType([key, *self.fields]), key_range and quoted(key.name)
+        self._table = PublishedTable(spark, f"{path}/table", schema, ranged, [key.name], width=key_range or 1)
 
     def compare(self, pair: Sheet) -> DataFrame:
         """One row per key with the ``fields``, from a single aggregation."""

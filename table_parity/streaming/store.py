@@ -19,7 +19,7 @@ from table_parity.operators.joins import join_lookup
 from table_parity.operators.summary import score_profiles
 from table_parity.runtime import checkpointed, concurrently
 from table_parity.schemas import COLUMN_KEY, METRIC_DOCUMENTS, PROFILE
-from table_parity.sources.snapshots import SnapshotTable
+from table_parity.sources.published import PublishedTable
 from table_parity.sources.store import ProfileStore
 from table_parity.streaming.job import StreamingJob
 from table_parity.workflows.maintenance import merge_latest
@@ -39,14 +39,15 @@ class LiveScorecard(StreamingJob):
     ):
         super().__init__(store.spark, path, trigger)
         self._store, self._is_qa = store, is_qa
-        self._scores = SnapshotTable(self.spark, f"{path}/scorecard", score_profiles(store.read()).schema, ["run_id"])
+        schema = score_profiles(store.read().limit(0)).schema
+        self._scores = PublishedTable(self.spark, f"{path}/scorecard", schema, "run_id", ["run_id"])
 
     def start(self, profiles: DataFrame) -> StreamingQuery:
         """Start or resume following the stream ``profiles``, which has the layout of the store."""
         return self._start(profiles)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._store.append(batch, step=(self.path, batch_id))
+        self._store.append(batch, (self.path, batch_id))
         runs = checkpointed(batch.select("run_id").distinct())
         n_runs, *span = runs.selectExpr("count(*)", "min(run_id)", "max(run_id)").first()
         # Run ids rise with time, so their span lets the scan skip nearly all of the store.
@@ -70,8 +71,8 @@ class MetricMerger(StreamingJob):
     ):
         super().__init__(store.spark, path, trigger)
         self._store, self._now = store, now
-        self._merged = SnapshotTable(self.spark, f"{path}/merged", MERGED_VERSIONS, ["run_id"])
-        self._quarantine = SnapshotTable(self.spark, f"{path}/quarantine", METRIC_DOCUMENTS, ["doc_id"])
+        self._merged = PublishedTable(self.spark, f"{path}/merged", MERGED_VERSIONS, "run_id", ["run_id"])
+        self._quarantine = PublishedTable(self.spark, f"{path}/quarantine", METRIC_DOCUMENTS, "run_id", ["doc_id"])
 
     def start(self, documents: DataFrame) -> StreamingQuery:
         """Start or resume following the stream ``documents``."""
@@ -87,7 +88,7 @@ class MetricMerger(StreamingJob):
 
     def _set_aside(self, documents: DataFrame) -> None:
         unreadable = unreadable_documents(documents)
-        self._quarantine.replace_keys(unreadable.select("doc_id"), unreadable)
+        self._quarantine.replace_keys(unreadable.select("run_id", "doc_id"), unreadable)
 
     def _merge(self, documents: DataFrame) -> None:
         span = F.col("run_id").between(*documents.selectExpr("min(run_id)", "max(run_id)").first())
@@ -97,4 +98,4 @@ class MetricMerger(StreamingJob):
         newer = checkpointed(staged.join(merged, F.expr(" AND ".join(outdated)), "left_anti"))
         # The store comes first: if the job stops in between, the batch is merged again, to the same effect.
         merge_latest(self._store, newer, self._now)
-        self._merged.append(newer.select(MERGED_VERSIONS.names))
+        self._merged.replace_keys(newer.select(*COLUMN_KEY), newer.select(MERGED_VERSIONS.names))

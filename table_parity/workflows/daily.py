@@ -1,19 +1,28 @@
 """Stored summaries of a table by day: exact profiles that late rows refresh, and distinct-count sketches."""
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, DateType
+from pyspark.sql.types import BinaryType, BooleanType, DateType, StructType
 
 from table_parity.functions.names import quoted
 from table_parity.operators.metrics import measure_columns
 from table_parity.operators.sketches import daily_sketches, roll_up_sketches
+from table_parity.runtime import local_frame
 from table_parity.schemas import COUNT, DEFAULT_PRECISION, METRICS, TEXT, schema_of
-from table_parity.sources.snapshots import SnapshotTable
+from table_parity.sources.folders import Folder
+from table_parity.sources.published import PublishedTable
 
 DAILY_PROFILES = schema_of(day=DateType(), column_name=TEXT, refreshed=BooleanType(), **METRICS)
 DAILY_SKETCHES = schema_of(day=DateType(), column_name=TEXT, n_rows=COUNT, sketch=BinaryType())
 
 
+def daily_table(spark: SparkSession, path: str, schema: StructType) -> PublishedTable:
+    """A table with a column ``day``, partitioned into spans of a month or more."""
+    return PublishedTable(spark, path, schema, key="unix_date(day)", order_by=["day"], width=32)
+
+
 class Days:
     """The days that occur in a date column, null among them. The calendar bounds their number."""
 
@@ -33,7 +42,7 @@ class DailyProfiles:
 
     def __init__(self, spark: SparkSession, path: str, day: str, precision: int = DEFAULT_PRECISION):
         self._day, self._precision = day, precision
-        self._table = SnapshotTable(spark, path, DAILY_PROFILES, order_by=["day"])
+        self._table = daily_table(spark, path, DAILY_PROFILES)
 
     def build(self, table: DataFrame) -> None:
         """Store the profiles of all days of ``table``, in place of whatever was stored."""
@@ -59,12 +68,18 @@ class DailySketches:
 
     def __init__(self, spark: SparkSession, path: str, day: str, precision: int = DEFAULT_PRECISION):
         self._day, self._precision = day, precision
-        self._table = SnapshotTable(spark, path, DAILY_SKETCHES, order_by=["day"])
+        self._spark, self._folder = spark, Folder(spark, path)
 
-    def add(self, rows: DataFrame, load: int = 0) -> None:
-        """Add the sketches of new rows, once per rising ``load`` number. Late rows simply add to their day."""
-        self._table.append(daily_sketches(rows, self._day, self._precision), step=("load", load))
+    def add(self, rows: DataFrame, load: str | int) -> None:
+        """Add the sketches of new rows, unless the id ``load`` has been added. Loads may come in any order."""
+        name = f"load-{quote(str(load), safe='')}"
+        if name not in self._folder.names(self._folder.path):
+            staged = self._folder.new_location()
+            daily_sketches(rows, self._day, self._precision).write.parquet(staged)
+            self._folder.publish(staged, name)
 
     def roll_up(self) -> DataFrame:
         """Rows and estimated distinct values per day, per month and in all, without reading the table."""
-        return roll_up_sketches(self._table.read())
+        if not self._folder.names(self._folder.path):
+            return roll_up_sketches(local_frame(self._spark, [], DAILY_SKETCHES))
+        return roll_up_sketches(self._spark.read.schema(DAILY_SKETCHES).parquet(f"{self._folder.path}/load-*"))

@@ -1,5 +1,7 @@
 """Publishing the dashboard's reports, so that opening a run does not repeat the comparison."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,7 @@ from table_parity.operators.joins import join_skewed, union_all
 from table_parity.operators.summary import summarize_tables
 from table_parity.runtime import concurrently, spilled
 from table_parity.sources.folders import Folder
+from table_parity.sources.published import CURRENT
 
 
 class Dashboard:
@@ -22,7 +25,7 @@ class Dashboard:
 
     def publish(self, profiles: DataFrame, is_qa: Column | None = None) -> None:
         """Write the reports of every compared run in ``profiles``, from a single comparison."""
-        version, location = self.folder.latest()[0], self.folder.new_location()
+        location = self.folder.new_location("data")
         comparison = spilled(compare_columns(profiles, is_qa), "comparison")
         summary = summarize_tables(comparison)
         runs = reports.report_runs(active_columns(qa_profiles(profiles, is_qa)))
@@ -40,12 +43,13 @@ class Dashboard:
         }
         concurrently(self.spark, lambda name: tables[name].write.parquet(f"{location}/{name}"), tables)
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
-        self.folder.publish(version + 1, {"location": location, "schemas": schemas})
+        with self.folder.writing(CURRENT) as write:
+            write(json.dumps({"location": location, "schemas": schemas}))
 
     def reports(self, run_id: int | None = None) -> dict[str, DataFrame]:
         """The reports of the latest publication by name, for one run or for all."""
-        version, published = self.folder.latest()
-        if not version:
+        published = json.loads(self.folder.read_text(CURRENT) or "{}")
+        if not published:
             raise LookupError(f"No dashboard has been published at {self.folder.path}")
         return {
             name: reports.of_run(

@@ -1,6 +1,6 @@
 """Keeping the exact profile of a growing table current without reading earlier loads again."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,95 +11,80 @@ from table_parity import limits
 from table_parity.errors import SchemaMismatch
 from table_parity.functions.names import named
 from table_parity.operators.cells import Sheet, column_name
-from table_parity.operators.codes import CODE, coded_cells, is_number
-from table_parity.operators.extremes import column_extents, merge_extents
+from table_parity.operators.codes import coded_cells
+from table_parity.operators.extremes import column_extents, empty_extents, merge_extents
 from table_parity.operators.joins import union_all
-from table_parity.operators.median import IN_BOUNDS, code_bounds, flag_middle, merged_bounds, middle_sums, search_middle
-from table_parity.operators.metrics import finish_metrics
-from table_parity.operators.totals import SUMS, count_values, sums, terms
-from table_parity.runtime import checkpointed, concurrently, local_frame
+from table_parity.operators.metrics import finish_metrics, merge_parts, value_totals
+from table_parity.operators.totals import count_values
+from table_parity.runtime import local_frame
 from table_parity.schemas import COUNT, DEFAULT_PRECISION, METRIC_FIELDS, METRICS, TEXT, schema_of
-from table_parity.sources.snapshots import SnapshotTable
+from table_parity.sources.folders import Folder
 
-LOAD_VALUES = schema_of(load_date=DateType(), column_id=IntegerType(), high=COUNT, low=COUNT, n=COUNT)
+FREQUENCIES = schema_of(column_id=IntegerType(), high=COUNT, low=COUNT, n=COUNT)
 LOAD_PROFILES = schema_of(load_date=DateType(), column_name=TEXT, **METRICS)
 
 
 class IncrementalProfile:
     """The profile, after each load, of a table with ``schema``. Everything is kept in the folder ``path``.
 
-    A load adds to three tables: its frequency table of 16-byte codes, its totals per column, and the
-    profile so far. Totals add up across loads. So does the distinct count, since a load counts only
-    values that are new; to tell them, only earlier values within the load's own range are shuffled,
-    and of rising ids and times those are few. Medians scan the saved frequencies of the numbers.
+    The state after a load is the frequency table of all values so far, as 16-byte codes, and the totals per column
+    that make up its profile. Both follow from that load and the state before it, and are published together.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, precision: int = DEFAULT_PRECISION):
-        self._spark, self._precision = spark, precision
+        self._spark, self._precision, self._folder = spark, precision, Folder(spark, path)
         self._sheet = Sheet.of(local_frame(spark, [], schema), precision)
-        self._values = SnapshotTable(spark, f"{path}/values", LOAD_VALUES, order_by=["column_id"])
-        totals = self._totals_of(date.today(), self._sheet).schema
-        self._totals = SnapshotTable(spark, f"{path}/totals", StructType([LOAD_VALUES["load_date"], *totals]))
-        self._profiles = SnapshotTable(spark, f"{path}/profiles", LOAD_PROFILES)
 
     def apply(self, loads: Mapping[date, DataFrame]) -> None:
-        """Add the rows of one or more loads, by their dates, and store the profile after each.
+        """Add the rows of one or more loads in the order of their dates, and save the state after each.
 
-        A load that was applied before is passed over, and one that was stopped halfway is completed.
-        A backlog is computed side by side and saved in date order. A new load is refused if it is
-        older than a saved one, or if a stopped one is not completed along with it.
+        A load that was applied before is passed over without being read. A new one that is older than a saved one is
+        refused.
         """
-        sheets = {load: Sheet.of(rows, self._precision) for load, rows in loads.items()}
-        for load, sheet in sheets.items():
+        for load, rows in sorted(loads.items()):
+            sheet, saved = Sheet.of(rows, self._precision), self._saved()
             if _layout(sheet) != _layout(self._sheet):
                 raise SchemaMismatch(f"The load of {load} has other columns than the table")
-        offered, begun = {load.isoformat() for load in loads}, self._values.last_steps().keys()
-        new, stopped = offered - begun, begun - self._profiles.last_steps().keys()
-        if new and (stopped - offered or min(new) < max(begun, default="")):
-            raise ValueError(f"Loads {sorted(new)} are out of turn; those stopped halfway are {sorted(stopped)}")
-        self._add(self._values, sheets, lambda load: count_values(coded_cells(sheets[load])))
-        self._add(self._totals, sheets, lambda load: self._totals_of(load, sheets[load]))
-        self._add(self._profiles, sheets, self._profile_after)
+            if load in saved:
+                continue
+            if saved and load < saved[-1]:
+                raise ValueError(f"The load of {load} is out of turn: that of {saved[-1]} has been applied")
+            staged = self._folder.new_location()
+            self._write_state(sheet, self._location(saved[-1]) if saved else None, staged, load)
+            self._folder.publish(staged, f"loads/{load}")
 
     def read(self) -> DataFrame:
-        """The stored profiles: one row per load and column."""
-        return self._profiles.read()
-
-    def _add(self, table: SnapshotTable, loads: Collection[date], rows_of: Callable[[date], DataFrame]) -> None:
-        def staged(load: date) -> list[str]:
-            return table.stage(rows_of(load).withColumn("load_date", F.lit(load.isoformat()).cast("date")))
-
-        saved = table.last_steps()
-        pending = [load for load in sorted(loads) if load.isoformat() not in saved]
-        for load, files in zip(pending, concurrently(self._spark, staged, pending)):
-            table.append_staged(files, step=(load.isoformat(), 0))
-
-    def _totals_of(self, load: date, sheet: Sheet) -> DataFrame:
-        """Rows that between them hold a load's extents, sums, code bounds and number of new values."""
-        values = self._values.read()
-        own, earlier = (values.where(f"load_date {sign} '{load}'") for sign in "=<")
-        # The bounds are one row per column.
-        bounds = F.broadcast(own.groupBy("column_id").agg(*code_bounds()))
-        new = own.join(earlier.join(bounds, "column_id").where(IN_BOUNDS), ["column_id", *CODE], "anti")
-        return union_all(
-            [
-                column_extents(sheet),
-                terms(own, sheet).groupBy("column_id").agg(*sums(), *code_bounds()),
-                new.groupBy("column_id").agg(*named(n_distinct="count(*)")),
-            ]
-        )
-
-    def _profile_after(self, load: date) -> DataFrame:
-        sheet, so_far = self._sheet, f"load_date <= '{load}'"
-        added = named(**{name: f"sum({name})" for name in (*SUMS, "n_distinct")})
-        totals = merge_extents(self._totals.read().where(so_far), sheet, *added, *merged_bounds())
-        numbers = self._values.read().where(so_far).where(is_number(sheet.columns))
-        if totals.where(f"n_rows > {limits.WINDOW_ROWS}").isEmpty():
-            middle = flag_middle(numbers, sheet.group).groupBy(sheet.group).agg(*middle_sums())
-        else:
-            totals = checkpointed(totals)
-            middle = search_middle(totals, lambda ids: numbers.where(F.col("column_id").isin(*ids)), sheet.group)
-        return finish_metrics(sheet, [totals, middle]).select(column_name(sheet.columns), *METRIC_FIELDS)
+        """The saved profiles: one row per load and column."""
+        if not (saved := self._saved()):
+            return local_frame(self._spark, [], LOAD_PROFILES)
+        totals = self._spark.read.parquet(*(f"{self._location(load)}/totals" for load in saved))
+        by_load = Sheet(totals, self._sheet.columns, ["load_date"])
+        return finish_metrics(by_load, [totals]).select("load_date", column_name(by_load.columns), *METRIC_FIELDS)
+
+    def _saved(self) -> list[date]:
+        return [date.fromisoformat(name) for name in self._folder.names(f"{self._folder.path}/loads")]
+
+    def _location(self, load: date) -> str:
+        return f"{self._folder.path}/loads/{load}"
+
+    def _frequencies(self, state: str) -> DataFrame:
+        return self._spark.read.schema(FREQUENCIES).parquet(f"{state}/values")
+
+    def _write_state(self, sheet: Sheet, before: str | None, after: str, load: date) -> None:
+        cells, extents = coded_cells(sheet), column_extents(sheet)
+        if before:
+            cells = cells.unionByName(self._frequencies(before))
+            extents = extents.union(self._spark.read.schema(extents.schema).parquet(f"{before}/totals"))
+        count_values(cells).sortWithinPartitions("column_id").write.parquet(f"{after}/values")
+        values = self._frequencies(after)
+
+        def of_columns(column_ids: Collection[int]) -> DataFrame:
+            return values.where(F.col("column_id").isin(*column_ids))
+
+        sizes = values.groupBy("column_id").count().where(f"count > {limits.WINDOW_ROWS}")
+        extents = merge_extents(union_all([extents, empty_extents(sheet)]), sheet)
+        parts = value_totals(sheet, extents, {row.column_id for row in sizes.collect()}, of_columns, of_columns)
+        merge_parts(parts, sheet.group).select("*", *named(load_date=f"DATE '{load}'")).write.parquet(f"{after}/totals")
 
 
 def _layout(sheet: Sheet) -> list[tuple]:

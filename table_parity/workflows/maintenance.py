@@ -9,10 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from table_parity import limits
 from table_parity.functions.names import named
 from table_parity.operators.documents import latest_metrics, merge_metrics, stage_metrics
-from table_parity.operators.joins import join_back, ordered_by, union_all
+from table_parity.operators.joins import join_back, union_all
 from table_parity.operators.muting import to_be_muted
 from table_parity.runtime import checkpointed, concurrently, spilled
 from table_parity.schemas import PROFILE, PROFILE_KEY, TABLE_KEY
@@ -27,29 +26,16 @@ def merge_documents(store: ProfileStore, documents: DataFrame, now: datetime | N
 
 
 def merge_latest(store: ProfileStore, latest: DataFrame, now: datetime | None = None) -> None:
-    """Update the store from ``latest_metrics``. Only files that hold one of their runs are rewritten.
-
-    The join would scatter the runs of those files over all new ones, and the next update would have
-    to rewrite them all. So other runs bypass it, or if the runs are too many to tell, are sorted back.
-    """
-    runs = checkpointed(latest.select("run_id").distinct())
-    n_runs = runs.count()
-
-    def merged(rows: DataFrame) -> DataFrame:
-        if n_runs > limits.BROADCAST_ROWS:
-            return ordered_by(merge_metrics(rows, latest, now), "run_id")
-        own, others = (rows.join(F.broadcast(runs), "run_id", how) for how in ("semi", "anti"))
-        return others.unionByName(merge_metrics(own, latest, now))
-
-    if n_runs:
-        store.rewrite(merged, affected=runs)
+    """Update the store from ``latest_metrics``. Only the partitions of their runs are rewritten."""
+    store.rewrite(lambda rows: merge_metrics(rows, latest, now), affected=latest)
 
 
 def mute_columns(store: ProfileStore, column_names: Iterable[str], is_qa: Column | None = None) -> None:
     """Take the QA columns of these names out of the scores of all runs. Their rows and metrics stay."""
     muted = to_be_muted(column_names, is_qa)
     is_active = F.when(muted, "NO").otherwise(F.col("is_active"))
-    store.rewrite(lambda rows: rows.withColumn("is_active", is_active), affected=muted)
+    with store.folder.lock:
+        store.rewrite(lambda rows: rows.withColumn("is_active", is_active), affected=store.read().where(muted))
 
 
 def compact_store(
@@ -62,9 +48,8 @@ def compact_store(
     """
 
     def current_rows(stored: DataFrame) -> DataFrame:
-        # Repeats are counted away before the join; the range shuffle then gives each file few runs.
         routed = stored.distinct().join(_destinations(stored, kept_runs), list(PROFILE_KEY))
-        routed = spilled(routed.orderBy("destination", *PROFILE_KEY), "compaction")
+        routed = spilled(routed.sortWithinPartitions("destination"), "compaction")
 
         def bound_for(destination: str) -> DataFrame:
             return routed.where(F.col("destination") == destination).select(PROFILE.names)

@@ -9,13 +9,14 @@ from itertools import batched
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from table_parity.errors import BadFilter, BadPrecision
 from table_parity.operators.columns import profilable_columns
 from table_parity.operators.profile import ProfileRequest, filter_rows, profile_tables
 from table_parity.operators.receipts import COMPLETION_LINE
 from table_parity.refs import TableRef
-from table_parity.runtime import concurrently
+from table_parity.runtime import checkpointed, concurrently
 from table_parity.schemas import DEFAULT_PRECISION
 from table_parity.sources.store import ProfileKey, ProfileStore
 from table_parity.sources.tables import Warehouse
@@ -24,8 +25,8 @@ log = logging.getLogger(__name__)
 
 _INTEGER = re.compile(r"[+-]?[0-9]{1,18}")
 
-# The classes of SQLSTATE codes for errors that an expression raises on a value, such as a failed cast.
-_VALUE_ERRORS = ("22", "P0")
+# The classes of SQLSTATE codes for faults of connections, resources, files and Spark itself. No filter causes them.
+_SYSTEM_ERRORS = ("08", "53", "57", "58", "KD", "XX")
 
 
 @dataclass(frozen=True)
@@ -102,11 +103,8 @@ class Profiler:
         """
         calls = list(calls)
         requests = [self.prepare(call) for call in calls]
-        if not all(call.run_id for call in calls):
-            drawn = self.store.draw_run_id(*(call.run_id for call in calls))
-            requests = [replace(request, run_id=request.run_id or drawn) for request in requests]
         try:
-            self.store_profiles(requests)
+            requests = self.store_profiles(requests)
         except PySparkException:
             # A filter can parse and still fail on the values. If that is the cause, say so.
             for request in requests:
@@ -135,11 +133,23 @@ class Profiler:
         profilable_columns(filter_rows(table, call.table_filter).schema)
         return ProfileRequest(table, ref, call.table_filter, precision, call.run_id, call.job_name, call.now)
 
-    def store_profiles(self, requests: Sequence[ProfileRequest]) -> None:
-        """Measure and store prepared requests. Of several for one run and table, the last counts."""
-        latest = {(request.run_id, *request.ref): request for request in requests}
-        if latest:
-            self.store.replace_profiles(latest.keys(), profile_tables(list(latest.values()), self.catalog))
+    def store_profiles(self, requests: Sequence[ProfileRequest]) -> list[ProfileRequest]:
+        """Measure and store prepared requests, and return them with their runs.
+
+        Of several for one run and table, the last counts. Those without a run id share a new one, which is drawn
+        only when they are written.
+        """
+        latest = {(request.run_id or 0, request.ref): request for request in requests}
+        if not latest:
+            return []
+        rows = checkpointed(profile_tables(list(latest.values()), self.catalog))
+        with self.store.folder.lock:
+            if not all(request.run_id for request in requests):
+                drawn = self.store.next_run_id(*(request.run_id for request in requests))
+                requests = [replace(request, run_id=request.run_id or drawn) for request in requests]
+                rows = rows.withColumn("run_id", F.expr(f"coalesce(nullif(run_id, 0), {drawn})"))
+            self.store.replace_profiles({(request.run_id, *request.ref) for request in requests}, rows)
+        return list(requests)
 
 
 def count_rows(request: ProfileRequest) -> int:
@@ -147,7 +157,7 @@ def count_rows(request: ProfileRequest) -> int:
     try:
         return filter_rows(request.table, request.table_filter).count()
     except PySparkException as error:
-        if request.table_filter and (error.getSqlState() or "").startswith(_VALUE_ERRORS):
+        if request.table_filter and not (error.getSqlState() or "").startswith(_SYSTEM_ERRORS):
             raise BadFilter(f"{request.table_filter!r} cannot be evaluated: {error}") from error
         raise
 

@@ -1,54 +1,85 @@
 """Working through a table of waiting profiler calls."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from itertools import count
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from table_parity.errors import CallError
 from table_parity.operators.profile import ProfileRequest
 from table_parity.runtime import local_frame
 from table_parity.schemas import COUNT, TEXT, schema_of
-from table_parity.sources.store import ProfileKey
 from table_parity.workflows.profiler import ProfileCall, Profiler, count_rows, receipt
 
+log = logging.getLogger(__name__)
+
 CALLS_PER_WRITE = 16
 OUTCOMES = schema_of(call_id=COUNT, status=TEXT, run_id=COUNT, row_count=COUNT, message=TEXT)
 
+_CALL_ERRORS = (CallError, PySparkException, Py4JJavaError)
+
+
+class _Accepted(NamedTuple):
+    call_id: int
+    row_count: int
+    call: ProfileCall
+    request: ProfileRequest
+
 
 def run_calls(profiler: Profiler, queue: DataFrame, now: datetime | None = None) -> DataFrame:
     """Carry out the calls of ``queue`` in ``call_id`` order, and return the outcome of each.
 
     ``queue`` has ``call_id``, ``full_table_path``, ``table_filter``, ``float_precision``, ``run_id``
     and ``job_name``. Its rows are commands, each of which starts Spark jobs, so they are read one
-    after the other. A refused call gets the ``status`` of its error and stops no other.
+    after the other. A refused call gets the ``status`` of its error, and one whose table cannot be
+    measured gets 'failed'. Neither writes anything, uses a run id or stops another call.
 
     A new run id is greater than any that is stored or that a call names, so it cannot run into
     a later call. Consecutive calls share a plan and a write until one repeats a run and table.
     """
     last_named = queue.selectExpr("max(run_id)").first()[0]
     outcomes: list[tuple] = []
-    waiting: dict[ProfileKey, tuple[int, int, ProfileCall, ProfileRequest]] = {}
-
-    def store_waiting() -> None:
-        profiler.store_profiles([request for *_, request in waiting.values()])
-        for call_id, row_count, call, request in waiting.values():
-            outcomes.append((call_id, "done", request.run_id, row_count, receipt(call, request).message))
-        waiting.clear()
-
+    waiting: list[_Accepted] = []
     for row in queue.orderBy("call_id").toLocalIterator():
         call = ProfileCall(row.full_table_path, row.table_filter, row.float_precision, row.run_id, row.job_name, now)
         try:
             request = profiler.prepare(call)
-            row_count = count_rows(request)
-        except CallError as error:
-            outcomes.append((row.call_id, error.status, None, None, None))
+            accepted = _Accepted(row.call_id, count_rows(request), call, request)
+        except _CALL_ERRORS as error:
+            outcomes.append(_failure(row.call_id, error))
             continue
-        if not request.run_id:
-            request = replace(request, run_id=profiler.store.draw_run_id(last_named))
-        key = (request.run_id, *request.ref)
-        if key in waiting or len(waiting) == CALLS_PER_WRITE:
-            store_waiting()
-        waiting[key] = (row.call_id, row_count, call, request)
-    store_waiting()
+        if len(waiting) == CALLS_PER_WRITE or (call.run_id and any(call.key == other.call.key for other in waiting)):
+            outcomes += _store(profiler, waiting, last_named)
+            waiting = []
+        waiting.append(accepted)
+    if waiting:
+        outcomes += _store(profiler, waiting, last_named)
     return local_frame(queue.sparkSession, sorted(outcomes), OUTCOMES)
+
+
+def _store(profiler: Profiler, calls: Sequence[_Accepted], last_named: int | None) -> list[tuple]:
+    """Store ``calls`` together, or one by one if that fails, and return their outcomes."""
+    try:
+        with profiler.store.folder.lock:
+            new_runs = filter(None, count(profiler.store.next_run_id(last_named)))
+            requests = [replace(each.request, run_id=each.request.run_id or next(new_runs)) for each in calls]
+            profiler.store_profiles(requests)
+    except _CALL_ERRORS as error:
+        if len(calls) == 1:
+            return [_failure(calls[0].call_id, error)]
+        return [outcome for each in calls for outcome in _store(profiler, [each], last_named)]
+    return [
+        (each.call_id, "done", request.run_id, each.row_count, receipt(each.call, request).message)
+        for each, request in zip(calls, requests)
+    ]
+
+
+def _failure(call_id: int, error: Exception) -> tuple:
+    log.warning("Call %d was not carried out: %s", call_id, str(error).partition("\n")[0])
+    return call_id, error.status if isinstance(error, CallError) else "failed", None, None, None

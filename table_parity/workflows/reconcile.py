@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from table_parity.functions.names import table_path
 from table_parity.operators.compare import compare_columns
 from table_parity.operators.profile import ProfileRequest, profile_tables
+from table_parity.operators.strict import compare_columns_strict, summarize_tables_strict
 from table_parity.operators.summary import summarize_tables
 from table_parity.refs import TableRef
 from table_parity.runtime import checkpointed
@@ -19,13 +20,27 @@ from table_parity.workflows.profiler import ProfileCall, Profiler
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """A profiled run. Its DataFrames read the saved profiles, and never the source tables."""
+    """A profiled run. Its DataFrames read the saved profiles, and never the source tables.
+
+    ``profiles`` numbers each table's ``pair``. A ``strict`` run has the layouts of ``table_parity.operators.strict``,
+    in which a column that only one side has fails.
+    """
 
     run_id: int
-    comparison: DataFrame
+    profiles: DataFrame
+    is_qa: Column | None = None
+    strict: bool = False
+
+    @property
+    def comparison(self) -> DataFrame:
+        if self.strict:
+            return compare_columns_strict(self.profiles, self.is_qa, pair_by="pair")
+        return compare_columns(self.profiles, self.is_qa, also_on=["pair"], lazy=True)
 
     @property
     def summary(self) -> DataFrame:
+        if self.strict:
+            return summarize_tables_strict(self.profiles, self.is_qa, pair_by="pair")
         return summarize_tables(self.comparison)
 
 
@@ -36,13 +51,14 @@ def reconcile_frames(
     table_filter: str | None = None,
     precision: int = DEFAULT_PRECISION,
     now: datetime | None = None,
+    strict: bool = False,
 ) -> Reconciliation:
     """Check two DataFrames without a store, as in a notebook or a test. ``name`` is their ``schema.table``."""
     requests = [
         ProfileRequest(table, TableRef.parse(f"{database}.{name}"), table_filter, precision, run_id=1, now=now)
         for database, table in ((QA_DATABASE, qa), ("PROD_DB", prod))
     ]
-    return Reconciliation(1, compare_columns(checkpointed(profile_tables(requests)), lazy=True))
+    return Reconciliation(1, checkpointed(profile_tables(requests)).withColumn("pair", F.lit(1)), strict=strict)
 
 
 def reconcile(
@@ -53,6 +69,7 @@ def reconcile(
     run_id: int | None = None,
     job_name: str | None = None,
     clock: Callable[[str], datetime | None] = lambda path: None,
+    strict: bool = False,
 ) -> Reconciliation:
     """Check each QA table of ``pairs`` against the PROD table beside it, all with the same settings.
 
@@ -70,4 +87,4 @@ def reconcile(
         return F.array_position(F.lit(side), F.expr(table_path()))
 
     profiles = profiler.store.run(run_id).withColumn("pair", position_in(qa_paths) + position_in(prod_paths))
-    return Reconciliation(run_id, compare_columns(profiles, position_in(qa_paths) > 0, also_on=["pair"], lazy=True))
+    return Reconciliation(run_id, profiles.where("pair > 0"), position_in(qa_paths) > 0, strict)

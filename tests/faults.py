@@ -12,13 +12,13 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_before_write_to(path_end: str):
-    """Within the block, raise ``Stopped`` in place of publishing to a folder whose path ends so."""
+    """Within the block, raise ``Stopped`` in place of publishing to a folder, or under a name, that ends so."""
     publish = Folder.publish
 
-    def stop_or_publish(folder: Folder, version: int, manifest: dict) -> None:
-        if folder.path.endswith(path_end):
+    def stop_or_publish(folder: Folder, staged: str, name: str) -> None:
+        if folder.path.endswith(path_end) or name.endswith(path_end):
             raise Stopped(folder.path)
-        publish(folder, version, manifest)
+        publish(folder, staged, name)
 
     with patch.object(Folder, "publish", stop_or_publish):
         yield

@@ -142,7 +142,7 @@ def test_estimates_of_awkward_columns(spark):
 def test_late_rows_add_to_the_sketch_of_their_day_once(spark, tmp_path):
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     daily = DailySketches(spark, str(tmp_path), "day")
-    daily.add(table(spark, "day date, s string", (first, "a"), (second, "a"), (None, "b")), load=1)
+    daily.add(table(spark, "day date, s string", (first, "a"), (second, "a"), (None, "b")), load=3)
     for _ in range(2):
         daily.add(table(spark, "day date, s string", (first, "a"), (first, "c")), load=2)
     assert tuples(daily.roll_up().where("column_name = 's'").drop("column_name")) == [

@@ -4,40 +4,42 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from table_parity.errors import SchemaMismatch
 from table_parity.operators.metrics import measure_columns
 from table_parity.schemas import METRIC_FIELDS
 from table_parity.sources.exports import read_export, rejected_records, write_export
 from table_parity.workflows.daily import DailyProfiles
+from table_parity.workflows.deliveries import profile_exports
 from table_parity.workflows.incremental import IncrementalProfile
 from tests.faults import Stopped, stopping_before_write_to
 from tests.samples import INF, NAN, mixed, records, table, tuples
 
-JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
+JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
 
-def test_loads_add_up_to_the_whole_despite_repeats_and_stops(spark, tmp_path):
+def test_loads_are_saved_one_by_one_and_add_up_despite_repeats_and_stops(spark, tmp_path):
     source = mixed(spark)
-    first, second = source.where("id <= 2"), source.where("id > 2")
+    loads = {JANUARY: source.where("id <= 2"), FEBRUARY: source.where("id = 3"), MARCH: source.where("id > 3")}
+    unreadable = source.where("raise_error('a saved load is not read again') IS NULL")
     profile = IncrementalProfile(spark, str(tmp_path), source.schema)
-    profile.apply({JANUARY: first})
-    with pytest.raises(Stopped), stopping_before_write_to("profiles"):
-        profile.apply({FEBRUARY: second})
+    with pytest.raises(PySparkException):
+        profile.apply(loads | {MARCH: unreadable})
+    with pytest.raises(Stopped), stopping_before_write_to(str(MARCH)):
+        profile.apply(loads)
+    assert tuples(profile.read().select("load_date").distinct()) == [(JANUARY,), (FEBRUARY,)]
 
     restarted = IncrementalProfile(spark, str(tmp_path), source.schema)
-    with pytest.raises(ValueError, match="out of turn"):
-        restarted.apply({date(2024, 3, 1): first})
-    unreadable = source.where("raise_error('a saved load is not read again') IS NULL")
-    for month in (JANUARY, FEBRUARY, FEBRUARY):
-        restarted.apply({month: unreadable})
-    for month, loaded in ((JANUARY, first), (FEBRUARY, source)):
+    restarted.apply({JANUARY: unreadable, FEBRUARY: unreadable, MARCH: loads[MARCH]})
+    restarted.apply({MARCH: unreadable})
+    for month, loaded in ((JANUARY, loads[JANUARY]), (MARCH, source)):
         kept = restarted.read().where(f"load_date = '{month}'").drop("load_date")
         assert tuples(kept) == tuples(measure_columns(loaded).select("column_name", *METRIC_FIELDS))
     with pytest.raises(ValueError, match="out of turn"):
-        restarted.apply({date(2024, 1, 15): first})
+        restarted.apply({date(2024, 1, 15): source})
     with pytest.raises(SchemaMismatch):
-        restarted.apply({date(2024, 3, 1): source.drop("qty")})
+        restarted.apply({date(2024, 4, 1): source.drop("qty")})
 
 
 def test_a_refresh_replaces_exactly_the_days_that_got_rows(spark, tmp_path):
@@ -107,3 +109,15 @@ def test_damaged_records_go_to_the_quarantine(spark, tmp_path, file_format, soun
         assert sorted(
             row["record"].strip() for row in records(rejected_records(spark, quarantine).read())
         ) == sorted(damaged)
+
+
+def test_exports_are_profiled_like_their_table_and_their_damaged_records_counted(spark, tmp_path):
+    source = mixed(spark).drop("tags", "blob")
+    folders = {file_format: str(tmp_path / file_format) for file_format in ("csv", "json")}
+    for file_format, folder in folders.items():
+        write_export(source, folder, file_format)
+    (tmp_path / "json" / "damaged.json").write_text('{"id":"made up for the test"}\n')
+    profiled = profile_exports(spark, folders, source.schema, str(tmp_path / "quarantine"))
+    expected = tuples(measure_columns(source).select("column_name", *METRIC_FIELDS))
+    found = tuples(profiled.select("file_format", "n_rejected", "column_name", *METRIC_FIELDS))
+    assert found == [(*outcome, *row) for outcome in (("csv", 0), ("json", 1)) for row in expected]

@@ -1,13 +1,13 @@
 """Every ready-made job against its SQL, on the sample tables."""
 
+import json
+
 import pytest
 
 from table_parity.operators.compare import VARIANCES
 from table_parity.plans import (
     drilling,
     drilling_sql,
-    live,
-    live_sql,
     measuring,
     measuring_sql,
     monitoring,
@@ -23,8 +23,9 @@ from table_parity.plans import (
     upkeep,
     upkeep_sql,
 )
-from table_parity.schemas import TESTED_FIELDS
-from tests.duck import assert_same_rows
+from table_parity.schemas import PROFILE, TESTED_FIELDS
+from tests.duck import assert_same_rows, connect
+from tests.samples import records, tuples
 
 FULLY_STATED = {
     measuring.column_counts_extremes: measuring_sql.COUNTS_AND_EXTREMES,
@@ -33,6 +34,7 @@ FULLY_STATED = {
     measuring.minimal_unique_keys: measuring_sql.MINIMAL_KEYS,
     reconciling.reconcile_tables: reconciling_sql.SHIPMENTS_SCORECARD,
     reconciling.reconcile_many_pairs: reconciling_sql.MIGRATION_SCORECARD,
+    reconciling.screen_load_against_profile: reconciling_sql.UNEXPECTED_CELLS,
     scoring.compare_columns: scoring_sql.COLUMN_COMPARISON,
     scoring.summarize_tables: scoring_sql.SCORECARD,
     scoring.summarize_by_name_suffix: scoring_sql.SUFFIX_SCORECARD,
@@ -48,6 +50,7 @@ FULLY_STATED = {
     scoring.report_raw_profiles: scoring_sql.LARGEST_RUN,
     scoring.publish_run_dashboard: scoring_sql.DASHBOARD_ROW_COUNTS,
     upkeep.setup_profile_store: upkeep_sql.STORE_INVENTORY,
+    upkeep.share_store_between_sessions: upkeep_sql.RUN_COUNTS_BY_STAGE,
     upkeep.flatten_metric_documents: upkeep_sql.FLAT_METRICS,
     upkeep.unreadable_metric_documents: upkeep_sql.UNREADABLE_DOCUMENTS,
     upkeep.pivot_metric_documents: upkeep_sql.STAGED_METRICS,
@@ -78,11 +81,6 @@ FULLY_STATED = {
     drilling.float_precision_sweep: drilling_sql.PRECISION_SWEEP,
     drilling.distribution_distance: drilling_sql.DISTRIBUTION_GAPS,
     drilling.reconcile_variant_column: drilling_sql.DAILY_JSON_MATCHES,
-    live.stream_daily_profile: live_sql.DAILY_FEED_COUNTS,
-    live.stream_reconcile: live_sql.DAILY_STATUS,
-    live.stream_open_breaks: live_sql.OPEN_BREAKS,
-    live.stream_scorecard: scoring_sql.SCORECARD,
-    live.stream_merge_metrics: upkeep_sql.MERGED_STORE,
 }
 
 WITH_FINGERPRINTS = {
@@ -100,7 +98,6 @@ WITH_FINGERPRINTS = {
     measuring.profile_by_month: measuring_sql.MONTHLY_METRICS,
     measuring.profile_incremental: measuring_sql.CUMULATIVE_METRICS,
     measuring.refresh_late_days: measuring_sql.DAILY_METRICS,
-    live.stream_profile: live_sql.RUNNING_METRICS,
 }
 
 PAIR_CHECKS = (*(f"{field}_test" for field in TESTED_FIELDS), *VARIANCES.values(), "num_measures_failed")
@@ -156,7 +153,10 @@ SIZE_DEPENDENT = (
     scoring.compare_columns,
     scoring.variances_over_tolerance,
     scoring.publish_run_dashboard,
+    scoring.summarize_tables_strict,
     drilling.distribution_distance,
+    drilling.cell_differences,
+    drilling.value_frequency_diff,
     monitoring.score_trend,
     monitoring.failure_streaks,
     monitoring.profile_drift,
@@ -164,7 +164,6 @@ SIZE_DEPENDENT = (
     monitoring.copied_table_groups,
     upkeep.merge_metrics,
     upkeep.compact_profile_store,
-    live.stream_scorecard,
 )
 
 
@@ -190,3 +189,32 @@ def test_step_returns_its_part_of_the_whole(spark, data_dir, step, sql):
 def test_plan_for_huge_tables_returns_the_same(spark, data_dir, as_if_huge, job):
     sql = FULLY_STATED.get(job) or WITH_FINGERPRINTS[job]
     assert_same_rows(job(spark, data_dir), sql, data_dir, open_fingerprints=job in WITH_FINGERPRINTS)
+
+
+def test_the_fingerprint_steps_give_the_stored_fingerprints(spark, data_dir):
+    parts = steps.column_fingerprint(spark, data_dir).union(steps.float_fingerprint(spark, data_dir))
+    assert tuples(parts) == tuples(profiling.profile_table(spark, data_dir).select("column_name", "hash_agg"))
+
+
+def test_the_command_line_prints_the_runs_and_the_worst_one_under_each_side_rule(spark, data_dir):
+    printed, duck = records(scoring.dashboard_from_command_line(spark, data_dir)), connect(data_dir)
+    rules = {
+        "database": "table_database = 'QA_DB'",
+        "suffix": "ends_with(table_name, '_QA')",
+        "prefix": "starts_with(table_name, 'INVOICE_')",
+    }
+
+    def shown(rule: str, report: str) -> list[dict]:
+        return [json.loads(row["record"]) for row in printed if (row["side_rule"], row["report"]) == (rule, report)]
+
+    for rule, is_qa in rules.items():
+        scorecard = scoring_sql.scorecard(scoring_sql.comparison(scoring_sql.pairs(is_qa=is_qa)))
+        totals = "run_id, sum(num_measures_failed), count(*), sum(num_columns_failed)"
+        runs = duck.sql(f"SELECT {totals} FROM {scorecard} GROUP BY 1 ORDER BY 2 DESC, 1").fetchall()
+        assert shown(rule, "report_runs") == [{"run_id": run[0]} for run in sorted(runs)]
+        for worst, n_failed, n_scores, n_columns in runs[:1]:
+            assert sum(row["num_measures_failed"] for row in shown(rule, "report_summary")) == n_failed
+            reports = ("run_info", "percent_passed", "failures_by_column", "failed_measures")
+            assert [len(shown(rule, f"report_{name}")) for name in reports] == [5 * n_scores, n_scores, *[n_columns] * 2]
+            stored = duck.sql(f"SELECT run_id FROM data_profile WHERE run_id = {worst}").fetchall()
+            assert [(row["run_id"],) for row in shown(rule, "report_raw_profiles") if list(row) == PROFILE.names] == stored

@@ -21,6 +21,7 @@ from tests.samples import NOON, by, mixed, profiles, records, stored, table, tup
 
 CALLS = """call_id bigint, full_table_path string, table_filter string, float_precision string,
     run_id bigint, job_name string"""
+BAD_ESCAPE = r"WHERE note LIKE '%\\d_%'"
 
 
 @pytest.fixture
@@ -30,6 +31,7 @@ def profiler(spark, store):
         "DB.S.T": source.select("id", "note"),
         "DB.S.U": source.select("score"),
         "DB.S.LISTS": source.select("tags"),
+        "DB.S.BROKEN": source.selectExpr("id / 0 AS ratio"),
     }
     return Profiler(store, Warehouse(spark, tables))
 
@@ -48,12 +50,13 @@ def profiler(spark, store):
         (ProfileCall("T", float_precision="six"), errors.BadPrecision),
         (ProfileCall("DB.S.T", "WHERE missing = 1"), errors.BadFilter),
         (ProfileCall("DB.S.T", "WHERE note > 3"), errors.BadFilter),
+        (ProfileCall("DB.S.T", BAD_ESCAPE), errors.BadFilter),
     ],
 )
-def test_a_bad_call_is_refused_and_stores_nothing(profiler, call, error):
+def test_a_bad_call_is_refused_and_stores_nothing(profiler, tmp_path, call, error):
     with pytest.raises(error):
         profiler.profile_all([ProfileCall("DB.S.U"), call])
-    assert profiler.store.live_files() == []
+    assert not (tmp_path / "store").exists()
 
 
 @pytest.mark.parametrize(
@@ -93,9 +96,10 @@ def test_a_call_draws_a_run_records_its_settings_and_reports(spark, profiler, ca
 
 
 def test_calls_side_by_side_get_runs_of_their_own_and_never_store_a_profile_twice(spark, profiler):
+    profiler.store.append(profiles(spark, stored(0)))
     receipts = concurrently(spark, lambda run_id: profiler.profile("DB.S.U", run_id=run_id), [None] * 3 + [-7] * 3)
     assert sorted(receipt.run_id for receipt in receipts) == [-7, -7, -7, 1, 2, 3]
-    assert tuples(profiler.store.read().select("run_id")) == [(-7,), (1,), (2,), (3,)]
+    assert tuples(profiler.store.read().select("run_id")) == [(-7,), (0,), (1,), (2,), (3,)]
 
 
 def test_a_table_of_the_session_catalog_is_profiled_with_its_declarations(spark, store):
@@ -154,6 +158,14 @@ def test_a_queue_is_worked_through_in_order_past_its_bad_calls(spark, profiler):
     ]
 
 
+def test_a_bad_pattern_or_a_failed_measurement_spares_the_calls_beside_it(spark, profiler):
+    calls = [("DB.S.T", None), ("DB.S.T", BAD_ESCAPE), ("DB.S.BROKEN", None), ("DB.S.U", None)]
+    queue = table(spark, CALLS, *[(number, *call, None, None, None) for number, call in enumerate(calls)])
+    outcomes = run_calls(profiler, queue, NOON).select("call_id", "status", "run_id")
+    assert tuples(outcomes) == [(0, "done", 1), (1, "bad_filter", None), (2, "failed", None), (3, "done", 2)]
+    assert tuples(profiler.store.read().select("run_id", "table_name").distinct()) == [(1, "T"), (2, "U")]
+
+
 def test_the_sample_queue_counts_the_rows_that_its_filters_keep(spark, data_dir):
     outcomes = by(profiling.run_profile_calls(spark, data_dir), "call_id")
     calls = by(freight.read_table(spark, data_dir, "profile_calls"), "call_id")
@@ -188,7 +200,7 @@ def test_pairs_may_have_any_names_and_are_compared_from_the_store_alone(spark, s
         ("B", 2, 100),
     ]
     assert by(run.summary, "prod_table_name")["A"]["prod_profile_gen_time_in_secs"] == 300
-    assert sorted(run.comparison.inputFiles()) == store.live_files()
+    assert sorted(run.comparison.inputFiles()) == sorted(store.read().inputFiles())
 
 
 def test_the_command_line_tells_by_its_exit_code_whether_tables_match(spark, store, tmp_path, capsys):

@@ -5,11 +5,14 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from table_parity.errors import ConcurrentWrite, SchemaMismatch
-from table_parity.sources.snapshots import COMMIT_ATTEMPTS
+from table_parity.operators.summary import score_profiles
+from table_parity.sources.folders import Folder
+from table_parity.sources.published import CURRENT
 from table_parity.sources.store import ProfileStore
 from table_parity.workflows import maintenance
 from table_parity.workflows.dashboard import Dashboard
@@ -27,12 +30,22 @@ def test_a_second_setup_neither_loses_nor_adds_rows(spark, store):
     assert tuples(store.read()) == ordered([stored(), stored(), stored(path=PROD), stored(2)])
 
 
-def test_views_show_rows_that_are_stored_later(spark, store):
-    store.setup()
+def test_views_outlive_their_session_and_show_what_any_session_stores(spark, store):
+    ProfileStore(spark.newSession(), store.folder.path).setup()
     assert spark.table("table_summary_vw").isEmpty()
-    ProfileStore(spark.getActiveSession(), store.folder.path).append(profiles(spark, stored(4), stored(4, PROD)))
+    writer = spark.newSession()
+    ProfileStore(writer, store.folder.path).append(profiles(writer, stored(4), stored(4, PROD)))
     assert spark.sql("SELECT percent_passed FROM table_summary_vw WHERE run_id = :run", {"run": 4}).first()[0] == 100
-    assert [spark.table(view).count() for view in ("qa_tables_vw", "prod_tables_vw", "column_compare_vw")] == [1, 1, 1]
+    store.append(profiles(spark, stored(5000)))
+    assert [spark.table(view).count() for view in ("qa_tables_vw", "prod_tables_vw", "column_compare_vw")] == [2, 1, 2]
+    assert tuples(spark.table("table_summary_vw")) == tuples(score_profiles(store.read()))
+
+
+def test_a_store_leaves_views_alone_that_another_has_taken_over(spark, store, tmp_path):
+    store.setup()
+    ProfileStore(spark, str(tmp_path / "other")).setup()
+    store.append(profiles(spark, stored()))
+    assert spark.table("data_profile").isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -66,43 +79,47 @@ def test_a_reader_keeps_its_state_while_the_store_changes(spark, store):
     assert tuples(store.read()) == [stored(is_active="NO")]
 
 
-def test_an_update_rewrites_only_the_files_that_it_touches(spark, tmp_path):
-    store = ProfileStore(spark, str(tmp_path / "a folder with 100% odd+name"))
-    store.append(profiles(spark, stored(1)).coalesce(1))
-    untouched = store.live_files()
-    store.append(profiles(spark, stored(2), stored(2, PROD)).coalesce(1))
-    store.replace_profiles([(2, "QA_DB", "S", "T")], profiles(spark, stored(2, column="B")))
-    assert set(untouched) < set(store.live_files())
-    assert tuples(store.read()) == ordered([stored(1), stored(2, PROD), stored(2, column="B")])
+def test_an_update_rewrites_only_the_run_ranges_that_it_touches(spark, tmp_path):
+    store = ProfileStore(spark, str(tmp_path / "a folder with 100% {odd}+name"))
+    store.setup(profiles(spark, stored(1)))
+    untouched = store.locations()
+    store.append(profiles(spark, stored(2000), stored(2000, PROD)))
+    store.replace_profiles([(2000, "QA_DB", "S", "T")], profiles(spark, stored(2000, column="B")))
+    assert set(untouched) < set(store.locations())
+    expected = ordered([stored(1), stored(2000, PROD), stored(2000, column="B")])
+    assert tuples(store.read()) == tuples(spark.table("data_profile")) == expected
+
 
+def test_a_write_leaves_no_more_to_read_than_the_one_before(spark, store, tmp_path):
+    sizes = set()
+    for run_id in range(6):
+        store.append(profiles(spark, stored(run_id)))
+        sizes.add((len(store.read().inputFiles()), Path(tmp_path, "store", CURRENT).stat().st_size))
+    assert len(sizes) == 1 and store.read().count() == 6
 
-def test_a_writer_that_is_overtaken_starts_over_on_the_new_rows(spark, store):
-    def overtaken_once(rows):
-        store.append(profiles(spark, stored(2)), step=("other writer", 0))
-        return rows.withColumn("is_active", F.lit("NO"))
 
-    store.rewrite(overtaken_once)
-    assert tuples(store.read()) == [stored(2, is_active="NO")]
+def test_a_history_with_wide_gaps_between_runs_gets_few_partitions(spark, store):
+    store.append(profiles(spark, *[stored(run_id * 10**7) for run_id in range(40)]))
+    assert len(store.locations()) <= 2
 
 
-def test_a_writer_that_is_always_overtaken_is_told_and_nothing_is_lost(spark, store):
+def test_a_writer_that_is_overtaken_is_told_and_nothing_is_lost(spark, store):
     def overtaken(rows):
         store.append(profiles(spark, stored(2)))
         return rows.where("false")
 
     with pytest.raises(ConcurrentWrite):
         store.rewrite(overtaken)
-    assert tuples(store.read()) == [stored(2)] * COMMIT_ATTEMPTS
+    assert tuples(store.read()) == [stored(2)]
 
 
-def test_the_files_that_a_store_starts_from_are_left_alone(spark, store, tmp_path):
-    history = tmp_path / "history"
-    profiles(spark, stored()).write.parquet(str(history))
-    before = {path: path.read_bytes() for path in Path(history).iterdir()}
-    store.create(initial=str(history))
-    maintenance.mute_columns(store, ["A"])
-    assert tuples(store.read()) == [stored(is_active="NO")]
-    assert {path: path.read_bytes() for path in Path(history).iterdir()} == before
+def test_publishing_what_is_missing_or_over_a_folder_fails(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    with pytest.raises(Py4JJavaError):
+        folder.publish(folder.new_location(), "target")
+    (tmp_path / "taken").mkdir()
+    with pytest.raises(FileExistsError):
+        folder.publish(folder.new_location(), "taken")
 
 
 def test_muting_changes_only_the_flag_of_the_named_qa_columns(spark, store):
@@ -118,6 +135,8 @@ def test_a_merge_updates_its_own_run_and_inserts_nothing(spark, store):
     def about(column: str, fingerprint: str) -> str:
         return json.dumps({"TABLES": {"T": {column: [{"HASH_AGG": fingerprint}]}}})
 
+    store.append(profiles(spark, stored(2000)))
+    (other_run,) = store.locations()
     store.append(profiles(spark, unfinished(), unfinished(), stored(2), stored(column="B", is_active="NO")))
     delivered = documents(
         spark,
@@ -136,11 +155,11 @@ def test_a_merge_updates_its_own_run_and_inserts_nothing(spark, store):
         (1, "latest", None, "YES", "", 3),
         (1, "muted", None, "NO", "", 3),
         (2, "17", 0, "YES", "job", 3),
+        (2000, "17", 0, "YES", "job", 3),
     ]
-    (other_run,) = store.read().where("run_id = 2").select("_metadata.file_name").first()
     maintenance.merge_documents(store, delivered, NOON)
     assert tuples(store.read()) == once
-    assert any(file.endswith(other_run) for file in store.live_files())
+    assert other_run in store.locations()
 
 
 def test_compaction_loses_no_row_when_it_stops_and_can_be_repeated(spark, store, tmp_path):

@@ -97,6 +97,17 @@ def test_a_break_is_cleared_and_opened_again(spark, tmp_path):
     assert spark.conf.getAll == settings
 
 
+def test_a_batch_rewrites_only_the_key_ranges_of_its_breaks(spark, tmp_path):
+    schema = "id bigint, issue string, qa_rows bigint, prod_rows bigint"
+    job = OpenBreaks(spark, str(tmp_path), table(spark, schema).schema["id"], key_range=100)
+    job.write_batch(table(spark, schema, (1, "only_qa", 1, 0)), 0)
+    untouched = job.read().inputFiles()
+    job.write_batch(table(spark, schema, (500, "only_qa", 1, 0)), 1)
+    assert set(untouched) < set(job.read().inputFiles())
+    job.write_batch(table(spark, schema, (500, None, 1, 1)), 2)
+    assert job.read().inputFiles() == untouched
+
+
 def test_the_score_of_unmatched_columns_goes_when_production_arrives(spark, store, tmp_path):
     inbox, job = Inbox(spark, tmp_path / "in", PROFILE), LiveScorecard(store, str(tmp_path / "job"))
     inbox.add(stored(1), stored(2))
