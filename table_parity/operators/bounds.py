@@ -31,7 +31,8 @@ def cell_issues(schema: StructType, baseline: DataFrame) -> Column:
         if column.name.upper() in standards
         for issue, test in _tests(column, standards[column.name.upper()]).items()
     ]
-    return F.array_compact(F.expr(f"CAST(array({', '.join(issues)}) AS array<struct<column_name:string,issue:string>>)"))
+    found = F.expr(f"array({', '.join(issues)})").cast("array<struct<column_name:string,issue:string>>")
+    return F.array_compact(found)
 
 
 def _tests(column: ProfiledColumn, standard: Row) -> dict[str, str]:
@@ -46,7 +47,8 @@ def _tests(column: ProfiledColumn, standard: Row) -> dict[str, str]:
             tests[issue] = f"{value} {sign} CAST({literal(extreme)} AS {exact})"
         elif families <= set(NUMBERS):
             same_float = standard.data_type == column.family
-            own, dtype = (value, column.dtype.simpleString()) if same_float else (as_double(value, column.dtype), "double")
+            own = value if same_float else as_double(value, column.dtype)
+            dtype = column.dtype.simpleString() if same_float else "double"
             tests[issue] = f"{own} {sign} CAST({literal(extreme)} AS {dtype})"
         elif families <= set(TIMES):
             wall = utc_wall_time(value) if column.family == "TIMESTAMP_LTZ" else f"CAST({value} AS timestamp_ntz)"

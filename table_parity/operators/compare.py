@@ -154,7 +154,8 @@ def compare_distinct(profiles: DataFrame, is_qa: Column | None = None, also_on:
 def comparison_sql(qa: str, prod: str) -> str:
     """``compare_columns`` as a query over two named relations, for a view."""
     return f"""SELECT {", ".join(_comparison())}
-        FROM {qa} qa LEFT JOIN {prod} prod ON qa.run_id = prod.run_id AND upper(qa.column_name) = upper(prod.column_name)
+        FROM {qa} qa LEFT JOIN {prod} prod
+            ON qa.run_id = prod.run_id AND upper(qa.column_name) = upper(prod.column_name)
         WHERE qa.is_active = 'YES'"""
 
 

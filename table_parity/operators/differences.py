@@ -94,7 +94,8 @@ def value_frequency_diff(pair: Sheet, top: int = 20) -> DataFrame:
     parts = [_unequal_counts(others.cells(), list(others.slots))] if others.columns else []
     if texts.columns:
         (text,) = texts.slots
-        cells = texts.cells().selectExpr("*", f"xxhash64(octet_length({text}), {text}) AS high", f"xxhash64({text}) AS low")
+        digest = named(high=f"xxhash64(octet_length({text}), {text})", low=f"xxhash64({text})")
+        cells = texts.cells().select("*", *digest)
         unequal = checkpointed(_unequal_counts(cells, CODE))
         parts.append(join_screened(cells, unequal, ["column_id", *CODE]).drop("is_qa", *CODE).distinct())
     order = f"PARTITION BY column_id ORDER BY abs(qa_count - prod_count) DESC, {', '.join(slots)}"

@@ -70,7 +70,7 @@ def _agreements(rows: np.ndarray, guess: ColumnSet) -> list[ColumnSet]:
 
 
 def _witnesses(sheet: Sheet, guesses: Sequence[ColumnSet]) -> tuple[set[ColumnSet], np.ndarray]:
-    """Those ``guesses`` that fail on the whole table, and a few pairs of rows that show it. Only digests are shuffled."""
+    """The ``guesses`` that fail on the whole table, and a few rows that show it. Only digests are shuffled."""
     whole_row = _digest(sheet, range(len(sheet.columns)))
     digests = ", ".join(f"{n}, {_digest(sheet, guess)}, {_digest(sheet, guess, 1)}" for n, guess in enumerate(guesses))
     pairs = (

@@ -80,7 +80,7 @@ class _Shape:
     def of(cls, types: Sequence[T.DataType | None]) -> "_Shape":
         members = [{one.name: one.dataType for one in each} if isinstance(each, T.StructType) else {} for each in types]
         names = dict.fromkeys(name for side in members for name in side)
-        elements = [_entry(each) if isinstance(each, T.MapType) else getattr(each, "elementType", None) for each in types]
+        elements = [_entry(one) if isinstance(one, T.MapType) else getattr(one, "elementType", None) for one in types]
         element = cls.of(elements) if any(each is not None for each in elements) else None
         return cls(types, {name: cls.of([side.get(name) for side in members]) for name in names}, element)
 
@@ -106,12 +106,13 @@ class _Shape:
         return value if isinstance(self.types[side], T.ArrayType) else None
 
     def digest(self, value: str, side: int, precision: int, seed: int) -> str:
-        """A hash of ``value`` that does not depend on the order of fields or the width of numbers. That of null is 0."""
+        """A hash of ``value`` that ignores the order of fields and the width of numbers. That of null is 0."""
         dtype = self.types[side]
         if dtype is None:
             return "0L"
         if isinstance(dtype, T.StructType):
-            parts = [one.digest(one.within(value, name, side), side, precision, seed) for name, one in self.fields.items()]
+            fields = self.fields.items()
+            parts = [one.digest(one.within(value, name, side), side, precision, seed) for name, one in fields]
             content = ", ".join(["'struct'", *parts])
         elif elements := self.elements(value, side):
             content = f"'array', transform({elements}, item -> {self.element.digest('item', side, precision, seed)})"

@@ -169,7 +169,8 @@ def _range_ends(values: DataFrame, slots: Sequence[str], longest: int) -> DataFr
     cut, excess = "struct(n_below AS n, hits_below AS hits, value)", "(hits_below - rate * n_below)"
     cuts = ", ".join(f"min_by({cut}, struct({sign}{excess}, n_below)) FILTER (WHERE n_below > 0)" for sign in "+-")
     totals = named(n_values="count(*)", n="sum(n)", hits="sum(hits)", cuts=f"array_compact(array({cuts}))")
-    return with_preceding(known, ["branch", "column_id"], slots, earlier, longest).groupBy("branch", "column_id").agg(*totals)
+    feature = ["branch", "column_id"]
+    return with_preceding(known, feature, slots, earlier, longest).groupBy(feature).agg(*totals)
 
 
 def _outstanding(values: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def summarize_tables_strict(profiles: DataFrame, is_qa: Column | None = None, pa
 
 
 def _compared(profiles: DataFrame, is_qa: Column | None, pair_by: str) -> DataFrame:
-    qa, prod = _side(qa_profiles(profiles, is_qa), "qa", pair_by), _side(prod_profiles(profiles, is_qa), "prod", pair_by)
+    qa = _side(qa_profiles(profiles, is_qa), "qa", pair_by)
+    prod = _side(prod_profiles(profiles, is_qa), "prod", pair_by)
     pairs = checkpointed(_table_pairs(qa, prod))
     qa_columns = qa.drop("table_name").distinct().join(pairs, ["run_id", "qa_table_path"])
     prod_columns = prod.drop("table_name").distinct().join(pairs, ["run_id", "prod_table_path"])

@@ -96,7 +96,8 @@ def dashboard_from_command_line(spark: SparkSession, data_dir: str) -> DataFrame
     def print_dashboard(rule: str) -> None:
         with output.writing(f"lines/side_rule={rule}/printed.txt") as write:
             for command in ("runs", "dashboard"):
-                cli.main(["--store", store.folder.path, SIDE_RULES[rule], command], spark, lambda line: write(f"{line}\n"))
+                arguments = ["--store", store.folder.path, SIDE_RULES[rule], command]
+                cli.main(arguments, spark, lambda line: write(f"{line}\n"))
 
     concurrently(spark, print_dashboard, SIDE_RULES)
     lines = spark.read.text(f"{output.path}/lines").selectExpr("side_rule", r"split(value, '\t', 2) AS fields")

@@ -21,7 +21,9 @@ RUN_COUNTS_BY_STAGE = " UNION ALL ".join(
     f"""SELECT '{stage}' AS stage, run_id, n_stored, n_qa, n_stored - n_qa AS n_prod,
         coalesce(n_compared, 0)::BIGINT AS n_compared, coalesce(n_scorecards, 0) AS n_scorecards,
         coalesce(failed, 0)::BIGINT AS num_measures_failed
-    FROM (SELECT run_id, count(*) AS n_stored, count(*) FILTER (table_database = 'QA_DB') AS n_qa FROM {rows} GROUP BY 1)
+    FROM (
+        SELECT run_id, count(*) AS n_stored, count(*) FILTER (table_database = 'QA_DB') AS n_qa FROM {rows} GROUP BY 1
+    )
     LEFT JOIN (
         SELECT run_id, sum(num_columns_checked) AS n_compared, count(*) AS n_scorecards,
             sum(num_measures_failed) AS failed

@@ -35,7 +35,8 @@ class Folder:
         if not self._files.rename(source, target):
             overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
             overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
-            self._hadoop.FileContext.getFileContext(target.toUri(), self._files.getConf()).rename(source, target, overwrite)
+            context = self._hadoop.FileContext.getFileContext(target.toUri(), self._files.getConf())
+            context.rename(source, target, overwrite)
 
     def names(self, location: str) -> list[str]:
         """What lies in ``location``, without hidden files. A missing folder is empty."""

@@ -92,7 +92,8 @@ class PublishedTable:
                 raise ValueError(f"A write to {self.folder.path} has rows outside the partitions that it affects")
             if self._current() != before:
                 raise ConcurrentWrite(f"{self.folder.path} was written by someone else meanwhile")
-            self._publish(parts=others | staged, width=width, batches=before["batches"] | dict([batch] if batch else []))
+            batches = before["batches"] | dict([batch] if batch else [])
+            self._publish(parts=others | staged, width=width, batches=batches)
 
     def _first_width(self, rows: DataFrame | None) -> int:
         if not self._key or rows is None:
@@ -129,7 +130,9 @@ class PublishedTable:
 
     def _read(self, places: Iterable[str]) -> DataFrame:
         pattern = self._pattern(places)
-        return self.spark.read.schema(self.schema).parquet(pattern) if pattern else local_frame(self.spark, [], self.schema)
+        if not pattern:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(pattern)
 
     def _pattern(self, places: Iterable[str]) -> str | None:
         """One path pattern for some places within the folder, or None for none."""

@@ -16,7 +16,8 @@ BARCODE, MICRO = 10**17 + 1, timedelta(microseconds=1)
 
 def test_only_a_table_that_passes_strictly_replaces_the_published_one(spark, store, tmp_path):
     source, target = mixed(spark).drop("score"), str(tmp_path / "published")
-    tables = {"DB.OLD.T": source, "DB.NEW.SAME": source, "DB.NEW.EMPTY": source.limit(0), "DB.OLD.EMPTY": source.limit(0)}
+    empty = source.limit(0)
+    tables = {"DB.OLD.T": source, "DB.NEW.SAME": source, "DB.NEW.EMPTY": empty, "DB.OLD.EMPTY": empty}
     profiler = Profiler(store, Warehouse(spark, tables))
     with pytest.raises(Stopped), stopping_before_write_to("published"):
         sign_off(profiler, "DB.NEW.SAME", "DB.OLD.T", target)

@@ -38,9 +38,9 @@ def test_the_sample_tables_compare_as_in_python(spark, data_dir):
 
 def test_null_differs_from_empty_and_order_counts_only_in_arrays(spark):
     qa_rows = [(1, (1, NAN), [1, 2], {"a": 1, "b": 2}), (2, (None, None), [], {}), (3, None, [1, None], {"a": 1})]
-    prod_rows = [(1, (0.0004, 1, None), [2, 1], {"b": 2, "a": 1}), (2, None, None, None), (3, None, [None, 1], {"a": 2})]
+    prod_rows = [(1, (4e-4, 1, None), [2, 1], {"b": 2, "a": 1}), (2, None, None, None), (3, None, [None, 1], {"a": 2})]
     qa = table(spark, "key int, s struct<n:int, x:double>, value array<int>, m map<string,int>", *qa_rows)
-    prod = table(spark, "key int, s struct<x:float, n:long, new:date>, value array<long>, m map<string,int>", *prod_rows)
+    prod = table(spark, "key int, s struct<x:float, n:long, z:date>, value array<long>, m map<string,int>", *prod_rows)
     found = by(compare_nested_fields(qa, prod, by="key"), "key", "field_path")
     assert len(found) == 3 * 10
     assert sorted(key for key, row in found.items() if not row["values_match"]) == [

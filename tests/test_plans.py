@@ -215,6 +215,8 @@ def test_the_command_line_prints_the_runs_and_the_worst_one_under_each_side_rule
         for worst, n_failed, n_scores, n_columns in runs[:1]:
             assert sum(row["num_measures_failed"] for row in shown(rule, "report_summary")) == n_failed
             reports = ("run_info", "percent_passed", "failures_by_column", "failed_measures")
-            assert [len(shown(rule, f"report_{name}")) for name in reports] == [5 * n_scores, n_scores, *[n_columns] * 2]
+            sizes = [len(shown(rule, f"report_{name}")) for name in reports]
+            assert sizes == [5 * n_scores, n_scores, n_columns, n_columns]
             stored = duck.sql(f"SELECT run_id FROM data_profile WHERE run_id = {worst}").fetchall()
-            assert [(row["run_id"],) for row in shown(rule, "report_raw_profiles") if list(row) == PROFILE.names] == stored
+            raw = shown(rule, "report_raw_profiles")
+            assert [(row["run_id"],) for row in raw if list(row) == PROFILE.names] == stored
