@@ -89,11 +89,11 @@ class Scratch:
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     """Join ``facts``, a written table of numbers and arrays of numbers with one row per ``doc_id``, to ``docs``.
 
-    The numbers are counted. If they are few they are broadcast; otherwise the texts are shuffled once, unsorted.
+    Plain numbers are broadcast if a count shows that they are few. Otherwise the texts are shuffled once, unsorted.
     """
-    sizes = [f"size({field.name})" if isinstance(field.dataType, ArrayType) else "1" for field in facts.schema]
-    n_values = facts.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
-    return docs.join(facts.hint("broadcast" if n_values <= limits.BROADCAST_VALUES else "shuffle_hash"), "doc_id", how)
+    is_narrow = not any(isinstance(field.dataType, ArrayType) for field in facts.schema)
+    is_small = is_narrow and facts.count() <= limits.BROADCAST_ROWS
+    return docs.join(facts.hint("broadcast" if is_small else "shuffle_hash"), "doc_id", how)
 
 
 def spare_name(frame: DataFrame, name: str) -> str:

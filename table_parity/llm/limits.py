@@ -9,8 +9,8 @@ BUCKET_RECORDS = 1_000_000
 # Small inputs get more buckets than that, to keep the cluster busy, but not buckets smaller than this.
 SMALL_BUCKET_RECORDS = 20_000
 
-# Facts about documents are broadcast only after a count has shown that they are at most this many numbers.
-BROADCAST_VALUES = 2_000_000
+# Ids of documents, with a number or two each, are broadcast only after a count has shown at most this many.
+BROADCAST_ROWS = 1_000_000
 
 # A tile compares two blocks. One holds about so many sets or so many shingles, whichever is reached first.
 BLOCK_SETS = 1024
@@ -25,3 +25,6 @@ CANDIDATES = 500_000
 
 # Search phrases are broadcast in blocks of about this many bytes of text, with one pass over the index for each.
 PHRASE_BLOCK_BYTES = 16 << 20
+
+# A group of at most so many rows goes to one task, however small a task's share of the table is.
+SMALL_GROUP = 256

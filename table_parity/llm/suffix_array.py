@@ -10,47 +10,47 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from table_parity.llm.cluster import Scratch
+from table_parity.llm import limits
+from table_parity.llm.cluster import Scratch, shuffle_partitions
 from table_parity.operators.joins import join_back, union_all
 
 
 class SuffixArray:
     """The suffixes of ``symbols``, which has a ``place`` and a ``symbol`` for every item of some sequences.
 
-    Places are consecutive within a sequence, and each sequence ends in a symbol that occurs nowhere else.
+    Places are consecutive within a sequence, and each sequence ends in a symbol that occurs nowhere else. Buckets are
+    sorted whole only once a count has shown that none has more suffixes than a task's share.
     """
 
     def __init__(self, symbols: DataFrame, scratch: Scratch):
-        self._scratch = scratch
-        self._block_size = math.isqrt(symbols.count()) + 1
-        # Level k has the ranks by the first 2**k symbols, and the buckets that it made of those of the level before.
-        self._ranks: list[DataFrame] = []
-        self._buckets: list[DataFrame] = []
-        self._add_level(symbols.selectExpr("place", "0L AS rank", "symbol AS next_rank", "false AS next_settled"))
-        while not self._ranks[-1].where("NOT settled").isEmpty():
-            ranks, width = self._ranks[-1], 1 << (len(self._ranks) - 1)
-            ahead = ranks.selectExpr(f"place - {width} AS place", "rank AS next_rank", "settled AS next_settled")
-            self._add_level(ranks.where("NOT settled").select("place", "rank").join(ahead, "place"))
+        self._scratch, n_symbols = scratch, symbols.count()
+        self._task_share = max(limits.SMALL_GROUP, n_symbols // shuffle_partitions(symbols.sparkSession))
+        self._block_size, self._n_files = math.isqrt(n_symbols) + 1, n_symbols // limits.SMALL_BUCKET_RECORDS + 1
+        # Level k has the ranks by the first 2**k symbols, and the size of its largest bucket.
+        self._levels: list[DataFrame] = []
+        self._largest: list[int] = []
+        self._add_level(symbols.selectExpr("place", "0L AS parent", "symbol AS next_rank", "0 AS next_size"), n_symbols)
+        while self._largest[-1] > 1:
+            ranks, width = self._levels[-1], 1 << (len(self._levels) - 1)
+            ahead = ranks.selectExpr(f"place - {width} AS place", "rank AS next_rank", "size AS next_size")
+            tied = ranks.where("size > 1").selectExpr("place", "rank AS parent")
+            self._add_level(tied.join(ahead, "place"), self._largest[-1])
 
     def order(self) -> DataFrame:
         """The ``rank`` of the suffix at each ``place``: its index in the suffix array."""
-        return union_all(self._ranks).where("settled").select("rank", "place").distinct()
+        return union_all(self._levels).where("size = 1").select("rank", "place").distinct()
 
     def lcp_intervals(self) -> DataFrame:
         """The largest ranges of the suffix array whose suffixes share a prefix, with one row per child range.
 
-        An interval starts at ``rank`` and its suffixes share ``lcp`` symbols. A child starts at ``child_rank``, and
-        ``first`` is the least place in it. A bucket that a doubling split is an interval whose children share fewer
-        than twice as many symbols. The ranks of the lower levels find the intervals in between, by binary search.
+        An interval starts at the rank ``parent`` and its suffixes share ``lcp`` symbols. A child starts at ``rank``,
+        and ``first`` is the least place in it. A bucket that a doubling split is an interval whose children share
+        fewer than twice as many symbols. The lower levels find the intervals in between, by binary search.
         """
-        children = None
-        for level in reversed(range(len(self._ranks) - 1)):
-            split = self._buckets[level + 1].where("size < parent_size")
-            entering = split.selectExpr("rank", f"{1 << level}L AS lcp", "child_rank", "first")
-            children = entering if children is None else self._deepened(children, level).union(entering)
-        if children is None:
-            return self._buckets[0].selectExpr("rank", "0L AS lcp", "child_rank", "first").limit(0)
-        return children
+        children = self._split_buckets(0).limit(0)
+        for level in reversed(range(len(self._levels) - 1)):
+            children = self._deepened(children, level).union(self._split_buckets(level + 1))
+        return self._table(children)
 
     def previous_repeats(self) -> DataFrame:
         """For each ``place``, the ``length`` of the longest run from it that also starts at an earlier place.
@@ -58,58 +58,75 @@ class SuffixArray:
         ``source`` is the first place of that run. It is read off the deepest interval that has an earlier suffix.
         """
         children = self.lcp_intervals()
-        intervals = children.groupBy("rank", "lcp").agg(F.min("first").alias("source"))
-        later = join_back(children, intervals, ["rank", "lcp"]).where("first > source")
+        intervals = children.groupBy("parent", "lcp").agg(F.min("first").alias("source"))
+        later = join_back(children, intervals, ["parent", "lcp"]).where("first > source")
         return later.selectExpr("first AS place", "lcp AS length", "source")
 
-    def _add_level(self, tied: DataFrame) -> None:
+    def _table(self, frame: DataFrame) -> DataFrame:
+        """Write ``frame``, which has about a row per symbol at most, in no more files than that many rows need."""
+        return self._scratch.table(frame.coalesce(self._n_files))
+
+    def _add_level(self, tied: DataFrame, largest: int) -> None:
         """Split every bucket by ``next_rank``. A settled suffix is carried along only while a tied one looks it up."""
-        buckets = self._scratch.table(self._split_buckets(tied))
-        ranked = tied.join(buckets, ["rank", "next_rank"])
-        width = (1 << len(self._ranks)) // 2
+        ranked = _ranked_whole(tied) if largest <= self._task_share else _ranked_in_blocks(tied, self._block_size)
         both = ranked.selectExpr(
-            f"""stack(2, place, child_rank, size = 1, true, place + {width}, next_rank, true, next_settled)
-                AS (place, rank, settled, needed)"""
+            f"""stack(2,
+                    place, rank, size, if(place = first AND size < parent_size, parent, NULL), true,
+                    place + {(1 << len(self._levels)) // 2}, next_rank, 1L, NULL, next_size = 1
+                ) AS (place, rank, size, split_from, needed)"""
         )
-        self._buckets.append(buckets)
-        self._ranks.append(self._scratch.table(both.where("needed").drop("needed")))
+        self._levels.append(self._table(both.where("needed").drop("needed")))
+        fullest = self._levels[-1].select("size").orderBy(F.desc("size")).first()
+        self._largest.append(fullest.size if fullest else 0)
 
-    def _split_buckets(self, tied: DataFrame) -> DataFrame:
-        """The new buckets, each starting where those before it in its parent end.
-
-        A parent can have any number of children, so the running total is taken within blocks and then over blocks.
-        """
-        children = tied.groupBy("rank", "next_rank").agg(F.expr("count(*) AS size"), F.expr("min(place) AS first"))
-        children = children.selectExpr("*", f"next_rank div {self._block_size} AS block")
-        blocks = children.groupBy("rank", "block").agg(F.sum("size").alias("size"))
-        blocks = blocks.selectExpr(
-            "rank",
-            "block",
-            "rank + sum(size) OVER (PARTITION BY rank ORDER BY block) - size AS block_rank",
-            "sum(size) OVER (PARTITION BY rank) AS parent_size",
-        )
-        return children.join(blocks, ["rank", "block"]).selectExpr(
-            "rank",
-            "next_rank",
-            "block_rank + sum(size) OVER (PARTITION BY rank, block ORDER BY next_rank) - size AS child_rank",
-            "size",
-            "parent_size",
-            "first",
-        )
+    def _split_buckets(self, level: int) -> DataFrame:
+        """The buckets that have a sibling at ``level``, as children of the bucket that they came from."""
+        leaders = self._levels[level].where("split_from IS NOT NULL")
+        return leaders.selectExpr("split_from AS parent", f"{(1 << level) // 2}L AS lcp", "rank", "place AS first")
 
     def _deepened(self, children: DataFrame, level: int) -> DataFrame:
         """Move the children that agree on another ``2**level`` symbols into a deeper interval, which replaces them."""
-        tied = self._ranks[level].where("NOT settled").selectExpr("place", "rank AS next_rank")
-        keys = ["rank", "lcp", "next_rank"]
-        children = children.join(tied, F.expr("first + lcp = place"), "left")
-        deeper = children.where("next_rank IS NOT NULL").groupBy(*keys)
-        deeper = deeper.agg(*map(F.expr, ["min(child_rank) AS new_rank", "min(first) AS new_first", "count(*) AS n"]))
-        # A child that agrees with no other gets a key of its own, or all those of one interval would meet in one task.
-        children = children.withColumn("next_rank", F.expr("coalesce(next_rank, -1 - first)"))
-        both = join_back(children, deeper.where("n > 1"), keys, "left").selectExpr(
-            f"""stack(2,
-                    coalesce(new_rank, rank), lcp + nvl2(new_rank, {1 << level}, 0), child_rank, first, true,
-                    rank, lcp, new_rank, first, first = new_first
-                ) AS (rank, lcp, child_rank, first, needed)"""
+        tied = self._levels[level].where("size > 1").selectExpr("place", "rank AS next_rank")
+        # A child that can agree with no other gets a key of its own.
+        children = children.join(tied, F.expr("first + lcp = place"), "left").selectExpr(
+            *children.columns, "coalesce(next_rank, -1 - first) AS next_rank"
+        )
+        keys, totals = ["parent", "lcp", "next_rank"], {"n": "count(*)", "start": "min(rank)", "leader": "min(first)"}
+        if is_small := self._largest[level + 1] <= self._task_share:
+            over = f"OVER (PARTITION BY {', '.join(keys)})"
+            grouped = children.selectExpr("*", *(f"{total} {over} AS {name}" for name, total in totals.items()))
+        else:
+            groups = children.groupBy(*keys).agg(*(F.expr(total).alias(name) for name, total in totals.items()))
+            grouped = join_back(children, groups, keys)
+        both = grouped.selectExpr(
+            f"""stack(2, start, lcp + {1 << level}, rank, first, n > 1, parent, lcp, start, first, first = leader)
+                AS (parent, lcp, rank, first, needed)"""
         )
-        return self._scratch.table(both.where("needed").drop("needed"))
+        both = both.where("needed").drop("needed")
+        return both if is_small else self._table(both)
+
+
+def _ranked_whole(tied: DataFrame) -> DataFrame:
+    """Add the ``rank``, ``size`` and ``first`` place of each suffix's new bucket, and the ``parent_size``."""
+    return tied.selectExpr(
+        "*",
+        "parent + rank() OVER (PARTITION BY parent ORDER BY next_rank) - 1 AS rank",
+        "count(*) OVER (PARTITION BY parent, next_rank) AS size",
+        "min(place) OVER (PARTITION BY parent, next_rank) AS first",
+        "count(*) OVER (PARTITION BY parent) AS parent_size",
+    )
+
+
+def _ranked_in_blocks(tied: DataFrame, block_size: int) -> DataFrame:
+    """The same for buckets of any size. New buckets are counted, and laid end to end within blocks and over blocks."""
+    buckets = tied.groupBy("parent", "next_rank").agg(F.expr("count(*) AS size"), F.expr("min(place) AS first"))
+    buckets = buckets.selectExpr("*", f"next_rank div {block_size} AS block")
+    blocks = buckets.groupBy("parent", "block").agg(F.sum("size").alias("size"))
+    blocks = blocks.selectExpr(
+        "parent",
+        "block",
+        "parent + sum(size) OVER (PARTITION BY parent ORDER BY block) - size AS block_rank",
+        "sum(size) OVER (PARTITION BY parent) AS parent_size",
+    )
+    rank = "block_rank + sum(size) OVER (PARTITION BY parent, block ORDER BY next_rank) - size AS rank"
+    return tied.join(buckets.join(blocks, ["parent", "block"]).selectExpr("*", rank), ["parent", "next_rank"])

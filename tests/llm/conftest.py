@@ -10,10 +10,11 @@ def in_small_pieces(monkeypatch):
     """Many buckets, blocks and tiles, and no broadcast of facts about documents."""
     sizes = {
         "BUCKET_RECORDS": 500,
-        "BROADCAST_VALUES": 0,
+        "BROADCAST_ROWS": 0,
         "BLOCK_SETS": 4,
         "BLOCK_VECTORS": 16,
         "PHRASE_BLOCK_BYTES": 150,
+        "SMALL_GROUP": 1,
     }
     for name, size in sizes.items():
         monkeypatch.setattr(limits, name, size)

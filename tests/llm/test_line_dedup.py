@@ -11,7 +11,7 @@ from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, sample_texts
 from tests.samples import ordered, table, tuples
 
 
-def test_suffixes_are_sorted_and_each_knows_its_longest_earlier_copy(spark):
+def test_suffixes_are_sorted_and_each_knows_its_longest_earlier_copy(spark, in_small_pieces):
     draw = random.Random(2)
     sequences = [[draw.randrange(2) for _ in range(18)] for _ in range(5)] + [[1] * 11, [1] * 11, []]
     symbols = [symbol for number, sequence in enumerate(sequences) for symbol in (*sequence, -1 - number)]
@@ -36,7 +36,8 @@ def test_maximal_runs_and_their_first_copies_are_found(spark):
 
 def test_odd_rows_and_other_columns_come_through(spark, in_small_pieces):
     footer = "All of this is made up for the test."
-    texts = ODD_TEXTS | {1: f"first\n{footer}\n", 2: f"{footer}\n\nsecond\nfirst", 3: footer, 4: ODD_TEXTS[-2], 5: "one"}
+    texts = {1: f"first\n{footer}\n", 2: f"{footer}\n\nsecond\nfirst", 3: footer, 4: ODD_TEXTS[-2], 5: "one"}
+    texts |= ODD_TEXTS
     cleaned = remove_repeated_lines(documents(spark, texts, repeated=(1, 2), unnamed=(footer,)))
     kept = texts | {2: "second\nfirst", 3: "", 4: ""}
     rows = [*kept.items(), (1, kept[1]), (2, kept[2]), (None, footer)]
