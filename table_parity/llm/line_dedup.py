@@ -57,11 +57,9 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: i
         firsts = stretches.groupBy("digest").agg(F.min(F.struct("doc_id", "first_line")).alias("origin"))
         stretches = scratch.table(join_back(stretches, firsts, ["digest"]))
         is_first = F.expr("origin = struct(doc_id, first_line)")
-        whole_copies = stretches.where(~is_first).selectExpr(
-            "doc_id", "first_line", "size(lines)", "n_chars", "origin.doc_id", "origin.first_line"
-        )
         symbols = scratch.table(_symbols(stretches.where(is_first)))
-        runs = _located(SuffixArray(symbols, scratch).previous_repeats(), symbols).union(whole_copies)
+        runs = _located(SuffixArray(symbols, scratch).previous_repeats(), symbols)
+        runs = runs.union(_whole_copies(stretches.where(~is_first), runs))
         runs = runs.where(f"n_lines >= {min_lines} AND n_chars >= {min_chars}")
         is_maximal = F.expr(f"first_line + n_lines > coalesce({EARLIER_END}, 0)")
         return written(runs.withColumn("is_maximal", is_maximal).where("is_maximal").drop("is_maximal"), "line-runs")
@@ -114,3 +112,16 @@ def _located(repeats: DataFrame, symbols: DataFrame) -> DataFrame:
         "source_doc_id",
         "source_line",
     )
+
+
+def _whole_copies(stretches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Stretches that equal an earlier one, as runs. That one is their source, unless ``runs`` has one for all of it."""
+    known = runs.selectExpr("struct(doc_id, first_line) AS origin", "n_lines", "source_doc_id", "source_line")
+    return stretches.withColumn("n_lines", F.size("lines")).join(known, ["origin", "n_lines"], "left").selectExpr(
+        "doc_id",
+        "first_line",
+        "n_lines",
+        "n_chars",
+        "coalesce(source_doc_id, origin.doc_id)",
+        "coalesce(source_line, origin.first_line)",
+    )
