@@ -12,6 +12,7 @@ by slot; every document then finds its slot by arithmetic. Only Spark's own func
 import json
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from table_parity.llm.cluster import shuffle_partitions
 
 BLOCK_DOCS = 16
 MAX_PERIOD = 20_000
+BUCKETS_PER_PARTITION = 16
 PLACEMENT = ("position", "slot", "block", "release", "deadline", "epoch", "target_share")
 
 Weights = Mapping[str | None, int]
@@ -57,19 +59,17 @@ def mix_sources(
         raise ValueError("Weights must be whole numbers of at least 0, such as 70, 25 and 5")
     spark, names = docs.sparkSession, sorted(name for name in weights if name is not None)
     wanted = [int(weights.get(name, 0)) for name in (None, *names)]
-    rows = docs.drop(*PLACEMENT).select(
-        F.struct("*").alias("row"),
-        _lane(names).alias("lane"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-    )
+    docs = docs.drop(*PLACEMENT)
+    fields = [f"field_{number}" for number in range(len(docs.columns))]
+    rows = docs.select("*", _lane(names), F.xxhash64(F.lit(seed), "doc_id", "text")).toDF(*fields, "lane", "draw")
     sizes = {lane: n_rows for lane, n_rows in sorted(rows.groupBy("lane").count().collect()) if wanted[lane]}
     period = pfair_period(spark, [weight * (lane in sizes) for lane, weight in enumerate(wanted)])
-    lanes = F.broadcast(_lanes(spark, sizes, period, block_docs, repeat))
-    turns = _numbered(rows, lanes).join(lanes, "lane").where("number < quota")
+    quotas = _quotas(spark, sizes, period, block_docs, repeat)
+    turns = _numbered(rows, sizes).join(quotas, "lane").where("number < quota")
     turns = turns.selectExpr("*", "size(slots) AS weight", "explode(sequence(number, quota - 1, n_rows)) AS turn")
     blocks = turns.withColumn("block", F.expr(f"turn div {block_docs}"))
-    return blocks.withColumn("slot", F.expr(f"block div weight * {len(period)} + slots[block % weight]")).selectExpr(
-        "row.*",
+    placed = blocks.withColumn("slot", F.expr(f"block div weight * {len(period)} + slots[block % weight]")).selectExpr(
+        *fields,
         f"slot * {block_docs} + turn % {block_docs} AS position",
         "slot",
         "block",
@@ -78,6 +78,7 @@ def mix_sources(
         "turn div n_rows AS epoch",
         f"weight / {len(period)} AS target_share",
     )
+    return placed.toDF(*docs.columns, *PLACEMENT)
 
 
 def pfair_period(spark: SparkSession, weights: Sequence[int]) -> list[int]:
@@ -111,42 +112,53 @@ def _deadline(block: str, weight: str, period: int) -> str:
 
 
 def _lane(names: Sequence[str]) -> Column:
-    """The number of the row's source among ``names``, from 1, or 0 for any other."""
+    """The lane of a row: the number of its source among ``names``, from 1, or 0 for any other."""
     known = F.from_json(F.lit(json.dumps(names)), "array<string>")
     return F.coalesce(F.array_position(known, F.col("source").cast("string")), F.lit(0))
 
 
-def _lanes(spark: SparkSession, sizes: Mapping[int, int], period: list[int], block_docs: int, repeat: bool) -> DataFrame:
-    """Per weight: its ``slots`` in the period, the ``quota`` of rows that it supplies, and buckets to shuffle it in."""
+def _quotas(spark: SparkSession, sizes: dict[int, int], period: list[int], block_docs: int, repeat: bool) -> DataFrame:
+    """Per lane: its ``slots`` in the period, its ``n_rows``, and the ``quota`` of rows that it supplies to the mix."""
     slots = {lane: [slot for slot, served in enumerate(period) if served == lane] for lane in sizes}
 
     def slot_of(lane: int, row: int) -> int:
         periods, turn = divmod(row // block_docs, len(slots[lane]))
         return periods * len(period) + slots[lane][turn]
 
-    def describe(lane: int) -> dict:
+    def quota(lane: int) -> int:
         periods, rest = divmod(n_slots, len(period))
-        quota = block_docs * (periods * len(slots[lane]) + sum(slot < rest for slot in slots[lane]))
-        n_buckets = math.ceil(all_buckets * sizes[lane] / sum(sizes.values()))
-        return {"lane": lane, "slots": slots[lane], "n_rows": sizes[lane], "quota": quota, "n_buckets": n_buckets}
+        return block_docs * (periods * len(slots[lane]) + sum(slot < rest for slot in slots[lane]))
 
     if repeat:
         n_slots = max((slot_of(lane, n_rows - 1) + 1 for lane, n_rows in sizes.items()), default=0)
     else:
         n_slots = min((slot_of(lane, n_rows) for lane, n_rows in sizes.items()), default=0)
-    all_buckets = 8 * shuffle_partitions(spark)
-    schema = "array<struct<lane: long, slots: array<int>, n_rows: long, quota: long, n_buckets: long>>"
-    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(list(map(describe, sizes)))), schema)))
+    lanes = [{"lane": lane, "slots": slots[lane], "n_rows": sizes[lane], "quota": quota(lane)} for lane in sizes]
+    return _per_lane(spark, lanes, "slots: array<int>, n_rows: long, quota: long")
 
 
-def _numbered(rows: DataFrame, lanes: DataFrame) -> DataFrame:
+def _numbered(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """``rows`` numbered from 0 within their lane. A lane is cut into buckets by its size, and each is sorted alone.
 
-    The starts of the buckets are broadcast: there are eight per shuffle partition, and one more per weight at most.
+    The sizes of the buckets are collected: there are a few per shuffle partition, and one more per weight at most.
     """
-    rows = rows.join(lanes, "lane").selectExpr("row", "lane", "draw", "pmod(draw, n_buckets) AS bucket")
-    counts = rows.groupBy("lane", "bucket").agg(F.expr("count(*) AS n"))
-    starts = counts.selectExpr("lane", "bucket", "sum(n) OVER (PARTITION BY lane ORDER BY bucket) - n AS start")
-    return rows.join(F.broadcast(starts), ["lane", "bucket"]).selectExpr(
-        "row", "lane", "start + row_number() OVER (PARTITION BY lane, bucket ORDER BY draw, row.doc_id) - 1 AS number"
-    )
+    spark = rows.sparkSession
+    per_row = BUCKETS_PER_PARTITION * shuffle_partitions(spark) / max(sum(sizes.values()), 1)
+    n_buckets = {lane: math.ceil(per_row * n_rows) for lane, n_rows in sizes.items()}
+    cuts = _per_lane(spark, [{"lane": lane, "n": n} for lane, n in n_buckets.items()], "n: long")
+    dealt = rows.join(cuts, "lane").withColumn("bucket", F.expr(f"int(((draw >> 32) + {2**31}) * n >> 32)"))
+    counts = {(lane, bucket): n for lane, bucket, n in dealt.groupBy("lane", "bucket").count().collect()}
+    starts = [
+        {"lane": lane, "starts": list(accumulate((counts.get((lane, bucket), 0) for bucket in range(n)), initial=0))}
+        for lane, n in n_buckets.items()
+    ]
+    dealt = dealt.join(_per_lane(spark, starts, "starts: array<long>"), "lane")
+    dealt = dealt.selectExpr(*rows.columns, "bucket", "starts[bucket] AS start")
+    number = "start + row_number() OVER (PARTITION BY lane, bucket ORDER BY draw) - 1 AS number"
+    return dealt.selectExpr(*rows.columns, number)
+
+
+def _per_lane(spark: SparkSession, lanes: list[dict], fields: str) -> DataFrame:
+    """One row per weight, to be broadcast."""
+    literal = F.from_json(F.lit(json.dumps(lanes)), f"array<struct<lane: long, {fields}>>")
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(literal)))
