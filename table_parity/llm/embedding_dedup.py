@@ -53,7 +53,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, wit
         findings = written(_compare_all(scratch.table(distinct), threshold), "vector-links")
     partners = findings.groupBy("vec_id").sum("n_links").toDF("first_id", "n_others")
     components = connected_components(findings.select("vec_id", "root")).toDF("first_id", "component")
-    linked = members.join(partners.join(components, "first_id").hint("rebalance"), "first_id", "left")
+    linked = join_back(members, partners.join(components, "first_id"), ["first_id"], "left")
     return linked.selectExpr(
         "vec_id",
         "copies - 1 + coalesce(n_others, 0) AS n_links",

@@ -32,7 +32,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     cleaned = cleaned.where(r"n_removed_lines = 0 OR text RLIKE r'\S'")
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed_lines") > 0, length).otherwise(F.col("n_chars")))
+        n_chars = F.when(F.col("n_removed_lines") > 0, length).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", n_chars)
     restored = cleaned.drop(*counts).withColumnsRenamed({spare: name for name, spare in counts.items()})
     return restored.select(*map(quoted, docs.columns))
 

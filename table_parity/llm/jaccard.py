@@ -151,7 +151,8 @@ def _families(sets: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
     rarest = scratch.table(ranked.where(f"rarity <= n_shared - {_share_of('size', least)} + 1"))
     leaders = rarest.groupBy("shingle").agg(F.min("doc_id").alias("leader"))
     families = connected_components(join_back(rarest, leaders, ["shingle"]).select("doc_id", "leader"))
-    return rarest.where("rarity = 1").select("doc_id", "size", "n_shared").join(families.toDF("doc_id", "family"), "doc_id")
+    sizes = rarest.where("rarity = 1").select("doc_id", "size", "n_shared")
+    return sizes.join(families.toDF("doc_id", "family"), "doc_id")
 
 
 def _cells(families: DataFrame, least: Fraction) -> DataFrame:
@@ -173,7 +174,7 @@ def _cells(families: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _links(cells: DataFrame, sets: DataFrame, least: Fraction, every_link: bool, scratch: Scratch) -> DataFrame:
-    """The links within ``cells``. Sets that resemble the centre of a large cell need not be compared with each other."""
+    """The links within ``cells``. Sets that resemble the centre of a large cell need not meet each other."""
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         return _compare(tile, least, every_link)

@@ -113,7 +113,7 @@ class TrieShard:
         save_arrays(path, arrays)
 
     def steps(self, trigrams: np.ndarray, unigrams: Mapping[str, np.ndarray]) -> np.ndarray:
-        """For sorted keys ``x y z``: the log probability of ``y`` after ``x``, plus what ``x`` adds to that of ``z``."""
+        """For sorted keys ``x y z``: the log probability of ``y`` after ``x``, plus what ``x`` adds for ``z``."""
         starts, n_trigrams = runs(trigrams >> ID_BITS)
         x, y = trigrams[starts] >> 2 * ID_BITS, trigrams[starts] >> ID_BITS & ID_MASK
         firsts, n_bigrams = runs(x)

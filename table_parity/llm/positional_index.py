@@ -143,7 +143,8 @@ class _Segment:
         anchors = self._postings[ranges(self._starts[terms[:, 0]], counts)] & 0xFFFFFFFF
         windows, docs = owners_of(counts), np.searchsorted(self._doc_starts, anchors, "right") - 1
         starts = anchors - offsets[windows, 0]
-        candidates = np.hstack([[starts - early, windows, docs, starts + (1 << 32), -anchors] for early in range(slop + 1)])
+        no_span = (starts + (1 << 32), -anchors)
+        candidates = np.hstack([[starts - early, windows, docs, *no_span] for early in range(slop + 1)])
         for rank in range(terms.shape[1]):
             starts, windows, docs, first, last = candidates
             place, term = starts + offsets[windows, rank], terms[windows, rank] << 32

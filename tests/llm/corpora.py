@@ -32,7 +32,7 @@ def prose(seed: int, n_words: int, vocabulary: int = 5000) -> list[str]:
 
 
 def documents(spark: SparkSession, texts: Texts, repeated: tuple[int, ...] = (), unnamed: tuple = ()) -> DataFrame:
-    """``texts`` with clashing columns, a second row for the ids in ``repeated``, and ``unnamed`` texts without an id."""
+    """``texts`` with clashing columns, a second row for each ``repeated`` id, and ``unnamed`` texts without one."""
     rows = [*texts.items(), *((doc_id, texts[doc_id]) for doc_id in repeated), *((None, text) for text in unnamed)]
     docs = table(spark, "doc_id bigint, text string", *rows)
     return docs.withColumns({name: F.lit("mine") for name in CLASHING})

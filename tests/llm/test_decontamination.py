@@ -38,14 +38,15 @@ def test_a_twentieth_is_enough_and_an_insertion_leaves_a_near_match(spark):
 def test_no_rows_give_no_rows_and_no_words_no_hits(spark):
     items = table(spark, ITEMS, (1, "a"))
     assert benchmark_overlap(PositionalIndex.build(documents(spark, {})), items).isEmpty()
-    assert tuples(benchmark_overlap(PositionalIndex.build(documents(spark, {1: None})), items)) == [(1, 0, 0, 0, [], False)]
+    wordless = PositionalIndex.build(documents(spark, {1: None}))
+    assert tuples(benchmark_overlap(wordless, items)) == [(1, 0, 0, 0, [], False)]
 
 
 def test_the_sample_documents_have_the_hits_of_a_plain_search(spark, data_dir):
     hits = brute.benchmark_hits(sample_texts(data_dir), sample_texts(data_dir, "benchmark").items(), 13)
     expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), 0 < n_words <= 20 * n_hit)
-        for doc_id, (n_words, n_hit, ids) in sorted(hits.items())
+        (doc_id, size, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), 0 < size <= 20 * n_hit)
+        for doc_id, (size, n_hit, ids) in sorted(hits.items())
     ]
     assert tuples(plans.benchmark_contamination(spark, data_dir).drop("n_near")) == expected
     assert any(row[-1] for row in expected)

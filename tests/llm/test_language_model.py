@@ -33,7 +33,8 @@ def assert_counts_and_base(scores: dict, texts: dict, counts: Counter) -> None:
 @pytest.mark.parametrize("discounts", [DISCOUNTS, (0.5, 0.7)])
 def test_scores_are_kneser_ney_up_to_their_quantisation(spark, in_small_pieces, tmp_path, discounts):
     LanguageModel.train(documents(spark, TRAINING, repeated=(9,)), str(tmp_path / "a model"), discounts)
-    model, plain = LanguageModel(spark, str(tmp_path / "a model")), KneserNey([*TRAINING.values(), TRAINING[9]], discounts)
+    model = LanguageModel(spark, str(tmp_path / "a model"))
+    plain = KneserNey([*TRAINING.values(), TRAINING[9]], discounts)
     assert model.shards().count() > 3
     scores = by(model.score(documents(spark, SCORED, repeated=(51, -5), unnamed=("w1",))), "doc_id")
     assert_counts_and_base(scores, SCORED, plain.counts)
@@ -51,7 +52,8 @@ def test_words_that_share_an_id_divide_its_probability_by_their_exact_counts(spa
     def ids(text: str | None) -> list[int]:
         return vocabulary.ids(Words([(text or "").encode()], SPACED_LOWER).hashes).tolist()
 
-    plain = KneserNey((" ".join(map(str, ids(text))) for text in TRAINING.values()), DISCOUNTS, len(vocabulary.counts) - 1)
+    as_ids = [" ".join(map(str, ids(text))) for text in TRAINING.values()]
+    plain = KneserNey(as_ids, DISCOUNTS, n_types=len(vocabulary.counts) - 1)
     for doc_id, text in SCORED.items():
         shared = [(word, one) for word, one in zip(plain.tokens(text), ids(text)) if one >= vocabulary.first_shared]
         within_ids = sum(math.log10(max(counts[word], 1) / (plain.counts[str(one)] + 1)) for word, one in shared)

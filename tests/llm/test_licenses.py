@@ -26,7 +26,8 @@ def assert_base_places(found: dict, texts: dict) -> None:
 def test_every_place_of_a_base_phrase_is_counted(spark):
     draw = random.Random(0)
     parts = ["CC", "cc", "by", "BY", "all", "rights reserved", "general public", "License", "licenses", "réserved"]
-    texts = ODD_TEXTS | {n: "".join(draw.choice(parts) + draw.choice(" -\n_é") for _ in range(n % 40)) for n in range(300)}
+    texts = {n: "".join(draw.choice(parts) + draw.choice(" -\n_é") for _ in range(n % 40)) for n in range(300)}
+    texts |= ODD_TEXTS
     assert_base_places(by(scan_licenses(documents(spark, texts, (39, 79), unnamed=("cc by",))), "doc_id"), texts)
 
 

@@ -26,7 +26,9 @@ def library_count(name: str):
     return lambda text: len(model.encode(text))
 
 
-@pytest.mark.parametrize("name, entries", [(plans.TOKENIZER_FILE, 50), (plans.TOKENIZER_FILE, 0), ("byte_bpe_50k.json", 50)])
+@pytest.mark.parametrize(
+    "name, entries", [(plans.TOKENIZER_FILE, 50), (plans.TOKENIZER_FILE, 0), ("byte_bpe_50k.json", 50)]
+)
 def test_counts_are_the_librarys_whatever_the_table_holds(spark, name, entries):
     draw, count = random.Random(0), library_count(name)
     texts = ODD_TEXTS | {number: "".join(draw.choices([*PARTS, *SPECIAL], k=number % 25)) for number in range(3000)}

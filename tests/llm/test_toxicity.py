@@ -38,7 +38,8 @@ def test_an_unknown_language_of_abuse_is_learned_from_a_few_labels(spark, in_sma
         return " ".join([*prose(number, 30, 400), *abuse, *prose(1000 + number, 30, 400)])
 
     texts = ODD_TEXTS | {number: text(number) for number in range(1, 400)}
-    labels = [*((number, int(number % 4 == 0)) for number in range(1, 80)), (4, 1), (4, 0), (90, None), (None, 1), (999, 1)]
+    labels = [(number, int(number % 4 == 0)) for number in range(1, 80)]
+    labels += [(4, 1), (4, 0), (90, None), (None, 1), (999, 1)]
     docs = documents(spark, texts, repeated=(8, 101), unnamed=(texts[200],))
     model = ToxicityModel.fit(docs, table(spark, LABELS, *labels, (-5, 0), (-4, 0)), max_labelled=70, max_training=300)
     rows = tuples(model.score(docs))
