@@ -35,14 +35,10 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, claims: np.ndarray) -> "LabelModel":
         """Fit on patterns of ``votes`` that occur ``counts`` times with ``labels`` 0, 1 or ``UNKNOWN``.
 
-        ``claims`` has the label that each voter stands for. The first guess is a majority in which voters that
-        nearly always agree share one vote; a start from the plain majority would take their agreement for the label.
+        ``claims`` has the label that each voter stands for.
         """
         votes = votes.astype(np.int64)
-        centred = votes - counts @ votes / max(counts.sum(), 1)
-        covariance = (centred.T * counts) @ centred + np.eye(len(claims))
-        likeness = covariance**2 / np.outer(covariance.diagonal(), covariance.diagonal())
-        guesses = 1 / (1 + np.exp(3 - 2 * votes @ ((2 * claims - 1) / (likeness**2).sum(axis=0))))
+        guesses = _first_guesses(votes, counts, claims)
         counts = _balanced(counts, labels == UNKNOWN)
         for _ in range(ITERATIONS):
             positive = np.where(labels == UNKNOWN, guesses, labels)
@@ -82,6 +78,21 @@ class LabelModel:
         )
 
 
+def _first_guesses(votes: np.ndarray, counts: np.ndarray, claims: np.ndarray) -> np.ndarray:
+    """Label 1 for the patterns whose majority lies well above the usual one.
+
+    Voters that nearly always agree share one vote; a start from the plain majority would take their agreement for
+    the label.
+    """
+    shares = counts / max(counts.sum(), 1)
+    centred = votes - shares @ votes
+    covariance = (centred.T * counts) @ centred + np.eye(len(claims))
+    likeness = covariance**2 / np.outer(covariance.diagonal(), covariance.diagonal())
+    leads = centred @ ((2 * claims - 1) / (likeness**2).sum(axis=0))
+    deviations = leads / max(np.sqrt(shares @ leads**2), 0.5)
+    return 0.5 + 0.5 * np.tanh(1.5 * deviations - 1)
+
+
 def _balanced(counts: np.ndarray, is_unknown: np.ndarray) -> np.ndarray:
     """``counts`` with the unlabelled rows scaled down, so that no size of corpus drowns the labelled ones."""
     n_unknown, n_known = counts[is_unknown].sum(), counts[~is_unknown].sum()
