@@ -28,6 +28,8 @@ MAX_LABELLED = 20_000
 MAX_TRAINING = 30_000
 PENALTY = 1e-4
 ITERATIONS = 40
+# Every iteration is a job over the bounded sample, so it is kept in a few partitions.
+TRAINING_TASKS = 4
 # No posterior is trusted beyond this, which also keeps the regression finite when all rows are of one kind.
 LEAST_DOUBT = 1e-4
 
@@ -132,5 +134,5 @@ def _fit_classifier(examples: DataFrame, n_features: int) -> tuple[np.ndarray, f
         return np.zeros(n_features), float(np.log(LEAST_DOUBT))
     weighted = examples.selectExpr("features", "stack(2, 1D, posterior, 0D, 1 - posterior) AS (label, weight)")
     regression = LogisticRegression(weightCol="weight", regParam=PENALTY, maxIter=ITERATIONS, standardization=False)
-    fitted = regression.fit(weighted)
+    fitted = regression.fit(weighted.coalesce(TRAINING_TASKS))
     return fitted.coefficients.toArray(), fitted.intercept
