@@ -40,12 +40,12 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
-def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the length of every run of equal neighbours."""
-    is_start = np.ones(len(values), bool)
-    is_start[1:] = values[1:] != values[:-1]
+def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of every run of neighbours that are equal in all ``columns``."""
+    is_start = np.ones(len(columns[0]), bool)
+    is_start[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
     starts = np.flatnonzero(is_start)
-    return starts, np.diff(starts, append=len(values))
+    return starts, np.diff(starts, append=len(is_start))
 
 
 def sum_by(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -39,6 +39,19 @@ def by_bucket(packets: DataFrame, n_buckets: int) -> GroupedData:
     return packets.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("bucket", "task")
 
 
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The narrow rows of ``batches``, enough at a time to fill packets."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= limits.CANDIDATES:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 class Layout:
     """The column types of a kind of record. Like bytes of all records are stored together, which compresses well."""
 
