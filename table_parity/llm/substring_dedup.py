@@ -7,6 +7,7 @@ are not compared pair by pair: they meet under a 128-bit fingerprint, and those
 documents are chained into maximal repeats.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from table_parity.llm.arrays import HashTable, mix, owners_of, repeats, runs
+from table_parity.llm.arrays import HashTable, mix, repeats, runs
 from table_parity.llm.cluster import Scratch, attach, map_chunks, texts_of, written
-from table_parity.llm.packets import PACKETS, Layout, buckets_for
+from table_parity.llm.packets import PACKETS, Layout, buckets_for, by_bucket, gathered
 from table_parity.llm.words import ROLLING_BASES, SPACED, Words
 
 MIN_WORDS = 50
@@ -28,14 +29,19 @@ BYTES_PER_WORD = 6
 WINDOWS = Layout(np.uint32, np.int64, np.uint32, np.uint8)
 PROBE, BLOCK, KNOWN_HIT = range(3)
 
+# A fingerprint, the first document and word at which it is known to start, and the last such document.
+PLACES = Layout(np.int64, np.int64, np.int64, np.int64, np.int64)
+
 EXTENSIONS = "high long, low long, doc_id long, first_word long"
+SOURCES = "high long, low long, source_doc_id long, source_word long"
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the words of ``repeated_passages``, plus the counts ``n_words`` and ``n_removed``.
 
     A word goes together with the white space after it; all else in the text is unchanged. Every row stays, and a
-    null text stays null. Rows without a ``doc_id`` are unchanged. Other columns pass through, unless named like a count.
+    null text stays null. Rows without a ``doc_id`` are unchanged. Other columns pass through, unless named like a
+    count.
     """
     docs = docs.drop("n_words", "n_removed")
     removals = written(_spans_by_document(repeated_passages(docs, min_words)), "removals")
@@ -58,13 +64,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     with Scratch(docs.sparkSession, "anchors") as scratch:
         hits = attach(texts, scratch.table(_spans_by_document(_anchor_hits(texts, block))), "inner")
         extensions = scratch.table(map_chunks(hits, partial(_extend, block, min_words), EXTENSIONS))
-        sources = extensions.groupBy("high", "low").agg(
-            F.expr("min(doc_id) AS source_doc_id"),
-            F.expr("max(doc_id) AS last_doc_id"),
-            F.expr("min_by(first_word, cast(doc_id AS decimal(19)) * 4294967296 + first_word) AS source_word"),
-        )
-        sources = scratch.table(sources.where("last_doc_id > source_doc_id").drop("last_doc_id"))
+        sources = scratch.table(_first_places(extensions))
         copies = extensions.join(sources, ["high", "low"]).where("doc_id > source_doc_id")
+        copies = scratch.table(copies.drop("high", "low"))
         return written(_chained(copies, min_words), "repeated-passages")
 
 
@@ -87,7 +89,8 @@ def _anchor_hits(texts: DataFrame, block: int) -> DataFrame:
         roles = np.full(len(hashes), PROBE, np.uint8)
         roles[delegates[places % block == 0]] = BLOCK
         sent, known = np.flatnonzero(delegates == np.arange(len(hashes))), np.flatnonzero(is_repeated)
-        asked = WINDOWS.packets((hashes[sent] >> 32) % n_buckets, hashes[sent], doc_ids[sent], places[sent], roles[sent])
+        records = [column[sent] for column in (hashes, doc_ids, places, roles)]
+        asked = WINDOWS.packets((records[0] >> 32) % n_buckets, *records)
         anywhere, unused = mix(doc_ids[known].view(np.uint64)) % n_buckets, np.zeros(len(known), np.uint8)
         told = WINDOWS.packets(anywhere, unused, doc_ids[known], places[known], unused + KNOWN_HIT)
         return pa.concat_batches([asked, told])
@@ -100,11 +103,11 @@ def _anchor_hits(texts: DataFrame, block: int) -> DataFrame:
         anchors = HashTable.of(blocks, np.arange(1, len(blocks) + 1)).get(keys)
         is_hit = (roles == KNOWN_HIT) | ((anchors > 0) & (np.bincount(anchors)[anchors] > 1))
         doc_ids, places = doc_ids[is_hit], places[is_hit].astype(np.int64)
-        starts, lengths = runs((owners_of(runs(doc_ids)[1]) << 33) + places - np.arange(len(places)))
+        starts, lengths = runs(doc_ids, places - np.arange(len(places)))
         return pa.table({"doc_id": doc_ids[starts], "first_word": places[starts], "n_words": lengths})
 
     windows = map_chunks(texts.sortWithinPartitions("doc_id"), send_windows, PACKETS)
-    return windows.groupBy("bucket").applyInArrow(probe_blocks, "doc_id long, first_word long, n_words long")
+    return by_bucket(windows, n_buckets).applyInArrow(probe_blocks, "doc_id long, first_word long, n_words long")
 
 
 def _spans_by_document(spans: DataFrame) -> DataFrame:
@@ -132,6 +135,35 @@ def _extend(block: int, min_words: int, chunk: pa.RecordBatch) -> pa.RecordBatch
     return pa.record_batch({"high": high, "low": low, "doc_id": doc_ids, "first_word": places})
 
 
+def _first_places(extensions: DataFrame) -> DataFrame:
+    """Where each extension that several documents have occurs first. Tasks merge their own before the shuffle."""
+    n_buckets = buckets_for(extensions.sparkSession, extensions.count())
+
+    def send_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered(batches):
+            high, low, doc_ids, words = (column.to_numpy() for column in rows.columns)
+            places = _merge_places(high, low, doc_ids, words, doc_ids)
+            yield PLACES.packets(places[0] % n_buckets, *places)
+
+    def find_sources(packets: pa.Table) -> pa.Table:
+        high, low, doc_ids, words, last_ids = _merge_places(*PLACES.unpack(packets["payload"].to_pylist()))
+        sources = pa.table({"high": high, "low": low, "source_doc_id": doc_ids, "source_word": words})
+        return sources.filter(last_ids > doc_ids)
+
+    return by_bucket(extensions.mapInArrow(send_places, PACKETS), n_buckets).applyInArrow(find_sources, SOURCES)
+
+
+def _merge_places(*places: np.ndarray) -> list[np.ndarray]:
+    """Records of ``PLACES``, one per fingerprint."""
+    order = np.lexsort(places[:2])
+    high, low, doc_ids, words, last_ids = (column[order] for column in places)
+    starts, lengths = runs(high, low)
+    first_ids = np.minimum.reduceat(doc_ids, starts)
+    words[doc_ids != np.repeat(first_ids, lengths)] = np.iinfo(np.int64).max
+    first_words, last_ids = np.minimum.reduceat(words, starts), np.maximum.reduceat(last_ids, starts)
+    return [high[starts], low[starts], first_ids, first_words, last_ids]
+
+
 def _chained(copies: DataFrame, min_words: int) -> DataFrame:
     """Join the copied extensions that follow one another word by word, in their document and in their source."""
     line = ("doc_id", "source_doc_id", "shift")
@@ -152,7 +184,7 @@ def _cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.of(chunk, SPACED)
     removed = np.flatnonzero(_covered(words, chunk["spans"]))
     owners = words.owners[removed]
-    starts, lengths = runs((owners << 32) + removed - np.arange(len(removed)))
+    starts, lengths = runs(owners, removed - np.arange(len(removed)))
     following = np.append(words.starts, len(words.data))[removed[starts] + lengths]
     kept_edges = {}
     for text, *edges in zip(owners[starts], words.starts[removed[starts]], following, strict=True):
