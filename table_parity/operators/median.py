@@ -61,11 +61,6 @@ def code_bounds() -> list[Column]:
     return named(min_high="min(high)", max_high="max(high)", min_low="min(low)", max_low="max(low)")
 
 
-def merged_bounds() -> list[Column]:
-    """Aggregates: the ``code_bounds`` of a whole, from those of its parts."""
-    return named(**{bound: f"{bound[:3]}({bound})" for bound in _BOUNDS})
-
-
 def search_middle(totals: DataFrame, cells_of: CellsOf, stack: Stack) -> DataFrame:
     """The ``middle_sums`` of groups of any size.
 

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from table_parity.errors import SchemaMismatch
 from table_parity.operators.metrics import measure_columns
+from table_parity.plans.freight import read_table
 from table_parity.schemas import METRIC_FIELDS
 from table_parity.sources.exports import read_export, rejected_records, write_export
 from table_parity.workflows.daily import DailyProfiles
@@ -42,6 +43,15 @@ def test_loads_are_saved_one_by_one_and_add_up_despite_repeats_and_stops(spark,
         restarted.apply({date(2024, 4, 1): source.drop("qty")})
 
 
+def test_loads_add_up_by_the_plan_for_huge_tables_too(spark, tmp_path, data_dir, request):
+    shipments = read_table(spark, data_dir, "prod_shipments")
+    expected = tuples(measure_columns(shipments).select("column_name", *METRIC_FIELDS))
+    request.getfixturevalue("as_if_huge")
+    profile, is_early = IncrementalProfile(spark, str(tmp_path), shipments.schema), "loaded_at < '2024-04-01'"
+    profile.apply({JANUARY: shipments.where(is_early), FEBRUARY: shipments.where(f"NOT {is_early}")})
+    assert tuples(profile.read().where(f"load_date = '{FEBRUARY}'").drop("load_date")) == expected
+
+
 def test_a_refresh_replaces_exactly_the_days_that_got_rows(spark, tmp_path):
     early = table(spark, "shipped date, n int", (JANUARY, 1), (FEBRUARY, 2), (None, 3))
     late = table(spark, "shipped date, n int", (FEBRUARY, 4), (None, 5), (date(2024, 3, 1), 6))

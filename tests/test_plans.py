@@ -148,7 +148,6 @@ STEPS = {
 SIZE_DEPENDENT = (
     measuring.column_means_medians,
     measuring.profile_by_month,
-    measuring.profile_incremental,
     reconciling.reconcile_tables,
     scoring.compare_columns,
     scoring.variances_over_tolerance,
