@@ -26,7 +26,7 @@ from table_parity.llm.ngram_trie import (
     quantised,
     save_arrays,
 )
-from table_parity.llm.packets import PACKETS, Layout, buckets_for
+from table_parity.llm.packets import PACKETS, Layout, amount_packets, buckets_for, by_bucket, document_totals
 from table_parity.llm.vocabulary import END, OWN_IDS, START, Vocabulary, rare_words
 from table_parity.llm.words import SPACED_LOWER, Words, chunks
 from table_parity.operators.joins import union_all
@@ -76,11 +76,11 @@ class LanguageModel:
         with Scratch(spark, "ngrams") as scratch:
             vocabulary = Vocabulary.count(texts, folder, own_ids, scratch)
             n_shards = buckets_for(spark, vocabulary.n_tokens)
-            by_ending = texts.mapInArrow(partial(_count_trigrams, folder, n_shards), PACKETS).groupBy("bucket")
+            by_ending = by_bucket(texts.mapInArrow(partial(_count_trigrams, folder, n_shards), PACKETS), n_shards)
             counter = _continuation_counter(n_shards, discounts[1])
             ngrams = scratch.table(by_ending.applyInArrow(counter, f"{PACKETS}, depth long"))
             _write_unigrams(ngrams.where("depth = 2"), folder, len(vocabulary.counts), discounts[0])
-            every_shard = union_all([ngrams, spark.range(n_shards).toDF("bucket")]).groupBy("bucket")
+            every_shard = by_bucket(union_all([ngrams, spark.range(n_shards).toDF("bucket")]), n_shards)
             write_table(every_shard.applyInArrow(_shard_builder(folder, *discounts), SHARDS), f"{folder}/shards")
         return cls(spark, folder)
 
@@ -122,11 +122,12 @@ class LanguageModel:
         )
 
     def _context_steps(self, texts: DataFrame, train_tokens: int) -> DataFrame:
-        """Parts of each document's log probability, in steps. A shard with more than a task's share is salted."""
+        """Each document's log probability, in steps. A shard with more than a task's share is salted."""
         n_shards, share = self.shards().count(), math.ceil((train_tokens + 1) / shuffle_partitions(self.spark))
         busy = self.shards().selectExpr("shard", f"n_tokens div {share} AS salts").where("salts > 1")
         requests = texts.mapInArrow(partial(_requests, self.folder, n_shards, dict(busy.collect())), PACKETS)
-        return requests.groupBy("bucket").applyInArrow(_answerer(self.folder, n_shards), "doc_id long, steps long")
+        answers = by_bucket(requests, n_shards).applyInArrow(_answerer(self.folder, n_shards), PACKETS)
+        return document_totals(answers, n_shards, "steps")
 
 
 def _trigrams(words: Words, vocabulary: Vocabulary, token_at: int) -> list[np.ndarray]:
@@ -281,6 +282,6 @@ def _answerer(folder: str, n_shards: int):
             order, steps = np.argsort(trigrams), np.empty(len(trigrams), np.int64)
             steps[order] = shard.steps(trigrams[order], unigrams)
             starts, _ = runs(doc_ids)
-            yield pa.record_batch({"doc_id": doc_ids[starts], "steps": np.add.reduceat(steps, starts)})
+            yield amount_packets(doc_ids[starts], np.add.reduceat(steps, starts), n_shards)
 
     return answer
