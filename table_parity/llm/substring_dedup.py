@@ -20,6 +20,7 @@ from table_parity.llm.arrays import HashTable, mix, repeats, runs
 from table_parity.llm.cluster import Scratch, attach, map_chunks, texts_of, written
 from table_parity.llm.packets import PACKETS, Layout, buckets_for, by_bucket, gathered
 from table_parity.llm.words import ROLLING_BASES, SPACED, Words
+from table_parity.operators.joins import union_all
 
 MIN_WORDS = 50
 # No text has more than a word in two bytes, so a bucket that is sized by this guess is at most three times too full.
@@ -65,8 +66,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         hits = attach(texts, scratch.table(_spans_by_document(_anchor_hits(texts, block))), "inner")
         extensions = scratch.table(map_chunks(hits, partial(_extend, block, min_words), EXTENSIONS))
         sources = scratch.table(_first_places(extensions))
-        copies = extensions.join(sources, ["high", "low"]).where("doc_id > source_doc_id")
-        copies = scratch.table(copies.drop("high", "low"))
+        # This is the largest shuffle. Joining half of the fingerprints at a time halves the disk that it takes.
+        copies = union_all(scratch.table(_copies(extensions, sources, half)) for half in ("high < 0", "high >= 0"))
         return written(_chained(copies, min_words), "repeated-passages")
 
 
@@ -164,6 +165,12 @@ def _merge_places(*places: np.ndarray) -> list[np.ndarray]:
     return [high[starts], low[starts], first_ids, first_words, last_ids]
 
 
+def _copies(extensions: DataFrame, sources: DataFrame, part: str) -> DataFrame:
+    """The extensions in one ``part`` of the fingerprints that an earlier document has too, with that source."""
+    located = extensions.where(part).join(sources.where(part), ["high", "low"])
+    return located.where("doc_id > source_doc_id").drop("high", "low")
+
+
 def _chained(copies: DataFrame, min_words: int) -> DataFrame:
     """Join the copied extensions that follow one another word by word, in their document and in their source."""
     line = ("doc_id", "source_doc_id", "shift")
