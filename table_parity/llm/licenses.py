@@ -8,7 +8,6 @@ Only Spark's own functions are used, and only hits are shuffled.
 
 import json
 import math
-import re
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +15,7 @@ from pyspark.sql import functions as F
 
 from table_parity.llm.cluster import texts_of
 from table_parity.llm.license_templates import BASE_PHRASES, NAMES, NOTICES, Template
-
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+from table_parity.llm.words import ALPHANUMERIC_LOWER
 
 # A template is indexed by the rarer half of its words, or by so many if it is long.
 RARE_WORDS = 8
@@ -44,8 +41,7 @@ def scan_licenses(
     A text without matches, such as a null or empty one, has empty labels, null places and score 0. Repeated rows
     count once, rows without an id are left out, and other columns are ignored.
     """
-    words = F.regexp_extract_all(F.translate("text", UPPER, UPPER.lower()), F.lit(WORD), 0)
-    files = texts_of(docs).select("doc_id", words.alias("words"))
+    files = texts_of(docs).select("doc_id", _split_words(F.col("text")).alias("words"))
     frequencies = _document_frequencies(files, [*base, *templates])
     postings = [
         {"template": number, "is_base": number < len(base), **posting}
@@ -110,7 +106,14 @@ def _postings(template: Template, frequencies: Mapping[str, int]) -> Iterator[di
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+    return [word.decode() for word in text.encode().translate(ALPHANUMERIC_LOWER).split()]
+
+
+def _split_words(text: Column) -> Column:
+    """``_words`` of a column. Turning separators into spaces is several times faster than matching a word pattern."""
+    changed = bytes(code for code, image in enumerate(ALPHANUMERIC_LOWER) if code != image)
+    spaced = F.translate(text, changed.decode(), changed.translate(ALPHANUMERIC_LOWER).decode())
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _literal(value: list, data_type: str) -> Column:

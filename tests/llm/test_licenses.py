@@ -31,6 +31,13 @@ def test_every_place_of_a_base_phrase_is_counted(spark):
     assert_base_places(by(scan_licenses(documents(spark, texts, (39, 79), unnamed=("cc by",))), "doc_id"), texts)
 
 
+def test_only_ascii_separates_words_or_changes_case(spark):
+    others = "\x85\N{NO-BREAK SPACE}\N{EN DASH}\N{LINE SEPARATOR}\N{KELVIN SIGN}\N{PACKAGE}"
+    texts = {ord(mark): f"{mark}CC{mark}{mark}BY{mark}" for mark in [*map(chr, range(128)), *others]}
+    texts[-1] = "ALL R\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}GHTS RESERVED"
+    assert_base_places(by(scan_licenses(documents(spark, texts)), "doc_id"), texts)
+
+
 def test_notices_survive_an_edit_but_not_the_loss_of_a_key_phrase(spark):
     mit = next(notice.text for notice in NOTICES if notice.label == "mit")
     texts = {number: "# " + notice.text.replace(", ", ",\n# ") for number, notice in enumerate(NOTICES)}
