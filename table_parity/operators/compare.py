@@ -119,7 +119,8 @@ def pair_profiles(qa: DataFrame, prod: DataFrame, also_on: Sequence[str] = (), l
 def field_test(field: str) -> str:
     """The outcome of the test of one of the ``TESTED_FIELDS``, for a row of ``pair_profiles``."""
     qa, prod = (as_text(value, PROFILE[field].dataType) for value in _sides(field))
-    return f"IF({_fails(field)}, concat({qa}, ' <> ', {prod}), '{PASSED}') AS {field}_test"
+    # Neither side of a failure is null. A plain concat would make the join's code too large for the JIT compiler.
+    return f"IF({_fails(field)}, concat_ws(' <> ', {qa}, {prod}), '{PASSED}') AS {field}_test"
 
 
 def field_variance(field: str) -> str:

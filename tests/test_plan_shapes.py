@@ -41,6 +41,11 @@ def largest_task(frame: DataFrame) -> int:
     return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def largest_method(frame: DataFrame) -> int:
+    """The bytes of code in the largest method that Spark generates for ``frame``."""
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(frame, "codegen"))))
+
+
 @pytest.fixture
 def without_adaptive_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -129,8 +134,15 @@ def test_the_scan_of_cells_is_small_enough_to_be_compiled(spark, data_dir, witho
     shipments = freight.read_table(spark, data_dir, "prod_shipments")
     decimals = [f"CAST(charge AS decimal(38,{scale})) AS d{scale}" for scale in range(12)]
     for source in (shipments, shipments.selectExpr("weight_kg", "temp_c", *decimals)):
-        code = plan(count_values(coded_cells(Sheet.of(source))), "codegen")
-        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT
+        assert largest_method(count_values(coded_cells(Sheet.of(source)))) < JIT_LIMIT
+
+
+def test_the_comparison_is_small_enough_to_be_compiled(spark, data_dir, without_adaptive_plans):
+    assert largest_method(scoring.compare_columns(spark, data_dir)) < JIT_LIMIT
+
+
+def test_the_salted_comparison_is_small_enough_to_be_compiled(spark, data_dir, without_adaptive_plans, as_if_huge):
+    assert largest_method(scoring.compare_columns(spark, data_dir)) < JIT_LIMIT
 
 
 def test_a_large_lookup_is_salted_and_not_broadcast(spark, as_if_huge):
