@@ -14,20 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from table_parity.llm import limits
 from table_parity.llm.arrays import mix, offsets_of, runs, sum_by
 from table_parity.llm.cluster import Scratch, ship_library, shuffle_partitions, texts_of, write_table, written
 from table_parity.llm.ngram_trie import (
-    ID_BITS,
-    ID_MASK,
+    SMALL_IDS,
     STEP,
     TrieShard,
+    hashes_among,
+    is_hashed,
+    local_ids,
     map_arrays,
-    ngram_keys,
-    quantised,
+    ngram_order,
+    pair_keys,
     save_arrays,
 )
 from table_parity.llm.packets import PACKETS, Layout, amount_packets, buckets_for, by_bucket, document_totals
-from table_parity.llm.vocabulary import END, OWN_IDS, START, Vocabulary, rare_words
+from table_parity.llm.vocabulary import END, LISTED_WORDS, START, Vocabulary
 from table_parity.llm.words import SPACED_LOWER, Words, chunks
 from table_parity.operators.joins import union_all
 from table_parity.runtime import scratch_folder
@@ -37,12 +40,17 @@ from table_parity.runtime import scratch_folder
 DISCOUNTS = (0.8, 1.0)
 
 # A trigram's second, third and first word, and how often it occurs.
-TRIGRAM_COUNTS = Layout(np.int32, np.int32, np.int32, np.uint32)
-# An n-gram's key, how often it occurs, and after how many different words its last two words occur.
-NGRAMS = Layout(np.int64, np.int64, np.int64)
+TRIGRAM_COUNTS = Layout(np.int64, np.int64, np.int64, np.uint32)
+# An n-gram's words, how often it occurs, and after how many different words its last two words occur.
+BIGRAMS, TRIGRAMS = Layout(*[np.int64] * 4), Layout(*[np.int64] * 5)
+# A rare word, a shard that needs it, the count of a bigram that it ends, and the continuations of one that it starts.
+MENTIONS = Layout(*[np.int64] * 4)
+# A rare word, how many different words come before and after it, and the continuations of all bigrams that it starts.
+UNIGRAMS = Layout(*[np.int64] * 4)
 # Three consecutive words and their document.
-REQUESTS = Layout(np.int32, np.int32, np.int32, np.int64)
+REQUESTS = Layout(*[np.int64] * 4)
 
+RARE_WORDS = "word long, n long, weight double"
 SHARDS = "shard long, n_tokens long, n_bigrams long, n_trigrams long"
 WORD_TERMS = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>"
 
@@ -61,26 +69,27 @@ class LanguageModel:
         docs: DataFrame,
         folder: str | None = None,
         discounts: tuple[float, float] = DISCOUNTS,
-        own_ids: int = OWN_IDS,
+        listed_words: int = LISTED_WORDS,
     ) -> "LanguageModel":
         """Count every n-gram of every ``text`` of ``docs`` into ``folder``, a new path that all executors share.
 
-        Words beyond the ``own_ids`` most frequent are predicted in two steps: their shared id from the context, then
-        the word from its exact count. A null text is empty, a repeated row counts each time, and no rows give a
-        model that knows nothing.
+        Every word has an id of its own. Tasks hold the figures of the ``listed_words`` most frequent, and those of
+        the rest are joined, with the same result. A null text is empty, a repeated row counts each time, and no rows
+        give a model that knows nothing.
         """
         if not all(0 < discount <= 1 for discount in discounts):
             raise ValueError("Discounts must be above 0 and at most 1")
         spark, texts = docs.sparkSession, docs.select("text")
         folder = folder or scratch_folder(spark, "language-model")
         with Scratch(spark, "ngrams") as scratch:
-            vocabulary = Vocabulary.count(texts, folder, own_ids, scratch)
+            vocabulary = Vocabulary.count(texts, folder, listed_words)
             n_shards = buckets_for(spark, vocabulary.n_tokens)
             by_ending = by_bucket(texts.mapInArrow(partial(_count_trigrams, folder, n_shards), PACKETS), n_shards)
             counter = _continuation_counter(n_shards, discounts[1])
             ngrams = scratch.table(by_ending.applyInArrow(counter, f"{PACKETS}, depth long"))
-            _write_unigrams(ngrams.where("depth = 2"), folder, len(vocabulary.counts), discounts[0])
-            every_shard = by_bucket(union_all([ngrams, spark.range(n_shards).toDF("bucket")]), n_shards)
+            _write_unigrams(ngrams.where("depth = 2"), folder, vocabulary, discounts[0])
+            unigrams = _rare_unigrams(ngrams, folder, n_shards, discounts[0], scratch)
+            every_shard = by_bucket(union_all([ngrams, unigrams, spark.range(n_shards).toDF("bucket")]), n_shards)
             write_table(every_shard.applyInArrow(_shard_builder(folder, *discounts), SHARDS), f"{folder}/shards")
         return cls(spark, folder)
 
@@ -97,13 +106,7 @@ class LanguageModel:
         """
         ship_library(self.spark)
         texts, vocabulary = texts_of(docs), Vocabulary(self.folder)
-        frequent = written(texts.mapInArrow(partial(_word_terms, self.folder), WORD_TERMS), "word-terms")
-        rare = frequent.selectExpr("doc_id", "explode(rare) AS word").join(rare_words(self.spark, self.folder), "word")
-        terms = [
-            frequent.drop("rare").withColumn("copies", F.lit(1)),
-            rare.selectExpr("doc_id", "1 AS n_known", "log10(n + 1) AS base", "log10(n) AS score"),
-            self._context_steps(texts, vocabulary.n_tokens),
-        ]
+        terms = [self._unigram_terms(texts), self._context_steps(texts, vocabulary.n_tokens)]
         sums = union_all(terms).groupBy("doc_id")
         sums = sums.agg(
             F.expr("sum(n_tokens) div sum(copies) AS n_tokens"),
@@ -121,8 +124,19 @@ class LanguageModel:
             "power(10, -score / n_tokens) AS perplexity",
         )
 
+    def _unigram_terms(self, texts: DataFrame) -> DataFrame:
+        """What each document's words add whatever their neighbours are, summed over its ``copies``."""
+        rare_words = self.spark.read.schema(RARE_WORDS).parquet(f"{self.folder}/rare_words")
+        with Scratch(self.spark, "word-terms") as scratch:
+            frequent = scratch.table(texts.mapInArrow(partial(_word_terms, self.folder), WORD_TERMS))
+            rare = frequent.selectExpr("doc_id", "explode(rare) AS word").join(rare_words, "word")
+            rare = rare.selectExpr("doc_id", "1 AS n_known", "log10(n + 1) AS base", "log10(weight) AS score")
+            terms = union_all([frequent.drop("rare").withColumn("copies", F.lit(1)), rare])
+            sums = (F.sum(name).alias(name) for name in terms.columns if name != "doc_id")
+            return written(terms.groupBy("doc_id").agg(*sums), "unigram-terms")
+
     def _context_steps(self, texts: DataFrame, train_tokens: int) -> DataFrame:
-        """Each document's log probability, in steps. A shard with more than a task's share is salted."""
+        """What each document's n-grams add, in steps. A shard with more than a task's share is salted."""
         n_shards, share = self.shards().count(), math.ceil((train_tokens + 1) / shuffle_partitions(self.spark))
         busy = self.shards().selectExpr("shard", f"n_tokens div {share} AS salts").where("salts > 1")
         requests = texts.mapInArrow(partial(_requests, self.folder, n_shards, dict(busy.collect())), PACKETS)
@@ -133,19 +147,29 @@ class LanguageModel:
 def _trigrams(words: Words, vocabulary: Vocabulary, token_at: int) -> list[np.ndarray]:
     """The ids of three consecutive tokens for every token, which is the one at ``token_at``. ``START`` pads texts."""
     n_texts = len(words.counts)
-    stream = np.full(len(words.starts) + 3 * n_texts + 1, START, np.int32)
+    stream = np.full(len(words.starts) + 3 * n_texts + 1, START, np.int64)
     stream[np.arange(len(words.starts)) + 3 * words.owners + 2] = vocabulary.ids(words.hashes)
     stream[words.offsets[1:] + 3 * np.arange(n_texts) + 2] = END
     firsts = np.flatnonzero(stream != START) - token_at
     return [stream[shift:][firsts] for shift in range(3)]
 
 
-def _ids(trigrams: np.ndarray) -> list[np.ndarray]:
-    return [trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & ID_MASK, trigrams & ID_MASK]
+def _shard_of(first: np.ndarray, second: np.ndarray, n_shards: int) -> np.ndarray:
+    return (mix(mix(first.view(np.uint64)) + second.view(np.uint64)) % n_shards).view(np.int64)
+
+
+def _ngram_packets(layout: Layout, buckets: np.ndarray, ids: list[np.ndarray], *others: np.ndarray) -> pa.RecordBatch:
+    """Packets in which n-grams with hashes at the same places are adjacent, so the zeros of small ids cost little."""
+    order = np.argsort(sum(is_hashed(column).view(np.uint8) << at for at, column in enumerate(ids)), kind="stable")
+    return layout.packets(*(column[order] for column in (buckets, *ids, *others)))
 
 
-def _shard_of(bigrams: np.ndarray, n_shards: int) -> np.ndarray:
-    return (mix(bigrams.view(np.uint64)) % n_shards).view(np.int64)
+def _summed(ids: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
+    """The ids of the distinct n-grams in order, followed by the sum of the counts of each."""
+    order = ngram_order(*local_ids(hashes_among(*ids), *ids))
+    ids = [column[order] for column in ids]
+    starts, _ = runs(*ids)
+    return [*(column[starts] for column in ids), np.add.reduceat(counts[order], starts)]
 
 
 def _count_trigrams(folder: str, n_shards: int, batches: Batches) -> Batches:
@@ -153,109 +177,163 @@ def _count_trigrams(folder: str, n_shards: int, batches: Batches) -> Batches:
     vocabulary = Vocabulary(folder)
     for chunk in chunks(batches):
         x, y, z = _trigrams(Words.of(chunk, SPACED_LOWER), vocabulary, token_at=2)
-        keys, counts = np.unique(ngram_keys(y, z, x), return_counts=True)
-        yield TRIGRAM_COUNTS.packets(_shard_of(keys >> ID_BITS, n_shards), *_ids(keys), counts)
+        y, z, x, counts = _summed([y, z, x], np.ones(len(x), np.int64))
+        yield _ngram_packets(TRIGRAM_COUNTS, _shard_of(y, z, n_shards), [y, z, x], counts)
 
 
 def _continuation_counter(n_shards: int, trigram_discount: float):
     def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish the counts of some bigrams and the trigrams that end in them, and send each to its own shard."""
-        keys = counts = np.empty(0, np.int64)
-        for *ids, more in TRIGRAM_COUNTS.stream(batches):
-            keys, counts = sum_by(np.concatenate([keys, ngram_keys(*ids)]), np.concatenate([counts, more]))
-        y, z, x = _ids(keys)
-        starts, n_before = runs(keys >> ID_BITS)
-        bigrams, totals = keys[starts] >> ID_BITS, np.add.reduceat(counts, starts)
+        y = z = x = counts = np.empty(0, np.int64)
+        for more in TRIGRAM_COUNTS.stream(batches):
+            y, z, x, counts = map(np.concatenate, zip((y, z, x, counts), more, strict=True))
+            y, z, x, counts = _summed([y, z, x], counts)
+        starts, n_before = runs(y, z)
+        totals = np.add.reduceat(counts, starts)
         # Nothing comes before the start of a text, so there the plain count stands in.
         continuations = np.where(y[starts] == START, totals, n_before)
-        trigrams, has_weight = ngram_keys(x, y, z), (y != START) & (counts > trigram_discount)
-        levels = {
-            2: (bigrams, totals, continuations),
-            3: (trigrams[has_weight], counts[has_weight], np.repeat(continuations, n_before)[has_weight]),
-        }
-        for depth, records in levels.items():
-            packets = NGRAMS.packets(_shard_of(records[0] >> (depth - 2) * ID_BITS, n_shards), *records)
-            yield packets.append_column("depth", pa.array(np.full(len(packets), depth)))
+        endings, stored = np.repeat(continuations, n_before), np.flatnonzero((y != START) & (counts > trigram_discount))
+
+        def level(layout: Layout, ids: list[np.ndarray], *figures: np.ndarray) -> pa.RecordBatch:
+            packets = _ngram_packets(layout, _shard_of(*ids[:2], n_shards), ids, *figures)
+            return packets.append_column("depth", pa.array(np.full(len(packets), len(ids))))
+
+        yield level(BIGRAMS, [y[starts], z[starts]], totals, continuations)
+        for some in np.array_split(stored, len(stored) // limits.CANDIDATES + 1):
+            yield level(TRIGRAMS, [x[some], y[some], z[some]], counts[some], endings[some])
 
     return count_continuations
 
 
-def _write_unigrams(bigrams: DataFrame, folder: str, n_ids: int, discount: float) -> None:
-    """Store, by id, how many words it follows, and the weights that it gives as a context. Ids are bounded."""
+def _write_unigrams(bigrams: DataFrame, folder: str, vocabulary: Vocabulary, discount: float) -> None:
+    """Store the figures of ``UNIGRAMS`` for the listed words, and each one's probability times its backoff weight."""
+    n_ids = len(vocabulary.counts)
 
     def tally(batches: Batches) -> Batches:
-        sums = np.zeros((3, n_ids), np.int64)
-        for keys, _, continuations in NGRAMS.stream(batches):
-            sums[0] += np.bincount(keys & ID_MASK, minlength=n_ids)
-            sums[1] += np.bincount(keys >> ID_BITS, minlength=n_ids)
-            np.add.at(sums[2], keys >> ID_BITS, continuations)
+        # The last place takes the bigrams of words that are not listed, for the total.
+        sums = np.zeros((3, n_ids + 1), np.int64)
+        for *ids, _, continuations in BIGRAMS.stream(batches):
+            first, second = (np.where(is_hashed(column), n_ids, column) for column in ids)
+            sums[0] += np.bincount(second, minlength=n_ids + 1)
+            sums[1] += np.bincount(first, minlength=n_ids + 1)
+            np.add.at(sums[2], first, continuations)
         ids = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([ids, *sums[:, ids]], ["id", "before", "after", "total"])
 
     tallies = bigrams.mapInArrow(tally, "id long, before long, after long, total long")
     ids, *sums = tallies.groupBy("id").sum("before", "after", "total").toArrow().columns
-    by_id = np.zeros((3, n_ids))
+    by_id = np.zeros((3, n_ids + 1))
     by_id[:, ids.to_numpy()] = [column.to_numpy() for column in sums]
-    before, after, totals = by_id
-    probabilities = (before + 1) / (before.sum() + n_ids - 1)
+    before, after, totals = by_id[:, :n_ids]
+    # One is added for each word, for the end, and for all unknown words together.
+    unknown = 1 / (by_id[0].sum() + vocabulary.n_words + 2)
     backoffs = np.divide(discount * after, totals, out=np.ones(n_ids), where=totals > 0)
-    save_arrays(f"{folder}/smoothing.arrow", {"probabilities": probabilities, "backoffs": backoffs, "totals": totals})
-    steps = {"probabilities": quantised(probabilities), "backoffs": quantised(backoffs)}
-    save_arrays(f"{folder}/unigrams.arrow", {name: values.astype(np.int16) for name, values in steps.items()})
+    weights = (before + 1) * unknown * backoffs
+    weights[START] = backoffs[START]
+    arrays = {"before": before, "after": after, "totals": totals, "weights": weights, "unknown": np.array([unknown])}
+    save_arrays(f"{folder}/unigrams.arrow", arrays)
+
+
+def _rare_unigrams(ngrams: DataFrame, folder: str, n_shards: int, discount: float, scratch: Scratch) -> DataFrame:
+    """Packets that bring each shard the ``UNIGRAMS`` of its words that are not listed.
+
+    Those words are also stored as ``RARE_WORDS``, with a ``weight`` that is relative to an unknown word's.
+    """
+
+    def mentions(words: np.ndarray, *figures: np.ndarray) -> pa.RecordBatch:
+        rare = np.flatnonzero(is_hashed(words))
+        rare = rare[np.argsort(words[rare])]
+        return MENTIONS.packets(words[rare] % n_shards, words[rare], *(column[rare] for column in figures))
+
+    def in_bigrams(batches: Batches) -> Batches:
+        for x, y, totals, continuations in BIGRAMS.stream(batches):
+            shards, nothing = _shard_of(x, y, n_shards), np.zeros_like(x)
+            yield mentions(x, shards, nothing, continuations)
+            yield mentions(y, shards, totals, nothing)
+
+    def in_trigrams(batches: Batches) -> Batches:
+        for x, y, z, *_ in TRIGRAMS.stream(batches):
+            yield mentions(z, _shard_of(x, y, n_shards), *[np.zeros_like(z)] * 2)
+
+    def tally(rows: pa.Table) -> pa.Table:
+        mentioned, shards, counts, continuations = MENTIONS.unpack(rows["payload"].to_pylist())
+        words, owners = np.unique(mentioned, return_inverse=True)
+        n, before, after, totals = (
+            np.bincount(owners, amounts).astype(np.int64)
+            for amounts in (counts, counts > 0, continuations > 0, continuations)
+        )
+        _, once = np.unique(pair_keys(shards, owners), return_index=True)
+        packets = UNIGRAMS.packets(shards[once], *(column[owners[once]] for column in (words, before, after, totals)))
+        stored = pa.table({"word": words, "n": n, "weight": (before + 1) * discount * after / totals})
+        return pa.concat_tables([pa.table(packets), stored], promote_options="default")
+
+    readers = {2: in_bigrams, 3: in_trigrams}
+    sent = union_all([ngrams.where(f"depth = {depth}").mapInArrow(read, PACKETS) for depth, read in readers.items()])
+    tallies = scratch.table(by_bucket(sent, n_shards).applyInArrow(tally, f"{PACKETS}, {RARE_WORDS}"))
+    write_table(tallies.where("word IS NOT NULL").select("word", "n", "weight"), f"{folder}/rare_words")
+    return tallies.where("word IS NULL").selectExpr("bucket", "payload", "1L AS depth")
 
 
 def _shard_builder(folder: str, bigram_discount: float, trigram_discount: float):
     def build_shard(rows: pa.Table) -> pa.Table:
-        shard, unigrams = rows["bucket"][0].as_py(), map_arrays(f"{folder}/smoothing.arrow")
+        shard, listed = rows["bucket"][0].as_py(), map_arrays(f"{folder}/unigrams.arrow")
 
-        def level(depth: int) -> list[np.ndarray]:
-            columns = NGRAMS.unpack(rows.filter(pc.field("depth") == depth)["payload"].to_pylist())
-            order = np.argsort(columns[0], kind="stable")
+        def records(layout: Layout, depth: int) -> list[np.ndarray]:
+            return layout.unpack(rows.filter(pc.field("depth") == depth)["payload"].to_pylist())
+
+        hashes, *rare = records(UNIGRAMS, 1)
+        by_hash, gap = np.argsort(hashes), np.zeros(SMALL_IDS + 1 - len(listed["totals"]))
+        hashes = hashes[by_hash]
+        before, after, context_totals = (
+            np.concatenate([listed[name], gap, column[by_hash]])
+            for name, column in zip(("before", "after", "totals"), rare, strict=True)
+        )
+
+        def level(layout: Layout, depth: int) -> list[np.ndarray]:
+            columns = records(layout, depth)
+            columns[:depth] = local_ids(hashes, *columns[:depth])
+            order = ngram_order(*columns[:depth])
             return [column[order] for column in columns]
 
-        def after_one_word(ngrams: np.ndarray, continuations: np.ndarray) -> np.ndarray:
-            context, word = ngrams >> ID_BITS & ID_MASK, ngrams & ID_MASK
-            handed_down = unigrams["backoffs"][context] * unigrams["probabilities"][word]
-            return (continuations - bigram_discount) / unigrams["totals"][context] + handed_down
+        def handed_down(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+            return bigram_discount * after[context] * (before[word] + 1) * listed["unknown"]
 
-        (bigrams, totals, continuations), (trigrams, counts, endings) = level(2), level(3)
-        parents = np.searchsorted(bigrams, trigrams >> ID_BITS)
+        (*bigrams, totals, continuations), (x, y, z, counts, endings) = level(BIGRAMS, 2), level(TRIGRAMS, 3)
+        parents = np.searchsorted(pair_keys(*bigrams), pair_keys(x, y))
         kept = (counts - trigram_discount) / totals[parents]
-        backoffs = 1 - np.bincount(parents, kept, len(bigrams))
+        backoffs = 1 - np.bincount(parents, kept, len(totals))
+        after_one_word = (endings - bigram_discount + handed_down(y, z)) / context_totals[y]
         TrieShard.write(
             f"{folder}/shard-{shard}.arrow",
+            hashes,
             bigrams,
-            trigrams,
-            probabilities=after_one_word(bigrams, continuations),
-            backoffs=backoffs,
-            lifts=1 + kept / (backoffs[parents] * after_one_word(trigrams, endings)),
+            [parents, z],
+            bigram_lifts=(1 + (continuations - bigram_discount) / handed_down(*bigrams)) * backoffs,
+            trigram_lifts=1 + kept / (backoffs[parents] * after_one_word),
         )
-        figures = (shard, int(totals.sum()), len(bigrams), len(trigrams))
+        figures = (shard, int(totals.sum()), len(totals), len(counts))
         return pa.table([[figure] for figure in figures], ["shard", "n_tokens", "n_bigrams", "n_trigrams"])
 
     return build_shard
 
 
 def _word_terms(folder: str, batches: Batches) -> Batches:
-    """What a task can tell about each text without the table of rare words, and the ``rare`` words to look up.
-
-    A word gets its count's share of a shared id, and all unknown words of that id count as one more occurrence.
-    """
-    vocabulary = Vocabulary(folder)
-    logs = np.log10(vocabulary.counts + 1)
+    """The terms of each text's words if all that are not listed were unknown, and those ``rare`` words to look up."""
+    vocabulary, unigrams = Vocabulary(folder), map_arrays(f"{folder}/unigrams.arrow")
+    bases, scores = np.log10(vocabulary.counts + 1), np.log10(unigrams["weights"])
     for chunk in chunks(batches):
         words = Words.of(chunk, SPACED_LOWER)
         ids = vocabulary.ids(words.hashes)
-        is_rare = ids >= vocabulary.first_shared
+        is_rare = is_hashed(ids)
         n_rare = np.bincount(words.owners[is_rare], minlength=len(chunk))
-        own, shared = np.bincount(2 * words.owners + is_rare, logs[ids], 2 * len(chunk)).reshape(-1, 2).T
+        base, score = (np.bincount(words.owners[~is_rare], logs[ids[~is_rare]], len(chunk)) for logs in (bases, scores))
         terms = {
             "doc_id": chunk["doc_id"],
             "n_tokens": words.counts + 1,
             "n_known": words.counts - n_rare + (vocabulary.counts[END] > 0),
-            "base": own + logs[END],
-            "score": 0.0 - shared,
-            "rare": pa.ListArray.from_arrays(offsets_of(n_rare), words.hashes[is_rare].view(np.int64)),
+            "base": base + bases[END],
+            "score": score + scores[START] + scores[END] + n_rare * np.log10(unigrams["unknown"]),
+            "rare": pa.ListArray.from_arrays(offsets_of(n_rare), ids[is_rare]),
         }
         yield pa.record_batch(terms)
 
@@ -266,22 +344,17 @@ def _requests(folder: str, n_shards: int, busy_shards: dict[int, int], batches:
     for chunk in chunks(batches):
         words, doc_ids = Words.of(chunk, SPACED_LOWER), chunk["doc_id"].to_numpy()
         x, y, z = _trigrams(words, vocabulary, token_at=1)
-        buckets, doc_ids = _shard_of(ngram_keys(x, y), n_shards), np.repeat(doc_ids, words.counts + 1)
+        buckets, doc_ids = _shard_of(x, y, n_shards), np.repeat(doc_ids, words.counts + 1)
         salted = np.flatnonzero(salts[buckets] > 1)
         draws = mix(doc_ids[salted].view(np.uint64)).view(np.int64)
         buckets[salted] += n_shards * (draws % salts[buckets[salted]])
-        yield REQUESTS.packets(buckets, x, y, z, doc_ids)
+        yield _ngram_packets(REQUESTS, buckets, [x, y, z], doc_ids)
 
 
 def _answerer(folder: str, n_shards: int):
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TrieShard(f"{folder}/shard-{key[0].as_py() % n_shards}.arrow")
-        unigrams = map_arrays(f"{folder}/unigrams.arrow")
         for *ids, doc_ids in REQUESTS.stream(batches):
-            trigrams = ngram_keys(*ids)
-            order, steps = np.argsort(trigrams), np.empty(len(trigrams), np.int64)
-            steps[order] = shard.steps(trigrams[order], unigrams)
-            starts, _ = runs(doc_ids)
-            yield amount_packets(doc_ids[starts], np.add.reduceat(steps, starts), n_shards)
+            yield amount_packets(*sum_by(doc_ids, shard.steps(*ids)), n_shards)
 
     return answer

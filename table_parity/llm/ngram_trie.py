@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from table_parity.llm.arrays import offsets_of, runs
+from table_parity.llm.arrays import index_in, offsets_of, runs
 from table_parity.llm.elias_fano import EliasFano, PackedInts
 
-ID_BITS = 20
-ID_MASK = (1 << ID_BITS) - 1
+# A word's id is a number below this, or else a 64-bit hash.
+SMALL_IDS = 1 << 19
 STEP = 1 / 128
 
 
@@ -26,13 +26,36 @@ def quantised(ratios: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(ratios) / STEP).astype(np.int64)
 
 
-def ngram_keys(*ids: np.ndarray) -> np.ndarray:
-    """One number per n-gram, which sorts by the first of ``ids``, then the second, and so on."""
-    keys = ids[0].astype(np.int64)
-    for following in ids[1:]:
-        keys <<= ID_BITS
-        keys |= following
-    return keys
+def is_hashed(ids: np.ndarray) -> np.ndarray:
+    return ids.view(np.uint64) >= SMALL_IDS
+
+
+def hashes_among(*ids: np.ndarray) -> np.ndarray:
+    """The distinct hashed ids, in order."""
+    hashes = np.sort(np.concatenate([column[is_hashed(column)] for column in ids]))
+    return hashes[runs(hashes)[0]]
+
+
+def local_ids(hashes: np.ndarray, *ids: np.ndarray) -> list[np.ndarray]:
+    """Dense ids for use within one task. Small ids stay; then comes one for words not in ``hashes``, then those."""
+    columns = [column.copy() for column in ids]
+    for column in columns:
+        rare = np.flatnonzero(is_hashed(column))
+        column[rare] = SMALL_IDS + 1 + index_in(hashes, column[rare])
+    return columns
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number per pair of local ids, which sorts by the first and then the second."""
+    return first << 32 | second
+
+
+def ngram_order(*ids: np.ndarray) -> np.ndarray:
+    """The order of n-grams by the first of their local ``ids``, then the second, and so on."""
+    keys = pair_keys(*ids[:2])
+    for following in ids[2:]:
+        keys = pair_keys(np.unique(keys, return_inverse=True)[1], following)
+    return np.argsort(keys)
 
 
 def save_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
@@ -87,43 +110,46 @@ class Level:
 class TrieShard:
     """The bigrams ``x y`` that hash to one shard, and below them the trigrams ``x y z``.
 
-    A bigram has the probability of ``y`` after ``x``, and the backoff weight of the context ``x y``. A trigram has
-    the probability of ``z`` relative to the backed-off estimate that it replaces. The terms of a text therefore add
-    up to its probability although each is found in another shard.
+    Each n-gram has a lift: the probability of its last word relative to the backed-off estimate that it replaces,
+    and for a bigram times the backoff weight of the context ``x y``. The terms of a text therefore add up to its
+    probability although each is found in another shard. A shard keeps the hashes behind its own local ids.
     """
 
     def __init__(self, path: str):
         arrays = map_arrays(path)
-        self._levels = [Level(arrays, depth) for depth in (1, 2, 3)]
-        self._probabilities, self._backoffs, self._lifts = (
-            PackedInts(arrays[name]) for name in ("probabilities", "backoffs", "lifts")
-        )
+        self._hashes, self._levels = arrays["hashes"], [Level(arrays, depth) for depth in (1, 2, 3)]
+        self._bigram_lifts, self._trigram_lifts = (PackedInts(arrays[f"{n}_lifts"]) for n in ("bigram", "trigram"))
 
     @staticmethod
-    def write(path: str, bigrams: np.ndarray, trigrams: np.ndarray, **ratios: np.ndarray) -> None:
-        """Store sorted n-gram keys with the bigrams' ``probabilities`` and ``backoffs`` and the trigrams' ``lifts``."""
-        starts, n_bigrams = runs(bigrams >> ID_BITS)
-        n_trigrams = np.bincount(np.searchsorted(bigrams, trigrams >> ID_BITS), minlength=len(bigrams))
+    def write(
+        path: str, hashes: np.ndarray, bigrams: list[np.ndarray], trigrams: list[np.ndarray], **ratios: np.ndarray
+    ) -> None:
+        """Store sorted n-grams and their lifts. A bigram is two local ids, a trigram its bigram's index and one."""
+        (x, y), (parents, z) = bigrams, trigrams
+        starts, n_bigrams = runs(x)
         arrays = {
-            **Level.encode(1, np.array([len(starts)]), bigrams[starts] >> ID_BITS),
-            **Level.encode(2, n_bigrams, bigrams & ID_MASK),
-            **Level.encode(3, n_trigrams, trigrams & ID_MASK),
+            "hashes": hashes,
+            **Level.encode(1, np.array([len(starts)]), x[starts]),
+            **Level.encode(2, n_bigrams, y),
+            **Level.encode(3, np.bincount(parents, minlength=len(x)), z),
             **{name: PackedInts.encode(quantised(values)) for name, values in ratios.items()},
         }
         save_arrays(path, arrays)
 
-    def steps(self, trigrams: np.ndarray, unigrams: Mapping[str, np.ndarray]) -> np.ndarray:
-        """For sorted keys ``x y z``: the log probability of ``y`` after ``x``, plus what ``x`` adds for ``z``."""
-        starts, n_trigrams = runs(trigrams >> ID_BITS)
-        x, y = trigrams[starts] >> 2 * ID_BITS, trigrams[starts] >> ID_BITS & ID_MASK
-        firsts, n_bigrams = runs(x)
-        roots = self._levels[0].children(np.zeros(1, np.int64), np.array([len(firsts)]), x[firsts])
-        bigrams = self._levels[1].children(roots, n_bigrams, y)
-        leaves = self._levels[2].children(bigrams, n_trigrams, trigrams & ID_MASK)
-
-        steps = unigrams["backoffs"][x].astype(np.int64) + unigrams["probabilities"][y]
-        seen = np.flatnonzero(bigrams >= 0)
-        steps[seen] = self._probabilities[bigrams[seen]] + self._backoffs[bigrams[seen]]
-        steps, seen = np.repeat(steps, n_trigrams), np.flatnonzero(leaves >= 0)
-        steps[seen] += self._lifts[leaves[seen]]
+    def steps(self, *trigrams: np.ndarray) -> np.ndarray:
+        """For the ids ``x y z``: the logarithm of what ``x`` adds for ``y`` and for ``z``."""
+        trigrams = local_ids(self._hashes, *trigrams)
+        order = ngram_order(*trigrams)
+        x, y, z = (column[order] for column in trigrams)
+        starts, n_trigrams = runs(x, y)
+        firsts, n_bigrams = runs(x[starts])
+        roots = self._levels[0].children(np.zeros(1, np.int64), np.array([len(firsts)]), x[starts[firsts]])
+        bigrams = self._levels[1].children(roots, n_bigrams, y[starts])
+        leaves = self._levels[2].children(bigrams, n_trigrams, z)
+
+        lifts, seen = np.zeros(len(starts), np.int64), np.flatnonzero(bigrams >= 0)
+        lifts[seen] = self._bigram_lifts[bigrams[seen]]
+        steps, seen = np.empty(len(order), np.int64), np.flatnonzero(leaves >= 0)
+        steps[order] = np.repeat(lifts, n_trigrams)
+        steps[order[seen]] += self._trigram_lifts[leaves[seen]]
         return steps

@@ -1,70 +1,63 @@
-"""Exact counts of all words of a corpus, and ids of a fixed width that every task can work out on its own.
+"""Exact counts of all words of a corpus, and an id for each word that every task can work out on its own.
 
-The most frequent words have an id each. The others share the remaining ids by hash, and their counts, which tell
-them apart again, stay in a table that is joined. So the part that tasks hold is bounded and no word is lost.
+The most frequent words are listed with small ids, which compress well. The id of any other word is its 64-bit hash.
+So the list that tasks hold is bounded, and its length changes no result.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from table_parity.llm.arrays import HashTable
 from table_parity.llm.cluster import Scratch, map_chunks, write_table
-from table_parity.llm.ngram_trie import ID_BITS, map_arrays, save_arrays
+from table_parity.llm.ngram_trie import SMALL_IDS, is_hashed, map_arrays, save_arrays
 from table_parity.llm.words import SPACED_LOWER, Words
 
 START, END, FIRST_WORD = range(3)
-SHARED_IDS = 1 << (ID_BITS - 1)
-OWN_IDS = SHARED_IDS - FIRST_WORD
+LISTED_WORDS = SMALL_IDS - FIRST_WORD
 
 WORD_COUNTS = "word long, n long"
 
 
 class Vocabulary:
-    """The ids of a model's words. ``counts`` has the training tokens by id; ``END`` closes every text."""
+    """The ids of a model's words. ``counts`` has the training tokens by listed id; ``END`` closes every text."""
 
     def __init__(self, folder: str):
         arrays = map_arrays(f"{folder}/vocabulary.arrow")
         self._table, self.counts = HashTable(arrays["keys"], arrays["ids"]), arrays["counts"]
-        self.first_shared, self.n_tokens, self.n_distinct = arrays["totals"].tolist()
+        self.n_words, self.n_tokens, self.n_distinct = arrays["totals"].tolist()
 
     @classmethod
-    def count(cls, texts: DataFrame, folder: str, own_ids: int, scratch: Scratch) -> "Vocabulary":
-        """Count the words of ``texts`` into ``folder``, and give at most ``own_ids`` of them an id of their own."""
-        words = map_chunks(texts, _count_words, WORD_COUNTS).groupBy("word").agg(F.sum("n").alias("n"))
-        words, n_texts = scratch.table(words), texts.count()
-        # N tokens have fewer than sqrt(2 N) different counts.
-        spectrum = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-        times, n_words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
-        is_rare = np.cumsum(n_words) > min(own_ids, OWN_IDS)
-        has_own_id = F.col("n") > int(times[is_rare].max(initial=0))
-        n_shared = int(np.clip(n_words[is_rare].sum(), 1, SHARED_IDS))
-
-        frequent = words.where(has_own_id).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-        rare = write_table(words.where(~has_own_id), f"{folder}/rare_words")
-        shared = rare.groupBy(F.pmod("word", F.lit(n_shared)).alias("id")).agg(F.sum("n").alias("n")).toArrow()
-        first_shared = FIRST_WORD + len(frequent)
-        counts = np.concatenate([[0, n_texts], frequent["n"].to_numpy(), np.zeros(n_shared, np.int64)])
-        counts[first_shared + shared["id"].to_numpy()] = shared["n"].to_numpy()
-        own = np.arange(FIRST_WORD, first_shared, dtype=np.int32)
-        keys, ids = HashTable.of(frequent["word"].to_numpy().view(np.uint64), own)
-        totals = np.array([first_shared, counts.sum(), n_words.sum() + (n_texts > 0)])
+    def count(cls, texts: DataFrame, folder: str, listed_words: int) -> "Vocabulary":
+        """Count the words of ``texts``, and list at most ``listed_words`` of them in ``folder``."""
+        with Scratch(texts.sparkSession, "words") as scratch:
+            words = map_chunks(texts, _count_words, WORD_COUNTS).groupBy("word").agg(F.sum("n").alias("n"))
+            words, n_texts = scratch.table(words), texts.count()
+            # N tokens have fewer than sqrt(2 N) different counts.
+            spectrum = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+            times, n_words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
+            is_rare = np.cumsum(n_words) > min(listed_words, LISTED_WORDS)
+            is_listed = F.col("n") > int(times[is_rare].max(initial=0))
+            # This makes the folder, and fails before anything is replaced if a model is there already.
+            frequent = write_table(words.where(is_listed), f"{folder}/listed_words")
+
+        frequent = frequent.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+        counts = np.concatenate([[0, n_texts], frequent["n"].to_numpy()])
+        listed = np.arange(FIRST_WORD, len(counts), dtype=np.int32)
+        keys, ids = HashTable.of(frequent["word"].to_numpy().view(np.uint64), listed)
+        totals = np.array([n_words.sum(), times @ n_words + n_texts, n_words.sum() + (n_texts > 0)])
         save_arrays(f"{folder}/vocabulary.arrow", {"keys": keys, "ids": ids, "counts": counts, "totals": totals})
         return cls(folder)
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
-        ids = self._table.get(hashes)
+        ids = self._table.get(hashes).astype(np.int64)
         rare = np.flatnonzero(ids == 0)
-        ids[rare] = self.first_shared + hashes[rare].view(np.int64) % (len(self.counts) - self.first_shared)
+        own = hashes[rare].view(np.int64)
+        ids[rare] = np.where(is_hashed(own), own, ~own)
         return ids
 
 
-def rare_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The count ``n`` of each ``word``, given by its hash, that shares an id."""
-    return spark.read.schema(WORD_COUNTS).parquet(f"{folder}/rare_words")
-
-
 def _count_words(chunk: pa.RecordBatch) -> pa.RecordBatch:
     words, counts = np.unique(Words.of(chunk, SPACED_LOWER).hashes, return_counts=True)
     return pa.record_batch({"word": words.view(np.int64), "n": counts})

@@ -10,7 +10,6 @@ from table_parity.llm import plans
 from table_parity.llm.language_model import DISCOUNTS, LanguageModel
 from table_parity.llm.ngram_trie import STEP
 from table_parity.llm.vocabulary import FIRST_WORD, Vocabulary
-from table_parity.llm.words import SPACED_LOWER, Words
 from tests.llm.brute import KneserNey
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts
 from tests.samples import by
@@ -42,23 +41,24 @@ def test_scores_are_kneser_ney_up_to_their_quantisation(spark, in_small_pieces,
         assert row["score"] == pytest.approx(plain.score(SCORED[doc_id]), abs=1.5 * STEP * row["n_tokens"])
 
 
-def test_words_that_share_an_id_divide_its_probability_by_their_exact_counts(spark):
-    model, counts = LanguageModel.train(documents(spark, TRAINING), own_ids=8), KneserNey(TRAINING.values(), ()).counts
-    scores = by(model.score(documents(spark, SCORED, repeated=(51,))), "doc_id")
-    assert_counts_and_base(scores, SCORED, counts)
-    vocabulary = Vocabulary(model.folder)
-    assert vocabulary.first_shared <= FIRST_WORD + 8
+def assert_kneser_ney(model: LanguageModel, plain: KneserNey, texts: dict, repeated: tuple = ()) -> None:
+    scores = by(model.score(documents(model.spark, texts, repeated=repeated)), "doc_id")
+    assert_counts_and_base(scores, texts, plain.counts)
+    for doc_id, row in scores.items():
+        assert row["score"] == pytest.approx(plain.score(texts[doc_id]), abs=1.5 * STEP * row["n_tokens"])
+
+
+def test_words_that_are_not_listed_are_scored_like_any_other(spark, in_small_pieces):
+    model = LanguageModel.train(documents(spark, TRAINING), None, (0.5, 0.7), 8)
+    assert_kneser_ney(model, KneserNey(TRAINING.values(), (0.5, 0.7)), SCORED, repeated=(51,))
+    assert len(Vocabulary(model.folder).counts) <= FIRST_WORD + 8
 
-    def ids(text: str | None) -> list[int]:
-        return vocabulary.ids(Words([(text or "").encode()], SPACED_LOWER).hashes).tolist()
 
-    as_ids = [" ".join(map(str, ids(text))) for text in TRAINING.values()]
-    plain = KneserNey(as_ids, DISCOUNTS, n_types=len(vocabulary.counts) - 1)
-    for doc_id, text in SCORED.items():
-        shared = [(word, one) for word, one in zip(plain.tokens(text), ids(text)) if one >= vocabulary.first_shared]
-        within_ids = sum(math.log10(max(counts[word], 1) / (plain.counts[str(one)] + 1)) for word, one in shared)
-        expected = plain.score(" ".join(map(str, ids(text)))) + within_ids
-        assert scores[doc_id]["score"] == pytest.approx(expected, abs=1.5 * STEP * scores[doc_id]["n_tokens"])
+def test_more_words_than_small_ids_keep_their_own_ngrams(spark):
+    texts = {number: " ".join(f"w{number}x{at}" for at in range(1000)) for number in range(530)}
+    model = LanguageModel.train(documents(spark, texts), discounts=(0.5, 0.7))
+    scored = {1: texts[1], 2: texts[2].replace("x", "y"), 3: "w3x1 w3x2 w4x3"}
+    assert_kneser_ney(model, KneserNey(texts.values(), (0.5, 0.7)), scored)
 
 
 def test_a_model_of_nothing_still_scores_and_no_rows_give_no_rows(spark):
