@@ -35,9 +35,11 @@ from table_parity.llm.words import SPACED_LOWER, Words, chunks
 from table_parity.operators.joins import union_all
 from table_parity.runtime import scratch_folder
 
-# What is taken off each bigram and each trigram count for the lower order. At 1, a trigram that occurs once
-# hands down all its weight, and needs no node in the trie.
-DISCOUNTS = (0.8, 1.0)
+# What is taken off each bigram and each trigram count for the lower order. None has the latter estimated.
+DISCOUNTS = (0.8, None)
+
+# Shards are built in turns, so that only a part of the n-grams lies in shuffle files at a time.
+BUILD_TURNS = 3
 
 # A trigram's second, third and first word, and how often it occurs.
 TRIGRAM_COUNTS = Layout(np.int64, np.int64, np.int64, np.uint32)
@@ -50,6 +52,8 @@ UNIGRAMS = Layout(*[np.int64] * 4)
 # Three consecutive words and their document.
 REQUESTS = Layout(*[np.int64] * 4)
 
+# Packets of n-grams of ``depth`` words, and how many n-grams in each occur once and twice.
+COUNTED = f"{PACKETS}, depth long, n_once long, n_twice long"
 RARE_WORDS = "word long, n long, weight double"
 SHARDS = "shard long, n_tokens long, n_bigrams long, n_trigrams long"
 WORD_TERMS = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>"
@@ -68,16 +72,17 @@ class LanguageModel:
         cls,
         docs: DataFrame,
         folder: str | None = None,
-        discounts: tuple[float, float] = DISCOUNTS,
+        discounts: tuple[float, float | None] = DISCOUNTS,
         listed_words: int = LISTED_WORDS,
     ) -> "LanguageModel":
         """Count every n-gram of every ``text`` of ``docs`` into ``folder``, a new path that all executors share.
 
         Every word has an id of its own. Tasks hold the figures of the ``listed_words`` most frequent, and those of
         the rest are joined, with the same result. A null text is empty, a repeated row counts each time, and no rows
-        give a model that knows nothing.
+        give a model that knows nothing. Every trigram is stored, however seldom it occurs.
         """
-        if not all(0 < discount <= 1 for discount in discounts):
+        bigram_discount, trigram_discount = discounts
+        if not (0 < bigram_discount <= 1 and (trigram_discount is None or 0 < trigram_discount <= 1)):
             raise ValueError("Discounts must be above 0 and at most 1")
         spark, texts = docs.sparkSession, docs.select("text")
         folder = folder or scratch_folder(spark, "language-model")
@@ -85,17 +90,20 @@ class LanguageModel:
             vocabulary = Vocabulary.count(texts, folder, listed_words)
             n_shards = buckets_for(spark, vocabulary.n_tokens)
             by_ending = by_bucket(texts.mapInArrow(partial(_count_trigrams, folder, n_shards), PACKETS), n_shards)
-            counter = _continuation_counter(n_shards, discounts[1])
-            ngrams = scratch.table(by_ending.applyInArrow(counter, f"{PACKETS}, depth long"))
-            _write_unigrams(ngrams.where("depth = 2"), folder, vocabulary, discounts[0])
-            unigrams = _rare_unigrams(ngrams, folder, n_shards, discounts[0], scratch)
-            every_shard = by_bucket(union_all([ngrams, unigrams, spark.range(n_shards).toDF("bucket")]), n_shards)
-            write_table(every_shard.applyInArrow(_shard_builder(folder, *discounts), SHARDS), f"{folder}/shards")
+            counted = scratch.table(by_ending.applyInArrow(_continuation_counter(n_shards), COUNTED))
+            ngrams = counted.select("bucket", "payload", "depth")
+            builder = _shard_builder(folder, bigram_discount, trigram_discount or _estimated_discount(counted))
+            _write_unigrams(ngrams.where("depth = 2"), folder, vocabulary, bigram_discount)
+            unigrams = _rare_unigrams(ngrams, folder, n_shards, bigram_discount, scratch)
+            every_shard = union_all([ngrams, unigrams, spark.range(n_shards).toDF("bucket")])
+            for turn in range(BUILD_TURNS):
+                some = by_bucket(every_shard.where(f"bucket * {BUILD_TURNS} div {n_shards} = {turn}"), n_shards)
+                write_table(some.applyInArrow(builder, SHARDS), f"{folder}/shards/{turn}")
         return cls(spark, folder)
 
     def shards(self) -> DataFrame:
         """The training tokens and the stored n-grams of each shard."""
-        return self.spark.read.schema(SHARDS).parquet(f"{self.folder}/shards")
+        return self.spark.read.schema(SHARDS).parquet(f"{self.folder}/shards", recursiveFileLookup=True)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per ``doc_id``: ``score``, the log10 probability of its whole text, and its ``perplexity``.
@@ -181,7 +189,7 @@ def _count_trigrams(folder: str, n_shards: int, batches: Batches) -> Batches:
         yield _ngram_packets(TRIGRAM_COUNTS, _shard_of(y, z, n_shards), [y, z, x], counts)
 
 
-def _continuation_counter(n_shards: int, trigram_discount: float):
+def _continuation_counter(n_shards: int):
     def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish the counts of some bigrams and the trigrams that end in them, and send each to its own shard."""
         y = z = x = counts = np.empty(0, np.int64)
@@ -192,11 +200,16 @@ def _continuation_counter(n_shards: int, trigram_discount: float):
         totals = np.add.reduceat(counts, starts)
         # Nothing comes before the start of a text, so there the plain count stands in.
         continuations = np.where(y[starts] == START, totals, n_before)
-        endings, stored = np.repeat(continuations, n_before), np.flatnonzero((y != START) & (counts > trigram_discount))
+        endings, stored = np.repeat(continuations, n_before), np.flatnonzero(y != START)
 
-        def level(layout: Layout, ids: list[np.ndarray], *figures: np.ndarray) -> pa.RecordBatch:
-            packets = _ngram_packets(layout, _shard_of(*ids[:2], n_shards), ids, *figures)
-            return packets.append_column("depth", pa.array(np.full(len(packets), len(ids))))
+        def level(layout: Layout, ids: list[np.ndarray], times: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
+            shards = _shard_of(*ids[:2], n_shards)
+            packets = _ngram_packets(layout, shards, ids, times, others)
+            packets = packets.append_column("depth", pa.array(np.full(len(packets), len(ids))))
+            for n, name in ((1, "n_once"), (2, "n_twice")):
+                by_shard = np.bincount(shards[times == n], minlength=n_shards)
+                packets = packets.append_column(name, pa.array(by_shard[packets["bucket"].to_numpy()]))
+            return packets
 
         yield level(BIGRAMS, [y[starts], z[starts]], totals, continuations)
         for some in np.array_split(stored, len(stored) // limits.CANDIDATES + 1):
@@ -205,6 +218,12 @@ def _continuation_counter(n_shards: int, trigram_discount: float):
     return count_continuations
 
 
+def _estimated_discount(counted: DataFrame) -> float:
+    """The trigram discount ``n1 / (n1 + 2 n2)`` (Ney et al., 1994). Each number is at least 1, to keep it in (0, 1)."""
+    once, twice = (n or 1 for n in counted.where("depth = 3").groupBy().sum("n_once", "n_twice").first())
+    return once / (once + 2 * twice)
+
+
 def _write_unigrams(bigrams: DataFrame, folder: str, vocabulary: Vocabulary, discount: float) -> None:
     """Store the figures of ``UNIGRAMS`` for the listed words, and each one's probability times its backoff weight."""
     n_ids = len(vocabulary.counts)

@@ -10,7 +10,7 @@ from table_parity.llm import plans
 from table_parity.llm.language_model import DISCOUNTS, LanguageModel
 from table_parity.llm.ngram_trie import STEP
 from table_parity.llm.vocabulary import FIRST_WORD, Vocabulary
-from tests.llm.brute import KneserNey
+from tests.llm.brute import KneserNey, windows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts
 from tests.samples import by
 
@@ -29,11 +29,18 @@ def assert_counts_and_base(scores: dict, texts: dict, counts: Counter) -> None:
         assert row["base_score"] == pytest.approx(base, rel=1e-9, abs=1e-9)
 
 
-@pytest.mark.parametrize("discounts", [DISCOUNTS, (0.5, 0.7)])
+def estimated_discount(texts: list) -> float:
+    trigrams = Counter(one for text in texts for one in windows([KneserNey.START, *KneserNey.tokens(text)], 3))
+    times = Counter(trigrams.values())
+    return times[1] / (times[1] + 2 * times[2])
+
+
+@pytest.mark.parametrize("discounts", [DISCOUNTS, (0.8, 1.0), (0.5, 0.7)])
 def test_scores_are_kneser_ney_up_to_their_quantisation(spark, in_small_pieces, tmp_path, discounts):
     LanguageModel.train(documents(spark, TRAINING, repeated=(9,)), str(tmp_path / "a model"), discounts)
     model = LanguageModel(spark, str(tmp_path / "a model"))
-    plain = KneserNey([*TRAINING.values(), TRAINING[9]], discounts)
+    texts = [*TRAINING.values(), TRAINING[9]]
+    plain = KneserNey(texts, (discounts[0], discounts[1] or estimated_discount(texts)))
     assert model.shards().count() > 3
     scores = by(model.score(documents(spark, SCORED, repeated=(51, -5), unnamed=("w1",))), "doc_id")
     assert_counts_and_base(scores, SCORED, plain.counts)
@@ -61,6 +68,12 @@ def test_more_words_than_small_ids_keep_their_own_ngrams(spark):
     assert_kneser_ney(model, KneserNey(texts.values(), (0.5, 0.7)), scored)
 
 
+def test_trigrams_that_occur_once_are_stored_and_get_credit(spark):
+    model = LanguageModel.train(documents(spark, {1: "a b c", 2: "d b e"}))
+    assert model.shards().groupBy().sum("n_trigrams").first()[0] == 6
+    assert_kneser_ney(model, KneserNey(["a b c", "d b e"], (0.8, 6 / 8)), {1: "a b c", 2: "a b e"})
+
+
 def test_a_model_of_nothing_still_scores_and_no_rows_give_no_rows(spark):
     model = LanguageModel.train(documents(spark, {}))
     assert_counts_and_base(by(model.score(documents(spark, {1: "a b"})), "doc_id"), {1: "a b"}, Counter())
