@@ -1,43 +1,36 @@
 """Ordering a corpus so that every stretch of it has the sources in their target proportions.
 
-This is Pfair scheduling (Baruah et al., 1996) on one processor. Each source is shuffled and cut into blocks, and the
-output is a row of slots of one block each. Block ``j`` of a source with share ``w`` is released at slot
-``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Each slot takes the released block with the earliest
-deadline, so after any ``t`` slots the source has had ``w * t`` blocks, give or take less than one.
-
-With whole-number weights the schedule repeats after as many slots as their sum. Only that period is worked out slot
-by slot; every document then finds its slot by arithmetic. Only Spark's own functions are used.
+Each source is shuffled and cut into blocks, and the output is a row of slots of one block each, which ``pfair`` deals
+to the sources. Weights and schedule stay in Spark, however many sources there are. Only Spark's own functions are used.
 """
 
 import json
-import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from table_parity.llm.cluster import shuffle_partitions
+from table_parity.llm import limits
+from table_parity.llm.cluster import shuffle_partitions, written
+from table_parity.llm.pfair import deadline_of, pfair_schedule
 
 BLOCK_DOCS = 16
-MAX_PERIOD = 20_000
 BUCKETS_PER_PARTITION = 16
 PLACEMENT = ("position", "slot", "block", "release", "deadline", "epoch", "target_share")
 
-Weights = Mapping[str | None, int]
+# The tempered weight of a source of one row. Rounding to whole numbers then moves a share by a millionth at most.
+UNIT_WEIGHT = 1_000_000
+
+Weights = DataFrame | Mapping[str | None, int]
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.7, parts: int = 1000) -> dict[str | None, int]:
-    """Whole weights that add up to about ``parts``, in proportion to each source's rows to the power ``exponent``.
+def tempered_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
+    """A whole ``weight`` for every ``source``, in proportion to its rows to the power ``exponent``.
 
-    An exponent below 1 favours small sources. Null sources, and those with less than one of ``parts`` of the rows,
-    are weighed together under None. So there are at most ``parts`` named ones, however many the corpus has.
+    An exponent below 1 favours small sources. Rows with a null source are one source.
     """
-    is_named = F.col("count") * parts >= docs.count()
-    pooled = docs.groupBy("source").count().groupBy(F.when(is_named, F.col("source"))).sum("count")
-    heights = {source: n_rows**exponent for source, n_rows in pooled.collect()}
-    total = math.fsum(heights.values())
-    return {source: max(1, round(parts * height / total)) for source, height in heights.items()}
+    weight = F.round(F.pow("count", F.lit(exponent)) * UNIT_WEIGHT).cast("long")
+    return docs.groupBy("source").count().select("source", weight.alias("weight"))
 
 
 def mix_sources(
@@ -45,8 +38,9 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs`` with their ``position`` in the mix, which counts from 0 without gaps.
 
-    ``weights`` gives whole numbers by ``source``. Null and unnamed sources share the weight under None, and are left
-    out if there is none, as are those of weight 0. Sources without rows pass their share on to the others.
+    ``weights`` gives whole numbers by ``source``, as a mapping or as rows like those of ``tempered_weights``. Null and
+    unnamed sources share the weight under None, and are left out if there is none, as are those of weight 0. Sources
+    without rows pass their share on to the others.
 
     With ``repeat`` the mix lasts until every row has been used, and a source that runs out starts its next ``epoch``.
     Without, it ends when the first source runs out. A row also gets its ``slot``, the number of its ``block`` in its
@@ -55,110 +49,70 @@ def mix_sources(
     Rows are shuffled by a hash of ``seed``, ``doc_id`` and ``text``. Each counts as one document, whether it is
     repeated, empty, long or has nulls. Equal deadlines go to the source whose name sorts first.
     """
-    if any(weight != int(weight) or weight < 0 for weight in weights.values()):
-        raise ValueError("Weights must be whole numbers of at least 0, such as 70, 25 and 5")
-    spark, names = docs.sparkSession, sorted(name for name in weights if name is not None)
-    wanted = [int(weights.get(name, 0)) for name in (None, *names)]
     docs = docs.drop(*PLACEMENT)
     fields = [f"field_{number}" for number in range(len(docs.columns))]
-    rows = docs.select("*", _lane(names), F.xxhash64(F.lit(seed), "doc_id", "text")).toDF(*fields, "lane", "draw")
-    sizes = {lane: n_rows for lane, n_rows in sorted(rows.groupBy("lane").count().collect()) if wanted[lane]}
-    period = pfair_period(spark, [weight * (lane in sizes) for lane, weight in enumerate(wanted)])
-    quotas = _quotas(spark, sizes, period, block_docs, repeat)
-    turns = _numbered(rows, sizes).join(quotas, "lane").where("number < quota")
-    turns = turns.selectExpr("*", "size(slots) AS weight", "explode(sequence(number, quota - 1, n_rows)) AS turn")
+    rows = docs.select("*", F.col("source").cast("string"), F.xxhash64(F.lit(seed), "doc_id", "text"))
+    named = _named_lanes(docs.sparkSession, weights)
+    rows = rows.toDF(*fields, "source", "draw").join(_joinable(named.drop("weight")), "source", "left")
+    rows = rows.selectExpr(*fields, "coalesce(lane, 0) AS lane", "draw")
+    sizes = rows.groupBy("lane").agg(F.count("*").alias("n_rows"))
+    lanes = written(sizes.join(named.where("weight > 0").drop("source"), "lane"), "lanes")
+    total, n_rows = (n or 1 for n in lanes.groupBy().sum("weight", "n_rows").first())
+
+    schedule = _schedule(lanes, total, block_docs, repeat)
+    quotas = schedule.groupBy("lane").agg((F.count("*") * block_docs).alias("quota")).join(lanes, "lane")
+    turns = _numbered(rows, lanes, n_rows).join(_joinable(written(quotas, "quotas")), "lane").where("number < quota")
+    turns = turns.selectExpr("*", "explode(sequence(number, quota - 1, n_rows)) AS turn")
     blocks = turns.withColumn("block", F.expr(f"turn div {block_docs}"))
-    placed = blocks.withColumn("slot", F.expr(f"block div weight * {len(period)} + slots[block % weight]")).selectExpr(
+    placed = blocks.join(_joinable(schedule), ["lane", "block"]).selectExpr(
         *fields,
         f"slot * {block_docs} + turn % {block_docs} AS position",
         "slot",
         "block",
-        f"{_release('block', 'weight', len(period))} AS release",
-        f"{_deadline('block', 'weight', len(period))} AS deadline",
+        "release",
+        "deadline",
         "turn div n_rows AS epoch",
-        f"weight / {len(period)} AS target_share",
+        f"weight / {total} AS target_share",
     )
     return placed.toDF(*docs.columns, *PLACEMENT)
 
 
-def pfair_period(spark: SparkSession, weights: Sequence[int]) -> list[int]:
-    """For each slot of one period, the index of the weight that earliest-deadline-first serves in it."""
-    divisor = math.gcd(*weights)
-    if not divisor:
-        return []
-    period = sum(weights) // divisor
-    if period > MAX_PERIOD:
-        raise ValueError(f"The weights repeat only after {period} blocks; round them to at most {MAX_PERIOD} parts")
-    is_released = f"weights[lane] > 0 AND {_release('block', 'weights[lane]', period)} <= slot"
-    most_urgent = f"""array_min(transform(state.served, (block, lane) ->
-        if({is_released}, named_struct('due', {_deadline("block", "weights[lane]", period)}, 'lane', lane), NULL)))"""
-    served = f"""aggregate(
-        sequence(0, {period} - 1),
-        named_struct('served', array_repeat(0L, size(weights)), 'lanes', cast(array() AS array<int>)),
-        (state, slot) -> transform(array({most_urgent}.lane), chosen -> named_struct(
-            'served', transform(state.served, (n, lane) -> n + int(lane = chosen)),
-            'lanes', array_append(state.lanes, chosen)))[0],
-        state -> state.lanes)"""
-    reduced = ", ".join(str(weight // divisor) for weight in weights)
-    return spark.range(1, numPartitions=1).selectExpr(f"array({reduced}) AS weights").selectExpr(served).first()[0]
-
-
-def _release(block: str, weight: str, period: int) -> str:
-    return f"{block} * {period} div {weight}"
-
-
-def _deadline(block: str, weight: str, period: int) -> str:
-    return f"(({block} + 1) * {period} + {weight} - 1) div {weight}"
-
-
-def _lane(names: Sequence[str]) -> Column:
-    """The lane of a row: the number of its source among ``names``, from 1, or 0 for any other."""
-    known = F.from_json(F.lit(json.dumps(names)), "array<string>")
-    return F.coalesce(F.array_position(known, F.col("source").cast("string")), F.lit(0))
-
-
-def _quotas(spark: SparkSession, sizes: dict[int, int], period: list[int], block_docs: int, repeat: bool) -> DataFrame:
-    """Per lane: its ``slots`` in the period, its ``n_rows``, and the ``quota`` of rows that it supplies to the mix."""
-    slots = {lane: [slot for slot, served in enumerate(period) if served == lane] for lane in sizes}
-
-    def slot_of(lane: int, row: int) -> int:
-        periods, turn = divmod(row // block_docs, len(slots[lane]))
-        return periods * len(period) + slots[lane][turn]
-
-    def quota(lane: int) -> int:
-        periods, rest = divmod(n_slots, len(period))
-        return block_docs * (periods * len(slots[lane]) + sum(slot < rest for slot in slots[lane]))
+def _named_lanes(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``source`` and ``weight`` with a ``lane``: 0 for the null source, else a number that rises with the name."""
+    if isinstance(weights, Mapping):
+        listed = json.dumps([{"source": source, "weight": str(weight)} for source, weight in weights.items()])
+        literal = F.from_json(F.lit(listed), "array<struct<source: string, weight: decimal(38, 18)>>")
+        weights = spark.range(1, numPartitions=1).select(F.inline(literal))
+    by_name = weights.selectExpr("string(source) AS source", "weight").orderBy("source")
+    named = written(by_name.selectExpr("*", "nvl2(source, monotonically_increasing_id() + 1, 0) AS lane"), "weights")
+    if not named.where("weight IS NULL OR weight < 0 OR weight != floor(weight)").isEmpty():
+        raise ValueError("Weights must be whole numbers of at least 0, such as 70, 25 and 5")
+    if not named.groupBy("source").count().where("count > 1").isEmpty():
+        raise ValueError("A source must have only one weight")
+    return named.withColumn("weight", F.col("weight").cast("long"))
 
-    if repeat:
-        n_slots = max((slot_of(lane, n_rows - 1) + 1 for lane, n_rows in sizes.items()), default=0)
-    else:
-        n_slots = min((slot_of(lane, n_rows) for lane, n_rows in sizes.items()), default=0)
-    lanes = [{"lane": lane, "slots": slots[lane], "n_rows": sizes[lane], "quota": quota(lane)} for lane in sizes]
-    return _per_lane(spark, lanes, "slots: array<int>, n_rows: long, quota: long")
 
+def _schedule(lanes: DataFrame, total: int, block_docs: int, repeat: bool) -> DataFrame:
+    """The slots of the mix: through the last block with an unused row, or up to the first that cannot be filled."""
+    final_block = f"(n_rows - {int(repeat)}) div {block_docs}"
+    horizon = lanes.selectExpr(f"{'max' if repeat else 'min'}({deadline_of(final_block, total)})").first()[0]
+    schedule = written(pfair_schedule(lanes, horizon or 0), "schedule")
+    finals = schedule.join(lanes.selectExpr("lane", f"{final_block} AS block"), ["lane", "block"])
+    n_slots = finals.selectExpr("max(slot) + 1" if repeat else "min(slot)").first()[0]
+    return schedule.where(F.col("slot") < (n_slots or 0))
 
-def _numbered(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-    """``rows`` numbered from 0 within their lane. A lane is cut into buckets by its size, and each is sorted alone.
 
-    The sizes of the buckets are collected: there are a few per shuffle partition, and one more per weight at most.
-    """
-    spark = rows.sparkSession
-    per_row = BUCKETS_PER_PARTITION * shuffle_partitions(spark) / max(sum(sizes.values()), 1)
-    n_buckets = {lane: math.ceil(per_row * n_rows) for lane, n_rows in sizes.items()}
-    cuts = _per_lane(spark, [{"lane": lane, "n": n} for lane, n in n_buckets.items()], "n: long")
+def _numbered(rows: DataFrame, lanes: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` numbered from 0 within their lane. A lane is cut into buckets by its size, and each is sorted alone."""
+    per_row = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession) / n_rows
+    cuts = _joinable(lanes.select("lane", F.ceil(F.col("n_rows") * per_row).alias("n")))
     dealt = rows.join(cuts, "lane").withColumn("bucket", F.expr(f"int(((draw >> 32) + {2**31}) * n >> 32)"))
-    counts = {(lane, bucket): n for lane, bucket, n in dealt.groupBy("lane", "bucket").count().collect()}
-    starts = [
-        {"lane": lane, "starts": list(accumulate((counts.get((lane, bucket), 0) for bucket in range(n)), initial=0))}
-        for lane, n in n_buckets.items()
-    ]
-    dealt = dealt.join(_per_lane(spark, starts, "starts: array<long>"), "lane")
-    dealt = dealt.selectExpr(*rows.columns, "bucket", "starts[bucket] AS start")
+    start = "sum(count) OVER (PARTITION BY lane ORDER BY bucket) - count AS start"
+    starts = written(dealt.groupBy("lane", "bucket").count().selectExpr("lane", "bucket", start), "bucket-starts")
     number = "start + row_number() OVER (PARTITION BY lane, bucket ORDER BY draw) - 1 AS number"
-    return dealt.selectExpr(*rows.columns, number)
+    return dealt.join(_joinable(starts), ["lane", "bucket"]).selectExpr(*rows.columns, number)
 
 
-def _per_lane(spark: SparkSession, lanes: list[dict], fields: str) -> DataFrame:
-    """One row per weight, to be broadcast."""
-    literal = F.from_json(F.lit(json.dumps(lanes)), f"array<struct<lane: long, {fields}>>")
-    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(literal)))
+def _joinable(facts: DataFrame) -> DataFrame:
+    """A narrow written table, to be broadcast if a count shows that it is small."""
+    return F.broadcast(facts) if facts.count() <= limits.BROADCAST_ROWS else facts

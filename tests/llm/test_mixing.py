@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_parity.llm import plans
-from table_parity.llm.mixing import BLOCK_DOCS, mix_sources, pfair_period, tempered_weights
+from table_parity.llm.mixing import BLOCK_DOCS, mix_sources, tempered_weights
+from table_parity.llm.pfair import pfair_schedule
 from tests.llm.corpora import ODD_TEXTS, documents, sample_texts
-from tests.samples import records, tuples
+from tests.samples import records, table, tuples
 
 WEIGHTS = {"web": 5, "books": 3, "code": 1, None: 2, "spam": 0, "absent": 4}
 
@@ -29,6 +30,17 @@ def greatest_lag(served: list, weights: dict) -> Fraction:
     return lag
 
 
+def earliest_deadline_first(weights: list[int], n_slots: int) -> list[tuple]:
+    total, blocks, slots = sum(weights), [0] * len(weights), []
+    for slot in range(n_slots):
+        lanes = enumerate(zip(blocks, weights, strict=True))
+        waiting = [(-(-(j + 1) * total // w), at, j * total // w) for at, (j, w) in lanes if w]
+        deadline, lane, release = min(one for one in waiting if one[2] <= slot)
+        slots.append((slot, lane, blocks[lane], release, deadline))
+        blocks[lane] += 1
+    return slots
+
+
 def in_order(mixed) -> list[dict]:
     rows = sorted(records(mixed.drop("text")), key=lambda row: row["position"])
     assert [row["position"] for row in rows] == list(range(len(rows)))
@@ -38,7 +50,15 @@ def in_order(mixed) -> list[dict]:
 
 @pytest.mark.parametrize("weights", [[1], [4, 0, 6], [30, *[1] * 30], [97, 53, 31, 17, 2, 1, 1]])
 def test_no_weight_is_ever_a_whole_block_off(spark, weights):
-    assert greatest_lag(pfair_period(spark, weights) * 2, dict(enumerate(weights))) < 1
+    slots = tuples(pfair_schedule(table(spark, "lane long, weight long", *enumerate(weights)), 2 * sum(weights)))
+    assert slots == earliest_deadline_first(weights, 2 * sum(weights))
+    assert greatest_lag([lane for _, lane, *_ in slots], dict(enumerate(weights))) < 1
+
+
+def test_huge_weights_without_a_short_period_are_served_by_earliest_deadline(spark):
+    weights = [round(n_rows**0.7 * 10**15) for n_rows in (900, 1, 2, 3, 5, 8, 13, 21, 34, 55, 1)]
+    slots = tuples(pfair_schedule(table(spark, "lane long, weight long", *enumerate(weights)), 3000))
+    assert slots == earliest_deadline_first(weights, 3000)
 
 
 @pytest.mark.parametrize("repeat", [True, False])
@@ -64,9 +84,22 @@ def test_the_order_depends_on_the_seed_and_not_on_partitions(corpus):
     assert one == same != other
 
 
-def test_tiny_and_null_sources_are_weighed_together(spark):
-    docs = spark.range(100).selectExpr("CASE WHEN id < 64 THEN 'large' WHEN id < 90 THEN string(id) END AS source")
-    assert tempered_weights(docs, exponent=0.5, parts=14) == {"large": 8, None: 6}
+def test_tiny_and_null_sources_each_have_their_own_weight(spark):
+    docs = spark.range(99).selectExpr("CASE WHEN id < 64 THEN 'large' WHEN id < 90 THEN string(id) END AS source")
+    weights = dict(tempered_weights(docs, exponent=0.5).collect())
+    expected = {"large": 8, None: 3} | {str(number): 1 for number in range(64, 90)}
+    assert {source: weight / weights["64"] for source, weight in weights.items()} == expected
+
+
+def test_a_hot_source_among_thousands_of_small_ones_is_toned_down(spark, in_small_pieces):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'same' AS text", "if(id < 1000, 'hot', string(id)) AS source")
+    weights = dict(tuples(tempered_weights(docs)))
+    rows = in_order(mix_sources(docs, tempered_weights(docs), block_docs=1))
+    shares = {source: (1000**0.7 if source == "hot" else 1) / (1000**0.7 + 2000) for source in weights}
+    assert {row["source"]: row["target_share"] for row in rows} == pytest.approx(shares)
+    assert sorted(row["doc_id"] for row in rows if row["epoch"] == 0) == list(range(3000))
+    names, slots = list(weights), earliest_deadline_first(list(weights.values()), 4500)
+    assert [row["source"] for row in rows[:4500]] == [names[lane] for _, lane, *_ in slots]
 
 
 def test_no_rows_give_no_rows_and_fractions_are_refused(corpus):
