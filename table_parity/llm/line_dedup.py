@@ -13,7 +13,7 @@ from table_parity.llm.suffix_array import SuffixArray
 from table_parity.operators.joins import join_back
 
 MIN_LINES = 1
-MIN_CHARS = 20
+MIN_CHARS = 1
 
 LINES = r"split(text, '\n')"
 EARLIER_END = """max(first_line + n_lines) OVER (
@@ -45,9 +45,9 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: i
     """The maximal runs of lines that also start earlier, in the same document or one with a smaller ``doc_id``.
 
     Lines end at line feeds, are numbered from 0 and compare exactly, by a 128-bit digest. A run counts if it has at
-    least ``min_lines`` lines and ``min_chars`` characters besides line feeds, so a short or blank line goes only as
-    part of something longer. The result has ``doc_id``, ``first_line``, ``n_lines``, ``n_chars`` and the place of
-    the first copy, ``source_doc_id`` and ``source_line``.
+    least ``min_lines`` lines and ``min_chars`` characters besides line feeds and lines of only white space. By default
+    that is every run that is not blank: a blank line goes only as part of something longer. The result has ``doc_id``,
+    ``first_line``, ``n_lines``, ``n_chars`` and the place of the first copy, ``source_doc_id`` and ``source_line``.
 
     Repeated rows are one document, not copies of each other. Rows without an id or a text take no part.
     """
@@ -69,7 +69,8 @@ def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Every occurrence of a line that has several, with the ``line_id`` that they share."""
     lines = texts_of(docs).where("text != ''").selectExpr("doc_id", f"posexplode({LINES}) AS (number, line)")
     digest = ("xxhash64(line) AS high", "xxhash64(1, line) AS low")
-    lines = scratch.table(lines.selectExpr("doc_id", "bigint(number) AS number", "length(line) AS n_chars", *digest))
+    n_chars = r"if(line RLIKE r'\S', length(line), 0) AS n_chars"
+    lines = scratch.table(lines.selectExpr("doc_id", "bigint(number) AS number", n_chars, *digest))
     repeated = lines.groupBy("high", "low").count().where("count > 1")
     ids = scratch.table(repeated.selectExpr("high", "low", "monotonically_increasing_id() AS line_id"))
     return lines.join(ids, ["high", "low"])

@@ -50,7 +50,7 @@ def line_runs(texts: Texts, min_lines: int, min_chars: int) -> list[tuple]:
                 while start + length < len(own) and own[start:][: length + 1] == lines[other][place:][: length + 1]:
                     length, source = length + 1, (other, place)
             seen[line].append((doc_id, start))
-            n_chars = sum(map(len, own[start : start + length]))
+            n_chars = sum(len(one) for one in own[start : start + length] if spaced(one))
             if length >= max(min_lines, 1) and n_chars >= min_chars and start + length > reach:
                 runs.append((doc_id, start, length, n_chars, *source))
                 reach = start + length

@@ -4,7 +4,7 @@ import random
 
 from table_parity.llm import plans
 from table_parity.llm.cluster import Scratch
-from table_parity.llm.line_dedup import MIN_CHARS, MIN_LINES, remove_repeated_lines, repeated_line_runs
+from table_parity.llm.line_dedup import remove_repeated_lines, repeated_line_runs
 from table_parity.llm.suffix_array import SuffixArray
 from tests.llm import brute
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, sample_texts
@@ -39,13 +39,19 @@ def test_odd_rows_and_other_columns_come_through(spark, in_small_pieces):
     texts = {1: f"first\n{footer}\n", 2: f"{footer}\n\nsecond\nfirst", 3: footer, 4: ODD_TEXTS[-2], 5: "one"}
     texts |= ODD_TEXTS
     cleaned = remove_repeated_lines(documents(spark, texts, repeated=(1, 2), unnamed=(footer,)))
-    kept = texts | {2: "second\nfirst", 3: "", 4: ""}
+    kept = texts | {2: "second", 3: "", 4: "", 2**63 - 1: ""}
     rows = [*kept.items(), (1, kept[1]), (2, kept[2]), (None, footer)]
     assert cleaned.columns == ["doc_id", "text", *CLASHING, "n_lines", "n_removed_lines"]
     found = tuples(cleaned)
     assert [row[:-2] for row in found] == ordered((*row, *["mine"] * len(CLASHING)) for row in rows)
     counts = {row[0]: row[-2:] for row in found}
-    assert [counts[doc_id] for doc_id in (-5, -4, 1, 2, 3)] == [(0, 0), (0, 0), (3, 0), (4, 2), (1, 1)]
+    assert [counts[doc_id] for doc_id in (-5, -4, 1, 2, 3)] == [(0, 0), (0, 0), (3, 0), (4, 3), (1, 1)]
+
+
+def test_short_lines_between_unique_ones_go_and_blank_ones_stay(spark):
+    texts = {1: "a\nHome\nb\n\nc\n \r\nd\n}", 2: "e\nHome\nf\n\ng\n \r\nh\n}\nHome\ne"}
+    cleaned = remove_repeated_lines(documents(spark, texts)).select("doc_id", "text")
+    assert dict(tuples(cleaned)) == {1: texts[1], 2: "e\nf\n\ng\n \r\nh"}
 
 
 def test_no_rows_give_no_rows(spark):
@@ -54,5 +60,5 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_sample_documents_lose_exactly_their_repeated_runs(spark, data_dir):
     texts = sample_texts(data_dir)
-    expected = brute.without_line_runs(texts, brute.line_runs(texts, MIN_LINES, MIN_CHARS))
+    expected = brute.without_line_runs(texts, brute.line_runs(texts, min_lines=1, min_chars=1))
     assert dict(tuples(plans.line_dedup(spark, data_dir).select("doc_id", "text"))) == expected != texts
