@@ -6,6 +6,8 @@ from pyspark.sql.types import DataType, DecimalType, StringType, TimestampType
 
 from table_parity.functions.floats import is_float, shortest_text
 
+_DAY_MICROS = 86_400_000_000
+
 
 def utc_wall_time(instant: str) -> str:
     """What a clock in UTC shows at ``instant``."""
@@ -14,7 +16,8 @@ def utc_wall_time(instant: str) -> str:
 
 def utc_date(instant: str) -> str:
     """The date of ``instant`` in UTC."""
-    return f"CAST({utc_wall_time(instant)} AS date)"
+    micros = f"unix_micros({instant})"
+    return f"date_from_unix_date(int({micros} div {_DAY_MICROS}) - int({micros} % {_DAY_MICROS} < 0))"
 
 
 def as_text(value: str, dtype: DataType) -> str:

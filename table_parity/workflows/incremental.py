@@ -1,34 +1,38 @@
 """Keeping the exact profile of a growing table current without reading earlier loads again."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructType
 
-from table_parity import limits
 from table_parity.errors import SchemaMismatch
 from table_parity.functions.names import named
-from table_parity.operators.cells import Sheet, column_name
-from table_parity.operators.codes import coded_cells
+from table_parity.operators.cells import Columns, Sheet, column_name, column_trait
+from table_parity.operators.codes import CODE, coded_cells
 from table_parity.operators.extremes import column_extents, empty_extents, merge_extents
 from table_parity.operators.joins import union_all
-from table_parity.operators.metrics import finish_metrics, merge_parts, value_totals
-from table_parity.operators.totals import count_values
-from table_parity.runtime import local_frame
+from table_parity.operators.median import IN_BOUNDS, code_bounds, search_middle
+from table_parity.operators.metrics import finish_metrics
+from table_parity.operators.totals import count_values, sum_names, sums, terms
+from table_parity.runtime import concurrently, local_frame
 from table_parity.schemas import COUNT, DEFAULT_PRECISION, METRIC_FIELDS, METRICS, TEXT, schema_of
 from table_parity.sources.folders import Folder
 
 FREQUENCIES = schema_of(column_id=IntegerType(), high=COUNT, low=COUNT, n=COUNT)
 LOAD_PROFILES = schema_of(load_date=DateType(), column_name=TEXT, **METRICS)
 
+# The parts of a saved state that have at most one row per column, and between them make up the profile.
+_PARTS = ("extents", "sums", "middles", "distinct")
+
 
 class IncrementalProfile:
     """The profile, after each load, of a table with ``schema``. Everything is kept in the folder ``path``.
 
-    The state after a load is the frequency table of all values so far, as 16-byte codes, and the totals per column
-    that make up its profile. Both follow from that load and the state before it, and are published together.
+    Each load adds to the state the frequency table of its own values, as 16-byte codes, and per column the totals and
+    middle values of the table so far. They follow from that load and the state before it, and are published together.
+    Saved frequencies are never written again. They are read to tell which values are new, and to find the medians.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, precision: int = DEFAULT_PRECISION):
@@ -50,16 +54,16 @@ class IncrementalProfile:
             if saved and load < saved[-1]:
                 raise ValueError(f"The load of {load} is out of turn: that of {saved[-1]} has been applied")
             staged = self._folder.new_location()
-            self._write_state(sheet, self._location(saved[-1]) if saved else None, staged, load)
+            _Step(sheet, load, [self._location(earlier) for earlier in saved], staged).write()
             self._folder.publish(staged, f"loads/{load}")
 
     def read(self) -> DataFrame:
         """The saved profiles: one row per load and column."""
         if not (saved := self._saved()):
             return local_frame(self._spark, [], LOAD_PROFILES)
-        totals = self._spark.read.parquet(*(f"{self._location(load)}/totals" for load in saved))
-        by_load = Sheet(totals, self._sheet.columns, ["load_date"])
-        return finish_metrics(by_load, [totals]).select("load_date", column_name(by_load.columns), *METRIC_FIELDS)
+        parts = [self._spark.read.parquet(*(f"{self._location(load)}/{part}" for load in saved)) for part in _PARTS]
+        by_load = Sheet(parts[0], self._sheet.columns, ["load_date"])
+        return finish_metrics(by_load, parts).select("load_date", column_name(by_load.columns), *METRIC_FIELDS)
 
     def _saved(self) -> list[date]:
         return [date.fromisoformat(name) for name in self._folder.names(f"{self._folder.path}/loads")]
@@ -67,24 +71,77 @@ class IncrementalProfile:
     def _location(self, load: date) -> str:
         return f"{self._folder.path}/loads/{load}"
 
-    def _frequencies(self, state: str) -> DataFrame:
-        return self._spark.read.schema(FREQUENCIES).parquet(f"{state}/values")
 
-    def _write_state(self, sheet: Sheet, before: str | None, after: str, load: date) -> None:
-        cells, extents = coded_cells(sheet), column_extents(sheet)
-        if before:
-            cells = cells.unionByName(self._frequencies(before))
-            extents = extents.union(self._spark.read.schema(extents.schema).parquet(f"{before}/totals"))
-        count_values(cells).sortWithinPartitions("column_id").write.parquet(f"{after}/values")
-        values = self._frequencies(after)
+class _Step:
+    """Writing the state ``after`` the load ``sheet``, from its rows and the states ``before`` it, oldest first."""
 
-        def of_columns(column_ids: Collection[int]) -> DataFrame:
-            return values.where(F.col("column_id").isin(*column_ids))
+    def __init__(self, sheet: Sheet, load: date, before: Sequence[str], after: str):
+        self._spark, self._sheet, self._load, self._before, self._after = sheet.spark, sheet, load, before, after
+
+    def write(self) -> None:
+        """A load often lies in a few files and keeps few tasks busy, so independent parts are written side by side."""
+        self._side_by_side(self._write_extents, self._write_values)
+
+    def _write_extents(self) -> None:
+        extents = union_all([column_extents(self._sheet), empty_extents(self._sheet)])
+        self._save(merge_extents(self._with_last(extents, "extents"), self._sheet), "extents")
 
-        sizes = values.groupBy("column_id").count().where(f"count > {limits.WINDOW_ROWS}")
-        extents = merge_extents(union_all([extents, empty_extents(sheet)]), sheet)
-        parts = value_totals(sheet, extents, {row.column_id for row in sizes.collect()}, of_columns, of_columns)
-        merge_parts(parts, sheet.group).select("*", *named(load_date=f"DATE '{load}'")).write.parquet(f"{after}/totals")
+    def _write_values(self) -> None:
+        frequencies = count_values(coded_cells(self._sheet))
+        frequencies.sortWithinPartitions("column_id").write.parquet(f"{self._after}/frequencies")
+        self._side_by_side(self._write_sums_and_middles, self._write_distinct)
+
+    def _write_sums_and_middles(self) -> None:
+        sheet, so_far = self._sheet, self._frequencies(*self._before, self._after)
+
+        def of_columns(column_ids: Collection[int]) -> DataFrame:
+            return so_far.where(F.col("column_id").isin(*column_ids))
+
+        aggregates = [*sums(sheet.columns), *named(n_codes="count(*)"), *code_bounds()]
+        own = terms(self._frequencies(self._after), sheet).groupBy("column_id").agg(*aggregates)
+        added = {name: f"sum({name})" for name in (*sum_names(sheet.columns), "n_codes")}
+        bounds = {f"{end}_{half}": f"{end}({end}_{half})" for half in CODE for end in ("min", "max")}
+        totals = self._save(self._with_last(own, "sums").groupBy("column_id").agg(*named(**added, **bounds)), "sums")
+        # The search needs only an upper bound of the distinct count, and so does not wait for the exact one.
+        self._save(search_middle(totals.withColumnRenamed("n_codes", "n_distinct"), of_columns, sheet), "middles")
+
+    def _write_distinct(self) -> None:
+        arrived = self._frequencies(self._after)
+        counts = self._with_last(arrived.selectExpr("column_id", "1L AS n_distinct"), "distinct")
+        if self._before:
+            counted_twice = _shared_values(self._frequencies(*self._before), arrived, self._sheet.columns)
+            counts = counts.union(counted_twice.selectExpr("column_id", "-1L"))
+        self._save(counts.groupBy("column_id").agg(*named(n_distinct="sum(n_distinct)")), "distinct")
+
+    def _frequencies(self, *states: str) -> DataFrame:
+        return self._spark.read.schema(FREQUENCIES).parquet(*(f"{state}/frequencies" for state in states))
+
+    def _with_last(self, own: DataFrame, part: str) -> DataFrame:
+        """The rows of ``own``, and those that the load before saved as ``part``."""
+        if not self._before:
+            return own
+        return own.union(self._spark.read.schema(own.schema).parquet(f"{self._before[-1]}/{part}"))
+
+    def _save(self, per_column: DataFrame, part: str) -> DataFrame:
+        per_column.select("*", *named(load_date=f"DATE '{self._load}'")).write.parquet(f"{self._after}/{part}")
+        return self._spark.read.schema(per_column.schema).parquet(f"{self._after}/{part}")
+
+    def _side_by_side(self, *writes: Callable[[], None]) -> None:
+        concurrently(self._spark, lambda write: write(), writes)
+
+
+def _shared_values(saved: DataFrame, arrived: DataFrame, columns: Columns) -> DataFrame:
+    """The values in both frequency tables, once each. Saved ones beyond the range that arrived are not shuffled."""
+    ranges = arrived.groupBy("column_id").agg(*code_bounds())
+    by_column = {row.column_id: row.asDict() for row in ranges.collect()}
+
+    def bound(name: str) -> str:
+        return f"{column_trait(columns, lambda column: by_column.get(column.id, {}).get(name))} AS {name}"
+
+    in_range = saved.selectExpr("*", *map(bound, ranges.columns[1:])).where(IN_BOUNDS)
+    # The join sorts fastest when its first key tells most rows apart.
+    value = ["low", "high", "column_id"]
+    return in_range.select(value).join(arrived, value, "left_semi").distinct()
 
 
 def _layout(sheet: Sheet) -> list[tuple]:

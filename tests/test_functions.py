@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from table_parity.functions.exact import exact_sum, fraction, pct_variance
 from table_parity.functions.floats import normalize_float, shortest_text
+from table_parity.functions.text import utc_date
 from tests import brute
 from tests.samples import INF, NAN, table
 
@@ -90,3 +91,11 @@ def test_variances_are_exact_for_large_and_small_metrics(spark):
         qa, prod = (None if metric is None else brute.rounded(Fraction(metric), 6) for metric in metrics)
         expected = 0 if prod == 0 else None if None in (qa, prod) else brute.rounded(100 - 100 * qa / prod, 6)
         assert variance == expected
+
+
+def test_utc_dates_change_at_midnight_before_and_after_1970(spark):
+    day = 86_400_000_000
+    instants = [(days * day + offset,) for days in (-700_000, -1, 0, 1, 19_783) for offset in (-1, 0, 1)]
+    days = f"unix_date({utc_date('timestamp_micros(micros)')})"
+    for micros, found in table(spark, "micros bigint", *instants, (None,)).selectExpr("micros", days).collect():
+        assert found == (None if micros is None else micros // day)

@@ -3,10 +3,13 @@
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from table_parity.errors import SchemaMismatch
+from table_parity.operators.joins import union_all
 from table_parity.operators.metrics import measure_columns
 from table_parity.plans.freight import read_table
 from table_parity.schemas import METRIC_FIELDS
@@ -52,6 +55,38 @@ def test_loads_add_up_by_the_plan_for_huge_tables_too(spark, tmp_path, data_dir,
     assert tuples(profile.read().where(f"load_date = '{FEBRUARY}'").drop("load_date")) == expected
 
 
+def test_a_small_load_adds_little_to_the_saved_state(spark, tmp_path):
+    def saved_rows() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    profile = IncrementalProfile(spark, str(tmp_path), spark.range(0).schema)
+    profile.apply({JANUARY: spark.range(5000)})
+    before = saved_rows()
+    profile.apply({FEBRUARY: spark.range(4995, 5005)})
+    assert saved_rows() - before <= 20
+    assert tuples(profile.read().select("load_date", "distinct_values_count", "median_value")) == [
+        (JANUARY, 5000, Decimal("2499.5")),
+        (FEBRUARY, 5005, Decimal("2504.5")),
+    ]
+
+
+def test_values_that_come_back_count_once_across_empty_and_null_loads(spark, tmp_path):
+    fields, wide = "n bigint, wide decimal(38,0), x double, word string", Decimal(10**25)
+    rows = [(-(2**63), wide, NAN, "a"), (2**63 - 1, -wide, INF, ""), (7, Decimal(7), 0.5, None)]
+    arrivals = [[], rows * 2, [(None,) * 4], [rows[0], (8, wide + 1, 0.0, "b")], rows]
+    loads = {date(2024, month, 1): table(spark, fields, *some) for month, some in enumerate(arrivals, 1)}
+    profile = IncrementalProfile(spark, str(tmp_path), loads[JANUARY].schema)
+    profile.apply(loads)
+    so_far = union_all(
+        load.withColumn("as_of", F.lit(day)) for day in loads for month, load in loads.items() if month <= day
+    )
+    expected = measure_columns(so_far, columns=loads[JANUARY].columns, by={"load_date": F.col("as_of")})
+    kept = tuples(profile.read())
+    assert kept[4:] == tuples(expected.select("load_date", "column_name", *METRIC_FIELDS))
+    empty = tuples(measure_columns(loads[JANUARY]).select(F.lit(JANUARY), "column_name", *METRIC_FIELDS))
+    assert kept[:4] == empty
+
+
 def test_a_refresh_replaces_exactly_the_days_that_got_rows(spark, tmp_path):
     early = table(spark, "shipped date, n int", (JANUARY, 1), (FEBRUARY, 2), (None, 3))
     late = table(spark, "shipped date, n int", (FEBRUARY, 4), (None, 5), (date(2024, 3, 1), 6))
