profile_incremental: read only the saved values that a load needs

Symptom: Every load read its own frequency table four times, and the saved ones of all earlier loads once for the distinct counts and again for the medians.
Evidence: For 1.0M shipments in seven loads, profile_incremental read 45.6M rows, only 4.5M of them from the table, and shuffled 373 MB; ranking medians took up to 218 MB in one task.
Fix: Frequencies are saved sorted, with a small histogram that gives a load's sums, counts and bounds in one read and places the medians; Parquet then skips all but the ranges around the medians and those that a load overlaps. The saved layout changes, so an older state folder raises an error and must be built again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1195 -> 1106 s, shuffle 1.24 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.55 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 252 -> 278 MB; at 6 GB of input CPU 3662 -> 3187 s, shuffle 6.42 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 23.04 -> 13.40 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 747 -> 780 MB; with hot keys, at 1 GB of input CPU 1183 -> 1037 s, shuffle 1.22 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 278 MB.

@@ -13,6 +13,12 @@ SALTS = 64
 # Each pass of the median search narrows the range that holds the middle by about this factor.
 MEDIAN_BINS = 4096
 
+# A bin of a histogram is about so many times narrower than its distance from the origin.
+HISTOGRAM_RESOLUTION = 32
+
+# Saved frequencies lie in Parquet pages of so many rows, which is the least that a range of them can be read in.
+PAGE_ROWS = 2048
+
 # A join key that gives more rows than this is salted, so that each task makes about so many of them.
 HOT_KEY_ROWS = 50_000
 

@@ -5,7 +5,7 @@ A group of at most ``limits.WINDOW_ROWS`` different values is simply ranked. For
 every open bracket into bins, which the scanning tasks do before any shuffle, and keeps the one
 or two bins in which the middle ranks fall. Once a bracket is small enough it is counted value
 by value, and that settles it. Most columns take one or two passes and none more than a dozen.
-Only columns with an open bracket are read again.
+Only columns with an open bracket are read again. A histogram that is at hand saves the first pass.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -56,26 +56,52 @@ def with_median(totals: DataFrame, columns: Columns) -> DataFrame:
     return exact.selectExpr("*", f"CAST(coalesce(median, '0') AS {METRIC}) AS median_value")
 
 
-def code_bounds() -> list[Column]:
+def code_bounds(high: str = "high", low: str = "low") -> list[Column]:
     """Aggregates: the least and greatest of each half of the codes."""
-    return named(min_high="min(high)", max_high="max(high)", min_low="min(low)", max_low="max(low)")
+    return named(min_high=f"min({high})", max_high=f"max({high})", min_low=f"min({low})", max_low=f"max({low})")
 
 
-def search_middle(totals: DataFrame, cells_of: CellsOf, stack: Stack) -> DataFrame:
-    """The ``middle_sums`` of groups of any size.
+def merged_bounds() -> list[Column]:
+    """Aggregates: the ``code_bounds`` of a whole, from those of its parts."""
+    return named(min_high="min(min_high)", max_high="max(max_high)", min_low="min(min_low)", max_low="max(max_low)")
 
-    ``totals`` is checkpointed and has, per group, ``n_values``, ``n_distinct`` and the ``code_bounds``.
-    Groups without bounds are left out.
+
+def histogram_bin(origin: str) -> list[Column]:
+    """The bin of a code in a histogram that needs no bounds, so that those with one ``origin`` can be added up.
+
+    Bins keep the order of the codes and widen with their distance from the origin. A few thousand hold all codes.
     """
-    group = stack.group
-    brackets = totals.where("min_low IS NOT NULL").selectExpr(
-        *group,
-        *_BOUNDS,
-        "(n_values + 1) div 2 AS first_rank",
-        "n_values div 2 + 1 AS last_rank",
-        "0L AS below",
-        "n_distinct AS candidates",
+
+    def scaled(distance: str) -> str:
+        return f"bigint(signum({distance}) * log1p(abs({distance})) * {limits.HISTOGRAM_RESOLUTION})"
+
+    return named(high_bin=scaled("double(high)"), low_bin=f"IF(high = 0, {scaled(f'double(low) - {origin}')}, NULL)")
+
+
+def whole_brackets(totals: DataFrame, group: Sequence[str]) -> DataFrame:
+    """A bracket around all numbers of each group.
+
+    ``totals`` has, per group, ``n_values``, ``n_distinct`` and the ``code_bounds``. Groups without bounds are left out.
+    """
+    return totals.where("min_low IS NOT NULL").selectExpr(
+        *group, *_BOUNDS, *_middle_ranks("n_values"), "n_distinct AS candidates"
     )
+
+
+def histogram_brackets(histograms: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Brackets around the one or two bins that hold the middle of each group, once its ``histograms`` are added up.
+
+    They have, per group and ``histogram_bin``, ``n_values``, ``n_distinct`` and the ``code_bounds``.
+    """
+    bins = histograms.where("n_values > 0").repartition(*group).groupBy(*group, "high_bin", "low_bin")
+    added = bins.agg(*named(n="sum(n_values)", n_codes="sum(n_distinct)"), *merged_bounds())
+    ranked = added.selectExpr("*", *_middle_ranks(f"sum(n) OVER (PARTITION BY {', '.join(group)})"))
+    return _as_brackets(ranked, group, group, "n_codes")
+
+
+def search_middle(brackets: DataFrame, cells_of: CellsOf, stack: Stack) -> DataFrame:
+    """The ``middle_sums`` of groups of any size, from ``brackets`` that are cheap to read more than once."""
+    group = stack.group
     while True:
         unsettled = brackets.where(f"NOT ({_SETTLED})")
         count, most, column_ids = unsettled.selectExpr("count(*)", "max(candidates)", "collect_set(column_id)").first()
@@ -88,6 +114,10 @@ def search_middle(totals: DataFrame, cells_of: CellsOf, stack: Stack) -> DataFra
         brackets = checkpointed(brackets)
 
 
+def _middle_ranks(n_values: str) -> list[str]:
+    return [f"({n_values} + 1) div 2 AS first_rank", f"{n_values} div 2 + 1 AS last_rank", "0L AS below"]
+
+
 def _with_bin_widths(brackets: DataFrame) -> DataFrame:
     """Bins divide ``high`` for as long as it varies (a null width ignores ``low``), and then ``low``."""
 
@@ -107,6 +137,12 @@ def _middle_bins(inside: DataFrame, group: Sequence[str]) -> DataFrame:
     bracket = [*group, "first_rank", "last_rank", "below"]
     place = named(high_bin="high div high_width", low_bin="low div low_width")
     bins = inside.groupBy(*bracket, *place).agg(*named(n="sum(n)"), *code_bounds())
+    return _as_brackets(bins, group, bracket, "n")
+
+
+def _as_brackets(bins: DataFrame, group: Sequence[str], bracket: Sequence[str], n_codes: str) -> DataFrame:
+    """Those ``bins`` of each ``bracket`` that hold a middle rank. A bin has at most ``n_codes`` different codes."""
+    span = "IF(min_high = max_high, try_add(try_subtract(max_low, min_low), 1), NULL)"
     so_far = f"PARTITION BY {', '.join(bracket)} ORDER BY high_bin, low_bin ROWS UNBOUNDED PRECEDING"
     return (
         bins.selectExpr("*", f"below + sum(n) OVER ({so_far}) AS through")
@@ -117,6 +153,6 @@ def _middle_bins(inside: DataFrame, group: Sequence[str]) -> DataFrame:
             "greatest(first_rank, through - n + 1) AS first_rank",
             "least(last_rank, through) AS last_rank",
             "through - n AS below",
-            "least(n, IF(min_high = max_high, try_add(try_subtract(max_low, min_low), 1), n)) AS candidates",
+            f"least({n_codes}, {span}) AS candidates",
         )
     )

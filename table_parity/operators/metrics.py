@@ -19,7 +19,15 @@ from table_parity.operators.codes import code_hash, coded_cells
 from table_parity.operators.columns import profilable_columns
 from table_parity.operators.extremes import column_extents, empty_extents, extent_metrics, merge_extents
 from table_parity.operators.joins import union_all
-from table_parity.operators.median import CellsOf, code_bounds, flag_middle, middle_sums, search_middle, with_median
+from table_parity.operators.median import (
+    CellsOf,
+    code_bounds,
+    flag_middle,
+    middle_sums,
+    search_middle,
+    whole_brackets,
+    with_median,
+)
 from table_parity.operators.totals import count_values, distinct_metrics, fingerprint, sums, terms, with_average
 from table_parity.runtime import checkpointed
 from table_parity.schemas import DEFAULT_PRECISION, METRIC_FIELDS
@@ -173,7 +181,7 @@ def value_totals(
         return parts
     parts.append(terms(frequencies_of(large), stack).groupBy(group).agg(*aggregates, *code_bounds()))
     totals = checkpointed(merge_parts(parts, group))
-    return [totals, search_middle(totals, cells_of, stack)]
+    return [totals, search_middle(whole_brackets(totals, group), cells_of, stack)]
 
 
 def _with_value_totals(stack: Stack, other: DataFrame) -> list[DataFrame]:

@@ -1,19 +1,21 @@
 """Keeping the exact profile of a growing table current without reading earlier loads again."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructType
 
+from table_parity import limits
 from table_parity.errors import SchemaMismatch
 from table_parity.functions.names import named
-from table_parity.operators.cells import Columns, Sheet, column_name, column_trait
+from table_parity.operators.cells import Sheet, column_name, column_trait
 from table_parity.operators.codes import CODE, coded_cells
 from table_parity.operators.extremes import column_extents, empty_extents, merge_extents
 from table_parity.operators.joins import union_all
-from table_parity.operators.median import IN_BOUNDS, code_bounds, search_middle
+from table_parity.operators.median import code_bounds, histogram_bin, histogram_brackets, merged_bounds, search_middle
 from table_parity.operators.metrics import finish_metrics
 from table_parity.operators.totals import count_values, sum_names, sums, terms
 from table_parity.runtime import concurrently, local_frame
@@ -23,16 +25,23 @@ from table_parity.sources.folders import Folder
 FREQUENCIES = schema_of(column_id=IntegerType(), high=COUNT, low=COUNT, n=COUNT)
 LOAD_PROFILES = schema_of(load_date=DateType(), column_name=TEXT, **METRICS)
 
+# What a step must know of the last totals before it can plan its reads.
+_RANGES = schema_of(column_id=IntegerType(), origin=COUNT, min_high=COUNT, max_high=COUNT, min_low=COUNT, max_low=COUNT)
+
 # The parts of a saved state that have at most one row per column, and between them make up the profile.
-_PARTS = ("extents", "sums", "middles", "distinct")
+_PARTS = ("extents", "totals", "middles")
+
+# With more ranges in one filter, its generated code grows too large for the JIT compiler.
+RANGES_PER_SCAN = 20
 
 
 class IncrementalProfile:
     """The profile, after each load, of a table with ``schema``. Everything is kept in the folder ``path``.
 
-    Each load adds to the state the frequency table of its own values, as 16-byte codes, and per column the totals and
-    middle values of the table so far. They follow from that load and the state before it, and are published together.
-    Saved frequencies are never written again. They are read to tell which values are new, and to find the medians.
+    Each load adds to the state the frequency table of its own values, as sorted 16-byte codes, a histogram of them, and
+    per column the totals and middle values of the table so far. They follow from that load and the state before it, and
+    are published together. Saved frequencies are never written again, and only ranges of them are read: where a load
+    overlaps them, to tell which values are new, and where the histograms place the medians.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, precision: int = DEFAULT_PRECISION):
@@ -87,31 +96,57 @@ class _Step:
         self._save(merge_extents(self._with_last(extents, "extents"), self._sheet), "extents")
 
     def _write_values(self) -> None:
-        frequencies = count_values(coded_cells(self._sheet))
-        frequencies.sortWithinPartitions("column_id").write.parquet(f"{self._after}/frequencies")
-        self._side_by_side(self._write_sums_and_middles, self._write_distinct)
-
-    def _write_sums_and_middles(self) -> None:
-        sheet, so_far = self._sheet, self._frequencies(*self._before, self._after)
-
-        def of_columns(column_ids: Collection[int]) -> DataFrame:
-            return so_far.where(F.col("column_id").isin(*column_ids))
-
-        aggregates = [*sums(sheet.columns), *named(n_codes="count(*)"), *code_bounds()]
-        own = terms(self._frequencies(self._after), sheet).groupBy("column_id").agg(*aggregates)
-        added = {name: f"sum({name})" for name in (*sum_names(sheet.columns), "n_codes")}
-        bounds = {f"{end}_{half}": f"{end}({end}_{half})" for half in CODE for end in ("min", "max")}
-        totals = self._save(self._with_last(own, "sums").groupBy("column_id").agg(*named(**added, **bounds)), "sums")
-        # The search needs only an upper bound of the distinct count, and so does not wait for the exact one.
-        self._save(search_middle(totals.withColumnRenamed("n_codes", "n_distinct"), of_columns, sheet), "middles")
-
-    def _write_distinct(self) -> None:
-        arrived = self._frequencies(self._after)
-        counts = self._with_last(arrived.selectExpr("column_id", "1L AS n_distinct"), "distinct")
-        if self._before:
-            counted_twice = _shared_values(self._frequencies(*self._before), arrived, self._sheet.columns)
-            counts = counts.union(counted_twice.selectExpr("column_id", "-1L"))
-        self._save(counts.groupBy("column_id").agg(*named(n_distinct="sum(n_distinct)")), "distinct")
+        frequencies = count_values(coded_cells(self._sheet)).sortWithinPartitions("column_id", *CODE)
+        frequencies.write.option("parquet.page.row.count.limit", limits.PAGE_ROWS).parquet(f"{self._after}/frequencies")
+        last = self._spark.read.schema(_RANGES).parquet(f"{self._before[-1]}/totals").collect() if self._before else []
+        histogram = self._histogram(self._origins(last))
+        histogram.write.parquet(f"{self._after}/histogram")
+
+        def histograms(*states: str) -> DataFrame:
+            return self._spark.read.schema(histogram.schema).parquet(*(f"{state}/histogram" for state in states))
+
+        self._side_by_side(
+            lambda: self._write_totals(histograms(self._after), last),
+            lambda: self._write_middles(histograms(*self._before, self._after)),
+        )
+
+    def _origins(self, last: Iterable[Row]) -> dict[int, int]:
+        """The origin of each column's histograms: near the middle of the first numbers that it gets, and then fixed."""
+        origins = {row.column_id: row.origin for row in last if row.origin is not None}
+        if new := [column.id for column in self._sheet.columns if column.is_numeric and column.id not in origins]:
+            numbers = self._frequencies(self._after).where(F.col("column_id").isin(new)).where("high = 0")
+            origins.update(numbers.groupBy("column_id").agg(F.percentile_approx("low", 0.5, 100)).collect())
+        return origins
+
+    def _histogram(self, origins: Mapping[int, int]) -> DataFrame:
+        """The load's sums, distinct counts and bounds by bin. The codes of a column that are no numbers share a bin."""
+        columns = self._sheet.columns
+        origin = f"bigint({column_trait(columns, lambda column: origins.get(column.id))}) AS origin"
+        arrived = self._frequencies(self._after).selectExpr("*", origin, "high AS any_high", "low AS any_low")
+        binned = terms(arrived, Sheet(arrived, columns, ["origin", "any_high", "any_low"]))
+        aggregates = [*sums(columns), *named(n_distinct="count(*)"), *code_bounds("any_high", "any_low")]
+        return binned.groupBy("column_id", "origin", *histogram_bin("origin")).agg(*aggregates)
+
+    def _write_totals(self, histogram: DataFrame, last: Sequence[Row]) -> None:
+        parts = [self._with_last(histogram.drop("high_bin", "low_bin"), "totals")]
+        # The number of bins is bounded, so one task can read them.
+        arrived = histogram.coalesce(1).groupBy("column_id").agg(*merged_bounds())
+        if last and (overlaps := _overlaps(last, arrived.collect())):
+            counted_twice = _shared_values(self._frequencies(*self._before), self._frequencies(self._after), overlaps)
+            parts.append(counted_twice.selectExpr("column_id", "-1L AS n_distinct"))
+        added = {name: f"sum({name})" for name in (*sum_names(self._sheet.columns), "n_distinct")}
+        totals = union_all(parts).groupBy("column_id").agg(*named(**added, origin="max(origin)"), *merged_bounds())
+        self._save(totals, "totals")
+
+    def _write_middles(self, histograms: DataFrame) -> None:
+        found = histogram_brackets(histograms, self._sheet.group)
+        brackets, so_far = found.collect(), self._frequencies(*self._before, self._after)
+
+        def in_brackets(column_ids: Collection[int]) -> DataFrame:
+            return _within(so_far, [bracket for bracket in brackets if bracket.column_id in column_ids])
+
+        start = local_frame(self._spark, brackets, found.schema).coalesce(1)
+        self._save(search_middle(start, in_brackets, self._sheet), "middles")
 
     def _frequencies(self, *states: str) -> DataFrame:
         return self._spark.read.schema(FREQUENCIES).parquet(*(f"{state}/frequencies" for state in states))
@@ -122,26 +157,45 @@ class _Step:
             return own
         return own.union(self._spark.read.schema(own.schema).parquet(f"{self._before[-1]}/{part}"))
 
-    def _save(self, per_column: DataFrame, part: str) -> DataFrame:
+    def _save(self, per_column: DataFrame, part: str) -> None:
         per_column.select("*", *named(load_date=f"DATE '{self._load}'")).write.parquet(f"{self._after}/{part}")
-        return self._spark.read.schema(per_column.schema).parquet(f"{self._after}/{part}")
 
     def _side_by_side(self, *writes: Callable[[], None]) -> None:
         concurrently(self._spark, lambda write: write(), writes)
 
 
-def _shared_values(saved: DataFrame, arrived: DataFrame, columns: Columns) -> DataFrame:
-    """The values in both frequency tables, once each. Saved ones beyond the range that arrived are not shuffled."""
-    ranges = arrived.groupBy("column_id").agg(*code_bounds())
-    by_column = {row.column_id: row.asDict() for row in ranges.collect()}
+def _overlaps(saved: Iterable[Row], arrived: Iterable[Row]) -> list[Row]:
+    """The range of codes that lies within the bounds of both sides, for each column that has one."""
+    by_column = {row.column_id: row for row in saved}
+    ranges = [
+        Row(
+            column_id=new.column_id,
+            min_high=max(old.min_high, new.min_high),
+            max_high=min(old.max_high, new.max_high),
+            min_low=max(old.min_low, new.min_low),
+            max_low=min(old.max_low, new.max_low),
+        )
+        for new in arrived
+        if (old := by_column.get(new.column_id))
+    ]
+    return [one for one in ranges if one.min_high <= one.max_high and one.min_low <= one.max_low]
+
+
+def _within(frequencies: DataFrame, ranges: Iterable[Row]) -> DataFrame:
+    """The frequencies in ``ranges``, which do not overlap. Parquet skips the pages that lie outside such literals."""
+
+    def holds(one: Row) -> str:
+        return f"""column_id = {one.column_id} AND high BETWEEN {one.min_high}L AND {one.max_high}L
+                   AND low BETWEEN {one.min_low}L AND {one.max_low}L"""
+
+    return union_all(frequencies.where(" OR ".join(map(holds, some))) for some in batched(ranges, RANGES_PER_SCAN))
 
-    def bound(name: str) -> str:
-        return f"{column_trait(columns, lambda column: by_column.get(column.id, {}).get(name))} AS {name}"
 
-    in_range = saved.selectExpr("*", *map(bound, ranges.columns[1:])).where(IN_BOUNDS)
+def _shared_values(saved: DataFrame, arrived: DataFrame, overlaps: Sequence[Row]) -> DataFrame:
+    """The values in both frequency tables, once each. Only their ``overlaps`` are read."""
     # The join sorts fastest when its first key tells most rows apart.
     value = ["low", "high", "column_id"]
-    return in_range.select(value).join(arrived, value, "left_semi").distinct()
+    return _within(saved, overlaps).join(_within(arrived, overlaps), value).select(value).distinct()
 
 
 def _layout(sheet: Sheet) -> list[tuple]:

@@ -2,6 +2,8 @@
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from fractions import Fraction
+from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +16,11 @@ from table_parity.operators.metrics import measure_columns
 from table_parity.plans.freight import read_table
 from table_parity.schemas import METRIC_FIELDS
 from table_parity.sources.exports import read_export, rejected_records, write_export
+from table_parity.workflows import incremental
 from table_parity.workflows.daily import DailyProfiles
 from table_parity.workflows.deliveries import profile_exports
 from table_parity.workflows.incremental import IncrementalProfile
+from tests.costs import counting_cost
 from tests.faults import Stopped, stopping_before_write_to
 from tests.samples import INF, NAN, mixed, records, table, tuples
 
@@ -87,6 +91,43 @@ def test_values_that_come_back_count_once_across_empty_and_null_loads(spark, tmp
     assert kept[:4] == empty
 
 
+def test_a_load_reads_little_of_the_saved_values_that_it_does_not_overlap(spark, tmp_path):
+    def load(start: int, end: int):
+        return spark.range(start, end).selectExpr("id", f"{4 * 10**17} + id * 1000 AS serial", "id % 7 AS kind")
+
+    profile = IncrementalProfile(spark, str(tmp_path), load(0, 0).schema)
+    profile.apply({JANUARY: load(0, 300_000)})
+    with counting_cost(spark) as cost:
+        profile.apply({FEBRUARY: load(299_900, 301_000)})
+    assert 0 < cost.rows_read < 200_000
+    latest = profile.read().where(f"load_date = '{FEBRUARY}'")
+    assert tuples(latest.select("distinct_values_count", "median_value")) == [
+        (7, 3),
+        (301_000, Decimal("150549.5")),
+        (301_000, 4 * 10**17 + 150_549_500),
+    ]
+
+
+def test_medians_follow_loads_that_move_far_from_the_first(spark, tmp_path, as_if_huge, monkeypatch):
+    monkeypatch.setattr(incremental, "RANGES_PER_SCAN", 2)
+    arrivals = [
+        [(-5, None, Decimal(-3)), (0, None, Decimal(2**63 - 1)), (None, None, None)] * 2,
+        [(10**15 + n, n, Decimal(2**63 + n)) for n in range(4)],
+        [(10**15 + n % 9, -(2**63) + n, Decimal(-(10**25) + n % 8)) for n in range(14)],
+    ]
+    fields = "moving bigint, late bigint, wide decimal(38,0)"
+    loads = {month: table(spark, fields, *rows) for month, rows in zip((JANUARY, FEBRUARY, MARCH), arrivals)}
+    profile = IncrementalProfile(spark, str(tmp_path), loads[JANUARY].schema)
+    profile.apply(loads)
+    expected = []
+    for month in loads:
+        for name, cells in zip(loads[month].columns, zip(*(row for rows in arrivals[: month.month] for row in rows))):
+            values = [Fraction(cell) for cell in cells if cell is not None]
+            expected.append((month, name, len(set(values)), median(values or [0])))
+    kept = profile.read().select("load_date", "column_name", "distinct_values_count", "median_value")
+    assert tuples(kept) == sorted(expected)
+
+
 def test_a_refresh_replaces_exactly_the_days_that_got_rows(spark, tmp_path):
     early = table(spark, "shipped date, n int", (JANUARY, 1), (FEBRUARY, 2), (None, 3))
     late = table(spark, "shipped date, n int", (FEBRUARY, 4), (None, 5), (date(2024, 3, 1), 6))

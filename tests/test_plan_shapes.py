@@ -5,7 +5,7 @@ from collections import Counter
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from table_parity import limits, runtime
@@ -19,6 +19,7 @@ from table_parity.operators.series import with_preceding
 from table_parity.operators.totals import count_values
 from table_parity.plans import drilling, freight, scoring, steps, upkeep
 from table_parity.schemas import COLUMN_KEY
+from table_parity.workflows import incremental
 from tests.samples import profiles, stored, tuples
 
 # The JVM does not compile a method with more bytes of code than this, and runs it many times slower.
@@ -137,6 +138,14 @@ def test_the_scan_of_cells_is_small_enough_to_be_compiled(spark, data_dir, witho
         assert largest_method(count_values(coded_cells(Sheet.of(source)))) < JIT_LIMIT
 
 
+def test_ranges_of_saved_frequencies_reach_the_scan_and_are_compiled(spark, tmp_path, without_adaptive_plans):
+    saved = spark.read.schema(incremental.FREQUENCIES).parquet(str(tmp_path))
+    ranges = [Row(column_id=n, min_high=-n, max_high=n, min_low=n - 2**63, max_low=2**62 + n) for n in range(100)]
+    counted = count_values(incremental._within(saved, ranges))
+    assert "EqualTo(column_id,0)" in plan(counted) and f"LessThanOrEqual(low,{2**62})" in plan(counted)
+    assert largest_method(counted) < JIT_LIMIT
+
+
 def test_the_comparison_is_small_enough_to_be_compiled(spark, data_dir, without_adaptive_plans):
     assert largest_method(scoring.compare_columns(spark, data_dir)) < JIT_LIMIT
 
