@@ -1,6 +1,6 @@
 """Profiling and comparing what the standard profile skips: struct fields, array elements, map entries and bytes."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from table_parity.errors import NothingToProfile
+from table_parity.functions.exact import METRIC_PLACES
 from table_parity.functions.floats import is_float, normalize_float
 from table_parity.functions.names import named, quoted
-from table_parity.functions.text import as_text, literal
+from table_parity.functions.text import as_text
+from table_parity.operators.codes import LONG_DIGITS
 from table_parity.operators.columns import SKIPPED_FAMILIES, type_family
 from table_parity.operators.joins import union_all
 from table_parity.operators.metrics import measure_tables
@@ -20,6 +22,9 @@ from table_parity.schemas import DEFAULT_PRECISION, METRIC_FIELDS
 # A value inside a row: its path, the expression that reaches it, and its type.
 Part = tuple[str, Column, T.DataType]
 
+# Decimals of up to so many digits survive being held as doubles and scaled.
+_DOUBLE_DIGITS = 15
+
 
 def profile_nested_fields(table: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
     """The ten metrics of every value nested in ``table``, at any depth, by ``field_path``.
@@ -40,17 +45,22 @@ def compare_nested_fields(qa: DataFrame, prod: DataFrame, by: str, precision: in
 
     Paths name every struct, array, map or binary column of either table and all that lies inside it. Fields match by
     name, and one that a side lacks is null there. Structs compare field by field, arrays in order and maps by key, with
-    floats normalised at any depth. Null differs from anything empty. Only 128-bit digests are shuffled.
+    floats normalised at any depth. Null differs from anything empty.
+
+    A value is shuffled as a plain number where one can stand for it, and otherwise as a 128-bit digest, which does not
+    compress. Its path goes with it as an id.
     """
     shape = _Shape.of([qa.schema, prod.schema])
     nested = {name: inner for name, inner in shape.fields.items() if inner.is_skipped}
     if not nested:
         raise NothingToProfile("Nothing is nested in either table")
+    paths = list(dict.fromkeys(path for name, inner in nested.items() for path in inner.paths(name)))
+    path_ids = {path: number for number, path in enumerate(paths)}
     digests = []
     for side, table in enumerate((qa, prod)):
         rows = table.selectExpr(f"{side == 0} AS is_qa", f"{quoted(by)} AS key", "struct(*) AS value")
         parts = [(name, inner.within("value", name, side), inner) for name, inner in nested.items()]
-        digests += _digests(rows, parts, side, precision)
+        digests += _digests(rows, parts, path_ids, side, precision)
     totals = {
         f"{side}_{name}": total.format(f"{side}_n")
         for name, total in (
@@ -60,12 +70,12 @@ def compare_nested_fields(qa: DataFrame, prod: DataFrame, by: str, precision: in
         )
         for side in ("qa", "prod")
     }
-    values = union_all(digests).groupBy("key", "field_path", "high", "low").agg(*side_counts("n"))
-    paths = [path for name, inner in nested.items() for path in inner.paths(name)]
+    values = union_all(digests).groupBy("key", "path_id", "high", "low").agg(*side_counts("n"))
     keys = qa.select(quoted(by)).union(prod.select(quoted(by))).toDF("key").distinct()
-    expected = keys.select("key", F.explode(F.lit(paths)).alias("field_path"))
-    compared = union_all([values, expected]).groupBy("key", "field_path")
-    return compared.agg(*named(**totals, values_match="bool_and(qa_n <=> prod_n)")).withColumnRenamed("key", by)
+    expected = keys.select("key", F.explode(F.lit(list(path_ids.values()))).alias("path_id"))
+    totals["values_match"] = "bool_and(qa_n <=> prod_n)"
+    compared = union_all([values, expected]).groupBy("key", "path_id").agg(*named(**totals))
+    return compared.select(F.col("key").alias(by), F.get(F.lit(paths), "path_id").alias("field_path"), *totals)
 
 
 @dataclass(frozen=True)
@@ -105,6 +115,22 @@ class _Shape:
             return f"transform(sort_array(map_keys({value})), k -> named_struct('key', k, 'value', {value}[k]))"
         return value if isinstance(self.types[side], T.ArrayType) else None
 
+    def number(self, value: str, side: int, precision: int) -> str:
+        """A long that stands for ``value`` and for no other, on both sides alike. It is null where there is none."""
+        dtype, both = self.types[side], [one for one in self.types if one is not None]
+        if dtype is None or len({(type_family(one), getattr(one, "scale", 0)) for one in both}) > 1:
+            return "bigint(NULL)"
+        if isinstance(dtype, (T.IntegralType, T.BooleanType)):
+            return f"bigint({value})"
+        if isinstance(dtype, T.DecimalType) and dtype.scale <= LONG_DIGITS:
+            return f"try_cast(try_multiply({value}, {10**dtype.scale}) AS bigint)"
+        if is_float(dtype) and 0 <= precision <= METRIC_PLACES:
+            units = f"rint({normalize_float(value, dtype, precision)} * 1E{precision})"
+            return f"IF(abs({units}) < 1E{_DOUBLE_DIGITS}, bigint({units}), NULL)"
+        if isinstance(dtype, T.DateType):
+            return f"bigint(unix_date({value}))"
+        return f"unix_micros({value})" if isinstance(dtype, T.TimestampType) else "bigint(NULL)"
+
     def digest(self, value: str, side: int, precision: int, seed: int) -> str:
         """A hash of ``value`` that ignores the order of fields and the width of numbers. That of null is 0."""
         dtype = self.types[side]
@@ -125,18 +151,26 @@ class _Shape:
         return f"IF({value} IS NULL, 0L, xxhash64({seed}, {content}))"
 
 
-def _digests(rows: DataFrame, parts: list[tuple[str, str, _Shape]], side: int, precision: int) -> Iterator[DataFrame]:
-    """The digest of each of ``parts`` and their fields for every row, and further frames for their elements."""
-    cells, pending = [], list(parts)
+def _digests(
+    rows: DataFrame, parts: list[tuple[str, str, _Shape]], path_ids: Mapping[str, int], side: int, precision: int
+) -> Iterator[DataFrame]:
+    """The digest of each of ``parts`` and their fields for every row, and further frames for their elements.
+
+    A value that a number stands for is not hashed: that number is its ``low``, and its ``high`` is 0.
+    """
+    numbers, cells, pending = [], [], list(parts)
     while pending:
         path, value, shape = pending.pop()
-        halves = (f"IF({value} IS NULL, NULL, {shape.digest(value, side, precision, seed)})" for seed in (0, 1))
-        cells.append(f"struct({literal(path)}, {', '.join(halves)})")
+        number = f"number{len(numbers)}"
+        numbers.append(f"{shape.number(value, side, precision)} AS {number}")
+        high, low = (f"IF({value} IS NULL, NULL, {shape.digest(value, side, precision, seed)})" for seed in (0, 1))
+        cells.append(f"struct({path_ids[path]}, IF({number} IS NULL, {high}, 0L), coalesce({number}, {low}))")
         pending += [(f"{path}.{name}", one.within(value, name, side), one) for name, one in shape.fields.items()]
         if elements := shape.elements(value, side):
             exploded = rows.selectExpr("is_qa", "key", f"explode({elements}) AS item").toDF("is_qa", "key", "value")
-            yield from _digests(exploded, [(f"{path}[]", "value", shape.element)], side, precision)
-    yield rows.selectExpr("is_qa", "key", f"inline(array({', '.join(cells)})) AS (field_path, high, low)")
+            yield from _digests(exploded, [(f"{path}[]", "value", shape.element)], path_ids, side, precision)
+    numbered = rows.selectExpr("*", *numbers)
+    yield numbered.selectExpr("is_qa", "key", f"inline(array({', '.join(cells)})) AS (path_id, high, low)")
 
 
 def _entry(dtype: T.MapType) -> T.StructType:

@@ -1,11 +1,14 @@
 """Comparing nested values, against plain Python."""
 
 from collections import Counter, defaultdict
+from datetime import date, timedelta
+from decimal import Decimal
 
 from table_parity.operators.nested import compare_nested_fields
 from table_parity.plans import drilling, freight
 from tests import brute
-from tests.samples import NAN, by, records, table
+from tests.costs import counting_cost
+from tests.samples import INF, NAN, NOON, by, records, table
 
 
 def comparable(value):
@@ -48,3 +51,48 @@ def test_null_differs_from_empty_and_order_counts_only_in_arrays(spark):
         *((2, path) for path in ("m", "s", "value")),
         *((3, path) for path in ("m", "m[]", "m[].value", "value")),
     ]
+
+
+def test_a_number_is_shuffled_in_fewer_bytes_than_its_digest_has(spark):
+    rows = spark.range(2000).selectExpr("0 AS key", "transform(sequence(id * 50, id * 50 + 49), n -> n / 7) AS loads")
+    with counting_cost(spark) as cost:
+        found = by(compare_nested_fields(rows, rows, by="key"), "field_path")
+    assert found["loads[]"]["qa_distinct"] == found["loads[]"]["prod_distinct"] == 100_000
+    assert 0 < cost.bytes_shuffled < 2 * 100_000 * 16
+
+
+def test_values_compare_alike_on_both_sides_of_what_a_number_can_hold(spark):
+    most, day, tick = 2**63 - 1, date(1969, 12, 31), timedelta(microseconds=1)
+    floats = [None, INF, -INF, 1e300, 1e12 + 0.001, 1e12 - 0.001, 1e12 - 0.002]
+    cents = [None, *(Decimal(units).scaleb(-2) for units in (0, most, most + 1, -most - 2, 10**25))]
+    arrays = {
+        "edges": ("double", [*floats, NAN, -0.0, 2.0005, 1e12 - 2e-4], "double", [*floats, 0.0, 4e-4, 2.001, 1e12]),
+        "narrowed": ("float", [0.1, 2.0005, 2.001], "double", [0.1, 2.001, 2.001]),
+        "cents": ("decimal(30,2)", cents, "decimal(38,2)", cents),
+        "whole": ("bigint", [most, -most - 1, 0], "decimal(38,0)", [Decimal(most), Decimal(-most - 1), Decimal(0)]),
+        "rescaled": ("decimal(9,1)", [Decimal("1.5")], "decimal(9,2)", [Decimal("1.50")]),
+        "shifted": ("decimal(9,1)", [Decimal("1.5")], "decimal(9,2)", [Decimal("0.15")]),
+        "written": ("date", [day], "string", [str(day)]),
+        "flags": ("boolean", [True, False], "int", [1, 0]),
+        "days": ("date", [day, day, None], "date", [day, None, None]),
+        "instants": ("timestamp", [NOON, NOON + tick], "timestamp", [NOON, NOON]),
+    }
+
+    def side(at: int):
+        fields = ", ".join(f"{name} array<{both[at]}>" for name, both in arrays.items())
+        row = (None, *(both[at + 1] for both in arrays.values()))
+        return table(spark, f"key int, {fields}", row, row, (None,) * len(row))
+
+    found = by(compare_nested_fields(side(0), side(2), by="key").where("field_path LIKE '%[]'"), "field_path")
+    assert {path: (row["qa_distinct"], row["prod_distinct"], row["values_match"]) for path, row in found.items()} == {
+        "edges[]": (9, 9, True),
+        "narrowed[]": (2, 2, True),
+        "cents[]": (5, 5, True),
+        "whole[]": (3, 3, True),
+        "rescaled[]": (1, 1, True),
+        "shifted[]": (1, 1, False),
+        "written[]": (1, 1, True),
+        "flags[]": (2, 2, False),
+        "days[]": (1, 1, False),
+        "instants[]": (2, 1, False),
+    }
