@@ -147,9 +147,13 @@ def compare_fingerprints(
     )
 
 
-def measure_stack(stack: Stack) -> DataFrame:
-    """The keys, ``column_id`` and ten metrics of the columns of ``stack``."""
-    return finish_metrics(stack, _with_value_totals(stack, column_extents(stack)))
+def measure_stack(stack: Stack, extents: DataFrame | None = None) -> DataFrame:
+    """The keys, ``column_id`` and ten metrics of the columns of ``stack``.
+
+    ``extents`` are its ``column_extents``, if they are computed already. No table is then read just to learn its size.
+    """
+    other = column_extents(stack) if extents is None else extents
+    return finish_metrics(stack, _with_value_totals(stack, other, extents))
 
 
 def finish_metrics(stack: Stack, parts: Sequence[DataFrame]) -> DataFrame:
@@ -184,22 +188,27 @@ def value_totals(
     return [totals, search_middle(whole_brackets(totals, group), cells_of, stack)]
 
 
-def _with_value_totals(stack: Stack, other: DataFrame) -> list[DataFrame]:
+def _with_value_totals(stack: Stack, other: DataFrame, sizes: DataFrame | None = None) -> list[DataFrame]:
     def cells_of(column_ids: Collection[int]) -> DataFrame:
         return coded_cells(stack.only(lambda column: column.id in column_ids))
 
-    large = {column.id for sheet in _large_sheets(stack) for column in sheet.columns}
+    large = {column.id for sheet in _large_sheets(stack, sizes) for column in sheet.columns}
     return value_totals(stack, other, large, cells_of, lambda ids: count_values(cells_of(ids), stack.keys))
 
 
-def _large_sheets(stack: Stack) -> list[Sheet]:
-    """The tables that have too many rows, in some slice, for one task to rank. Only keys are read to tell."""
-    sizes = union_all(
-        sheet.rows.groupBy(*sheet.keys).agg(*named(sheet=str(number), n="count(*)"))
-        for number, sheet in enumerate(stack.sheets)
-    )
-    large = sizes.where(f"n > {limits.WINDOW_ROWS}").select("sheet").distinct()
-    return [stack.sheets[number] for (number,) in large.collect()]
+def _large_sheets(stack: Stack, sizes: DataFrame | None) -> list[Sheet]:
+    """The tables that have too many rows, in some slice, for one task to rank.
+
+    ``sizes`` has ``n_rows`` by slice and ``column_id``. Without it the rows are counted, for which only keys are read.
+    """
+    if sizes is None:
+        sizes = union_all(
+            sheet.rows.groupBy(*sheet.keys).agg(*named(column_id=str(sheet.columns[0].id), n_rows="count(*)"))
+            for sheet in stack.sheets
+        )
+    large = sizes.where(f"n_rows > {limits.WINDOW_ROWS}").select("column_id").distinct()
+    column_ids = {column_id for (column_id,) in large.collect()}
+    return [sheet for sheet in stack.sheets if sheet.columns[0].id in column_ids]
 
 
 def _fingerprints(stack: Stack) -> DataFrame:

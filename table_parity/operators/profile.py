@@ -13,10 +13,11 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from table_parity.errors import BadFilter
 from table_parity.operators.cells import Stack
 from table_parity.operators.columns import ProfiledColumn, profilable_columns
+from table_parity.operators.extremes import column_extents
 from table_parity.operators.joins import union_all
 from table_parity.operators.metrics import measure_stack
 from table_parity.refs import TableRef
-from table_parity.runtime import local_frame
+from table_parity.runtime import checkpointed, local_frame
 from table_parity.schemas import DEFAULT_PRECISION, PROFILE, TABLE_KEY
 
 _LEADING_WHERE = re.compile(r"\s*where\b", re.IGNORECASE)
@@ -86,7 +87,8 @@ def stamp_profile(
 def profile_tables(requests: Sequence[ProfileRequest], catalog: DataFrame | None = None) -> DataFrame:
     """The profiles of all ``requests`` in the store's layout. Each equals that of its table alone."""
     stack = Stack.of_tables((filter_rows(each.table, each.table_filter), each.float_precision) for each in requests)
-    measured = measure_stack(stack)
+    # The extents have one row per column, and the row counts by which the rest is planned.
+    measured = measure_stack(stack, checkpointed(column_extents(stack)))
     listings = [
         stamp_profile(
             _listing(each.table, each.ref, sheet.columns).withColumn("run_id", F.lit(each.run_id).cast("bigint")),

@@ -7,14 +7,16 @@ from datetime import timedelta
 import pytest
 
 from table_parity import cli, errors
+from table_parity.operators.metrics import measure_tables
 from table_parity.operators.profile import filter_rows
 from table_parity.plans import freight, profiling
 from table_parity.runtime import concurrently
-from table_parity.schemas import CATALOG_COLUMNS
+from table_parity.schemas import CATALOG_COLUMNS, METRIC_FIELDS
 from table_parity.sources.tables import Warehouse
 from table_parity.workflows.profiler import ProfileCall, Profiler
 from table_parity.workflows.queue import run_calls
 from table_parity.workflows.reconcile import reconcile
+from tests.costs import counting_cost
 from tests.duck import connect
 from tests.faults import Stopped, stopping_before_write_to
 from tests.samples import NOON, by, mixed, profiles, records, stored, table, tuples, unfinished
@@ -222,3 +224,21 @@ def test_the_command_line_tells_by_its_exit_code_whether_tables_match(spark, sto
     run("compact", str(tmp_path / "archive"), str(tmp_path / "quarantine"), "--keep", "1")
     assert {row["run_id"] for row in records(store.read())} == {2, 3}
     assert run("publish", str(tmp_path / "dashboard")) == (0, [])
+
+
+def test_no_table_is_read_just_to_count_its_rows(spark, store):
+    tables = {f"DB.S.T{n}": spark.range(n).selectExpr("id", "string(id % 9) AS word") for n in (4000, 6000)}
+    with counting_cost(spark) as cost:
+        Profiler(store, Warehouse(spark, tables)).profile_all(ProfileCall(path, run_id=1) for path in tables)
+    assert 10_000 <= cost.rows_read < 2.1 * 10_000
+
+
+def test_empty_null_and_repeated_rows_are_profiled_in_tables_of_any_size(spark, store, as_if_huge):
+    rows = {"EMPTY": [], "NULLS": [(None, None)] * 5, "FEW": [(1, "")], "TWICE": [(1, "a"), (8, None), (None, "")] * 2}
+    tables = {name: table(spark, "id int, word string", *some) for name, some in rows.items()}
+    paths = {f"DB.S.{name}": source for name, source in tables.items()}
+    Profiler(store, Warehouse(spark, paths)).profile_all(ProfileCall(path, run_id=1) for path in paths)
+    fields = ["table_name", "column_name", *METRIC_FIELDS]
+    assert tuples(store.read().select(fields)) == tuples(measure_tables(tables).select(fields))
+    ids = store.read().where("column_name = 'id'").select("table_name", "total_tbl_row_count", "median_value")
+    assert tuples(ids) == [("EMPTY", 0, 0), ("FEW", 1, 1), ("NULLS", 5, 0), ("TWICE", 6, 4.5)]
